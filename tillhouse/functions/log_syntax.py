@@ -1,0 +1,48 @@
+"""The syntax of raw log lines, as SQL expressions.
+
+These builders take and return SQL text, so the DataFrame operators and the functions offered to
+SQL users share one definition.
+"""
+
+# Spark's JSON readers stop at the end of the first value and so accept glued or overlong lines.
+# Inside this frame a text parses only if it is exactly one value and the end mark follows it.
+_FRAME = "_framed_text"
+_END_MARK = "_end_of_text"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', '_misfit')"
+)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and use it in ``body`` under ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def json_object(text: str, members: str) -> str:
+    """Read ``text`` as a ``struct<members>``; null unless it is exactly one valid JSON object.
+
+    A member or array element of the wrong shape becomes null without harming its siblings. Only
+    such texts are read a second time, as a variant, which is forgiving but slower.
+    """
+    pair = f"array<struct<{members}, {_END_MARK}: boolean>>"
+    framed = f"""concat('{{"{_FRAME}":[', {text}, ',{{"{_END_MARK}":true}}]}}')"""
+    typed = f"from_json({framed}, 'struct<{_FRAME}: {pair}, _misfit: string>', {_STRICT})"
+    forgiving = f"try_variant_get(try_parse_json({framed}), '$.{_FRAME}', '{pair}')"
+    values = _let("typed", typed, f"if(typed._misfit IS NULL, typed.{_FRAME}, {forgiving})")
+    return _let("pair", values, f"if(size(pair) = 2 AND pair[1].{_END_MARK}, pair[0], NULL)")
+
+
+def event_line_halves(line: str) -> str:
+    """Split an event line into ``struct<server_time, body>``.
+
+    The result is null unless the line, less any trailing pipes, holds exactly one pipe.
+    """
+    one_pipe = "get(parts, 1) != '' AND replace(coalesce(get(parts, 2), ''), '|') = ''"
+    halves = "named_struct('server_time', parts[0], 'body', parts[1])"
+    return _let("parts", rf"split({line}, r'\|', 3)", f"if({one_pipe}, {halves}, NULL)")
+
+
+def text_members(*keys: str) -> str:
+    """Declare struct members that take any JSON value as text."""
+    return ", ".join(f"`{key}`: string" for key in keys)

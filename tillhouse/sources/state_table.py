@@ -1,0 +1,115 @@
+"""Tables that a job both reads and updates."""
+
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tillhouse.days import ALL_DAYS
+from tillhouse.functions.sums import total
+from tillhouse.sources.day_table import Days, balanced
+from tillhouse.sources.folders import Folder, OwnFolder, no_rows
+
+_COMMITTED = "_committed"
+
+
+class StateTable:
+    """A Parquet table that changes by adding numbered versions, never in place.
+
+    A version counts only once it is complete, so a job that stops halfway loses nothing, and
+    writing a version that is already complete does nothing. Streams number versions by batch,
+    which makes a replayed batch harmless.
+
+    With a ``day_column``, a version holds only the days that changed, and each day is read from
+    the newest version that has it. Versions written through this object are removed once newer
+    ones have replaced them; those of earlier runs stay.
+    """
+
+    def __init__(self, folder: Folder, columns: str, day_column: str | None = None) -> None:
+        self.folder = folder
+        self.columns = columns
+        self.day_column = day_column
+        self._own_versions: dict[int, OwnFolder] = {}
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The table's columns, any day column included."""
+        return StructType.fromDDL(self.columns)
+
+    def read(self, days: Days = ALL_DAYS, before: int | None = None) -> DataFrame:
+        """The current rows of ``days``, or the rows as they stood ``before`` some version."""
+        paths = [
+            self._place(version, day).path
+            for day, version in self._newest(self.versions(before)).items()
+            if day is None or day in days
+        ]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    def write(self, rows: DataFrame, version: int, days: Collection[date] = ()) -> None:
+        """Store ``rows`` as ``version``.
+
+        They replace the whole table or, with a day column, the days among them. Any further
+        ``days`` are left empty.
+        """
+        place = self._place(version)
+        if (place / _COMMITTED).exists():
+            return
+        if not place.exists():
+            self._own_versions[version] = OwnFolder.make(place)
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if self.day_column:
+            writer = balanced(rows, self.day_column).write.partitionBy(self.day_column)
+        else:
+            writer = rows.hint("rebalance").write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(place.path)
+        for day in set(days).difference(self._days(version)):
+            self._place(version, day).create()
+        (place / _COMMITTED).create()
+        self._remove_replaced()
+
+    def add(self, rows: DataFrame, keys: Sequence[str], version: int, days: Days) -> None:
+        """Add the figures in ``rows``, all of ``days``, to their keys' totals as ``version``."""
+        figures = [name for name in self.schema.names if name not in keys]
+        both = self.read(days, before=version).unionByName(rows.select(*self.schema.names))
+        totals = both.groupBy(*keys).agg(*(total(name).alias(name) for name in figures))
+        self.write(totals, version)
+
+    def stored_days(self, days: Days = ALL_DAYS, before: int | None = None) -> list[date]:
+        """Those of ``days`` that the table has, now or ``before`` some version."""
+        return sorted(day for day in self._newest(self.versions(before)) if day and day in days)
+
+    def versions(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete versions, or of those ``before`` one, oldest first."""
+        return [
+            number
+            for number in sorted(map(int, self.folder.partition_values("version")))
+            if (before is None or number < before) and (self._place(number) / _COMMITTED).exists()
+        ]
+
+    def next_version(self) -> int:
+        """The number after that of the newest complete version."""
+        return max(self.versions(), default=-1) + 1
+
+    def _place(self, version: int, day: date | None = None) -> Folder:
+        place = self.folder / f"version={version}"
+        return place / f"{self.day_column}={day.isoformat()}" if day else place
+
+    def _days(self, version: int) -> list[date | None]:
+        if not self.day_column:
+            return [None]
+        return list(map(date.fromisoformat, self._place(version).partition_values(self.day_column)))
+
+    def _newest(self, versions: list[int]) -> dict[date | None, int]:
+        return {day: version for version in versions for day in self._days(version)}
+
+    def _remove_replaced(self) -> None:
+        # The state before the newest version stays too: a replay of that version starts from it.
+        *earlier, newest = self.versions()
+        needed = {newest, *self._newest(earlier).values()}
+        for version in set(self._own_versions) - needed:
+            self._own_versions.pop(version).remove()
