@@ -1,13 +1,13 @@
-"""The days that a batch job runs for."""
+"""The days that a job runs for."""
 
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def shift(day: date, days: int) -> date:
     return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
 
 
+def day_literal(day: date) -> Column:
+    """``day`` as a column. Unlike ``lit``, this bypasses the JVM's time zone and old calendar."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 @dataclass(frozen=True)
 class DayRange:
     """Calendar days from ``first`` to ``last``, both included. An omitted end is open."""
@@ -31,14 +36,16 @@ class DayRange:
     def of(cls, days: RunDays = None) -> DayRange:
         """Read a job's ``days`` argument.
 
-        It is a range, a date, the text ``yyyy-MM-dd`` or ``yyyy-MM-dd..yyyy-MM-dd``, or ``None``
-        for yesterday on the UTC clock.
+        It is a range, a date, the text ``yyyy-MM-dd``, ``yyyy-MM-dd..yyyy-MM-dd`` or ``all``, or
+        ``None`` for yesterday on the UTC clock.
         """
         if isinstance(days, DayRange):
             return days
+        if days == "all":
+            return cls()
         if isinstance(days, str):
-            first, _, last = days.partition("..")
-            return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+            first, dots, last = days.partition("..")
+            return cls(date.fromisoformat(first), date.fromisoformat(last if dots else first))
         day = days or shift(datetime.now(UTC).date(), -1)
         return cls(day, day)
 
@@ -56,15 +63,6 @@ class DayRange:
         """Whether the time in ``column`` falls on one of these days."""
         return self._bounds(column, "timestamp_ntz")
 
-    def _bounds(self, column: str, data_type: str) -> Column:
-        # The column stays bare, so that Parquet and JDBC sources can apply the filter themselves.
-        inside = F.col(column).isNotNull()
-        if self.first > date.min:
-            inside &= F.col(column) >= F.lit(self.first).cast(data_type)
-        if self.last < date.max:
-            inside &= F.col(column) < F.lit(shift(self.last, 1)).cast(data_type)
-        return inside
-
     def with_history(self, days: int | None = None) -> DayRange:
         """These days and the ``days`` before them, by default all of history."""
         return DayRange(date.min if days is None else shift(self.first, -days), self.last)
@@ -84,7 +82,36 @@ class DayRange:
         _, month_length = calendar.monthrange(self.last.year, self.last.month)
         return DayRange(self.first.replace(day=1), self.last.replace(day=month_length))
 
+    def _bounds(self, column: str, data_type: str) -> Column:
+        # The column stays bare, so that Parquet and JDBC sources can apply the filter themselves.
+        inside = F.col(column).isNotNull()
+        if self.first > date.min:
+            inside &= F.col(column) >= day_literal(self.first).cast(data_type)
+        if self.last < date.max:
+            inside &= F.col(column) < day_literal(shift(self.last, 1)).cast(data_type)
+        return inside
+
 
+# What a job accepts as its run days; see DayRange.of.
 RunDays = DayRange | date | str | None
+# Any set of days, with or without gaps.
+Days = DayRange | Collection[date]
 
 ALL_DAYS = DayRange()
+
+
+def on_days(days: Days, column: str = "dt") -> Column:
+    """Whether the date in ``column`` is one of ``days``."""
+    if isinstance(days, DayRange):
+        return days.holds(column)
+    return F.col(column).isin([day_literal(day) for day in days])
+
+
+def distinct_days(rows: DataFrame, column: str = "dt") -> list[date]:
+    """The sorted dates in ``column``. The calendar bounds their number, however many rows."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
+def latest_day(rows: DataFrame) -> date:
+    """The greatest ``dt`` of ``rows``. Without rows any day will do, and 1970-01-01 stands in."""
+    return rows.agg(F.max("dt")).first()[0] or date(1970, 1, 1)

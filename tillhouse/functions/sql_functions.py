@@ -2,33 +2,51 @@
 
 from pyspark.sql import SparkSession
 
-from tillhouse.functions.log_syntax import event_line_halves, json_object
+# Spark's JSON reader ignores whatever follows the first value. So a text is parsed in an array
+# before an end mark, and it counts only if the mark comes out as the second and last element.
+_FRAMED_JSON = """
+CREATE OR REPLACE TEMPORARY FUNCTION framed_json(text STRING) RETURNS VARIANT
+RETURN get(
+  filter(
+    array(try_parse_json('[' || text || ', {"_end_of_text": true}]')),
+    frame -> try_variant_get(frame, '$[1]._end_of_text', 'boolean')
+      AND try_variant_get(frame, '$[2]') IS NULL
+  ),
+  0
+)
+"""
 
-_HALVES = event_line_halves("line")
-_BODY = f"{_HALVES}.body"
-_LIST_AS_OBJECT = """concat('{"et":', event_list, '}')"""
+_LINE_HALF = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION line_half(line STRING, half INT) RETURNS STRING
+RETURN regexp_extract(line, r'\A([^|]*)\|([^|]+)\|*+\z', half)
+"""
 
-_LOG_FIELD = f"""
+_LOG_FIELD = """
 CREATE OR REPLACE TEMPORARY FUNCTION log_field(line STRING, section STRING, key STRING)
 RETURNS STRING
 RETURN coalesce(
   CASE
-    WHEN section = 'cm' THEN {json_object(_BODY, "cm: map<string, string>")}.cm[key]
-    WHEN section = 'et' AND key = '' THEN {json_object(_BODY, "et: string")}.et
-    WHEN section = '' AND key = '' THEN {_HALVES}.server_time
+    WHEN section = 'cm'
+      THEN try_variant_get(framed_json(line_half(line, 2)), '$[0].cm', 'map<string, string>')[key]
+    WHEN section = 'et' AND key = ''
+      THEN to_json(try_variant_get(framed_json(line_half(line, 2)), '$[0].et', 'array<variant>'))
+    WHEN section = '' AND key = ''
+      THEN line_half(line, 1)
   END,
   ''
 )
 """
 
-_SPLIT_EVENTS = f"""
+_SPLIT_EVENTS = """
 CREATE OR REPLACE TEMPORARY FUNCTION split_events(event_list STRING)
 RETURNS ARRAY<STRUCT<event_name: STRING, event_json: STRING>>
 RETURN filter(
-  zip_with(
-    {json_object(_LIST_AS_OBJECT, "et: array<struct<en: string>>")}.et,
-    from_json(event_list, 'array<string>'),
-    (event, json) -> named_struct('event_name', event.en, 'event_json', json)
+  transform(
+    try_variant_get(framed_json(event_list), '$[0]', 'array<variant>'),
+    element -> named_struct(
+      'event_name', try_variant_get(element, '$.en', 'string'),
+      'event_json', to_json(element)
+    )
   ),
   event -> event.event_name IS NOT NULL
 )
@@ -36,12 +54,12 @@ RETURN filter(
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Define ``log_field`` and ``split_events`` for this session.
+    """Define ``log_field`` and ``split_events``, and their two helpers, for this session.
 
     ``log_field(line, 'cm', key)`` reads a common field, ``log_field(line, 'et', '')`` the event
     list and ``log_field(line, '', '')`` the server time; any failure gives ``''``.
-    ``LATERAL VIEW inline(split_events(event_list)) event`` gives one row of ``event_name`` and
-    ``event_json`` per event. Both are plain SQL, which Spark inlines into the calling query.
+    ``split_events(event_list)`` gives the ``event_name`` and ``event_json`` of each event, as an
+    array for ``inline`` to turn into rows. All are plain SQL, which Spark inlines into the query.
     """
-    spark.sql(_LOG_FIELD)
-    spark.sql(_SPLIT_EVENTS)
+    for definition in (_FRAMED_JSON, _LINE_HALF, _LOG_FIELD, _SPLIT_EVENTS):
+        spark.sql(definition)

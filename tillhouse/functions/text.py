@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What log validation trims: the space and every control character below it.
-_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
-
 
 def as_integer(column: str) -> Column:
     """The number written as an optional minus and 1 to 18 ASCII digits; otherwise null."""
@@ -18,12 +15,6 @@ def non_empty(column: str) -> Column:
     return F.when(F.col(column) != "", F.col(column))
 
 
-def is_braced(text: Column) -> Column:
-    """Whether the trimmed text begins with ``{`` and ends with ``}``."""
-    trimmed = F.btrim(text, F.lit(_BLANKS))
-    return trimmed.startswith("{") & trimmed.endswith("}")
-
-
 def digest(column: str) -> Column:
     """The SHA-256 of a whole text: 32 bytes that stand in for it where only equality matters."""
     return F.unhex(F.sha2(column, 256))

@@ -1,13 +1,11 @@
 """Clustering buyers by recency, frequency and money spent."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import run_together
+from tillhouse.session import run_for_each
 
 SEGMENTS = 4
 
@@ -21,13 +19,17 @@ def buyer_segments(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))
         for name in ("recency_days", "frequency", "monetary")
     ]
+    # Distances do not depend on the mean, so only the spreads are evened out.
     spreads = buyers.agg(*map(F.stddev_pop, logs)).first()
     scaled = [value / spread for value, spread in zip(logs, spreads) if spread]
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
-
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    learners = (KMeans(k=segments, seed=seed, maxIter=60, tol=2e-3, predictionCol="segment") for seed in _SEEDS)
-    models = run_together(buyers.sparkSession, (partial(learner.fit, points) for learner in learners))
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, seed=seed, maxIter=60, tol=2e-3, predictionCol="segment")
+        return learner.fit(points)
+
+    models = run_for_each(buyers.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -1,12 +1,15 @@
 """Crediting purchases to the click that led to them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import DAY_MS, MINUTE_MS, epoch_micros, round_down
+from tillhouse.functions.periods import DAY_MS, epoch_micros
 from tillhouse.functions.text import as_integer
 from tillhouse.operators.grouping import stack
-from tillhouse.sources.folders import materialize
+from tillhouse.operators.ordering import with_previous
+
+# A device's clock can show 18 digits of milliseconds, too many for microseconds in a bigint.
+_MICROS = "decimal(21)"
 
 
 def last_click_attribution(
@@ -15,45 +18,37 @@ def last_click_attribution(
     """Give each purchase its buyer's last click on that SKU within ``window_ms`` before the order.
 
     This is an as-of join that never pairs purchases with clicks. Both go on one timeline per buyer
-    and SKU, cut into minutes. A purchase takes the latest click before it in its own minute or,
-    failing that, the one carried over from earlier minutes. A reseller's timeline is thus sorted
-    in many tasks, and only one row per minute of it ever meets in one.
+    and SKU, where a purchase takes the click before it. Of simultaneous clicks, the one logged last
+    wins.
     """
-    pair = ("user_id", "sku_id")
-    # Structs compare field by field, so the greatest click is the latest, with ties broken.
-    click = F.struct("time_ms", "log_id", "position", "mid_id", "place").alias("click")
-    clicked = clicks.select(as_integer("user_id").alias("user_id"), "sku_id", "time_ms", click)
-    bought = purchases.withColumn("micros", epoch_micros("create_time")).selectExpr(
-        *pair, "order_id", "amount", "micros", "(micros - pmod(micros, 1000)) div 1000 AS time_ms"
+    clicked = clicks.select(
+        as_integer("user_id").alias("user_id"),
+        "sku_id",
+        (F.col("time_ms").cast(_MICROS) * 1000).alias("micros"),
+        "log_id",
+        "position",
+        F.struct("time_ms", "mid_id", "place").alias("click"),
     )
-    timeline = materialize(
-        stack(bought, clicked.dropna()).withColumn("minute", round_down(F.col("time_ms"), MINUTE_MS)),
-        "click-timeline",
+    bought = purchases.select(
+        "user_id", "sku_id", epoch_micros("create_time").alias("micros"), "order_id", "amount"
     )
-
-    earlier = Window.partitionBy(*pair).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(*pair, "minute")
-        .agg(F.max("click").alias("click"), F.count("order_id").alias("purchases"))
-        .withColumn("carried", F.max("click").over(earlier))
-        .where((F.col("purchases") > 0) & F.col("carried").isNotNull())
-        .select(*pair, "minute", "carried")
+    timeline = with_previous(
+        stack(bought, clicked.dropna()),
+        keys=["user_id", "sku_id"],
+        # Clicks have no order_id, so they sort before a purchase of the same instant.
+        order=["micros", "order_id", "log_id", "position"],
+        value="click",
+        name="last_click",
     )
-    same_minute = Window.partitionBy(*pair, "minute").orderBy("time_ms")
-    latest = F.coalesce("click", "carried")
-    is_recent = latest.time_ms.cast("decimal(24)") * 1000 >= F.col("micros") - window_ms * 1000
-    credited = F.when(is_recent, latest)
-    return (
-        timeline.withColumn("click", F.max("click").over(same_minute))
-        .where(F.col("order_id").isNotNull())
-        .join(carried, [*pair, "minute"], "left")
-        .select(
-            "order_id",
-            "sku_id",
-            "user_id",
-            "amount",
-            credited.time_ms.alias("click_ms"),
-            credited.mid_id.alias("mid_id"),
-            credited.place.alias("place"),
-        )
+    click = F.col("last_click")
+    is_recent = (click.time_ms.cast(_MICROS) + window_ms) * 1000 >= F.col("micros")
+    credited = F.when(is_recent, click)
+    return timeline.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        "sku_id",
+        "user_id",
+        "amount",
+        credited.time_ms.alias("click_ms"),
+        credited.mid_id.alias("mid_id"),
+        credited.place.alias("place"),
     )

@@ -75,38 +75,42 @@ def browse_funnel(steps: DataFrame) -> DataFrame:
     """Per day, the journeys of a device and a product that take each of the four steps in order.
 
     No journey is sorted or gathered. It is enough to know its first click after it was first
-    shown, and its last view, overall and before it was last favourited.
+    shown, and its last view, overall and before it was last favourited. Impressions, which are
+    most of the steps, are shuffled once; only journeys with a click go on from there.
     """
-
-    def time_of(step: str, *conditions: Column) -> Column:
-        applies = F.col("step") == step
-        for condition in conditions:
-            applies &= condition
-        return F.when(applies, F.col("time_ms"))
-
-    journey, time = ("dt", "mid_id", "sku_id"), F.col("time_ms")
+    journey, step, time = ["dt", "mid_id", "sku_id"], F.col("step"), F.col("time_ms")
+    is_click, is_view = step == "clicked", step == "viewed"
     timed = steps.where((F.col("mid_id") != "") & time.isNotNull())
-    bounded = with_group_totals(
-        materialize(timed.select(*journey, "step", "time_ms"), "funnel-steps"),
-        journey,
-        spread_by=round_down(time, MINUTE_MS),
-        first_shown=(F.min, time_of("shown")),
-        last_favorite=(F.max, time_of("favorited")),
+    timed = materialize(timed.select(*journey, step, time), "funnel-steps")
+    shown = materialize(
+        timed.groupBy(*journey)
+        .agg(
+            F.min(F.when(step == "shown", time)).alias("first_shown"),
+            F.max(F.when(step == "favorited", time)).alias("last_favorite"),
+            F.bool_or(is_click).alias("has_click"),
+        )
+        .where(F.col("first_shown").isNotNull()),
+        "journeys",
     )
-    journeys = (
-        bounded.where(F.col("first_shown").isNotNull())
+    followed = (
+        timed.where(is_click | is_view)
+        .join(shown.where("has_click"), journey)
         .groupBy(*journey)
         .agg(
-            F.min(time_of("clicked", time >= F.col("first_shown"))).alias("click"),
-            F.max(time_of("viewed")).alias("view"),
-            F.max(time_of("viewed", time <= F.col("last_favorite"))).alias("view_then_favorite"),
+            F.min(F.when(is_click & (time >= F.col("first_shown")), time)).alias("click"),
+            F.max(F.when(is_view, time)).alias("view"),
+            F.max(F.when(is_view & (time <= F.col("last_favorite")), time)).alias("favorited_view"),
         )
     )
-    return journeys.groupBy("dt").agg(
-        F.count("*").alias("shown"),
-        F.count("click").alias("clicked"),
-        F.count_if(F.col("view") >= F.col("click")).alias("viewed"),
-        F.count_if(F.col("view_then_favorite") >= F.col("click")).alias("favorited"),
+    return (
+        stack(shown.select("dt", "first_shown"), followed)
+        .groupBy("dt")
+        .agg(
+            F.count("first_shown").alias("shown"),
+            F.count("click").alias("clicked"),
+            F.count_if(F.col("view") >= F.col("click")).alias("viewed"),
+            F.count_if(F.col("favorited_view") >= F.col("click")).alias("favorited"),
+        )
     )
 
 

@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import monday
 from tillhouse.functions.sums import MONEY_TOTAL, money_total
+from tillhouse.operators.ordering import with_total_before
 from tillhouse.sources.folders import materialize
 
 SCORE_LEVELS = 5
 
-# Values are ranked in bands that each span a thousandth of their magnitude. That makes fewer than
-# 170,000 bands over all that a decimal can hold.
-_BANDS_PER_LOG_UNIT = 1000
-
 
 def buyer_totals(orders: DataFrame) -> DataFrame:
     """Per buyer: days from their last order to the latest of all, their orders and their spend."""
@@ -34,7 +31,7 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     """Score each buyer from 1 to 5 on recency, frequency and money spent.
 
     A score rises by one for each full fifth of all buyers that is strictly worse, so it is exact
-    and equal values score alike. No ranking of buyers is needed, only four cut points per score.
+    and equal values score alike. Only the distinct values are sorted, to find where levels begin.
     """
     buyers = buyer_totals(orders)
     merits = {
@@ -43,47 +40,25 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         "m_score": F.col("monetary"),
     }
     values = buyers.withColumns(merits).unpivot([], list(merits), "score", "value")
-    cuts = _cut_points(values, SCORE_LEVELS).collect()
+    counts = values.groupBy("score", "value").count()
+    # Each score lists every buyer once, so the scores before it add whole multiples of everyone.
+    level = F.expr(f"int(1 + {SCORE_LEVELS} * (ahead % everyone) div everyone)")
+    level_starts = (
+        with_total_before(counts, ["score", "value"], F.col("count"), "ahead")
+        .withColumn("everyone", buyers.select(F.count("*")).scalar())
+        .groupBy("score", level.alias("level"))
+        .agg(F.min("value").alias("value"))
+        .collect()
+    )
 
     def score(name: str) -> Column:
-        passed = (merits[name] > cut.value for cut in cuts if cut.score == name)
-        return sum((step.cast("int") for step in passed), F.lit(1))
+        own = (start for start in level_starts if start.score == name)
+        reached = (F.when(merits[name] >= start.value, start.level) for start in own)
+        return F.array_max(F.array(F.lit(1), *reached))
 
     return buyers.withColumns({name: score(name) for name in merits})
 
 
-def _cut_points(values: DataFrame, levels: int) -> DataFrame:
-    """Per ``score``, the ``levels - 1`` values at which the running count completes a level."""
-    size = F.col("value").cast("double")
-    band = F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BANDS_PER_LOG_UNIT)
-    banded = values.withColumn("band", band)
-
-    def completes_level(so_far: Column) -> Column:
-        goal = F.col("level") * F.col("everyone")
-        return ((so_far - F.col("count")) * levels < goal) & (so_far * levels >= goal)
-
-    by_score = Window.partitionBy("score")
-    cut_bands = (
-        banded.groupBy("score", "band")
-        .count()
-        .withColumn("so_far", F.sum("count").over(by_score.orderBy("band")))
-        .withColumn("everyone", F.sum("count").over(by_score))
-        .withColumn("level", F.explode(F.lit(list(range(1, levels)))))
-        .where(completes_level(F.col("so_far")))
-        .selectExpr("score", "band", "level", "everyone", "so_far - count AS below")
-    )
-    in_band = Window.partitionBy("score", "level").orderBy("value")
-    return (
-        # There is one cut band per score and level.
-        banded.join(F.broadcast(cut_bands), ["score", "band"])
-        .groupBy("score", "level", "everyone", "below", "value")
-        .count()
-        .withColumn("so_far", F.col("below") + F.sum("count").over(in_band))
-        .where(completes_level(F.col("so_far")))
-        .select("score", "value")
-    )
-
-
 def cohort_value(orders: DataFrame) -> DataFrame:
     """Follow each week's first-time buyers through every later week, even one without orders."""
     first_week = F.min("week").over(Window.partitionBy("user_id"))

@@ -1,103 +1,91 @@
 """Ranking products by how central they are in shoppers' click paths."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import MINUTE_MS, round_down
-from tillhouse.operators.grouping import stack, with_group_totals
+from tillhouse.operators.grouping import stack
+from tillhouse.operators.ordering import with_previous
 from tillhouse.sources.folders import materialize
 
 DAMPING = 0.85
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 7
 
 
 def click_moves(clicks: DataFrame) -> DataFrame:
     """Count how often, within a day, a device's click on ``source`` is followed by ``target``.
 
     Every clicked product occurs as a ``target``. Its ``source`` is null for the clicks that begin
-    a path or stay on the same product. Paths are sorted a minute at a time and then linked by the
-    ends of their minutes, so a robot's day is never sorted in one task.
+    a path or stay on the same product.
     """
-    device_day = ("dt", "mid_id")
-    minute = Window.partitionBy(*device_day, "minute").orderBy("time_ms", "log_id", "position")
-    target = F.col("sku_id").alias("target")
-    in_minutes = materialize(
-        clicks.where((F.col("mid_id") != "") & F.col("time_ms").isNotNull())
-        .withColumn("minute", round_down(F.col("time_ms"), MINUTE_MS))
-        .select(
-            *device_day,
-            "minute",
-            F.lag("sku_id").over(minute).alias("source"),
-            target,
-            F.lead("sku_id").over(minute).isNull().alias("ends_minute"),
-        ),
-        "click-paths",
-    )
-    begins_minute = F.col("source").isNull()
-    day = Window.partitionBy(*device_day).orderBy("minute", ~begins_minute)
-    across_minutes = (
-        in_minutes.where(begins_minute | F.col("ends_minute"))
-        .withColumn("earlier", F.lag("target").over(day))
-        .where(begins_minute)
-        .withColumn("source", F.col("earlier"))
-    )
-    moved_from = F.when(F.col("source") != F.col("target"), F.col("source"))
-    return (
-        stack(in_minutes.where(~begins_minute), across_minutes)
-        .groupBy(moved_from.alias("source"), "target")
-        .agg(F.count("*").alias("weight"))
+    device_day, order = ["dt", "mid_id"], ["time_ms", "log_id", "position"]
+    timed = clicks.where((F.col("mid_id") != "") & F.col("time_ms").isNotNull())
+    paths = with_previous(
+        timed.select(*device_day, *order, "sku_id"), device_day, order, "sku_id", "previous"
     )
+    source = F.when(F.col("previous") != F.col("sku_id"), F.col("previous"))
+    moves = paths.groupBy(source.alias("source"), F.col("sku_id").alias("target"))
+    return moves.agg(F.count("*").alias("weight"))
 
 
 def page_rank(moves: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:
     """The weighted PageRank of each ``target``, within the share ``tolerance`` of its limit.
 
-    For any constant ``jump``, the solution of ``score = jump + damping * inflow(score)`` is
-    proportional to the PageRank, so a step needs no total over all products. If no score misses
-    that equation by more than ``e * jump``, each lies within the share ``e`` of the solution, which
-    is the rule for stopping.
+    The solution of ``score = 1 + damping * inflow(score)`` is proportional to the PageRank, so a
+    step needs no total over all products. Once a step changes no score by more than ``e``, each
+    lies within the share ``e`` of that solution, which is the rule for stopping.
     """
-    weighed = with_group_totals(
-        materialize(moves, "moves"), ["source"], "target", outflow=(F.sum, F.col("weight"))
+    links = materialize(_links(materialize(moves, "moves"), damping), "links")
+    scores = links.where(F.col("source") == F.col("target")).selectExpr("source", "1D AS score")
+    while True:
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _step(links, scores)
+        scores = materialize(scores, "scores")
+        change, mass, jump = scores.agg(
+            F.max(F.abs(F.col("score") - F.col("earlier_score"))),
+            F.sum("score"),
+            F.avg(F.col("score") * F.col("jump_share")),
+        ).first()
+        # Dividing by the total can double the error, hence the smaller bound.
+        if change is None or change <= tolerance / (2 + tolerance):
+            normalised = F.col("score") / F.lit(mass)
+            return scores.select(F.col("source").alias("sku_id"), normalised.alias("score"))
+        # At the solution, the mean score that jumps is 1. Rescaling to that removes the part of the
+        # error that the steps wear down slowest.
+        scores = scores.withColumn("score", F.col("score") / jump)
+
+
+def _links(moves: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each source hands to each target.
+
+    Every product also links to itself with no share, which keeps it in the table from step to step.
+    That link carries ``jump_share``, the part of the product's score that follows no edge.
+    """
+    edges = moves.where(F.col("source").isNotNull())
+    products = (
+        stack(edges, moves.selectExpr("target AS source"))
+        .groupBy("source")
+        .agg(F.sum("weight").alias("outflow"))
     )
     share = damping * F.col("weight") / F.col("outflow")
-    links = materialize(weighed.select("source", "target", share.alias("share")), "links")
-    edges = links.where(F.col("source").isNotNull())
-    ends = stack(links.selectExpr("target AS sku_id"), edges.selectExpr("source AS sku_id", "share"))
-    products = materialize(
-        ends.groupBy("sku_id").agg((1 - F.coalesce(F.sum("share"), F.lit(0))).alias("jumping")),
-        "products",
+    jump_share = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
+    return stack(
+        edges.join(products, "source").select("source", "target", share.alias("share")),
+        products.select("source", F.col("source").alias("target"), jump_share.alias("jump_share")),
     )
 
-    def step(scores: DataFrame) -> DataFrame:
-        inflow = edges.join(scores.selectExpr("sku_id AS source", "score"), "source")
-        arrivals = stack(
-            inflow.selectExpr("target AS sku_id", "share * score AS score"),
-            products.withColumn("score", F.lit(1.0)),
-        )
-        return arrivals.groupBy("sku_id").agg(
-            F.sum("score").alias("score"), F.max("jumping").alias("jumping")
-        )
 
-    scores = products.withColumn("score", F.lit(1.0))
-    while True:
-        following = step(scores)
-        both = stack(scores, following.selectExpr("sku_id", "score AS next")).groupBy("sku_id")
-        state = (
-            both.agg(*(F.max(name).alias(name) for name in ("score", "next", "jumping")))
-            .selectExpr(
-                "max(abs(next - score)) AS miss",
-                "sum(score) AS mass",
-                "avg(score * jumping) AS jump",
-            )
-            .first()
+def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """One step of the walk, in one shuffle: the sums come out partitioned for the next join."""
+    own_score = F.when(F.col("source") == F.col("target"), F.col("score"))
+    inflow = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0))
+    return (
+        links.join(scores.select("source", "score").hint("shuffle_hash"), "source")
+        .groupBy("target")
+        .agg(
+            (1 + inflow).alias("score"),
+            F.max(own_score).alias("earlier_score"),
+            F.max("jump_share").alias("jump_share"),
         )
-        # Dividing by the total can double the error, hence the smaller bound.
-        if state.miss is None or state.miss <= tolerance / (2 + tolerance):
-            return scores.select("sku_id", (F.col("score") / F.lit(state.mass)).alias("score"))
-        # Rescaling to a jump of 1 removes the part of the error that steps wear down slowest.
-        scores = scores.withColumn("score", F.col("score") / state.jump)
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores, "scores")
+        .withColumnRenamed("target", "source")
+    )

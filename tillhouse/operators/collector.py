@@ -4,54 +4,54 @@ The rules look only at a line's outline and never parse its JSON. They hold no s
 batch and streaming input alike.
 """
 
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.log_syntax import event_line_halves
-from tillhouse.functions.text import is_braced
 from tillhouse.sources.schemas import EVENT_TOPIC, START_TOPIC
 
+# By "keyword", any line that contains "start" is a start line, so a good event line that says
+# "restart" is rejected. By "shape", such a line goes to the event topic instead.
 Classifier = Literal["keyword", "shape"]
 
+# The space and every control character below it may surround the braces.
+_PADDING = r"[\x00-\x20]*+"
+_SERVER_TIME = r"\A\p{Nd}{13}\|"
+_ONE_PIPE = r"\A[^|]*\|[^|]+\|*+\z"
+_START_LINE = rf"(?s)\A{_PADDING}\{{.*\}}{_PADDING}\z"
+_EVENT_LINE = rf"{_SERVER_TIME}{_PADDING}\{{[^|]*\}}{_PADDING}\|*+\z"
 
-def inspect_lines(lines: DataFrame, classify: Classifier = "keyword") -> DataFrame:
-    """Add each line's ``topic`` and the ``reason`` for rejecting it, null if it is valid.
 
-    By ``keyword``, any line that contains "start" is a start line, so a good event line saying
-    "restart" is rejected. By ``shape``, such a line goes to the event topic instead.
-    """
-    if classify not in ("keyword", "shape"):
-        raise ValueError(f"classify is 'keyword' or 'shape', not {classify!r}")
-    line, halves = F.col("line"), F.col("halves")
-    event_fault = (
-        F.when(halves.isNull(), "pipe_count")
-        .when(~halves.server_time.rlike(r"\A\p{Nd}{13}\z"), "server_time")
-        .when(~is_braced(halves.body), "body_shape")
-    )
-    is_start = line.contains("start")
-    if classify == "shape":
-        is_start &= event_fault.isNotNull()
+def route_lines(lines: DataFrame, classify: Classifier = "keyword") -> DataFrame:
+    """The valid lines, unchanged, each with its ``topic``."""
+    topic = F.when(_is_start(classify), START_TOPIC).otherwise(EVENT_TOPIC)
+    return lines.where(_is_valid(classify)).select("log_id", topic.alias("topic"), "dt", "line")
+
+
+def rejected_lines(lines: DataFrame, classify: Classifier = "keyword") -> DataFrame:
+    """The lines that routing drops, each with the first rule that it breaks as its ``reason``."""
+    line, is_start = F.col("line"), _is_start(classify)
     reason = (
         F.when(line.isNull(), "null_line")
-        .when(~is_start, event_fault)
-        .when(is_braced(line), None)
-        .when(event_fault.isNull(), "start_in_event")
-        .otherwise("start_shape")
+        .when(is_start & line.rlike(_EVENT_LINE), "start_in_event")
+        .when(is_start, "start_shape")
+        .when(~line.rlike(_ONE_PIPE), "pipe_count")
+        .when(~line.rlike(_SERVER_TIME), "server_time")
+        .otherwise("body_shape")
     )
-    topic = F.when(is_start, START_TOPIC).otherwise(EVENT_TOPIC)
-    split = lines.selectExpr("*", f"explode(array({event_line_halves('line')})) AS halves")
-    return split.select(*lines.columns, topic.alias("topic"), reason.alias("reason"))
+    invalid = lines.where(line.isNull() | ~_is_valid(classify))
+    return invalid.select("log_id", "dt", reason.alias("reason"), "line")
 
 
-def route_lines(lines: DataFrame, classify: Classifier = "keyword") -> DataFrame:
-    """The valid lines, unchanged, each with its topic."""
-    valid = inspect_lines(lines, classify).where(F.col("reason").isNull())
-    return valid.select("log_id", "topic", "dt", "line")
+def _is_start(classify: Classifier) -> Column:
+    if classify not in get_args(Classifier):
+        raise ValueError(f"classify is one of {get_args(Classifier)}, not {classify!r}")
+    line = F.col("line")
+    says_start = line.contains("start")
+    return says_start if classify == "keyword" else says_start & ~line.rlike(_EVENT_LINE)
 
 
-def rejected_lines(lines: DataFrame, classify: Classifier = "keyword") -> DataFrame:
-    """The lines that routing drops, each with the first rule that it breaks."""
-    invalid = inspect_lines(lines, classify).where(F.col("reason").isNotNull())
-    return invalid.select("log_id", "dt", "reason", "line")
+def _is_valid(classify: Classifier) -> Column:
+    line = F.col("line")
+    return F.when(_is_start(classify), line.rlike(_START_LINE)).otherwise(line.rlike(_EVENT_LINE))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.days import day_literal
 from tillhouse.operators.device_reports import IDLE_DAYS
 
 
@@ -48,7 +49,7 @@ def extend_profiles(profiles: DataFrame, starts: DataFrame) -> DataFrame:
 
 def profiles_as_of(profiles: DataFrame, day: date) -> DataFrame:
     """Show profiles that reach up to ``day`` with each device's current streak and state."""
-    idle_days = F.datediff(F.lit(day), "last_dt")
+    idle_days = F.datediff(day_literal(day), "last_dt")
     state = (
         F.when(idle_days < IDLE_DAYS, "active")
         .when(F.col("active_days") == 1, "silent")

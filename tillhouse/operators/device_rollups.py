@@ -2,58 +2,71 @@
 
 Summaries hold each attribute as an array of its distinct values, so weeks and months can be built
 from days without splitting text. A device that starts the app without end, such as an emulator
-farm, shows a new ``app_time`` on every line; its values are dealt over several rows, numbered in
+farm, shows a new ``app_time`` on every line. Its lines are dealt over several rows, numbered in
 ``part``, so that no stored row grows with its traffic. Every other device has one row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import monday, month_label, span_label, sunday
 from tillhouse.operators.grouping import with_parts
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.schemas import DEVICE_ATTRIBUTES
 
-LINES_PER_PART = 50_000
+LINES_PER_PART = 10_000
 
-_PERIOD = ("period", "first_day", "last_day")
+_KEYS = ("period", "first_day", "last_day", "mid_id", "part")
 
 
 def daily_summary(starts: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """Summarise start rows by day and device. The null device is a device like any other."""
-    day = F.col("dt")
+    """Summarise start rows, which are read twice, by day and device. Null is one device."""
+    day, null = F.col("dt"), F.array(F.lit(None).cast("string"))
+    values = (F.array_except(f"lines.{name}", null).alias(name) for name in DEVICE_ATTRIBUTES)
     return (
-        with_parts(starts, ["dt", "mid_id"], DEVICE_ATTRIBUTES, lines_per_part)
+        with_parts(starts, ["dt", "mid_id"], ["log_id"], lines_per_part)
         .groupBy("dt", "mid_id", "part")
-        .agg(*(F.collect_set(name).alias(name) for name in DEVICE_ATTRIBUTES))
-        .select(*_period(day.cast("string"), day, day), "mid_id", "part", *DEVICE_ATTRIBUTES)
+        .agg(F.collect_list(F.struct(*DEVICE_ATTRIBUTES)).alias("lines"))
+        .withColumns(_period(day.cast("string"), day, day))
+        .select(*_KEYS, *values)
     )
 
 
 def weekly_summary(daily: DataFrame) -> DataFrame:
     """Merge daily summaries into Monday-to-Sunday weeks."""
     first, last = monday("first_day"), sunday("first_day")
-    weeks = daily.groupBy(*_period(span_label(first, last), first, last), "mid_id", "part")
-    return weeks.agg(*(_merged(name).alias(name) for name in DEVICE_ATTRIBUTES))
+    return _merge(daily.withColumns(_period(span_label(first, last), first, last)), _KEYS)
 
 
 def monthly_summary(daily: DataFrame) -> DataFrame:
     """Merge daily summaries into calendar months."""
     first, last = F.trunc("first_day", "month"), F.last_day("first_day")
-    months = daily.groupBy(*_period(month_label(first), first, last), "mid_id", "part")
-    return months.agg(*(_merged(name).alias(name) for name in DEVICE_ATTRIBUTES))
+    return _merge(daily.withColumns(_period(month_label(first), first, last)), _KEYS)
 
 
 def joined_values(summary: DataFrame) -> DataFrame:
-    """Show a summary as one row per period and device, its values sorted and joined by pipes."""
+    """Show a summary as one row per period and device, its values sorted and joined by pipes.
+
+    Only the few devices with several parts are shuffled. Their cells grow with their traffic, so
+    prefer the stored arrays when working with such devices.
+    """
     keys = [name for name in summary.columns if name not in ("part", *DEVICE_ATTRIBUTES)]
-    return summary.groupBy(*keys).agg(
-        *(F.array_join(F.sort_array(_merged(name)), "|").alias(name) for name in DEVICE_ATTRIBUTES)
-    )
+    busy = summary.where(F.col("part") > 0).select(F.col("mid_id").alias("busy_id")).distinct()
+    busy, is_busy = materialize(busy, "busy-devices"), F.col("mid_id").eqNullSafe(F.col("busy_id"))
+    ordinary = summary.join(busy, is_busy, "left_anti").drop("part")
+    whole = ordinary.unionByName(_merge(summary.join(busy, is_busy, "left_semi"), keys))
+    texts = (F.array_join(F.sort_array(name), "|").alias(name) for name in DEVICE_ATTRIBUTES)
+    return whole.select(*keys, *texts)
 
 
-def _period(label: Column, first: Column, last: Column) -> list[Column]:
-    return [value.alias(name) for name, value in zip(_PERIOD, (label, first, last))]
+def _period(label: Column, first: Column, last: Column) -> dict[str, Column]:
+    return {"period": label, "first_day": first, "last_day": last}
 
 
-def _merged(values: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(values)))
+def _merge(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unite the values of the rows that share ``keys``."""
+    rows = summary.groupBy(*keys).agg(F.collect_list(F.struct(*DEVICE_ATTRIBUTES)).alias("rows"))
+    values = (F.array_distinct(F.flatten(f"rows.{name}")).alias(name) for name in DEVICE_ATTRIBUTES)
+    return rows.select(*keys, *values)

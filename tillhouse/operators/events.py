@@ -5,35 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.log_syntax import event_line_halves, json_object, text_members
 from tillhouse.functions.text import as_integer
+from tillhouse.operators.strict_json import text_members, with_json_object
 from tillhouse.sources.schemas import COMMON_COLUMNS, COMMON_KEYS, EVENT_FIELDS, EventField
 
 
 def parse_uploads(lines: DataFrame, common: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per line, holding only the fields asked for.
+    """One row per line, with only the fields asked for decoded.
 
-    The columns are ``log_id``, ``dt``, the ``common`` columns ('' where missing), ``server_time``
-    and ``body`` (null without exactly one pipe), ``readable`` and ``et``. Each element of ``et``
-    has ``en``, ``ett`` and the ``keys`` of its ``kv``; an element that is no object is null.
+    The added columns are the ``common`` ones ('' where missing), ``server_time`` and ``body`` (null
+    without exactly one pipe), ``readable`` and ``et``. Each element of ``et`` has ``en``, ``ett``
+    and the ``keys`` of its ``kv``; an element that is no object is null.
     """
     element = text_members("en", "ett") + (f", kv: struct<{text_members(*keys)}>" if keys else "")
     members = f"et: array<struct<{element}>>"
     if common:
         members += f", cm: struct<{text_members(*(COMMON_KEYS[column] for column in common))}>"
-    # Behind a generator each line is parsed once; a projection would be copied into later filters.
-    upload = f"""inline(transform(
-        array({event_line_halves("line")}),
-        halves -> named_struct('halves', halves, 'parsed', {json_object("halves.body", members)})
-    ))"""
-    return lines.selectExpr("log_id", "dt", upload).selectExpr(
-        "log_id",
-        "dt",
-        *(f"coalesce(parsed.cm.{COMMON_KEYS[column]}, '') AS {column}" for column in common),
-        "halves.server_time",
-        "halves.body",
-        "parsed IS NOT NULL AS readable",
-        "parsed.et",
+    return with_json_object(_split_at_pipe(lines), "upload", F.col("body"), members).selectExpr(
+        *lines.columns,
+        *(f"coalesce(upload.cm.{COMMON_KEYS[column]}, '') AS {column}" for column in common),
+        "server_time",
+        "body",
+        "upload IS NOT NULL AS readable",
+        "upload.et",
+    )
+
+
+def _split_at_pipe(lines: DataFrame) -> DataFrame:
+    """Add ``server_time`` and ``body``; null unless one pipe is left without the trailing ones."""
+    server_time, body, rest = (F.get("parts", index) for index in range(3))
+    has_one_pipe = (body != "") & (rest.isNull() | rest.rlike(r"\A\|*\z"))
+    return lines.withColumn("parts", F.split("line", r"\|", 3)).select(
+        *lines.columns,
+        F.when(has_one_pipe, server_time).alias("server_time"),
+        F.when(has_one_pipe, body).alias("body"),
     )
 
 
@@ -90,7 +95,6 @@ def base_events(lines: DataFrame) -> DataFrame:
     )
     return (
         parse_uploads(lines, COMMON_COLUMNS)
-        .where(F.array_size("et") > 0)
         .select("*", F.posexplode(elements).alias("position", "event"))
         .where(F.col("event.event_name").isNotNull())
         .select("log_id", "position", "dt", *COMMON_COLUMNS, "event.*", "server_time")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, DayRange
+from tillhouse.days import ALL_DAYS, DayRange, day_literal
 
 
 def placed_orders(orders: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -24,15 +24,22 @@ def changed_orders(orders: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
     )
 
 
-def order_lines(orders: DataFrame, lines: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-    """The ``lines`` of each day's new orders, with their order's user and creation time."""
-    headers = placed_orders(orders, days).select(
-        F.col("id").alias("order_id"), "user_id", "create_time", "dt"
-    )
-    return lines.join(headers, "order_id").select(
-        "id", "order_id", "user_id", "sku_id", "sku_name", "order_price", "sku_num", "create_time",
-        "dt",
-    )
+def order_lines(placed: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines`` of the ``placed`` orders, each with its order's user, creation time and day."""
+    headers = placed.select(F.col("id").alias("order_id"), "user_id", "create_time", "dt")
+    product = ("sku_id", "sku_name", "order_price", "sku_num")
+    joined = lines.join(headers, "order_id")
+    return joined.select("id", "order_id", "user_id", *product, "create_time", "dt")
+
+
+def within_order_ids(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Narrow ``lines`` to the range of ids that ``orders`` span.
+
+    Lines have no date. Order ids rise with time, so this filter lets a database index or Parquet
+    statistics skip the lines of nearly all other days.
+    """
+    low, high = orders.agg(F.min("id"), F.max("id")).first()
+    return lines.where(F.col("order_id").between(F.lit(low), F.lit(high)))
 
 
 def dated_payments(payments: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -43,4 +50,4 @@ def dated_payments(payments: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
 
 def daily_copies(table: DataFrame, days: Sequence[date]) -> DataFrame:
     """A full copy of an undated table for each of ``days``."""
-    return table.withColumn("dt", F.explode(F.lit(list(days)).cast("array<date>")))
+    return table.withColumn("dt", F.explode(F.array(*map(day_literal, days)).cast("array<date>")))

@@ -9,8 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.days import day_literal, distinct_days, on_days
 from tillhouse.operators.grouping import stack
-from tillhouse.sources.day_table import distinct_days
 
 OPEN_END = date(9999, 12, 31)
 
@@ -89,7 +89,7 @@ def merge_status_versions(versions: DataFrame, feed: DataFrame) -> DataFrame:
         .withColumn("repeats", F.lag(status).over(order).eqNullSafe(status))
         .where(~F.col("repeats"))
         .withColumn("end_date", F.date_sub(F.lead("start_date").over(order), 1))
-        .withColumn("end_date", F.coalesce("end_date", F.lit(OPEN_END)))
+        .withColumn("end_date", F.coalesce("end_date", day_literal(OPEN_END)))
         .select("order_id", "start_date", "end_date", "order_status", "created_on")
     )
 
@@ -101,10 +101,10 @@ def _value_columns(snapshots: DataFrame) -> list[str]:
 def _with_next_copy(snapshots: DataFrame) -> DataFrame:
     """Add the day of the following copy, which need not be tomorrow, and mark the first copy."""
     days = distinct_days(snapshots)
-    successors = F.create_map(*(F.lit(day) for pair in pairwise(days) for day in pair))
+    successors = F.create_map(*(day_literal(day) for pair in pairwise(days) for day in pair))
     return snapshots.withColumns(
         {
             "next_copy": successors.cast("map<date, date>")[F.col("dt")],
-            "is_first_copy": F.col("dt").isin(days[:1]),
+            "is_first_copy": on_days(days[:1]),
         }
     )

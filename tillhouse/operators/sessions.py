@@ -1,9 +1,11 @@
 """Cutting each device's uploads into sessions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import MINUTE_MS, round_down
+from tillhouse.functions.periods import DAY_MS, MINUTE_MS, round_down
 from tillhouse.functions.text import as_integer
 from tillhouse.operators.events import parse_uploads
 
@@ -11,37 +13,40 @@ SESSION_GAP_MS = 30 * MINUTE_MS
 
 
 def session_pieces(event_lines: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sum up each device's uploads in slices of server time as long as the gap.
+    """Sum up each device's uploads in slots of server time that are no longer than the gap.
 
-    Uploads in one slice always share a session, so they can be merged before any sorting. However
-    busy a device is, it leaves one piece per slice.
+    Uploads in one slot always share a session, so they can be merged before any sorting. However
+    busy a device is, it leaves one piece per slot. No piece spans midnight.
     """
-    events = F.coalesce(F.array_size(F.array_compact("et.en")), F.lit(0))
+    time, events = F.col("time_ms"), F.coalesce(F.array_size(F.array_compact("et.en")), F.lit(0))
     uploads = (
         parse_uploads(event_lines, ["mid_id"])
         .select("mid_id", as_integer("server_time").alias("time_ms"), events.alias("events"))
-        .where((F.col("mid_id") != "") & F.col("time_ms").isNotNull())
+        .where((F.col("mid_id") != "") & time.isNotNull())
     )
+    slot = F.greatest(round_down(time, gap_ms), round_down(time, DAY_MS))
     return (
-        uploads.groupBy("mid_id", round_down(F.col("time_ms"), gap_ms).alias("slice"))
+        uploads.groupBy("mid_id", slot.alias("slot"))
         .agg(
-            F.min("time_ms").alias("first_ms"),
-            F.max("time_ms").alias("last_ms"),
+            F.min(time).alias("first_ms"),
+            F.max(time).alias("last_ms"),
             F.count("*").alias("upload_count"),
             F.sum("events").alias("event_count"),
         )
-        .drop("slice")
+        .drop("slot")
     )
 
 
-def join_pieces(pieces: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Join a device's pieces or earlier sessions wherever less than the gap lies between them."""
-    device = Window.partitionBy("mid_id").orderBy("first_ms", "last_ms")
-    busy_until = F.max("last_ms").over(device.rowsBetween(Window.unboundedPreceding, -1))
+def join_pieces(
+    pieces: DataFrame, gap_ms: int = SESSION_GAP_MS, keys: Sequence[str] = ("mid_id",)
+) -> DataFrame:
+    """Join the pieces that share ``keys`` wherever less than the gap lies between them."""
+    in_order = Window.partitionBy(*keys).orderBy("first_ms", "last_ms")
+    busy_until = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first_ms") - busy_until < gap_ms, None).otherwise(F.col("first_ms"))
     return (
-        pieces.withColumn("first_ms", F.max(opens).over(device))
-        .groupBy("mid_id", "first_ms")
+        pieces.withColumn("first_ms", F.max(opens).over(in_order))
+        .groupBy(*keys, "first_ms")
         .agg(
             F.max("last_ms").alias("last_ms"),
             F.sum("upload_count").alias("upload_count"),

@@ -3,26 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.log_syntax import json_object, text_members
+from tillhouse.operators.strict_json import text_members, with_json_object
 from tillhouse.sources.schemas import COMMON_COLUMNS, COMMON_KEYS, START_COLUMNS
 
 
 def parse_starts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per line: its columns but ``line``, the wanted ``columns`` and ``readable``.
+    """Add the wanted ``columns`` to each line, and whether it is ``readable``.
 
-    A missing field is null, as are all fields of a line that is not one valid JSON object.
+    A missing field is null, as are all fields of a line that is not one valid JSON object. Fields
+    that are not asked for are checked but never decoded.
     """
     keys = {column: COMMON_KEYS.get(column, column) for column in columns}
-    parsed = json_object("line", text_members(*keys.values()))
-    # Behind a generator each line is parsed once; a projection would be copied into later filters.
-    return lines.selectExpr("*", f"explode(array({parsed})) AS parsed").selectExpr(
-        *(name for name in lines.columns if name != "line"),
-        *(f"parsed.{key} AS {column}" for column, key in keys.items()),
-        "parsed IS NOT NULL AS readable",
+    parsed = with_json_object(lines, "start", F.col("line"), text_members(*keys.values()))
+    return parsed.selectExpr(
+        *lines.columns,
+        *(f"start.{key} AS {column}" for column, key in keys.items()),
+        "start IS NOT NULL AS readable",
     )
 
 
 def start_details(lines: DataFrame) -> DataFrame:
     """The start detail table. No line is dropped, so failed and repeated starts stay."""
-    return parse_starts(lines, COMMON_COLUMNS + START_COLUMNS).drop("readable")
+    columns = COMMON_COLUMNS + START_COLUMNS
+    return parse_starts(lines, columns).select("log_id", "dt", *columns)

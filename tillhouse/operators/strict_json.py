@@ -1,0 +1,45 @@
+"""Reading JSON objects strictly, yet without letting one odd member spoil the others.
+
+Spark's JSON readers stop at the end of the first value, so they accept a line with another line or
+any rubbish glued on. Here the text is put into an array before an end mark. It was exactly one
+value if, and only if, the mark comes out as the second of two elements.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_BEFORE_TEXT = '{"_framed": ['
+_AFTER_TEXT = ', {"_end_of_text": true}]}'
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_misfit",
+}
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
+    """Add ``text`` as the ``struct<members>`` called ``name``; null unless it is one JSON object.
+
+    A member or array element of the wrong shape becomes null without harming its siblings. Only
+    such texts are read a second time, as a variant, which is forgiving but slower.
+    """
+    frame = f"array<struct<{members}, _end_of_text: boolean>>"
+    framed_text = F.concat(F.lit(_BEFORE_TEXT), text, F.lit(_AFTER_TEXT))
+    typed = F.from_json(framed_text, f"_framed {frame}, _misfit string", _STRICT)
+    forgiving = F.try_variant_get(F.try_parse_json("_misfit"), "$._framed", frame)
+
+    values = F.col("_framed")
+    is_one_value = (F.size(values) == 2) & F.get(values, 1)["_end_of_text"]
+    return (
+        # Behind a generator each text is parsed once. A plain projection would be copied into every
+        # later filter on one of its members.
+        rows.select("*", F.inline(F.array(typed)))
+        .withColumn("_framed", F.when(F.isnull("_misfit"), values).otherwise(forgiving))
+        .select(*rows.columns, F.when(is_one_value, F.get(values, 0)).alias(name))
+    )
+
+
+def text_members(*keys: str) -> str:
+    """Declare struct members that take any JSON value as text."""
+    return ", ".join(f"`{key}`: string" for key in keys)

@@ -1,7 +1,8 @@
 """The nightly app-log job and its steps.
 
 Every step takes ``days``: a date or a range, by default yesterday. It replaces only those days, or
-the periods that hold them, so after a failure the job is simply run again.
+the periods that hold them, so after a failure the job is simply run again. A step reads the layer
+below it unless it is handed other rows by keyword.
 """
 
 from collections.abc import Sequence
@@ -12,110 +13,107 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import DayRange, RunDays
 from tillhouse.functions.sums import total
-from tillhouse.operators import device_rollups
 from tillhouse.operators.collector import Classifier
 from tillhouse.operators.device_reports import NIGHTLY_REPORTS, count_devices
+from tillhouse.operators.device_rollups import daily_summary, monthly_summary, weekly_summary
 from tillhouse.operators.events import base_events, event_table
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.starts import start_details
-from tillhouse.plans.devices import merge_new_devices
+from tillhouse.plans.devices import merge_new_devices, stored_activity
 from tillhouse.plans.raw_logs import ingest_collected, quarantine_rejects
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import run_together
+from tillhouse.session import run_for_each, run_together
 from tillhouse.sources.folders import materialize
-from tillhouse.sources.schemas import EVENT_FIELDS, EVENT_TOPIC, START_TOPIC
+from tillhouse.sources.schemas import EVENT_TOPIC, START_TOPIC
 
 
 def run_app_log(
     warehouse: Warehouse,
-    collected: DataFrame | None = None,
     days: RunDays = None,
+    collected: DataFrame | None = None,
     classify: Classifier = "keyword",
 ) -> None:
     """Take the raw logs, and any newly ``collected`` lines, through to the six device reports."""
-    days = DayRange.of(days)
-    spark = warehouse.spark
+    spark, days = warehouse.spark, DayRange.of(days)
 
     def follow_starts() -> None:
-        write_starts(warehouse, warehouse.raw_logs[START_TOPIC].read(days), days)
-        write_active_days(warehouse, warehouse.starts.read(days), days)
-        activity = device_activity(warehouse, days.with_history())
-        steps = [
-            partial(write_active_periods, warehouse, days),
-            partial(merge_new_devices, warehouse, activity, days),
-            partial(write_device_reports, warehouse, activity, days),
-        ]
-        run_together(spark, steps)
+        write_starts(warehouse, days)
+        write_active_days(warehouse, days)
+        later_steps = (write_active_periods, merge_new_devices, write_device_reports)
+        run_together(spark, *(partial(step, warehouse, days) for step in later_steps))
 
     def follow_events() -> None:
-        write_base_events(warehouse, warehouse.raw_logs[EVENT_TOPIC].read(days), days)
+        write_base_events(warehouse, days)
         write_event_tables(warehouse, days)
 
-    branches = [follow_starts, follow_events]
     if collected is not None:
-        ingest_collected(warehouse, collected, days, classify)
-        branches.append(partial(quarantine_rejects, warehouse, collected, days, classify))
-    run_together(spark, branches)
+        run_together(
+            spark,
+            partial(ingest_collected, warehouse, collected, days, classify),
+            partial(quarantine_rejects, warehouse, collected, days, classify),
+        )
+    run_together(spark, follow_starts, follow_events)
 
 
-def write_starts(warehouse: Warehouse, start_lines: DataFrame, days: RunDays = None) -> None:
+def write_starts(
+    warehouse: Warehouse, days: RunDays = None, *, lines: DataFrame | None = None
+) -> None:
     """Flatten raw start lines into the start table."""
-    warehouse.starts.replace_days(start_details(start_lines), DayRange.of(days))
+    days = DayRange.of(days)
+    lines = lines or warehouse.raw_logs[START_TOPIC].read(days)
+    warehouse.starts.replace_days(start_details(lines), days)
 
 
-def write_base_events(warehouse: Warehouse, event_lines: DataFrame, days: RunDays = None) -> None:
+def write_base_events(
+    warehouse: Warehouse, days: RunDays = None, *, lines: DataFrame | None = None
+) -> None:
     """Split raw uploads into the base event table."""
-    warehouse.base_events.replace_days(base_events(event_lines), DayRange.of(days))
+    days = DayRange.of(days)
+    lines = lines or warehouse.raw_logs[EVENT_TOPIC].read(days)
+    warehouse.base_events.replace_days(base_events(lines), days)
 
 
-def write_event_tables(
-    warehouse: Warehouse, days: RunDays = None, names: Sequence[str] = tuple(EVENT_FIELDS)
-) -> None:
-    """Fill the table of each event name from the base event table."""
+def write_event_tables(warehouse: Warehouse, days: RunDays = None) -> None:
+    """Fill the eleven event tables from the base event table."""
     days = DayRange.of(days)
     base = warehouse.base_events.read(days)
 
     def fill(name: str) -> None:
         warehouse.events[name].replace_days(event_table(base, name), days)
 
-    run_together(warehouse.spark, (partial(fill, name) for name in names))
+    run_for_each(warehouse.spark, fill, warehouse.events)
 
 
-def write_active_days(warehouse: Warehouse, starts: DataFrame, days: RunDays = None) -> None:
-    """Summarise start rows into the daily active-device table."""
+def write_active_days(
+    warehouse: Warehouse, days: RunDays = None, *, starts: DataFrame | None = None
+) -> None:
+    """Summarise the start table into the daily active-device table."""
     days = DayRange.of(days)
-    daily = device_rollups.daily_summary(starts.where(days.holds()))
-    warehouse.active_devices["day"].replace_days(daily, days)
+    starts = starts or warehouse.starts.read(days)
+    warehouse.active_devices["day"].replace_days(daily_summary(starts.where(days.holds())), days)
 
 
 def write_active_periods(warehouse: Warehouse, days: RunDays = None) -> None:
-    """Rebuild the weeks and months that hold ``days`` from all of their stored days."""
-    days = DayRange.of(days)
-    tables = warehouse.active_devices
-
-    def rebuild(grain: str, summarise, periods: DayRange) -> None:
-        tables[grain].replace_days(summarise(tables["day"].read(periods)), periods)
-
-    steps = [
-        partial(rebuild, "week", device_rollups.weekly_summary, days.whole_weeks()),
-        partial(rebuild, "month", device_rollups.monthly_summary, days.whole_months()),
-    ]
-    run_together(warehouse.spark, steps)
-
-
-def device_activity(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """The ``mid_id`` and ``dt`` of the daily active-device table."""
-    return warehouse.active_devices["day"].read(days).selectExpr("mid_id", "first_day AS dt")
+    """Rebuild the active devices of the weeks and months that hold the run days."""
+    days, tables = DayRange.of(days), warehouse.active_devices
+    weeks, months = days.whole_weeks(), days.whole_months()
+    run_together(
+        warehouse.spark,
+        lambda: tables["week"].replace_days(weekly_summary(tables["day"].read(weeks)), weeks),
+        lambda: tables["month"].replace_days(monthly_summary(tables["day"].read(months)), months),
+    )
 
 
 def write_device_reports(
     warehouse: Warehouse,
-    activity: DataFrame,
     days: RunDays = None,
     names: Sequence[str] = tuple(NIGHTLY_REPORTS),
+    *,
+    activity: DataFrame | None = None,
 ) -> None:
-    """Add the rows of ``days`` to the named reports, which share one pass over ``activity``."""
+    """Add the run days to the device reports, which all share one pass over the active devices."""
     days = DayRange.of(days)
+    activity = activity or stored_activity(warehouse, days.with_history())
     reports = {name: NIGHTLY_REPORTS[name]() for name in names}
     measures = {key: value for report in reports.values() for key, value in report.measures.items()}
     counts = count_devices(activity, measures, days)
@@ -125,18 +123,24 @@ def write_device_reports(
     def store(name: str) -> None:
         warehouse.reports[name].replace_days(reports[name].from_counts(counts), days)
 
-    run_together(warehouse.spark, (partial(store, name) for name in reports))
+    run_for_each(warehouse.spark, store, reports)
 
 
 def app_log_overview(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
     """The stored figures of the six reports side by side, with each day's number of events."""
     days = DayRange.of(days)
-    streak_names = {"consecutive_weeks": "three_week_count", "consecutive_days": "three_day_count"}
-    reports = [
-        warehouse.reports[name].read(days).withColumnRenamed("continuity_count", streak_names.get(name, ""))
-        for name in NIGHTLY_REPORTS
-    ]
-    events = warehouse.base_events.read(days).select("dt", F.lit(1).alias("event_count"))
-    rows = stack(*reports, events)
-    figures = [total(name).alias(name) for name in rows.columns if name.endswith("_count")]
-    return rows.groupBy("dt").agg(*figures).where(F.col("day_count") > 0)
+
+    def report(name: str, *figures: str) -> DataFrame:
+        return warehouse.reports[name].read(days).selectExpr("dt", *figures)
+
+    rows = stack(
+        report("active_device_counts", "day_count", "wk_count", "mn_count"),
+        report("silent_devices", "silent_count"),
+        report("churned_devices", "wastage_count"),
+        report("returning_devices", "back_count"),
+        report("consecutive_weeks", "continuity_count AS three_week_count"),
+        report("consecutive_days", "continuity_count AS three_day_count"),
+        warehouse.base_events.read(days).selectExpr("dt", "1 AS event_count"),
+    )
+    totals = (total(name).alias(name) for name in rows.columns if name != "dt")
+    return rows.groupBy("dt").agg(*totals).where(F.col("day_count") > 0)

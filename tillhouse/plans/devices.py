@@ -1,48 +1,53 @@
-"""Jobs that keep cumulative tables of devices up to date."""
+"""Jobs that keep cumulative tables of devices up to date.
+
+A step reads the warehouse's own tables unless it is handed other rows by keyword.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.days import DayRange, RunDays, shift
-from tillhouse.functions.sums import total
-from tillhouse.operators.collector import route_lines
+from tillhouse.days import DayRange, RunDays, day_literal, latest_day, shift
 from tillhouse.operators.device_profiles import extend_profiles, profiles_as_of
-from tillhouse.operators.grouping import stack
 from tillhouse.operators.sketches import device_sketches
-from tillhouse.operators.starts import parse_starts
-from tillhouse.plans.raw_logs import append_lines
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.day_table import Days, distinct_days
-from tillhouse.sources.schemas import START_TOPIC
 
-LATE_DELIVERY = "late"
+
+def stored_activity(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """The ``mid_id`` and ``dt`` of the daily active-device table."""
+    return warehouse.active_devices["day"].read(days).selectExpr("mid_id", "first_day AS dt")
 
 
-def merge_new_devices(warehouse: Warehouse, activity: DataFrame, days: RunDays = None) -> None:
-    """Merge the devices active on ``days`` into the table of each device's first day.
+def merge_new_devices(
+    warehouse: Warehouse, days: RunDays = None, *, activity: DataFrame | None = None
+) -> None:
+    """Merge the devices of the run days into the table of each device's first day.
 
     Taking the earliest day makes the merge repeatable and lets days come in any order.
     """
-    table = warehouse.new_devices
-    seen = activity.where(DayRange.of(days).holds()).selectExpr("mid_id", "dt AS create_date")
-    first_days = stack(table.read(), seen).groupBy("mid_id")
-    table.write(first_days.agg(F.min("create_date").alias("create_date")), table.next_version())
+    days, table = DayRange.of(days), warehouse.new_devices
+    activity = activity or stored_activity(warehouse, days)
+    seen = activity.where(days.holds()).selectExpr("mid_id", "dt AS create_date")
+    by_device = table.read().unionByName(seen).groupBy("mid_id")
+    table.write(by_device.agg(F.min("create_date").alias("create_date")))
 
 
-def update_device_profiles(warehouse: Warehouse, starts: DataFrame, days: RunDays = None) -> None:
-    """Store the device profiles as of the last of ``days``.
+def update_device_profiles(
+    warehouse: Warehouse, days: RunDays = None, *, starts: DataFrame | None = None
+) -> None:
+    """Store the device profiles as of the last run day.
 
-    They are built from the newest profiles stored before ``days`` and the start rows since then.
-    A rerun begins from that same state, so it counts nothing twice, and skipped days are caught up.
+    They are built from the newest profiles stored before the run days and the starts since then. A
+    rerun begins from that same state, so it counts nothing twice, and skipped days are caught up.
     """
-    days = DayRange.of(days)
-    table = warehouse.device_profiles
+    days, table = DayRange.of(days), warehouse.device_profiles
     base = [day for day in table.stored_days() if day < days.first][-1:]
     missing = DayRange(shift(base[0], 1) if base else date.min, days.last)
-    profiles = extend_profiles(table.read(base).drop("as_of"), starts.where(missing.holds()))
-    table.replace_days(profiles.withColumn("as_of", F.lit(days.last)), [days.last])
+    starts = (starts or warehouse.starts.read(missing)).where(missing.holds())
+    as_of = days.last if days.last < date.max else latest_day(starts)
+    profiles = extend_profiles(table.read(base).drop("as_of"), starts)
+    table.replace_days(profiles.withColumn("as_of", day_literal(as_of)), [as_of])
 
 
 def current_device_profiles(warehouse: Warehouse) -> DataFrame:
@@ -51,46 +56,10 @@ def current_device_profiles(warehouse: Warehouse) -> DataFrame:
     return profiles_as_of(warehouse.device_profiles.read([newest]), newest)
 
 
-def write_device_sketches(warehouse: Warehouse, starts: DataFrame, days: RunDays = None) -> None:
-    """Store one sketch of the active devices for each of ``days``."""
-    warehouse.device_sketches.replace_days(device_sketches(starts), DayRange.of(days))
-
-
-def write_device_days(warehouse: Warehouse, days: Days) -> None:
-    """Count each device's raw start lines of ``days``, and those of them that came late."""
-    lines = warehouse.raw_logs[START_TOPIC].read(days)
-    counts = parse_starts(lines, ["mid_id"]).groupBy("dt", "mid_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.col("delivery") == LATE_DELIVERY).alias("late_lines"),
-    )
-    warehouse.device_days.replace_days(counts, days)
-
-
-def take_in_late_starts(warehouse: Warehouse, collected: DataFrame) -> list[date]:
-    """Add the valid start lines that belong to days already loaded, and return those days.
-
-    Only these days of the device-day table are rewritten. Lines taken in before are skipped.
-    """
-    starts = route_lines(collected).where(F.col("topic") == START_TOPIC)
-    affected = warehouse.raw_logs[START_TOPIC].stored_days(distinct_days(starts))
-    if affected:
-        append_lines(warehouse, START_TOPIC, starts, LATE_DELIVERY, affected)
-        write_device_days(warehouse, affected)
-    return affected
-
-
-def restated_counts(warehouse: Warehouse) -> DataFrame:
-    """Each day's active and new devices, without the late lines and with them."""
-    on_time = F.col("line_count") > F.col("late_lines")
-
-    def is_first(day: Column) -> Column:
-        return day == F.min(day).over(Window.partitionBy("mid_id"))
-
-    flags = {"was_new": is_first(F.when(on_time, F.col("dt"))), "is_new": is_first(F.col("dt"))}
-    return warehouse.device_days.read().withColumns(flags).groupBy("dt").agg(
-        total("late_lines").alias("late_lines"),
-        F.count_if(on_time).alias("active_before"),
-        F.count("*").alias("active_after"),
-        F.count_if("was_new").alias("new_before"),
-        F.count_if("is_new").alias("new_after"),
-    )
+def write_device_sketches(
+    warehouse: Warehouse, days: RunDays = None, *, starts: DataFrame | None = None
+) -> None:
+    """Store one small sketch of the active devices for each run day."""
+    days = DayRange.of(days)
+    starts = starts or warehouse.starts.read(days)
+    warehouse.device_sketches.replace_days(device_sketches(starts), days)

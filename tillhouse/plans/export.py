@@ -1,58 +1,11 @@
 """Exporting reports, by way of tab-separated files, to keyed serving tables."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Protocol
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.days import DayRange, RunDays
-from tillhouse.plans.warehouse import REPORT_COLUMNS, REPORT_KEYS, Warehouse
-from tillhouse.session import run_together
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.state_table import StateTable
-
-
-class Target(Protocol):
-    """A place for keyed serving tables: :class:`FolderTarget` or ``JdbcTarget``."""
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Overwrite the rows of ``table`` whose ``keys`` occur in ``rows`` and insert the rest."""
-
-
-@dataclass(frozen=True)
-class FolderTarget:
-    """Serving tables for the reports, kept as Parquet. Readers see all of an export or none."""
-
-    folder: Folder
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Overwrite the rows of ``table`` whose ``keys`` occur in ``rows`` and insert the rest."""
-        stored = self._table(table)
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        kept = stored.read().alias("old").join(rows.alias("new"), same_key, "left_anti")
-        stored.write(kept.unionByName(rows), stored.next_version())
-
-    def read(self, table: str) -> DataFrame:
-        """The rows that ``table`` holds now."""
-        return self._table(table).read()
-
-    def _table(self, name: str) -> StateTable:
-        return StateTable(self.folder / name, REPORT_COLUMNS[name])
-
-
-def write_report_files(
-    warehouse: Warehouse, days: RunDays = None, names: Sequence[str] = tuple(REPORT_KEYS)
-) -> None:
-    """Write the stored rows of the named reports for ``days`` as tab-separated files."""
-    days = DayRange.of(days)
-
-    def write(name: str) -> None:
-        warehouse.report_files[name].replace_days(warehouse.reports[name].read(days), days)
-
-    run_together(warehouse.spark, (partial(write, name) for name in names))
+from tillhouse.plans.warehouse import REPORT_KEYS, Warehouse
+from tillhouse.session import run_for_each
+from tillhouse.sources.targets import Target
 
 
 def export_reports(
@@ -61,10 +14,16 @@ def export_reports(
     days: RunDays = None,
     names: Sequence[str] = tuple(REPORT_KEYS),
 ) -> None:
-    """Upsert the files of the named reports for ``days`` into ``target``. Nothing is deleted."""
+    """Write the run days of the named reports as files, and upsert those into ``target``.
+
+    Rows whose key exists are overwritten, the others are inserted and none is deleted, so repeating
+    an export changes nothing.
+    """
+    days = DayRange.of(days)
 
     def export(name: str) -> None:
-        rows = warehouse.report_files[name].read(DayRange.of(days))
-        target.upsert(name, rows, REPORT_KEYS[name])
+        files = warehouse.report_files[name]
+        files.replace(warehouse.reports[name].read(days))
+        target.upsert(name, files.read(), REPORT_KEYS[name])
 
-    run_together(warehouse.spark, (partial(export, name) for name in names))
+    run_for_each(warehouse.spark, export, names)

@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.days import DayRange, RunDays
+from tillhouse.days import DayRange, RunDays, distinct_days
 from tillhouse.operators.history import merge_status_versions
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.day_table import distinct_days
 
 
-def merge_order_history(warehouse: Warehouse, feed: DataFrame, days: RunDays = None) -> None:
-    """Merge the ``days`` of the daily feed of new and changed orders into the stored history.
+def merge_order_history(
+    warehouse: Warehouse, days: RunDays = None, *, feed: DataFrame | None = None
+) -> None:
+    """Merge the new and changed orders of the run days into the stored status history.
 
-    The history is stored by the day an order was created. Orders settle within days, so a merge
-    rewrites only the few creation days that its feed touches.
+    Merge days in order. The history is stored by the day an order was created. Orders settle within
+    days, so a merge rewrites only the few creation days that its ``feed`` touches.
     """
-    table = warehouse.order_history
-    dated = feed.where(DayRange.of(days).holds() & F.col("create_time").isNotNull())
+    days, table = DayRange.of(days), warehouse.order_history
+    feed = feed or warehouse.trade["order_info"].read(days)
+    dated = feed.where(days.holds() & F.col("create_time").isNotNull())
     arrivals = dated.withColumn("created_on", F.to_date("create_time"))
     touched = table.read(distinct_days(arrivals, "created_on"))
-    table.write(merge_status_versions(touched, arrivals), table.next_version())
+    table.write(merge_status_versions(touched, arrivals))
 
 
 def order_history(warehouse: Warehouse) -> DataFrame:

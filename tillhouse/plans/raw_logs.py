@@ -1,35 +1,52 @@
 """Getting app log lines into the raw tables, each line once.
 
-Within a day, raw lines lie in one folder per ``delivery``: a name for where they came from.
+Raw tables only ever grow. Within a day, each load puts its lines into a ``delivery`` folder of its
+own, whose name begins with where they came from.
 """
 
-from functools import partial
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.days import DayRange, RunDays
+from tillhouse.days import DayRange, Days, RunDays, on_days
+from tillhouse.functions.text import digest
 from tillhouse.operators.collector import Classifier, rejected_lines, route_lines
+from tillhouse.operators.grouping import stack
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import run_together
-from tillhouse.sources.day_table import Days, on_days
+from tillhouse.session import run_for_each
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.log_files import log_file_stream
 from tillhouse.streaming.runner import start_batches
 
+COLLECTOR = "collector"
+
+_LATE = "-late"
+
 
 def append_lines(
-    warehouse: Warehouse, topic: str, lines: DataFrame, delivery: str, days: Days
+    warehouse: Warehouse,
+    topic: str,
+    lines: DataFrame,
+    origin: str,
+    days: Days,
+    is_late: bool = False,
 ) -> None:
-    """Append the ``lines`` of ``days`` that this ``delivery`` has not brought before.
+    """Append those ``lines`` of ``days`` that have not come from this ``origin`` before.
 
     Lines are recognised by ``log_id``, so a repeat adds nothing and an append that was cut short is
-    completed. A first delivery is a plain copy without a shuffle.
+    completed. The first append to a day is a plain copy without a shuffle.
     """
     table = warehouse.raw_logs[topic]
-    known = table.read(days, delivery=delivery)
+    known = table.read(days, within=f"delivery={origin}-")
     new = lines.where(on_days(days)).join(known, ["dt", "log_id"], "left_anti")
-    table.append(new.withColumn("delivery", F.lit(delivery)))
+    delivery = f"{origin}-{uuid.uuid4().hex}{_LATE if is_late else ''}"
+    table.replace_present(new.withColumn("delivery", F.lit(delivery)))
+
+
+def came_late() -> Column:
+    """Whether a raw line was appended after its day had been loaded."""
+    return F.col("delivery").endswith(_LATE)
 
 
 def ingest_collected(
@@ -43,9 +60,9 @@ def ingest_collected(
 
     def ingest(topic: str) -> None:
         lines = routed.where(F.col("topic") == topic)
-        append_lines(warehouse, topic, lines, "collector", DayRange.of(days))
+        append_lines(warehouse, topic, lines, COLLECTOR, DayRange.of(days))
 
-    run_together(warehouse.spark, (partial(ingest, topic) for topic in warehouse.raw_logs))
+    run_for_each(warehouse.spark, ingest, warehouse.raw_logs)
 
 
 def quarantine_rejects(
@@ -62,16 +79,37 @@ def load_log_files(warehouse: Warehouse, inbox: str, days: RunDays = None) -> No
     """Load the text files under ``inbox/<topic>/<day>`` that no earlier run has loaded.
 
     A stream's checkpoint remembers the files. Each batch of them is a delivery of its own, so a
-    late file adds to its day, while a batch that is run again only replaces itself.
+    late file adds to its day, while a batch that is run again only replaces itself. Files carry no
+    ids, so ``log_id`` merely numbers the lines of a delivery.
     """
 
     def load(topic: str) -> None:
         def store(lines: DataFrame, batch_id: int) -> None:
-            receipt = {"log_id": F.monotonically_increasing_id(), "delivery": F.lit(f"files-{batch_id}")}
-            warehouse.raw_logs[topic].replace_present(lines.withColumns(receipt))
+            numbered = lines.withColumn("log_id", F.monotonically_increasing_id())
+            delivered = numbered.withColumn("delivery", F.lit(f"files-{batch_id}"))
+            warehouse.raw_logs[topic].replace_present(delivered)
 
         stream = log_file_stream(Folder(warehouse.spark, str(inbox)) / topic, DayRange.of(days))
         if stream is not None:
             start_batches(stream, store, warehouse.root / "loads" / topic).awaitTermination()
 
-    run_together(warehouse.spark, (partial(load, topic) for topic in warehouse.raw_logs))
+    run_for_each(warehouse.spark, load, warehouse.raw_logs)
+
+
+def raw_log_volumes(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
+    """What the raw tables hold per topic and day: lines, different lines and UTF-8 bytes."""
+    topics = (
+        table.read(DayRange.of(days)).withColumn("topic", F.lit(topic))
+        for topic, table in warehouse.raw_logs.items()
+    )
+    return (
+        stack(*topics)
+        .groupBy("topic", "dt", digest("line"))
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("bytes"))
+        .groupBy("topic", "dt")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("distinct_lines"),
+            F.sum("bytes").alias("byte_count"),
+        )
+    )

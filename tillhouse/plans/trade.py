@@ -1,80 +1,67 @@
 """The nightly trade job and its steps.
 
 Every step takes ``days``: a date or a range, by default yesterday. It replaces only those days, so
-after a failure the job is simply run again.
+after a failure the job is simply run again. A step reads the layer below it unless it is handed
+other rows by keyword.
 """
 
-from collections.abc import Sequence
-from functools import partial
-from typing import Protocol
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.days import DayRange, RunDays
+from tillhouse.days import ALL_DAYS, DayRange, RunDays, distinct_days
 from tillhouse.functions.sums import money_total, total
 from tillhouse.operators import extracts, trade_reports, trade_summaries
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.trade_details import first_appearances, identified, sku_dimension
-from tillhouse.plans.export import Target, export_reports, write_report_files
+from tillhouse.plans.export import export_reports
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import run_together
-from tillhouse.sources.day_table import distinct_days
+from tillhouse.session import run_for_each, run_together
+from tillhouse.sources.files import TableSource
 from tillhouse.sources.schemas import CATEGORY_TABLES, SNAPSHOT_TABLES, TRADE_TABLES
-
-
-class TradeSource(Protocol):
-    """Where the trade tables come from: ``FileTables`` or ``JdbcTables``."""
-
-    def table(self, name: str) -> DataFrame:
-        """The table called ``name``, with its declared columns."""
+from tillhouse.sources.targets import Target
 
 
 def run_trade(
-    warehouse: Warehouse, source: TradeSource, days: RunDays = None, target: Target | None = None
+    warehouse: Warehouse, source: TableSource, days: RunDays = None, target: Target | None = None
 ) -> None:
-    """Take the source tables through to the trade reports, and export the GMV to ``target``.
+    """Take the source tables through to the trade reports, and export those to ``target``.
 
     Comments and active devices come from the app-log tables, so run that job first.
     """
-    days = DayRange.of(days)
-    import_tables(warehouse, source, days)
-    load_staged(warehouse, days)
-    clean_details(warehouse, days)
+    spark, days = warehouse.spark, DayRange.of(days)
 
-    def detail(name: str) -> DataFrame:
-        return warehouse.trade[name].read(days)
+    def export(*names: str) -> None:
+        if target is not None:
+            export_reports(warehouse, target, days, names)
 
     def follow_users() -> None:
-        orders = first_appearances(detail("order_info"))
-        comments = warehouse.events["comment"].read(days)
-        write_user_actions(warehouse, orders, detail("payment_info"), comments, days)
-        actions = warehouse.user_actions.read(days)
-        visitors = warehouse.reports["active_device_counts"].read(days)
-        steps = [
-            partial(write_daily_gmv, warehouse, actions, days),
-            partial(write_conversion_funnel, warehouse, visitors, actions, days),
-        ]
-        run_together(warehouse.spark, steps)
-        if target is not None:
-            write_report_files(warehouse, days, ["daily_gmv"])
-            export_reports(warehouse, target, days, ["daily_gmv"])
+        write_user_actions(warehouse, days)
+        write_daily_gmv(warehouse, days)
+        write_conversion_funnel(warehouse, days)
+        export("daily_gmv", "conversion_funnel")
 
     def follow_products() -> None:
-        lines, users, skus = map(detail, ("order_detail", "user_info", "sku_info"))
-        write_sale_details(warehouse, lines, users, skus, days)
-        write_brand_repurchase(warehouse, warehouse.sale_details.read(days.month_to_date()), days)
+        write_sale_details(warehouse, days)
+        write_brand_repurchase(warehouse, days)
+        export("brand_repurchase")
 
-    run_together(warehouse.spark, [follow_users, follow_products])
+    import_tables(warehouse, source, days)
+    load_staged(warehouse, days)
+    clean_details(warehouse, days)
+    run_together(spark, follow_users, follow_products)
 
 
-def extract(source: TradeSource, name: str, days: DayRange) -> DataFrame:
+def extract(source: TableSource, name: str, days: DayRange) -> DataFrame:
     """What table ``name`` contributes to each of ``days``: changes, new rows or a full copy."""
     table = source.table(name)
     if name == "order_info":
         return extracts.changed_orders(table, days)
     if name == "order_detail":
-        return extracts.order_lines(source.table("order_info"), table, days)
+        orders = extracts.placed_orders(source.table("order_info"), days)
+        lines = table if days == ALL_DAYS else extracts.within_order_ids(table, orders)
+        return extracts.order_lines(orders, lines)
     if name == "payment_info":
         return extracts.dated_payments(table, days)
     if name in SNAPSHOT_TABLES:
@@ -84,7 +71,7 @@ def extract(source: TradeSource, name: str, days: DayRange) -> DataFrame:
 
 def import_tables(
     warehouse: Warehouse,
-    source: TradeSource,
+    source: TableSource,
     days: RunDays = None,
     names: Sequence[str] = tuple(TRADE_TABLES),
 ) -> None:
@@ -94,83 +81,124 @@ def import_tables(
     def stage(name: str) -> None:
         warehouse.staged_trade[name].replace_days(extract(source, name, days), days)
 
-    run_together(warehouse.spark, (partial(stage, name) for name in names))
+    run_for_each(warehouse.spark, stage, names)
 
 
-def load_staged(
-    warehouse: Warehouse, days: RunDays = None, names: Sequence[str] = tuple(TRADE_TABLES)
-) -> None:
-    """Load staged files into the typed raw tables."""
+def load_staged(warehouse: Warehouse, days: RunDays = None) -> None:
+    """Load the staged files of all eight trade tables into the typed raw tables."""
     days = DayRange.of(days)
 
     def load(name: str) -> None:
         warehouse.raw_trade[name].replace_days(warehouse.staged_trade[name].read(days), days)
 
-    run_together(warehouse.spark, (partial(load, name) for name in names))
+    run_for_each(warehouse.spark, load, TRADE_TABLES)
 
 
 def clean_details(
-    warehouse: Warehouse, days: RunDays = None, source: TradeSource | None = None
+    warehouse: Warehouse, days: RunDays = None, *, raw: Mapping[str, DataFrame] | None = None
 ) -> None:
-    """Write the five detail tables, replacing the days for which there are clean rows.
-
-    The rows come from the raw tables or, given a ``source``, straight from its extracts.
-    """
+    """Write the five trade detail tables, replacing the days for which there are clean rows."""
     days = DayRange.of(days)
-
-    def raw(name: str) -> DataFrame:
-        return extract(source, name, days) if source else warehouse.raw_trade[name].read(days)
+    raw = raw or _raw_tables(warehouse, days)
 
     def clean(name: str) -> None:
-        rows = identified(raw(name))
+        rows = identified(raw[name]).where(days.holds())
         if name == "sku_info":
-            rows = sku_dimension(rows, *map(source.table if source else raw, CATEGORY_TABLES))
+            rows = sku_dimension(rows, *(raw[category] for category in CATEGORY_TABLES))
         warehouse.trade[name].replace_present(rows)
 
-    run_together(warehouse.spark, (partial(clean, name) for name in warehouse.trade))
+    run_for_each(warehouse.spark, clean, warehouse.trade)
+
+
+def cleaning_account(
+    warehouse: Warehouse, days: RunDays = None, *, raw: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Per detail table and day: the raw rows, those that cleaning kept and those it dropped."""
+    days = DayRange.of(days)
+    raw = raw or _raw_tables(warehouse, days)
+
+    def marked(name: str, rows: DataFrame, kept: bool) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), "dt", F.lit(kept).alias("kept"))
+
+    rows = stack(
+        *(marked(name, raw[name].where(days.holds()), False) for name in warehouse.trade),
+        *(marked(name, table.read(days), True) for name, table in warehouse.trade.items()),
+    )
+    raw_count, kept_count = F.count_if(~F.col("kept")), F.count_if("kept")
+    return rows.groupBy("table_name", "dt").agg(
+        raw_count.alias("raw_count"),
+        kept_count.alias("kept_count"),
+        (raw_count - kept_count).alias("dropped_count"),
+    )
 
 
 def write_user_actions(
     warehouse: Warehouse,
-    orders: DataFrame,
-    payments: DataFrame,
-    comments: DataFrame,
     days: RunDays = None,
+    *,
+    orders: DataFrame | None = None,
+    payments: DataFrame | None = None,
+    comments: DataFrame | None = None,
 ) -> None:
     """Write the wide table of each user's orders, payments and comments."""
-    actions = trade_summaries.user_actions(orders, payments, comments)
-    warehouse.user_actions.replace_days(actions, DayRange.of(days))
+    days = DayRange.of(days)
+    actions = trade_summaries.user_actions(
+        orders or first_appearances(warehouse.trade["order_info"].read(days)),
+        payments or warehouse.trade["payment_info"].read(days),
+        comments or warehouse.events["comment"].read(days),
+    )
+    warehouse.user_actions.replace_days(actions, days)
 
 
 def write_sale_details(
     warehouse: Warehouse,
-    sold_lines: DataFrame,
-    users: DataFrame,
-    listed_skus: DataFrame,
     days: RunDays = None,
+    *,
+    sold_lines: DataFrame | None = None,
+    users: DataFrame | None = None,
+    listed_skus: DataFrame | None = None,
 ) -> None:
     """Write the wide table of what each user bought."""
-    details = trade_summaries.sale_details(sold_lines, users, listed_skus)
-    warehouse.sale_details.replace_days(details, DayRange.of(days))
+    days = DayRange.of(days)
+    details = trade_summaries.sale_details(
+        sold_lines or warehouse.trade["order_detail"].read(days),
+        users or warehouse.trade["user_info"].read(days),
+        listed_skus or warehouse.trade["sku_info"].read(days),
+    )
+    warehouse.sale_details.replace_days(details, days)
 
 
-def write_daily_gmv(warehouse: Warehouse, user_actions: DataFrame, days: RunDays = None) -> None:
-    """Add the rows of ``days`` to the GMV report."""
-    report = trade_reports.daily_gmv(user_actions)
-    warehouse.reports["daily_gmv"].replace_days(report, DayRange.of(days))
+def write_daily_gmv(
+    warehouse: Warehouse, days: RunDays = None, *, user_actions: DataFrame | None = None
+) -> None:
+    """Add the run days to the report of orders placed, their value and the amount paid."""
+    days = DayRange.of(days)
+    report = trade_reports.daily_gmv(user_actions or warehouse.user_actions.read(days))
+    warehouse.reports["daily_gmv"].replace_days(report, days)
 
 
 def write_conversion_funnel(
-    warehouse: Warehouse, visitors: DataFrame, user_actions: DataFrame, days: RunDays = None
+    warehouse: Warehouse,
+    days: RunDays = None,
+    *,
+    visitors: DataFrame | None = None,
+    user_actions: DataFrame | None = None,
 ) -> None:
-    """Add the rows of ``days`` to the conversion report."""
-    report = trade_reports.conversion_funnel(visitors, user_actions)
-    warehouse.reports["conversion_funnel"].replace_days(report, DayRange.of(days))
+    """Add the run days to the report of conversion from devices to buyers to payers."""
+    days = DayRange.of(days)
+    report = trade_reports.conversion_funnel(
+        visitors or warehouse.reports["active_device_counts"].read(days),
+        user_actions or warehouse.user_actions.read(days),
+    )
+    warehouse.reports["conversion_funnel"].replace_days(report, days)
 
 
-def write_brand_repurchase(warehouse: Warehouse, sales: DataFrame, days: RunDays = None) -> None:
-    """Add the rows of ``days`` to the repurchase report; ``sales`` must cover their months so far."""
+def write_brand_repurchase(
+    warehouse: Warehouse, days: RunDays = None, *, sales: DataFrame | None = None
+) -> None:
+    """Add the run days to the report of month-to-date repurchase rates per brand."""
     days = DayRange.of(days)
+    sales = sales or warehouse.sale_details.read(days.month_to_date())
     report = trade_reports.brand_repurchase(sales, days)
     warehouse.reports["brand_repurchase"].replace_days(report, days)
 
@@ -178,12 +206,12 @@ def write_brand_repurchase(warehouse: Warehouse, sales: DataFrame, days: RunDays
 def trade_overview(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
     """The main stored figures of each day with an order, a payment or a comment."""
     days = DayRange.of(days)
-    month = days.month_to_date()
+    repurchase = warehouse.reports["brand_repurchase"].read(days.month_to_date())
     rows = stack(
         warehouse.reports["daily_gmv"].read(days),
         warehouse.user_actions.read(days).select("dt", "comment_count"),
         warehouse.sale_details.read(days).select("dt", "order_count", "order_amount"),
-        warehouse.reports["brand_repurchase"].read(month).withColumnRenamed("stat_date", "dt"),
+        repurchase.selectExpr("stat_date AS dt", "buycount", "buy_twice"),
     )
     daily = rows.groupBy("dt").agg(
         total("gmv_count").alias("gmv_count"),
@@ -199,3 +227,7 @@ def trade_overview(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
     so_far = Window.partitionBy(F.trunc("dt", "month")).orderBy("dt")
     carried = {name: F.max(name).over(so_far) for name in ("brand_buyers", "repeat_buyers")}
     return daily.withColumns(carried).where(days.holds())
+
+
+def _raw_tables(warehouse: Warehouse, days: DayRange) -> dict[str, DataFrame]:
+    return {name: table.read(days) for name, table in warehouse.raw_trade.items()}

@@ -1,44 +1,63 @@
 """The tables of the warehouse, layer by layer.
 
 ``staging`` holds extracts as text, ``raw`` what arrived, ``detail`` cleaned and flattened rows,
-``summary`` one row per entity and period, and ``report`` the history of every report.
+``summary`` one row per entity and period, ``report`` the history of every report, and ``export``
+the report files on their way to the serving tables.
 """
 
 from collections.abc import Iterable
-from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.day_table import DayTable, one_file_per_day, unshuffled
+from tillhouse.sources.day_table import DayTable, balanced, unshuffled
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.schemas import (
     COMMON_COLUMNS,
     DEVICE_ATTRIBUTES,
     EVENT_FIELDS,
-    EVENT_TOPIC,
     LOG_LINES,
+    LOG_TABLES,
     SNAPSHOT_TABLES,
     START_COLUMNS,
-    START_TOPIC,
     TRADE_TABLES,
 )
-from tillhouse.sources.state_table import StateTable
-from tillhouse.sources.tsv import TsvTable
+from tillhouse.sources.tsv import TsvFiles, TsvTable
+from tillhouse.sources.versioned_table import ReportHistory, VersionedTable
 
 
 def _typed(names: Iterable[str], data_type: str = "string") -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
 
 
-def _event_columns(own: str) -> str:
-    return f"log_id bigint, position int, dt date, {_typed(COMMON_COLUMNS)}, {own}, server_time string"
+def _event_columns(own_columns: Iterable[str]) -> str:
+    common, own = _typed(COMMON_COLUMNS), ", ".join(own_columns)
+    return f"log_id bigint, position int, dt date, {common}, {own}, server_time string"
 
 
-def _sorted_by_name(events: DataFrame, day_column: str) -> DataFrame:
+def _by_event_name(events: DataFrame, day_column: str) -> DataFrame:
     """Keep events of one name together, so that a reader of that name can skip the other pages."""
     return events.sortWithinPartitions(day_column, "event_name")
 
 
+_RAW_LINES = f"{LOG_LINES}, delivery string"
+_REJECTED_LINES = "log_id bigint, dt date, reason string, line string"
+_STARTS = f"log_id bigint, dt date, {_typed(COMMON_COLUMNS + START_COLUMNS)}"
+_BASE_EVENTS = _event_columns(["event_name string", "event_json string"])
+_EVENTS = {
+    name: _event_columns(f"{field.column} {field.data_type}" for field in fields)
+    for name, fields in EVENT_FIELDS.items()
+}
+_ACTIVE_DEVICES = f"""
+    period string, first_day date, last_day date, mid_id string, part int,
+    {_typed(DEVICE_ATTRIBUTES, "array<string>")}"""
+_DEVICE_DAYS = "dt date, mid_id string, line_count bigint, late_lines bigint"
+_NEW_DEVICES = "mid_id string, create_date date"
+_DEVICE_PROFILES = """
+    mid_id string, first_dt date, last_dt date, active_days bigint, start_count bigint,
+    longest_streak bigint, last_streak bigint, version_name string, as_of date"""
+
+# The daily extracts of the trade tables. Order lines gain their order's user and creation time.
 EXTRACT_COLUMNS = {
     name: columns if name in SNAPSHOT_TABLES else f"{columns}, dt date"
     for name, columns in TRADE_TABLES.items()
@@ -47,36 +66,28 @@ EXTRACT_COLUMNS = {
         id bigint, order_id bigint, user_id bigint, sku_id bigint, sku_name string,
         order_price decimal(16,2), sku_num bigint, create_time timestamp_ntz, dt date""",
 }
-
 _CATEGORIES = """
     category3_id bigint, category2_id bigint, category1_id bigint,
     category3_name string, category2_name string, category1_name string"""
-
-_SKU_DIMENSION = f"""
-    id bigint, spu_id bigint, price decimal(16,2), sku_name string, sku_desc string, weight double,
-    tm_id bigint, {_CATEGORIES}, create_time timestamp_ntz, dt date"""
-
-_ACTIVE_DEVICES = f"""
-    period string, first_day date, last_day date, mid_id string, part int,
-    {_typed(DEVICE_ATTRIBUTES, "array<string>")}"""
-
-_DEVICE_PROFILES = """
-    mid_id string, first_dt date, last_dt date, active_days bigint, start_count bigint,
-    longest_streak bigint, last_streak bigint, version_name string, as_of date"""
-
+_TRADE_DETAILS = {
+    name: EXTRACT_COLUMNS[name]
+    for name in ("order_info", "order_detail", "payment_info", "user_info")
+} | {
+    "sku_info": f"""
+        id bigint, spu_id bigint, price decimal(16,2), sku_name string, sku_desc string,
+        weight double, tm_id bigint, {_CATEGORIES}, create_time timestamp_ntz, dt date""",
+}
+_ORDER_HISTORY = """
+    order_id bigint, start_date date, end_date date, order_status string, created_on date"""
 _USER_ACTIONS = """
     dt date, user_id string, order_count bigint, order_amount decimal(38,2), payment_count bigint,
     payment_amount decimal(38,2), comment_count bigint"""
-
 _SALE_DETAILS = f"""
     dt date, user_id bigint, sku_id bigint, gender string, age double, user_level string,
     price decimal(16,2), sku_name string, tm_id bigint, {_CATEGORIES}, spu_id bigint,
     sku_num bigint, order_count bigint, order_amount decimal(38,2)"""
 
-_ORDER_HISTORY = """
-    order_id bigint, start_date date, end_date date, order_status string, created_on date"""
-
-REPORT_COLUMNS = {
+_ONE_ROW_REPORTS = {
     "active_device_counts": """
         dt date, day_count bigint, wk_count bigint, mn_count bigint, is_weekend string,
         is_monthend string""",
@@ -90,14 +101,15 @@ REPORT_COLUMNS = {
     "conversion_funnel": """
         dt date, visitors bigint, order_users bigint, order_ratio double, payment_users bigint,
         payment_ratio double""",
-    "brand_repurchase": """
-        stat_date date, stat_mn string, sku_tm_id bigint, sku_category1_id bigint,
-        sku_category1_name string, buycount bigint, buy_twice bigint, buy_twice_ratio double,
-        buy_three bigint, buy_three_ratio double""",
 }
-
-# What identifies a row of each report; the first key is its date.
-REPORT_KEYS = dict.fromkeys(REPORT_COLUMNS, ("dt",)) | {
+_BRAND_REPURCHASE = """
+    stat_date date, stat_mn string, sku_tm_id bigint, sku_category1_id bigint,
+    sku_category1_name string, buycount bigint, buy_twice bigint, buy_twice_ratio double,
+    buy_three bigint, buy_three_ratio double"""
+
+REPORT_COLUMNS = _ONE_ROW_REPORTS | {"brand_repurchase": _BRAND_REPURCHASE}
+# The columns that identify a row of each report.
+REPORT_KEYS = dict.fromkeys(_ONE_ROW_REPORTS, ("dt",)) | {
     "brand_repurchase": ("stat_date", "sku_tm_id", "sku_category1_id"),
 }
 
@@ -105,68 +117,59 @@ REPORT_KEYS = dict.fromkeys(REPORT_COLUMNS, ("dt",)) | {
 class Warehouse:
     """The stored tables under one root folder. A table that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str | PathLike) -> None:
         self.spark = spark
         self.root = Folder(spark, str(root))
-        raw, detail, summary = (self.root / layer for layer in ("raw", "detail", "summary"))
-        # Tables that take their rows straight from one that is already laid out by day.
-        pass_through = partial(DayTable, arrange=unshuffled)
+        layers = ("staging", "raw", "detail", "summary", "report", "export")
+        staging, raw, detail, summary, report, export = (self.root / layer for layer in layers)
 
+        # Raw and detail tables are filled from tables that already lie by day, with no shuffle.
         self.raw_logs = {
-            topic: pass_through(raw / name, f"{LOG_LINES}, delivery string", ("dt", "delivery"))
-            for topic, name in ((START_TOPIC, "start_log"), (EVENT_TOPIC, "event_log"))
+            topic: DayTable(raw / name, _RAW_LINES, ("dt", "delivery"), arrange=unshuffled)
+            for topic, name in LOG_TABLES.items()
         }
-        self.rejected_logs = DayTable(
-            raw / "rejected_log", "log_id bigint, dt date, reason string, line string"
-        )
-        self.starts = pass_through(
-            detail / "start_log", f"log_id bigint, dt date, {_typed(COMMON_COLUMNS + START_COLUMNS)}"
-        )
-        self.base_events = DayTable(
-            detail / "base_event_log",
-            _event_columns("event_name string, event_json string"),
-            arrange=_sorted_by_name,
-        )
+        self.rejected_logs = DayTable(raw / "rejected_log", _REJECTED_LINES)
+        self.starts = DayTable(detail / "start_log", _STARTS, arrange=unshuffled)
+        self.base_events = DayTable(detail / "base_event_log", _BASE_EVENTS, arrange=_by_event_name)
         self.events = {
-            name: pass_through(
-                detail / f"{name}_log",
-                _event_columns(", ".join(f"{own.column} {own.data_type}" for own in fields)),
-            )
-            for name, fields in EVENT_FIELDS.items()
+            name: DayTable(detail / f"{name}_log", columns, arrange=unshuffled)
+            for name, columns in _EVENTS.items()
         }
         self.active_devices = {
             grain: DayTable(summary / f"active_devices_{grain}", _ACTIVE_DEVICES, ("first_day",))
             for grain in ("day", "week", "month")
         }
-        self.device_days = DayTable(
-            summary / "device_days", "dt date, mid_id string, line_count bigint, late_lines bigint"
-        )
-        self.new_devices = StateTable(summary / "new_devices", "mid_id string, create_date date")
-        self.device_profiles = DayTable(summary / "device_profiles", _DEVICE_PROFILES, ("as_of",))
-        self.device_sketches = DayTable(
-            summary / "device_sketches", "dt date, sketch binary", arrange=one_file_per_day
+        self.device_days = DayTable(summary / "device_days", _DEVICE_DAYS)
+        self.new_devices = VersionedTable(summary / "new_devices", _NEW_DEVICES)
+        self.device_profiles = DayTable(
+            summary / "device_profiles", _DEVICE_PROFILES, ("as_of",), arrange=unshuffled
         )
+        self.device_sketches = DayTable(summary / "device_sketches", "dt date, sketch binary")
 
         self.staged_trade = {
-            name: TsvTable(self.root / "staging" / name, columns)
-            for name, columns in EXTRACT_COLUMNS.items()
+            name: TsvTable(staging / name, columns) for name, columns in EXTRACT_COLUMNS.items()
         }
         self.raw_trade = {
-            name: pass_through(raw / name, columns) for name, columns in EXTRACT_COLUMNS.items()
+            name: DayTable(raw / name, columns, arrange=unshuffled)
+            for name, columns in EXTRACT_COLUMNS.items()
         }
         self.trade = {
-            name: pass_through(detail / name, EXTRACT_COLUMNS[name])
-            for name in ("order_info", "order_detail", "payment_info", "user_info")
-        } | {"sku_info": pass_through(detail / "sku_info", _SKU_DIMENSION)}
-        self.order_history = StateTable(detail / "order_history", _ORDER_HISTORY, "created_on")
+            name: DayTable(detail / name, columns, arrange=unshuffled)
+            for name, columns in _TRADE_DETAILS.items()
+        }
+        self.order_history = VersionedTable(
+            detail / "order_history", _ORDER_HISTORY, "created_on", arrange=balanced
+        )
         self.user_actions = DayTable(summary / "user_actions", _USER_ACTIONS)
         self.sale_details = DayTable(summary / "sale_details", _SALE_DETAILS)
 
-        self.reports = {
-            name: DayTable(self.root / "report" / name, columns, keys[:1], one_file_per_day)
-            for (name, columns), keys in zip(REPORT_COLUMNS.items(), REPORT_KEYS.values())
+        self.reports: dict[str, ReportHistory | DayTable] = {
+            name: ReportHistory(report / name, columns)
+            for name, columns in _ONE_ROW_REPORTS.items()
         }
+        self.reports["brand_repurchase"] = DayTable(
+            report / "brand_repurchase", _BRAND_REPURCHASE, ("stat_date",)
+        )
         self.report_files = {
-            name: TsvTable(self.root / "export" / name, table.columns, table.partition_by, table.arrange)
-            for name, table in self.reports.items()
+            name: TsvFiles(export / name, columns) for name, columns in REPORT_COLUMNS.items()
         }

@@ -7,7 +7,7 @@ from tillhouse.operators import sketches
 from tillhouse.operators.clicks import replay_thresholds
 from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.folders import scratch_folder
-from tillhouse.streaming.ad_clicks import AdClickJob, ClickFilter, ClickGate
+from tillhouse.streaming.ad_clicks import AdClickJob, AdRanking, ClickFilter, ClickGate
 from tillhouse.streaming.click_trend import ClickTrend
 from tillhouse.streaming.routing import ClickParser
 
@@ -45,7 +45,7 @@ def user_ad_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three most clicked ads of each province and day."""
-    return _work_off(AdClickJob, spark, data_dir).top_ads.read()
+    return _work_off(AdRanking, spark, data_dir).top_ads.read()
 
 
 def ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.days import shift
+from tillhouse.days import latest_day, shift
 from tillhouse.models import click_through
 from tillhouse.operators import app_health, browsing, click_paths, threads
 from tillhouse.operators.attribution import last_click_attribution
 from tillhouse.operators.events import parse_events
 from tillhouse.operators.sketches import delay_percentiles
-from tillhouse.queries.inputs import Inputs, latest_day
+from tillhouse.queries.inputs import Inputs
 
 
 def log_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

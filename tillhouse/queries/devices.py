@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, shift
+from tillhouse.days import ALL_DAYS, latest_day, shift
 from tillhouse.models import churn
 from tillhouse.operators import device_cohorts, device_reports
 from tillhouse.operators.device_rollups import joined_values
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.identity import identity_groups
 from tillhouse.operators.sketches import running_device_estimates
-from tillhouse.plans import app_log, devices
+from tillhouse.plans import app_log, devices, late_logs
 from tillhouse.plans.raw_logs import append_lines
-from tillhouse.queries.inputs import Inputs, latest_day, scratch_warehouse
+from tillhouse.queries.inputs import Inputs, scratch_warehouse
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.schemas import COMMON_COLUMNS, START_TOPIC
 
 
 def active_device_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily, weekly and monthly tables of active devices and the values they showed."""
     warehouse = scratch_warehouse(spark)
-    app_log.write_active_days(warehouse, Inputs(spark, data_dir).starts(*COMMON_COLUMNS), ALL_DAYS)
+    starts = Inputs(spark, data_dir).starts(*COMMON_COLUMNS).drop("line")
+    app_log.write_active_days(warehouse, ALL_DAYS, starts=materialize(starts, "starts"))
     app_log.write_active_periods(warehouse, ALL_DAYS)
     summaries = (
         table.read().select(F.lit(grain).alias("grain"), "*")
@@ -30,7 +32,7 @@ def active_device_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     activity, warehouse = Inputs(spark, data_dir).starts("mid_id"), scratch_warehouse(spark)
-    app_log.write_device_reports(warehouse, activity, ALL_DAYS, [name])
+    app_log.write_device_reports(warehouse, ALL_DAYS, [name], activity=activity)
     return warehouse.reports[name].read()
 
 
@@ -66,8 +68,8 @@ def consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each device's first active day."""
-    warehouse = scratch_warehouse(spark)
-    devices.merge_new_devices(warehouse, Inputs(spark, data_dir).starts("mid_id"), ALL_DAYS)
+    activity, warehouse = Inputs(spark, data_dir).starts("mid_id"), scratch_warehouse(spark)
+    devices.merge_new_devices(warehouse, ALL_DAYS, activity=activity)
     return warehouse.new_devices.read()
 
 
@@ -90,7 +92,7 @@ def device_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one cumulative row per device with its history, streaks, version and state."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
     starts = inputs.starts("mid_id", "version_name")
-    devices.update_device_profiles(warehouse, starts, latest_day(inputs.table("start_log")))
+    devices.update_device_profiles(warehouse, latest_day(inputs.table("start_log")), starts=starts)
     return devices.current_device_profiles(warehouse)
 
 
@@ -98,15 +100,14 @@ def late_log_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in late start lines for loaded days, and restate the active and new device counts."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
     append_lines(warehouse, START_TOPIC, inputs.table("start_log"), "archive", ALL_DAYS)
-    devices.write_device_days(warehouse, ALL_DAYS)
-    devices.take_in_late_starts(warehouse, inputs.table("collector_log"))
-    return devices.restated_counts(warehouse)
+    late_logs.take_in_late_starts(warehouse, inputs.table("collector_log"))
+    return late_logs.restated_counts(warehouse)
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily, weekly, monthly and all-time active devices from stored daily sketches."""
-    warehouse = scratch_warehouse(spark)
-    devices.write_device_sketches(warehouse, Inputs(spark, data_dir).starts("mid_id"), ALL_DAYS)
+    starts, warehouse = Inputs(spark, data_dir).starts("mid_id"), scratch_warehouse(spark)
+    devices.write_device_sketches(warehouse, ALL_DAYS, starts=starts)
     return running_device_estimates(warehouse.device_sketches.read())
 
 

@@ -1,15 +1,13 @@
 """The input tables, and the views of them that many queries share."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators import extracts, trade_details
 from tillhouse.operators.clicks import parse_clicks
 from tillhouse.operators.events import event_table_from_lines
 from tillhouse.operators.starts import parse_starts
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import tune
 from tillhouse.sources.files import FileTables
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.schemas import CATEGORY_TABLES
@@ -18,6 +16,9 @@ from tillhouse.sources.schemas import CATEGORY_TABLES
 class Inputs(FileTables):
     """Detail rows derived on the fly from a folder of input tables."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(tune(spark), folder)
+
     def starts(self, *columns: str) -> DataFrame:
         """Start rows with only the given fields parsed."""
         return parse_starts(self.table("start_log"), columns)
@@ -41,7 +42,7 @@ class Inputs(FileTables):
     def sold_lines(self) -> DataFrame:
         """The order lines with an id whose order has a creation time."""
         lines = trade_details.identified(self.table("order_detail"))
-        return extracts.order_lines(self.table("order_info"), lines)
+        return extracts.order_lines(self.orders(), lines)
 
     def purchases(self) -> DataFrame:
         """The sold lines, added up per order and SKU."""
@@ -55,8 +56,3 @@ class Inputs(FileTables):
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse").path)
-
-
-def latest_day(rows: DataFrame) -> date:
-    """The greatest ``dt`` of ``rows``. Without rows any day will do, and 1970-01-01 stands in."""
-    return rows.agg(F.max("dt")).first()[0] or date(1970, 1, 1)

@@ -1,7 +1,5 @@
 """From raw app log lines to detail tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from tillhouse.operators.events import envelopes
 from tillhouse.operators.grouping import stack
 from tillhouse.plans import app_log, raw_logs
 from tillhouse.queries.inputs import Inputs, scratch_warehouse
-from tillhouse.session import run_together
-from tillhouse.sources.schemas import COMMON_COLUMNS, EVENT_TOPIC, START_TOPIC
+from tillhouse.session import run_for_each
+from tillhouse.sources.schemas import COMMON_COLUMNS, LOG_TABLES
 
+# With OUTER, Spark does not parse every line once more to skip those without events.
 _EVENT_CENSUS = """
 SELECT dt, version_name, event_name,
        count(*) AS event_count, count(DISTINCT log_id) AS upload_count
@@ -24,7 +23,8 @@ FROM (
          split_events(log_field(line, 'et', '')) AS events
   FROM {event_log}
 )
-LATERAL VIEW inline(events) event
+LATERAL VIEW OUTER inline(events) event
+WHERE event_name IS NOT NULL
 GROUP BY dt, version_name, event_name
 """
 
@@ -33,12 +33,12 @@ def app_log_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nightly app-log job and show its reports, one row per day."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
 
-    def load(topic: str, table: str) -> None:
-        raw_logs.append_lines(warehouse, topic, inputs.table(table), "archive", ALL_DAYS)
+    def load(topic: str) -> None:
+        lines = inputs.table(LOG_TABLES[topic])
+        raw_logs.append_lines(warehouse, topic, lines, "archive", ALL_DAYS)
 
-    loads = [partial(load, START_TOPIC, "start_log"), partial(load, EVENT_TOPIC, "event_log")]
-    run_together(spark, loads)
-    app_log.run_app_log(warehouse, inputs.table("collector_log"), ALL_DAYS)
+    run_for_each(spark, load, LOG_TABLES)
+    app_log.run_app_log(warehouse, ALL_DAYS, collected=inputs.table("collector_log"))
     return app_log.app_log_overview(warehouse, ALL_DAYS)
 
 
@@ -52,7 +52,7 @@ def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_log_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the start lines into the start detail table."""
     warehouse = scratch_warehouse(spark)
-    app_log.write_starts(warehouse, Inputs(spark, data_dir).table("start_log"), ALL_DAYS)
+    app_log.write_starts(warehouse, ALL_DAYS, lines=Inputs(spark, data_dir).table("start_log"))
     return warehouse.starts.read()
 
 
@@ -64,20 +64,20 @@ def event_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the uploads into the base event table, one row per event."""
     warehouse = scratch_warehouse(spark)
-    app_log.write_base_events(warehouse, Inputs(spark, data_dir).table("event_log"), ALL_DAYS)
+    app_log.write_base_events(warehouse, ALL_DAYS, lines=Inputs(spark, data_dir).table("event_log"))
     return warehouse.base_events.read()
 
 
 def event_tables_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all eleven event tables and count the rows and devices of each, day by day."""
     lines, warehouse = Inputs(spark, data_dir).table("event_log"), scratch_warehouse(spark)
-    app_log.write_base_events(warehouse, lines, ALL_DAYS)
+    app_log.write_base_events(warehouse, ALL_DAYS, lines=lines)
     app_log.write_event_tables(warehouse, ALL_DAYS)
 
     def written(name: str) -> DataFrame:
         return warehouse.events[name].read().select(F.lit(name).alias("event_name"), "dt", "mid_id")
 
-    tables = run_together(spark, (partial(written, name) for name in warehouse.events))
+    tables = run_for_each(spark, written, warehouse.events)
     every_name = F.explode(F.lit(list(warehouse.events)))
     every_day = lines.select("dt").distinct().withColumn("event_name", every_name)
     return (

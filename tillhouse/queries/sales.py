@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import shift
+from tillhouse.days import latest_day, shift
 from tillhouse.models import demand, segments
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import baskets, buyers, sales_breakdowns
-from tillhouse.queries.inputs import Inputs, latest_day
+from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.folders import materialize
 
 

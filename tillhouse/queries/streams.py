@@ -51,6 +51,6 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly sales per top category as orders arrive."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "category-sales")
-    job = CategorySales(folder, inputs.table("order_detail"), inputs.listed_skus())
+    job = CategorySales(folder, inputs)
     job.start(inputs.stream("order_info")).awaitTermination()
     return job.hourly_sales()

@@ -1,7 +1,5 @@
 """From the trade database to the wide tables and the daily trade reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +7,19 @@ from tillhouse.days import ALL_DAYS
 from tillhouse.operators import extracts, history, trade_reports, trade_summaries
 from tillhouse.operators.grouping import stack
 from tillhouse.plans import trade
-from tillhouse.plans.export import FolderTarget
+from tillhouse.plans.warehouse import REPORT_COLUMNS
 from tillhouse.queries.inputs import Inputs, scratch_warehouse
-from tillhouse.session import run_together
-from tillhouse.sources.schemas import COMMON_COLUMNS
+from tillhouse.session import run_for_each
+from tillhouse.sources.schemas import CATEGORY_TABLES, COMMON_COLUMNS
+from tillhouse.sources.targets import FolderTarget
 
 
 def trade_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nightly trade job and show its main figures, one row per day."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
     warehouse.events["comment"].replace_days(inputs.events("comment", *COMMON_COLUMNS), ALL_DAYS)
-    trade.run_trade(warehouse, inputs, ALL_DAYS, FolderTarget(warehouse.root / "serving"))
+    target = FolderTarget(warehouse.root / "serving", REPORT_COLUMNS)
+    trade.run_trade(warehouse, inputs, ALL_DAYS, target)
     return trade.trade_overview(warehouse, ALL_DAYS)
 
 
@@ -29,11 +29,11 @@ def trade_import(spark: SparkSession, data_dir: str) -> DataFrame:
     trade.import_tables(warehouse, Inputs(spark, data_dir), ALL_DAYS)
 
     def staged(name: str) -> DataFrame:
-        records = warehouse.staged_trade[name].read()
-        return records.select(F.lit(name).alias("table_name"), "dt", "id")
+        table = warehouse.staged_trade[name].read()
+        return table.select(F.lit(name).alias("table_name"), "dt", "id")
 
-    tables = run_together(spark, (partial(staged, name) for name in warehouse.staged_trade))
-    return stack(*tables).groupBy("table_name", "dt").agg(
+    records = stack(*run_for_each(spark, staged, warehouse.staged_trade))
+    return records.groupBy("table_name", "dt").agg(
         F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count")
     )
 
@@ -49,20 +49,10 @@ def trade_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_detail_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five trade detail tables and account for the rows kept and dropped."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    trade.clean_details(warehouse, ALL_DAYS, inputs)
-
-    def raw_and_kept(name: str) -> DataFrame:
-        raw = trade.extract(inputs, name, ALL_DAYS).select("dt", F.lit(False).alias("kept"))
-        kept = warehouse.trade[name].read().select("dt", F.lit(True).alias("kept"))
-        return stack(raw, kept).withColumn("table_name", F.lit(name))
-
-    tables = run_together(spark, (partial(raw_and_kept, name) for name in warehouse.trade))
-    raw_count, kept_count = F.count_if(~F.col("kept")), F.count_if("kept")
-    return stack(*tables).groupBy("table_name", "dt").agg(
-        raw_count.alias("raw_count"),
-        kept_count.alias("kept_count"),
-        (raw_count - kept_count).alias("dropped_count"),
-    )
+    raw = {name: trade.extract(inputs, name, ALL_DAYS) for name in warehouse.trade}
+    raw |= {name: inputs.table(name) for name in CATEGORY_TABLES}
+    trade.clean_details(warehouse, ALL_DAYS, raw=raw)
+    return trade.cleaning_account(warehouse, ALL_DAYS, raw=raw)
 
 
 def changed_orders_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +63,7 @@ def changed_orders_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each order line to its order's user and creation day."""
     inputs = Inputs(spark, data_dir)
-    return extracts.order_lines(inputs.table("order_info"), inputs.table("order_detail"))
+    return extracts.order_lines(inputs.orders(), inputs.table("order_detail"))
 
 
 def sku_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,16 +74,26 @@ def sku_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily wide table of each user's orders, payments and comments."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    comments = inputs.events("comment", "user_id")
-    trade.write_user_actions(warehouse, inputs.orders(), inputs.payments(), comments, ALL_DAYS)
+    trade.write_user_actions(
+        warehouse,
+        ALL_DAYS,
+        orders=inputs.orders(),
+        payments=inputs.payments(),
+        comments=inputs.events("comment", "user_id"),
+    )
     return warehouse.user_actions.read()
 
 
 def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily wide table of what each user bought, with that day's attributes."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    users = inputs.table("user_info")
-    trade.write_sale_details(warehouse, inputs.sold_lines(), users, inputs.listed_skus(), ALL_DAYS)
+    trade.write_sale_details(
+        warehouse,
+        ALL_DAYS,
+        sold_lines=inputs.sold_lines(),
+        users=inputs.table("user_info"),
+        listed_skus=inputs.listed_skus(),
+    )
     return warehouse.sale_details.read()
 
 
@@ -101,7 +101,7 @@ def daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each day's number of orders, their value and the amount paid."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
     actions = trade_summaries.user_actions(inputs.orders(), inputs.payments())
-    trade.write_daily_gmv(warehouse, actions, ALL_DAYS)
+    trade.write_daily_gmv(warehouse, ALL_DAYS, user_actions=actions)
     return warehouse.reports["daily_gmv"].read()
 
 
@@ -111,7 +111,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     devices = inputs.starts("mid_id").select("dt", "mid_id").distinct()
     visitors = devices.groupBy("dt").agg(F.count("*").alias("day_count"))
     actions = trade_summaries.user_actions(inputs.orders(), inputs.payments())
-    trade.write_conversion_funnel(warehouse, visitors, actions, ALL_DAYS)
+    trade.write_conversion_funnel(warehouse, ALL_DAYS, visitors=visitors, user_actions=actions)
     return warehouse.reports["conversion_funnel"].read()
 
 
@@ -119,7 +119,7 @@ def brand_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report month-to-date repurchase rates per brand and top category."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
     sales = trade_summaries.product_sales(inputs.sold_lines(), inputs.listed_skus())
-    trade.write_brand_repurchase(warehouse, sales, ALL_DAYS)
+    trade.write_brand_repurchase(warehouse, ALL_DAYS, sales=sales)
     return warehouse.reports["brand_repurchase"].read()
 
 

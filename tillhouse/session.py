@@ -1,49 +1,70 @@
-"""Starting a Spark session and keeping it busy."""
+"""Starting and tuning a Spark session, and running independent jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the next aggregation then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
-LOCAL_SETTINGS = {
+_LOCAL_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.shuffle.partitions": "8",
-    # Listing local folders is quicker than starting a job to list them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session tuned for the jobs. Leave ``master`` out under ``spark-submit``.
-
-    No result depends on these settings, so any other session works too.
-    """
-    builder = SparkSession.builder.appName("tillhouse").config(map=SETTINGS)
+    """Return a session tuned for the jobs. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName("tillhouse").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
-            builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+            builder = builder.config(map=_LOCAL_STARTUP_SETTINGS)
+    return tune(builder.config(map=dict(settings or {})).getOrCreate())
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the settings that speed the jobs up, keeping any that the session has set itself.
+
+    No result depends on them.
+    """
+    # Split a hot join key even when the next aggregation then needs a shuffle of its own.
+    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # On one machine, listing folders is quicker than starting a job to list them.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
     Small tables then fill the cores that a large one leaves idle. If a step fails, the others
     still finish before its error is raised.
     """
-    steps = list(steps)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def run_for_each[Item, Result](
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``step`` once for each of ``items``, all together."""
+    return run_together(spark, *(partial(step, item) for item in items))

@@ -1,52 +1,37 @@
 """Stored tables with one folder per day."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.days import ALL_DAYS, DayRange
+from tillhouse.days import ALL_DAYS, Days, on_days
 from tillhouse.sources.folders import Folder, no_rows
 
-Days = DayRange | Collection[date]
-Arrangement = Callable[[DataFrame, str], DataFrame]
+# How rows are dealt over the tasks that write them, given the rows and their day column, if any.
+Arrangement = Callable[..., DataFrame]
 
 
-def balanced(rows: DataFrame, day_column: str) -> DataFrame:
+def balanced(rows: DataFrame, *day_column: str) -> DataFrame:
     """Shuffle into evenly sized files: a busy day is split over tasks and quiet days share one."""
-    return rows.hint("rebalance", day_column)
+    return rows.hint("rebalance", *day_column)
 
 
-def unshuffled(rows: DataFrame, day_column: str) -> DataFrame:
-    """Write rows from the tasks that made them; for large tables read and written by day."""
+def unshuffled(rows: DataFrame, *day_column: str) -> DataFrame:
+    """Write rows from the tasks that made them, which suits tasks that each hold few days."""
     return rows
 
 
-def one_file_per_day(rows: DataFrame, day_column: str) -> DataFrame:
-    """Give each day a single file; for reports, which hold few rows a day."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
-
-
-def on_days(days: Days, column: str = "dt") -> Column:
-    """Whether the date in ``column`` is one of ``days``."""
-    return days.holds(column) if isinstance(days, DayRange) else F.col(column).isin(list(days))
-
-
-def distinct_days(rows: DataFrame, column: str = "dt") -> list[date]:
-    """The sorted dates in ``column``. The calendar bounds their number, whatever the rows'."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
-
-
 @dataclass(frozen=True)
 class DayTable:
-    """A Parquet table whose first partition column is a date. Columns are written by name."""
+    """A Parquet table whose first partition column is a date. Columns are written by name.
 
-    file_format: ClassVar[str] = "parquet"
+    Every write is staged apart and then swaps whole partitions, so one that is cut short leaves no
+    partial rows and is simply run again.
+    """
 
     folder: Folder
     columns: str
@@ -68,26 +53,25 @@ class DayTable:
         stored = map(date.fromisoformat, self.folder.partition_values(self.day_column))
         return [day for day in stored if day in days]
 
-    def read(self, days: Days = ALL_DAYS, **within_day: str) -> DataFrame:
-        """The rows of ``days``, or of one partition within each. Other files are not even listed."""
+    def read(self, days: Days = ALL_DAYS, within: str = "") -> DataFrame:
+        """The rows of ``days``, or of their sub-folders whose names begin with ``within``.
+
+        The files of other days are not even listed.
+        """
         folders = [self._day_folder(day) for day in self.stored_days(days)]
-        for column, value in within_day.items():
-            folders = [folder / f"{column}={value}" for folder in folders]
-        paths = [folder.path for folder in folders if not within_day or folder.exists()]
-        if not paths:
+        if within:
+            inside = ((folder, name) for folder in folders for name in folder.names())
+            folders = [folder / name for folder, name in inside if name.startswith(within)]
+        if not folders:
             return no_rows(self.folder.spark, self.schema)
-        stored = self.folder.spark.read.load(
-            paths, self.file_format, self._file_schema(), basePath=self.folder.path
-        )
-        return self._decode(stored).select(*self.schema.names)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their days."""
-        self._write(rows, "append")
+        reader = self.folder.spark.read.option("basePath", self.folder.path)
+        return self._load(reader, [folder.path for folder in folders]).to(self.schema)
 
     def replace_present(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
-        self._write(rows, "overwrite")
+        writer = self._writer(self.arrange(conform(rows, self.schema), self.day_column))
+        writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.folder.path)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make ``days`` hold exactly their share of ``rows``, even if that is nothing."""
@@ -98,28 +82,20 @@ class DayTable:
             if self._day_folder(day).names() == names:
                 self._write_empty(day)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        declared = rows.select(*self.schema.names).to(self.schema)
-        self._encode(self.arrange(declared, self.day_column)).write.save(
-            self.folder.path,
-            self.file_format,
-            mode,
-            list(self.partition_by),
-            partitionOverwriteMode="dynamic",
-        )
-
     def _write_empty(self, day: date) -> None:
-        nothing = self._encode(no_rows(self.folder.spark, self.schema)).drop(*self.partition_by)
-        nothing.write.save(self._day_folder(day).path, self.file_format, "overwrite")
+        nothing = no_rows(self.folder.spark, self.schema).drop(*self.partition_by)
+        self._writer(nothing).mode("overwrite").save(self._day_folder(day).path)
 
     def _day_folder(self, day: date) -> Folder:
         return self.folder / f"{self.day_column}={day.isoformat()}"
 
-    def _file_schema(self) -> StructType:
-        return self.schema
+    def _load(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        return reader.schema(self.schema).parquet(*paths)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        return rows
 
-    def _decode(self, stored: DataFrame) -> DataFrame:
-        return stored
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``schema``. A missing column is an error."""
+    return rows.selectExpr(*schema.names).to(schema)

@@ -1,12 +1,23 @@
 """Input tables kept as Parquet."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.schemas import INPUT_TABLES, LOG_LINES
 
-# Logs compress so well that one of this size is too few file splits to keep the cores parsing.
+# Logs compress so well that one below this size has too few file splits to keep the cores parsing.
 SMALL_LOG_BYTES = 16 << 20
+_LINES_PER_CHUNK = 4096
+
+
+class TableSource(Protocol):
+    """Where input tables come from: a folder (``FileTables``) or a database (``JdbcTables``)."""
+
+    def table(self, name: str) -> DataFrame:
+        """The table called ``name``, with its declared columns."""
 
 
 class FileTables:
@@ -34,6 +45,8 @@ class FileTables:
         return self.folder / f"{name}.parquet"
 
     def _spread_if_small(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal a small log over all cores, in chunks that keep a day's lines mostly together."""
         if INPUT_TABLES[name] == LOG_LINES and self._place(name).is_smaller_than(SMALL_LOG_BYTES):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, "dt")
+            chunk = F.floor(F.col("log_id") / _LINES_PER_CHUNK)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, "dt", chunk)
         return rows

@@ -7,10 +7,13 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import is_local
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -22,14 +25,6 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @cached_property
-    def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def exists(self) -> bool:
         """Whether a folder or file lies at this path."""
         return self._file_system.exists(self._location)
@@ -47,15 +42,41 @@ class Folder:
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def is_smaller_than(self, size: int) -> bool:
-        """Whether the files below hold fewer than ``size`` bytes. Stops listing once they don't."""
+        """Whether the files below hold fewer than ``size`` bytes. Lists no more than it must."""
         files = self._file_system.listFiles(self._location, True)
         while size > 0 and files.hasNext():
             size -= files.next().getLen()
         return size > 0
 
-    def create(self) -> None:
-        """Make the folder and its parents."""
-        self._file_system.mkdirs(self._location)
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in the folder, or ``None`` if there is no such file."""
+        note = self / name
+        if not note.exists():
+            return None
+        stream = self._file_system.open(note._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Add a small file to the folder. Readers see all of it or nothing."""
+        note, draft = self / name, self / f"{name}.draft"
+        stream = self._file_system.create(draft._location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._file_system.rename(draft._location, note._location):
+            raise OSError(f"could not write {note.path}")
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 @dataclass(frozen=True)
@@ -67,8 +88,9 @@ class OwnFolder(Folder):
         """Create ``folder``, refusing one that is already there."""
         if folder.exists():
             raise FileExistsError(folder.path)
-        folder.create()
-        return cls(folder.spark, folder.path)
+        own = cls(folder.spark, folder.path)
+        own._file_system.mkdirs(own._location)
+        return own
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -81,10 +103,9 @@ class OwnFolder(Folder):
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = OwnFolder.make(Folder(spark, shared) / f"tillhouse-{purpose}-{uuid.uuid4().hex}")

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,41 +13,50 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.schemas import SNAPSHOT_TABLES, TRADE_TABLES
 
+# Spark would store text as a large object, which databases can neither index nor compare.
+_TEXT_KEY_TYPE = "VARCHAR(255)"
+
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with the options that Spark connects with, such as ``user``."""
+    """A JDBC address, the options that Spark connects with and a limit on parallel connections."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
 
     def read(self, table: str, **options: object) -> DataFrame:
         """A table of the database; filters on it run there."""
         reader = self.spark.read.format("jdbc").options(**self.options, preferTimestampNTZ=True)
         return reader.load(url=self.url, dbtable=table, **options)
 
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Write ``rows`` from all their tasks at once."""
-        rows.write.format("jdbc").options(**self.options).save(
-            mode=mode, url=self.url, dbtable=table
-        )
+    def write(self, rows: DataFrame, table: str, mode: str, **options: object) -> None:
+        """Write ``rows`` from several tasks at once."""
+        writer = rows.write.format("jdbc").options(**self.options, numPartitions=self.connections)
+        writer.save(mode=mode, url=self.url, dbtable=table, **options)
 
-    def execute(self, statement: str) -> None:
-        """Run one SQL statement in the database."""
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in the database, in one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.options)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
         finally:
             connection.close()
 
 
 @dataclass(frozen=True)
 class JdbcTables:
-    """The trade tables of a database, each read over ``connections`` ranges of its ``id``.
+    """The trade tables of a database, each read in parallel over ranges of its ``id``.
 
     A live database holds only the present users and products. Unless those tables have a ``dt``,
     they are taken as the copy of ``snapshot_day``.
@@ -54,73 +64,78 @@ class JdbcTables:
 
     database: Database
     snapshot_day: date
-    connections: int = 8
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared columns and types."""
-        rows = self.database.read(name)
-        ends = f"(SELECT min(id) AS low_id, max(id) AS high_id FROM {name}) id_range"
-        low, high = self.database.read(ends).first()
-        if low is not None:
-            rows = self.database.read(
-                name,
-                partitionColumn="id",
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=self.connections,
-            )
+        declared = StructType.fromDDL(TRADE_TABLES[name])
+        rows = self.database.read(name, **self._id_ranges(name))
         if name in SNAPSHOT_TABLES and "dt" not in map(str.lower, rows.columns):
             rows = rows.withColumn("dt", F.lit(self.snapshot_day))
-        declared = StructType.fromDDL(TRADE_TABLES[name])
-        return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in declared))
+        return rows.select(
+            *(F.col(column.name).cast(column.dataType).alias(column.name) for column in declared)
+        )
+
+    def _id_ranges(self, name: str) -> dict[str, object]:
+        ends = f"(SELECT min(id) AS low_id, max(id) AS high_id FROM {name}) id_range"
+        low, high = self.database.read(ends).first()
+        if low is None:
+            return {}
+        return {
+            "partitionColumn": "id",
+            "lowerBound": low,
+            "upperBound": high,
+            "numPartitions": self.database.connections,
+        }
 
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """Keyed serving tables in a database."""
+    """Serving tables in a database. A missing table is created.
+
+    Tasks fill a staging table, and one transaction then applies it, so readers see all of a change
+    or none of it.
+    """
 
     database: Database
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Overwrite the rows of ``table`` whose ``keys`` occur in ``rows`` and insert the rest.
+        """Overwrite the rows of ``table`` whose ``keys`` occur in ``rows`` and insert the rest."""
+        same_key = " AND ".join(
+            f"({table}.{key} = s.{key} OR ({table}.{key} IS NULL AND s.{key} IS NULL))"
+            for key in map(self._quoted, keys)
+        )
+        with self._staged(table, rows, keys) as staging:
+            self.database.execute(
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
+                self._insert(table, staging, rows.columns),
+            )
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``table`` hold exactly ``rows``."""
+        with self._staged(table, rows, rows.columns) as staging:
+            insert = self._insert(table, staging, rows.columns)
+            self.database.execute(f"DELETE FROM {table}", insert)
 
-        Tasks fill a staging table, and one statement then merges it. Readers see all of an export
-        or none of it. A missing ``table`` is created. Give it a unique key on MySQL, which decides
-        by that key what to overwrite.
-        """
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
         if not re.fullmatch(r"\w+(\.\w+)?", table):
             raise ValueError(f"{table!r} is not a plain table name")
+        text_keys = [name for name, kind in rows.dtypes if kind == "string" and name in keys]
+        types = ", ".join(f"{name} {_TEXT_KEY_TYPE}" for name in text_keys)
+        options = {"createTableColumnTypes": types} if types else {}
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        self.database.write(rows.limit(0), table, "ignore")
-        self.database.write(rows.limit(0), staging, "errorifexists")
+        self.database.write(rows.limit(0), table, "ignore", **options)
+        self.database.write(rows.limit(0), staging, "errorifexists", **options)
         try:
             self.database.write(rows, staging, "append")
-            self.database.execute(
-                merge_statement(self.database.url, table, staging, rows.columns, keys)
-            )
+            yield staging
         finally:
             self.database.execute(f"DROP TABLE {staging}")
 
+    def _insert(self, table: str, staging: str, columns: Sequence[str]) -> str:
+        names = ", ".join(map(self._quoted, columns))
+        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
 
-def merge_statement(
-    url: str, table: str, staging: str, columns: Sequence[str], keys: Sequence[str]
-) -> str:
-    """The statement that upserts ``staging`` into ``table`` in the dialect of ``url``."""
-    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
-        names = ", ".join(f"`{name}`" for name in columns)
-        changes = ", ".join(f"`{name}` = s.`{name}`" for name in columns)
-        return (
-            f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} s"
-            f" ON DUPLICATE KEY UPDATE {changes}"
-        )
-    same_key = " AND ".join(
-        f'(t."{key}" = s."{key}" OR (t."{key}" IS NULL AND s."{key}" IS NULL))' for key in keys
-    )
-    changes = ", ".join(f'"{name}" = s."{name}"' for name in columns if name not in keys)
-    names = ", ".join(f'"{name}"' for name in columns)
-    values = ", ".join(f's."{name}"' for name in columns)
-    return (
-        f"MERGE INTO {table} t USING {staging} s ON {same_key}"
-        + (f" WHEN MATCHED THEN UPDATE SET {changes}" if changes else "")
-        + f" WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
-    )
+    def _quoted(self, column: str) -> str:
+        is_mysql = self.database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+        return f"`{column}`" if is_mysql else f'"{column}"'

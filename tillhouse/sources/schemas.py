@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 START_TOPIC = "topic_start"
 EVENT_TOPIC = "topic_event"
+# The table that holds the raw lines of each topic.
+LOG_TABLES = {START_TOPIC: "start_log", EVENT_TOPIC: "event_log"}
 
 # The fields that every app log line carries: column name and JSON key.
 COMMON_KEYS = {
@@ -52,9 +54,9 @@ def _integers(*keys: str) -> tuple[EventField, ...]:
 # The events that the app sends, by name, with the fields of each one's table.
 EVENT_FIELDS = {
     "display": _texts("action", "goodsid", "place", "extend1", "category"),
-    "newsdetail": _texts(
-        "entry", "action", "goodsid", "showtype", "news_staytime", "loading_time", "type1",
-        "category",
+    "newsdetail": (
+        *_texts("entry", "action", "goodsid", "showtype"),
+        *_texts("news_staytime", "loading_time", "type1", "category"),
     ),
     "loading": _texts(
         "action", "loading_time", "loading_way", "extend1", "extend2", "type", "type1"

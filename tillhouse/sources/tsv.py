@@ -5,66 +5,94 @@ inside text are written as ``\\``, ``\t``, ``\n`` and ``\r``, and null as ``\N``
 then spell. Database bulk loaders commonly read the same escapes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.sources.day_table import DayTable
+from tillhouse.sources.day_table import DayTable, balanced, conform
+from tillhouse.sources.folders import Folder
+
+NULL_MARK = r"\N"
 
 _ESCAPES = (("\\", r"\\"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r"))
-# An escaped backslash waits as the unused escape \e, lest it be read as the start of another.
+# An escaped backslash waits as the unused escape \e, so it is not read as the start of another.
 _UNESCAPES = ((r"\\", r"\e"), (r"\t", "\t"), (r"\n", "\n"), (r"\r", "\r"), (r"\e", "\\"))
 
 
-def _replace_all(text: Column, replacements: tuple[tuple[str, str], ...]) -> Column:
-    for old, new in replacements:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+@dataclass(frozen=True)
+class TsvFiles:
+    """One folder of tab-separated files. A damaged record fails the read."""
+
+    folder: Folder
+    columns: str
+    null_mark: str = NULL_MARK
+
+    def read(self) -> DataFrame:
+        """The records as typed rows."""
+        lines = self.folder.spark.read.text(self.folder.path)
+        return _parse(lines, StructType.fromDDL(self.columns).fields, self.null_mark)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the files hold exactly ``rows``."""
+        schema = StructType.fromDDL(self.columns)
+        lines = _format(balanced(conform(rows, schema)), schema.fields, self.null_mark)
+        lines.write.mode("overwrite").text(self.folder.path)
 
 
 @dataclass(frozen=True)
 class TsvTable(DayTable):
     """A day table stored as tab-separated text. A damaged record fails the read."""
 
-    file_format: ClassVar[str] = "text"
+    null_mark: str = NULL_MARK
+
+    def _load(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        lines = reader.schema(f"value string, {self.day_column} date").text(list(paths))
+        return _parse(lines, self._record_fields(), self.null_mark)
 
-    null_mark: str = r"\N"
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _format(rows, self._record_fields(), self.null_mark).write.format("text")
 
-    @property
     def _record_fields(self) -> list[StructField]:
-        return [field for field in self.schema if field.name not in self.partition_by]
-
-    def _file_schema(self) -> StructType:
-        partitions = [self.schema[name] for name in self.partition_by]
-        return StructType([StructField("value", StringType()), *partitions])
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        def cell(field: StructField) -> Column:
-            text = F.col(field.name).cast("string")
-            if isinstance(field.dataType, StringType):
-                text = _replace_all(text, _ESCAPES)
-            return F.coalesce(text, F.lit(self.null_mark))
-
-        record = F.concat_ws("\t", *map(cell, self._record_fields))
-        return rows.select(record.alias("value"), *self.partition_by)
-
-    def _decode(self, stored: DataFrame) -> DataFrame:
-        damaged = F.raise_error(F.concat(F.lit(f"damaged record in {self.folder.path}: "), "value"))
-
-        def typed(index: int, field: StructField) -> Column:
-            text = F.col("cells")[index]
-            if isinstance(field.dataType, StringType):
-                value = _replace_all(text, _UNESCAPES)
-            else:
-                value = F.coalesce(text.try_cast(field.dataType), damaged)
-            return F.when(text != self.null_mark, value).alias(field.name)
-
-        fields = self._record_fields
-        cells = F.split("value", "\t")
-        complete = F.when(F.size(cells) == len(fields), cells).otherwise(damaged)
-        return stored.withColumn("cells", complete).select(
-            *(typed(index, field) for index, field in enumerate(fields)), *self.partition_by
-        )
+        return [field for field in self.schema if field.name != self.day_column]
+
+
+def _format(rows: DataFrame, fields: Sequence[StructField], null_mark: str) -> DataFrame:
+    """Replace the columns of ``fields`` by one line of text in ``value``."""
+
+    def cell(field: StructField) -> Column:
+        text = F.col(field.name).cast("string")
+        if isinstance(field.dataType, StringType):
+            text = _replace_all(text, _ESCAPES)
+        return F.coalesce(text, F.lit(null_mark))
+
+    line = F.concat_ws("\t", *map(cell, fields))
+    return rows.withColumn("value", line).drop(*(field.name for field in fields))
+
+
+def _parse(lines: DataFrame, fields: Sequence[StructField], null_mark: str) -> DataFrame:
+    """Replace the line of text in ``value`` by the typed columns of ``fields``."""
+    damaged = F.raise_error(F.concat(F.lit("damaged tab-separated record: "), "value"))
+
+    def typed(index: int, field: StructField) -> Column:
+        text = F.col("cells")[index]
+        if isinstance(field.dataType, StringType):
+            value = F.when(text.contains("\\"), _replace_all(text, _UNESCAPES)).otherwise(text)
+        else:
+            value = F.coalesce(text.try_cast(field.dataType), damaged)
+        return F.when(text != null_mark, value).alias(field.name)
+
+    cells = F.split("value", "\t")
+    return (
+        lines.withColumn("cells", F.when(F.size(cells) == len(fields), cells).otherwise(damaged))
+        .select(*lines.columns, *(typed(index, field) for index, field in enumerate(fields)))
+        .drop("value")
+    )
+
+
+def _replace_all(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

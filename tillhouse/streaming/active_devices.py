@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.starts import parse_starts
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.state_table import StateTable
+from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import start_batches
 
 
@@ -21,7 +21,7 @@ class ActiveDeviceCounter:
     def __init__(self, folder: Folder, lateness: str = "3 days") -> None:
         self.folder = folder
         self.lateness = lateness
-        self.counts = StateTable(
+        self.counts = VersionedTable(
             folder / "counts", "dt date, area string, device_count bigint, start_count bigint"
         )
 
@@ -54,7 +54,7 @@ class ActiveDeviceCounter:
         totals = areas.agg(
             F.sum("device_count").alias("device_count"), F.max("start_count").alias("start_count")
         )
-        if batch_id in self.counts.versions():
+        if batch_id < self.counts.next_version():
             # The state store keeps a batch only if all of it is read, even in a replay.
             changed.write.format("noop").mode("append").save()
         self.counts.write(totals, batch_id)

@@ -13,16 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import ALL_DAYS
+from tillhouse.days import distinct_days
 from tillhouse.operators import clicks
 from tillhouse.operators.clicks import BAN_THRESHOLD, PLACE_AD, USER_AD
 from tillhouse.session import run_together
-from tillhouse.sources.day_table import DayTable, distinct_days, unshuffled
+from tillhouse.sources.day_table import DayTable, unshuffled
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.state_table import StateTable
+from tillhouse.sources.targets import Target
+from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.click_trend import ClickTrend
 from tillhouse.streaming.runner import cached, start_batches
 
+# The tables that the whole job publishes.
+AD_TABLES = {
+    "ad_blacklist": "user_id string, banned_at timestamp_ntz",
+    "ad_user_counts": "click_date date, user_id string, ad_id string, click_count bigint",
+    "ad_running_counts": """
+        click_date date, province string, city string, ad_id string, click_count bigint""",
+    "ad_province_top": """
+        click_date date, province string, rank int, ad_id string, click_count bigint""",
+    "ad_click_trend": "click_minute timestamp_ntz, ad_id string, click_count bigint",
+}
+
+_ACCEPTED_CLICKS = """
+    msg_id bigint, click_date date, province string, city string, user_id string, ad_id string,
+    dt date, batch bigint"""
+
 
 @dataclass(frozen=True)
 class JudgedBatch:
@@ -30,7 +46,7 @@ class JudgedBatch:
 
     number: int
     lines: DataFrame
-    # Lines counted by date, user, ad, place and five-second batch; malformed ones have no date.
+    # Lines counted by date, user, ad, place and five-second slot; malformed ones have no date.
     tallies: DataFrame
     click_dates: list[date]
     blacklist: DataFrame
@@ -40,19 +56,21 @@ class JudgedBatch:
         well_formed = self.tallies.where(F.col("click_date").isNotNull())
         return clicks.not_yet_banned(well_formed, self.blacklist)
 
+    def outcome_in(self, table: VersionedTable) -> DataFrame:
+        """The rows of the batch's click dates, as the batch has left them in ``table``."""
+        return table.read(self.click_dates, before=self.number + 1)
+
 
 class ClickGate:
-    """Keeps the ``blacklist`` and the accepted clicks per date, user and ad that feed it."""
+    """Keeps the ``blacklist``, and the ``user_counts`` of accepted clicks that feed it."""
 
     def __init__(self, folder: Folder, threshold: int = BAN_THRESHOLD) -> None:
+        if threshold < 1:
+            raise ValueError(f"the ban threshold must be at least 1, not {threshold}")
         self.folder = folder
         self.threshold = threshold
-        self.blacklist = StateTable(folder / "blacklist", "user_id string, banned_at timestamp_ntz")
-        self.user_counts = StateTable(
-            folder / "user_counts",
-            "click_date date, user_id string, ad_id string, click_count bigint",
-            "click_date",
-        )
+        self.blacklist = self._table("ad_blacklist")
+        self.user_counts = self._table("ad_user_counts", "click_date")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of click lines."""
@@ -72,72 +90,95 @@ class ClickGate:
             )
             self.blacklist.write(extended, batch_id)
             blacklist = self.blacklist.read(before=batch_id + 1)
-            batch = JudgedBatch(batch_id, lines, tallies, dates, blacklist)
-            run_together(self.folder.spark, (partial(step, batch) for step in self._updates()))
-
-    def _updates(self) -> list[Callable[[JudgedBatch], None]]:
-        return [self._count_users]
+            self._follow_up(JudgedBatch(batch_id, lines, tallies, dates, blacklist))
 
-    def _count_users(self, batch: JudgedBatch) -> None:
+    def _follow_up(self, batch: JudgedBatch) -> None:
+        """Bring everything behind the blacklist up to date. Jobs that keep more extend this."""
         self.user_counts.add(batch.accepted_tallies(), USER_AD, batch.number, batch.click_dates)
 
+    def _together(self, batch: JudgedBatch, *steps: Callable[[JudgedBatch], None]) -> None:
+        run_together(self.folder.spark, *(partial(step, batch) for step in steps))
+
+    def _table(self, name: str, day_column: str | None = None) -> VersionedTable:
+        return VersionedTable(self.folder / name, AD_TABLES[name], day_column)
+
 
 class ClickFilter(ClickGate):
     """A gate that also passes the accepted clicks on, into folders by day of arrival and batch."""
 
     def __init__(self, folder: Folder, threshold: int = BAN_THRESHOLD) -> None:
         super().__init__(folder, threshold)
-        self._accepted = DayTable(
-            folder / "accepted",
-            """msg_id bigint, click_date date, province string, city string, user_id string,
-               ad_id string, dt date, batch bigint""",
-            ("dt", "batch"),
-            unshuffled,
-        )
+        self._passed = DayTable(folder / "accepted", _ACCEPTED_CLICKS, ("dt", "batch"), unshuffled)
 
     def accepted_clicks(self) -> DataFrame:
         """All clicks accepted so far."""
-        return self._accepted.read().drop("dt", "batch")
+        return self._passed.read().drop("dt", "batch")
 
-    def _updates(self) -> list[Callable[[JudgedBatch], None]]:
-        return [*super()._updates(), self._pass_on]
+    def _follow_up(self, batch: JudgedBatch) -> None:
+        self._together(batch, super()._follow_up, self._pass_on)
 
     def _pass_on(self, batch: JudgedBatch) -> None:
         parsed = clicks.parse_clicks(batch.lines).select("*", clicks.batch_end())
-        place = {"dt": F.to_date("received_at"), "batch": F.lit(batch.number)}
         accepted = clicks.not_yet_banned(parsed, batch.blacklist)
-        self._accepted.replace_present(accepted.withColumns(place))
+        place = {"dt": F.to_date("received_at"), "batch": F.lit(batch.number)}
+        self._passed.replace_present(accepted.withColumns(place))
 
 
-class AdClickJob(ClickGate):
-    """The whole real-time job: the gate, running counts, top ads per province and the trend."""
+class AdRanking(ClickGate):
+    """A gate that also keeps ``running_counts`` by place and each province's ``top_ads``."""
 
     def __init__(self, folder: Folder, threshold: int = BAN_THRESHOLD) -> None:
         super().__init__(folder, threshold)
-        self.running_counts = StateTable(
-            folder / "running_counts",
-            "click_date date, province string, city string, ad_id string, click_count bigint",
-            "click_date",
-        )
-        self.top_ads = StateTable(
-            folder / "top_ads",
-            "click_date date, province string, rank int, ad_id string, click_count bigint",
-            "click_date",
-        )
-        self.malformed = StateTable(folder / "malformed", "line_count bigint")
-        self.last_hour = ClickTrend(folder / "last_hour")
+        self.running_counts = self._table("ad_running_counts", "click_date")
+        self.top_ads = self._table("ad_province_top", "click_date")
 
-    def _updates(self) -> list[Callable[[JudgedBatch], None]]:
-        return [*super()._updates(), self._rank_ads, self._move_trend, self._count_malformed]
+    def _follow_up(self, batch: JudgedBatch) -> None:
+        self._together(batch, super()._follow_up, self._rank_ads)
 
     def _rank_ads(self, batch: JudgedBatch) -> None:
         self.running_counts.add(batch.accepted_tallies(), PLACE_AD, batch.number, batch.click_dates)
-        counts = self.running_counts.read(batch.click_dates, before=batch.number + 1)
-        self.top_ads.write(clicks.province_top_ads(counts), batch.number)
+        ranking = clicks.province_top_ads(batch.outcome_in(self.running_counts))
+        self.top_ads.write(ranking, batch.number)
+
+
+class AdClickJob(AdRanking):
+    """The whole real-time job: the ranking, the ``last_hour`` and a count of ``malformed`` lines.
+
+    With a ``target``, each batch also publishes the rows that it changed to the ``AD_TABLES``
+    there. They are totals rather than increments, so publishing a batch again changes nothing.
+    """
+
+    def __init__(
+        self, folder: Folder, threshold: int = BAN_THRESHOLD, target: Target | None = None
+    ) -> None:
+        super().__init__(folder, threshold)
+        self.target = target
+        self.last_hour = ClickTrend(folder / "last_hour")
+        self.malformed = VersionedTable(folder / "malformed", "line_count bigint")
+
+    def _follow_up(self, batch: JudgedBatch) -> None:
+        self._together(batch, super()._follow_up, self._move_trend, self._count_malformed)
+        if self.target is not None:
+            self._publish(batch, self.target)
 
     def _move_trend(self, batch: JudgedBatch) -> None:
         self.last_hour.process(batch.lines, batch.number)
 
     def _count_malformed(self, batch: JudgedBatch) -> None:
         dropped = batch.tallies.where(F.col("click_date").isNull())
-        self.malformed.add(dropped.selectExpr("click_count AS line_count"), (), batch.number, ALL_DAYS)
+        self.malformed.add(dropped.selectExpr("click_count AS line_count"), (), batch.number)
+
+    def _publish(self, batch: JudgedBatch, target: Target) -> None:
+        def upsert(name: str, table: VersionedTable, *keys: str) -> None:
+            touched = [key for key in keys if key in batch.tallies.columns]
+            changed = batch.outcome_in(table).join(batch.accepted_tallies(), touched, "left_semi")
+            target.upsert(name, changed.select(*table.schema.names), keys)
+
+        run_together(
+            self.folder.spark,
+            lambda: upsert("ad_blacklist", self.blacklist, "user_id"),
+            lambda: upsert("ad_user_counts", self.user_counts, *USER_AD),
+            lambda: upsert("ad_running_counts", self.running_counts, *PLACE_AD),
+            lambda: upsert("ad_province_top", self.top_ads, "click_date", "province", "rank"),
+            lambda: target.replace("ad_click_trend", self.last_hour.trend.read()),
+        )

@@ -4,53 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import DayRange
-from tillhouse.operators.extracts import order_lines
+from tillhouse.days import distinct_days, on_days
+from tillhouse.operators.extracts import order_lines, placed_orders, within_order_ids
 from tillhouse.operators.sales_breakdowns import hourly_category_sales
-from tillhouse.operators.trade_details import identified
+from tillhouse.operators.trade_details import identified, sku_dimension
+from tillhouse.sources.files import TableSource
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.state_table import StateTable
+from tillhouse.sources.schemas import CATEGORY_TABLES
+from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import start_batches
 
+_HOURLY_SALES = """
+    hour_start timestamp_ntz, category1_id bigint, order_count bigint, line_count bigint,
+    amount decimal(38,2), month date"""
+
 
 class CategorySales:
-    """Adds each arriving order's ``lines`` to the sales of its hour, by their top category.
+    """Adds each arriving order's lines to the sales of its hour, by their top category.
 
-    An order arrives once and with all its lines, so even the count of distinct orders is additive.
+    Lines and products are looked up in ``source`` afresh for every batch. An order arrives once and
+    with all its lines, so even the count of distinct orders is additive.
     """
 
-    def __init__(self, folder: Folder, lines: DataFrame, listed_skus: DataFrame) -> None:
+    def __init__(self, folder: Folder, source: TableSource) -> None:
         self.folder = folder
-        self.lines = lines
-        self.listed_skus = listed_skus
-        self._sales = StateTable(
-            folder / "sales",
-            """hour_start timestamp_ntz, category1_id bigint, order_count bigint, line_count bigint,
-               amount decimal(38,2), month date""",
-            "month",
-        )
+        self.source = source
+        self._sales = VersionedTable(folder / "sales", _HOURLY_SALES, "month")
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of orders."""
         return start_batches(orders, self.process, self.folder, every)
 
-    def hourly_sales(self) -> DataFrame:
-        """The sales of every hour and top category so far."""
-        return self._sales.read().drop("month")
-
     def process(self, orders: DataFrame, batch_id: int) -> None:
         """Add one batch of orders to the published sales."""
-        day = F.to_date("create_time")
-        first, last, low, high = orders.agg(F.min(day), F.max(day), F.min("id"), F.max("id")).first()
-        if first is None:
-            return
-        # The batch's bounds let the scans of both standing tables skip nearly everything.
-        days = DayRange(first, last)
-        lines = identified(self.lines).where(F.col("order_id").between(low, high))
-        sales = hourly_category_sales(order_lines(orders, lines), self.listed_skus.where(days.holds()))
+        placed = placed_orders(orders)
+        days = distinct_days(placed)
+        lines = within_order_ids(identified(self.source.table("order_detail")), placed)
+        listed = sku_dimension(*map(self.source.table, ("sku_info", *CATEGORY_TABLES)))
+        sales = hourly_category_sales(order_lines(placed, lines), listed.where(on_days(days)))
         self._sales.add(
             sales.withColumn("month", F.trunc(F.to_date("hour_start"), "month")),
-            ("month", "hour_start", "category1_id"),
-            batch_id,
-            days.whole_months(),
+            keys=("month", "hour_start", "category1_id"),
+            version=batch_id,
+            days={day.replace(day=1) for day in days},
         )
+
+    def hourly_sales(self) -> DataFrame:
+        """The sales of every hour and top category so far."""
+        return self._sales.read().drop("month")

@@ -8,7 +8,7 @@ from tillhouse.functions.periods import seconds, slot_end
 from tillhouse.operators.clicks import count_clicks, inspect_clicks
 from tillhouse.operators.grouping import stack
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.state_table import StateTable
+from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import start_batches
 
 STEP_SECONDS = 10
@@ -28,8 +28,8 @@ class ClickTrend:
         self.key = key
         self.window_seconds = window_seconds
         counts = f"click_minute timestamp_ntz, {key} string, click_count bigint"
-        self.trend = StateTable(folder / "trend", counts)
-        self._steps = StateTable(folder / "steps", f"step_end timestamp_ntz, {counts}")
+        self.trend = VersionedTable(folder / "trend", counts)
+        self._steps = VersionedTable(folder / "steps", f"step_end timestamp_ntz, {counts}")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of click lines."""

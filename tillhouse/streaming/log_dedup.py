@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import DayRange
+from tillhouse.days import DayRange, distinct_days
 from tillhouse.functions.text import digest
 from tillhouse.operators.grouping import stack
 from tillhouse.session import run_together
-from tillhouse.sources.day_table import DayTable, distinct_days
+from tillhouse.sources.day_table import DayTable
 from tillhouse.sources.folders import Folder
 from tillhouse.streaming.runner import cached, start_batches
 
@@ -33,7 +33,7 @@ class LogDeduplicator:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        return start_batches(lines.where(F.col("line").isNotNull()), self.process, self.folder, every)
+        return start_batches(lines.dropna(subset="line"), self.process, self.folder, every)
 
     def kept_lines(self) -> DataFrame:
         """All lines kept so far."""
@@ -56,8 +56,8 @@ class LogDeduplicator:
                 .where(F.col("gap").isNull() | (F.col("gap") > self.memory_days))
             )
             kept, batch = lines.join(fresh, "log_id", "left_semi"), F.lit(batch_id)
-            steps = [
+            run_together(
+                self.folder.spark,
                 lambda: self._seen.replace_present(sightings.withColumn("batch", batch)),
                 lambda: self._kept.replace_present(kept.withColumn("batch", batch)),
-            ]
-            run_together(self.folder.spark, steps)
+            )

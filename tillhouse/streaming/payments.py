@@ -1,6 +1,6 @@
 """Matching the order stream with the payment stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,14 +9,15 @@ from tillhouse.operators.grouping import stack
 from tillhouse.session import run_together
 from tillhouse.sources.day_table import DayTable
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.state_table import StateTable
+from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import cached, start_batches
 
 PAYMENT_TERM_SECONDS = 30 * 60
 
-_OUTCOME = """
-    order_id bigint, user_id bigint, create_time timestamp_ntz, paid_at timestamp_ntz,
-    overdue boolean, week date, batch bigint"""
+_ORDER = "order_id bigint, user_id bigint, create_time timestamp_ntz, paid_at timestamp_ntz"
+_PAYMENT = "order_id bigint, payment_time timestamp_ntz"
+_CLOCKS = "create_time timestamp_ntz, payment_time timestamp_ntz"
+_OUTCOME = f"{_ORDER}, overdue boolean, week date, batch bigint"
 
 
 class PaymentMatcher:
@@ -34,72 +35,77 @@ class PaymentMatcher:
         self.term_seconds = term_seconds
         self.lateness_seconds = lateness_seconds
         self._outcomes = DayTable(folder / "outcomes", _OUTCOME, ("week", "batch"))
-        # Rows of three kinds: a waiting order, a held payment, and how far each stream has come.
-        self._open = StateTable(
-            folder / "open",
-            "kind string, order_id bigint, user_id bigint, time timestamp_ntz, paid_at timestamp_ntz",
-        )
+        self._waiting = VersionedTable(folder / "waiting_orders", _ORDER)
+        self._held = VersionedTable(folder / "held_payments", _PAYMENT)
+        # One row: the latest time that each stream has shown.
+        self._clocks = VersionedTable(folder / "clocks", _CLOCKS)
 
     def start(
         self, orders: DataFrame, payments: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume both streams."""
         # A payment that can match nothing loses its order id and only tells the time.
+        payable = "if(id IS NOT NULL AND total_amount > 0, order_id, NULL) AS order_id"
         both = stack(
-            orders.selectExpr("'order' AS kind", "id AS order_id", "user_id", "create_time AS time"),
-            payments.selectExpr(
-                "'payment' AS kind",
-                "if(id IS NOT NULL AND total_amount > 0, order_id, NULL) AS order_id",
-                "payment_time AS time",
-            ),
+            orders.selectExpr("id AS order_id", "user_id", "create_time"),
+            payments.selectExpr(payable, "payment_time"),
         )
-        return start_batches(both.where(F.col("time").isNotNull()), self.process, self.folder, every)
+        return start_batches(both, self._process, self.folder, every)
+
+    def close(self) -> None:
+        """Give all waiting orders their outcome. Call this once both streams have ended."""
+        self._write_outcomes(self._waiting.read(), self._waiting.next_version())
 
     def outcomes(self) -> DataFrame:
         """The outcomes written so far."""
         return self._outcomes.read().drop("week", "batch")
 
-    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+    def _process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Match one batch, write the outcomes that can no longer change and keep the rest open."""
-        rows = stack(self._open.read(before=batch_id), arrivals)
-        time, is_order = F.col("time"), F.col("kind") == "order"
-        with (
-            cached(rows.groupBy("kind").agg(F.max("time").alias("time"))) as clocks,
-            cached(self._match(rows)) as orders,
-        ):
-
-            def has_passed(kind: str, moment):
-                clock = clocks.where(F.col("kind") == kind).select(F.max("time")).scalar()
-                return F.coalesce(clock - seconds(self.lateness_seconds) > moment, F.lit(False))
-
-            is_final = has_passed("payment", time + seconds(self.term_seconds))
-            held = rows.where(~is_order & F.col("order_id").isNotNull() & ~has_passed("order", time))
-            steps = [
-                lambda: self._write_outcomes(orders.where(is_final), batch_id),
-                lambda: self._open.write(stack(orders.where(~is_final), held, clocks), batch_id),
-            ]
-            run_together(self.folder.spark, steps)
+        new_orders = arrivals.dropna(subset="create_time").drop("payment_time")
+        new_payments = arrivals.select("order_id", "payment_time").dropna()
+        orders = stack(self._waiting.read(before=batch_id), new_orders)
+        payments = stack(self._held.read(before=batch_id), new_payments).distinct()
+        clocks = self._advance_clocks(arrivals, batch_id)
+
+        def has_passed(clock: str, moment: Column) -> Column:
+            settled_until = clocks.select(F.max(clock)).scalar() - seconds(self.lateness_seconds)
+            return F.coalesce(settled_until > moment, F.lit(False))
+
+        is_final = has_passed("payment_time", self._deadline())
+        held = payments.where(~has_passed("create_time", F.col("payment_time")))
+        with cached(self._match(orders, payments)) as matched:
+            run_together(
+                self.folder.spark,
+                lambda: self._write_outcomes(matched.where(is_final), batch_id),
+                lambda: self._waiting.write(matched.where(~is_final), batch_id),
+                lambda: self._held.write(held, batch_id),
+            )
+
+    def _advance_clocks(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        times = stack(self._clocks.read(before=batch_id), arrivals)
+        latest = (F.max(clock).alias(clock) for clock in self._clocks.schema.names)
+        self._clocks.write(times.agg(*latest), batch_id)
+        return self._clocks.read(before=batch_id + 1)
+
+    def _match(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
+        """The ``orders``, each with its earliest payment so far."""
+        in_term = F.col("payment_time").between(F.col("create_time"), self._deadline())
+        # Unlike an outer join, an inner one lets Spark split an order with very many payments.
+        matches = orders.join(payments, "order_id").where(in_term)
+        return (
+            stack(orders, matches.withColumn("paid_at", F.col("payment_time")))
+            .groupBy("order_id", "user_id", "create_time")
+            .agg(F.min("paid_at").alias("paid_at"))
+        )
 
-    def close(self) -> None:
-        """Give all waiting orders their outcome. Call this once both streams have ended for good."""
-        waiting = self._open.read().where("kind = 'order' AND order_id IS NOT NULL")
-        self._write_outcomes(waiting, self._open.next_version())
-
-    def _match(self, rows: DataFrame) -> DataFrame:
-        """The orders among ``rows``, each with its earliest payment so far."""
-        named = rows.where(F.col("order_id").isNotNull())
-        orders = named.where("kind = 'order'")
-        payments = named.where("kind = 'payment'").selectExpr("order_id", "time AS paid_at")
-        in_term = F.col("paid_at").between(F.col("time"), F.col("time") + seconds(self.term_seconds))
-        matches = orders.drop("paid_at").join(payments, "order_id").where(in_term)
-        per_order = stack(orders, matches).groupBy("kind", "order_id", "user_id", "time")
-        return per_order.agg(F.min("paid_at").alias("paid_at"))
+    def _deadline(self) -> Column:
+        return F.col("create_time") + seconds(self.term_seconds)
 
     def _write_outcomes(self, orders: DataFrame, batch_id: int) -> None:
         outcome = {
-            "create_time": F.col("time"),
             "overdue": F.col("paid_at").isNull(),
-            "week": monday(F.to_date("time")),
+            "week": monday(F.to_date("create_time")),
             "batch": F.lit(batch_id),
         }
         self._outcomes.replace_present(orders.withColumns(outcome))

@@ -4,56 +4,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import DayRange
-from tillhouse.functions.periods import DAY_MS, monday
-from tillhouse.operators.grouping import stack
+from tillhouse.days import distinct_days
+from tillhouse.functions.periods import DAY_MS
 from tillhouse.operators.sessions import SESSION_GAP_MS, join_pieces, session_pieces
+from tillhouse.sources.day_table import balanced
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.state_table import StateTable
+from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import cached, start_batches
 
-# Sessions with a wild clock share the first or last week of this many days from 1970 on.
+_DAY_SESSIONS = """
+    mid_id string, first_ms bigint, last_ms bigint, upload_count bigint, event_count bigint,
+    day date"""
+
+# Uploads with a wild clock are filed under the first or the last of this many days from 1970 on.
 _CALENDAR_DAYS = 50_000
 
 
 class Sessionizer:
     """Keeps each device's sessions, which end after ``gap_ms`` without an upload.
 
-    No upload is ever too late: it extends or joins the stored sessions around it. Sessions are
-    stored by the week in which they end, and a batch reopens only the weeks from its oldest upload
-    on. The stored sessions are always those that would stand if the stream ended now.
+    Sessions are stored day by day, and a batch rewrites only the days that it has uploads of. No
+    watermark is needed, so no upload is ever too late to extend or join the sessions around it.
     """
 
     def __init__(self, folder: Folder, gap_ms: int = SESSION_GAP_MS) -> None:
         self.folder = folder
         self.gap_ms = gap_ms
-        self._sessions = StateTable(
-            folder / "sessions",
-            """mid_id string, first_ms bigint, last_ms bigint, upload_count bigint,
-               event_count bigint, week date""",
-            "week",
-        )
+        self._by_day = VersionedTable(folder / "sessions", _DAY_SESSIONS, "day", balanced)
 
     def start(self, event_lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         return start_batches(event_lines, self.process, self.folder, every)
 
-    def sessions(self) -> DataFrame:
-        """All sessions so far."""
-        return self._sessions.read().drop("week")
-
     def process(self, event_lines: DataFrame, batch_id: int) -> None:
         """Merge one batch of uploads into the stored sessions."""
-        with cached(session_pieces(event_lines, self.gap_ms)) as pieces:
-            (oldest,) = pieces.select(F.min(_week(F.col("first_ms") - self.gap_ms))).first()
-            if oldest is None:
-                return
-            weeks = self._sessions.stored_days(DayRange(oldest), before=batch_id)
-            reopened = self._sessions.read(weeks, before=batch_id).drop("week")
-            sessions = join_pieces(stack(reopened, pieces), self.gap_ms)
-            self._sessions.write(sessions.withColumn("week", _week(F.col("last_ms"))), batch_id, weeks)
-
-
-def _week(time_ms: Column) -> Column:
-    day = F.least(F.greatest(F.floor(time_ms / DAY_MS), F.lit(0)), F.lit(_CALENDAR_DAYS))
-    return monday(F.date_from_unix_date(day.cast("int")))
+        dated = session_pieces(event_lines, self.gap_ms).withColumn("day", _day_of("first_ms"))
+        with cached(dated) as pieces:
+            stored = self._by_day.read(distinct_days(pieces, "day"), before=batch_id)
+            merged = join_pieces(stored.unionByName(pieces), self.gap_ms, ["day", "mid_id"])
+            self._by_day.write(merged, batch_id)
+
+    def sessions(self) -> DataFrame:
+        """All sessions as they would stand if the stream ended now, joined across midnight."""
+        stored = self._by_day.read().drop("day")
+        begins_early = F.pmod("first_ms", F.lit(DAY_MS)) < self.gap_ms
+        ends_late = F.pmod("last_ms", F.lit(DAY_MS)) > DAY_MS - self.gap_ms
+        near_midnight = begins_early | ends_late
+        joined = join_pieces(stored.where(near_midnight), self.gap_ms)
+        return stored.where(~near_midnight).unionByName(joined)
+
+
+def _day_of(time_ms: str) -> Column:
+    day = F.least(F.greatest(F.floor(F.col(time_ms) / DAY_MS), F.lit(0)), F.lit(_CALENDAR_DAYS))
+    return F.date_from_unix_date(day.cast("int"))
