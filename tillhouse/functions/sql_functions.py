@@ -2,51 +2,51 @@
 
 from pyspark.sql import SparkSession
 
-# Spark's JSON reader ignores whatever follows the first value. So a text is parsed in an array
-# before an end mark, and it counts only if the mark comes out as the second and last element.
-_FRAMED_JSON = """
-CREATE OR REPLACE TEMPORARY FUNCTION framed_json(text STRING) RETURNS VARIANT
-RETURN get(
-  filter(
-    array(try_parse_json('[' || text || ', {"_end_of_text": true}]')),
-    frame -> try_variant_get(frame, '$[1]._end_of_text', 'boolean')
-      AND try_variant_get(frame, '$[2]') IS NULL
-  ),
-  0
-)
-"""
+from tillhouse.functions.strict_json import json_member_sql
 
-_LINE_HALF = r"""
-CREATE OR REPLACE TEMPORARY FUNCTION line_half(line STRING, half INT) RETURNS STRING
-RETURN regexp_extract(line, r'\A([^|]*)\|([^|]+)\|*+\z', half)
-"""
+# The server time and the body; null unless one pipe is left without the trailing ones.
+_HALVES = r"""get(filter(
+  array(split(line, r'\|', 3)),
+  parts -> get(parts, 1) != '' AND replace(coalesce(get(parts, 2), ''), '|') = ''
+), 0)"""
+_BODY = f"get({_HALVES}, 1)"
+_LIST_IN_OBJECT = """'{"et":' || event_list || '}'"""
 
-_LOG_FIELD = """
+_LOG_FIELD = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION log_field(line STRING, section STRING, key STRING)
 RETURNS STRING
 RETURN coalesce(
   CASE
-    WHEN section = 'cm'
-      THEN try_variant_get(framed_json(line_half(line, 2)), '$[0].cm', 'map<string, string>')[key]
-    WHEN section = 'et' AND key = ''
-      THEN to_json(try_variant_get(framed_json(line_half(line, 2)), '$[0].et', 'array<variant>'))
-    WHEN section = '' AND key = ''
-      THEN line_half(line, 1)
+    WHEN section = 'cm' THEN {json_member_sql(_BODY, "cm", "map<string, string>")}[key]
+    WHEN section = '' AND key = '' THEN get({_HALVES}, 0)
+    WHEN section = 'et' AND key = '' THEN CASE
+      -- A string that merely spells out events is no event list. It needs escaped quotes to do so.
+      WHEN NOT (contains(line, r'\"') OR contains(line, r'\u0022'))
+        OR try_variant_get(try_parse_json({_BODY}), '$.et', 'array<boolean>') IS NOT NULL
+      THEN {json_member_sql(_BODY, "et", "string")}
+    END
   END,
   ''
 )
 """
 
-_SPLIT_EVENTS = """
+_SPLIT_EVENTS = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION split_events(event_list STRING)
 RETURNS ARRAY<STRUCT<event_name: STRING, event_json: STRING>>
 RETURN filter(
-  transform(
-    try_variant_get(framed_json(event_list), '$[0]', 'array<variant>'),
-    element -> named_struct(
-      'event_name', try_variant_get(element, '$.en', 'string'),
-      'event_json', to_json(element)
+  cast(
+    arrays_zip(
+      coalesce(
+        {json_member_sql(_LIST_IN_OBJECT, "et", "array<struct<en: string>>")},
+        -- A list with stray elements is read again as a variant, which turns them into nulls.
+        try_cast(
+          try_parse_json({json_member_sql(_LIST_IN_OBJECT, "et", "string")})
+          AS ARRAY<STRUCT<en: STRING>>
+        )
+      ).en,
+      from_json(event_list, 'array<string>')
     )
+    AS ARRAY<STRUCT<event_name: STRING, event_json: STRING>>
   ),
   event -> event.event_name IS NOT NULL
 )
@@ -54,12 +54,12 @@ RETURN filter(
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Define ``log_field`` and ``split_events``, and their two helpers, for this session.
+    """Define ``log_field`` and ``split_events`` for this session.
 
     ``log_field(line, 'cm', key)`` reads a common field, ``log_field(line, 'et', '')`` the event
     list and ``log_field(line, '', '')`` the server time; any failure gives ``''``.
     ``split_events(event_list)`` gives the ``event_name`` and ``event_json`` of each event, as an
-    array for ``inline`` to turn into rows. All are plain SQL, which Spark inlines into the query.
+    array for ``inline`` to turn into rows. Both are plain SQL, which Spark inlines into the query.
     """
-    for definition in (_FRAMED_JSON, _LINE_HALF, _LOG_FIELD, _SPLIT_EVENTS):
-        spark.sql(definition)
+    spark.sql(_LOG_FIELD)
+    spark.sql(_SPLIT_EVENTS)

@@ -40,6 +40,18 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: str) ->
     )
 
 
+def json_member_sql(text: str, key: str, data_type: str) -> str:
+    """SQL for one member of the SQL expression ``text``, for use in SQL functions.
+
+    It is null unless the text is one JSON object whose member fits ``data_type`` throughout.
+    """
+    schema = f"_framed array<struct<{key}: {data_type}, _end_of_text: boolean>>, _misfit string"
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
+    typed = f"from_json('{_BEFORE_TEXT}' || {text} || '{_AFTER_TEXT}', '{schema}', map({options}))"
+    fits = "t._misfit IS NULL AND size(t._framed) = 2 AND get(t._framed, 1)._end_of_text"
+    return f"get(get(filter(array({typed}), t -> {fits}), 0)._framed, 0).{key}"
+
+
 def text_members(*keys: str) -> str:
     """Declare struct members that take any JSON value as text."""
     return ", ".join(f"`{key}`: string" for key in keys)

@@ -42,12 +42,11 @@ def churn_probabilities(starts: DataFrame, cutoff: date) -> DataFrame:
         "device-history",
     )
     past_cutoffs = [HORIZON_DAYS * week for week in range(1, _TRAINING_WEEKS + 1)]
+    week_after = F.expr(f"shiftright(days, back - {HORIZON_DAYS})")
     examples = devices.withColumn("back", F.explode(F.lit(past_cutoffs))).select(
         F.expr("shiftright(days, back)").alias("days"),
         F.expr("age - back").alias("age"),
-        (_active_days(F.expr(f"shiftright(days, back - {HORIZON_DAYS})"), HORIZON_DAYS) == 0).alias(
-            "churned"
-        ),
+        (_active_days(week_after, HORIZON_DAYS) == 0).alias("churned"),
     )
     probability = _fit(_describe(examples)).alias("churn_probability")
     return _describe(devices).select("mid_id", "idle_days", "churned", probability)
@@ -81,7 +80,8 @@ def _fit(examples: DataFrame) -> Column:
     # in one fixed order makes the fit repeatable to the last digit.
     distinct = examples.groupBy(*examples.columns).count().repartition(1)
     cells = materialize(distinct.sortWithinPartitions(*examples.columns), "churn-examples")
-    churned, everyone = cells.agg(total(F.when(F.col("churned"), F.col("count"))), total("count")).first()
+    lost = F.when(F.col("churned"), F.col("count"))
+    churned, everyone = cells.agg(total(lost), total("count")).first()
     if churned in (0, everyone):
         return F.lit((churned + 1) / (everyone + 2))
     training = cells.select(
@@ -89,7 +89,8 @@ def _fit(examples: DataFrame) -> Column:
         F.col("churned").cast("double").alias("label"),
         "count",
     )
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
-    model = learner.fit(training)
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, tol=1e-4
+    ).fit(training)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

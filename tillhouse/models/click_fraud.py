@@ -17,6 +17,15 @@ SIGNS = ("busiest_minute", "active_hours", "cities", "ads", "near_limit_runs")
 # Measures are compared in classes that are exact up to about 20 and then 5% wide.
 _CLASSES_PER_LOG_UNIT = 20
 
+# The ways in which a user's clicks are counted, all in one pass.
+_VIEWS = (
+    ("click_minute",),
+    ("click_date", "hour"),
+    ("province", "city"),
+    ("ad_id",),
+    ("click_date", "ad_id"),
+)
+
 
 def fraud_scores(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """One row per user with their measures, ``fraud_score`` and the ``main_sign`` behind it.
@@ -26,43 +35,29 @@ def fraud_scores(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame
     one or two clicks short of the ban. ``breaks_rule`` marks the users whom the rule does catch.
     """
     users = materialize(_measure_users(clicks, threshold), "clickers")
-    classes = users.select(*(_size_class(sign).alias(sign) for sign in SIGNS))
-    by_sign = Window.partitionBy("sign")
-    as_high = F.sum("count").over(by_sign.orderBy(F.desc("size_class")))
-    # A count has fewer than a thousand classes, so the whole scale fits in one small map.
-    scale = (
-        classes.unpivot([], list(SIGNS), "sign", "size_class")
-        .groupBy("sign", "size_class")
-        .count()
-        .withColumn("points", F.log10(F.sum("count").over(by_sign) / as_high))
-        .select(F.map_from_entries(F.collect_list(F.struct(F.struct("sign", "size_class"), "points"))))
-        .scalar()
+    points = {
+        sign: F.col("scale")[F.struct(F.lit(sign).alias("sign"), _size_class(sign).alias("size"))]
+        for sign in SIGNS
+    }
+    strongest = F.greatest(
+        *(F.struct(points[sign].alias("points"), F.lit(sign).alias("sign")) for sign in SIGNS)
     )
-
-    def points(sign: str) -> Column:
-        return F.col("scale")[F.struct(F.lit(sign).alias("sign"), _size_class(sign).alias("size_class"))]
-
-    strongest = F.greatest(*(F.struct(points(sign).alias("points"), F.lit(sign).alias("sign")) for sign in SIGNS))
-    return users.withColumn("scale", scale).select(
+    return users.withColumn("scale", _scale(users)).select(
         *users.columns,
-        sum(map(points, SIGNS)).alias("fraud_score"),
+        sum(points.values()).alias("fraud_score"),
         F.when(strongest.points > 0, strongest.sign).alias("main_sign"),
     )
 
 
-def _size_class(measure: str) -> Column:
-    return F.floor(F.log1p(measure) * _CLASSES_PER_LOG_UNIT)
-
-
 def _measure_users(clicks: DataFrame, threshold: int) -> DataFrame:
-    views = [["click_minute"], ["click_date", "hour"], ["province", "city"], ["ad_id"], ["click_date", "ad_id"]]
-    columns = dict.fromkeys(column for view in views for column in view)
+    columns = dict.fromkeys(column for view in _VIEWS for column in view)
     count, has_ad, has_date = F.col("count"), F.isnotnull("ad_id"), F.isnotnull("click_date")
     per_minute = F.when(F.isnotnull("click_minute"), count)
     per_day_and_ad = F.when(has_ad & has_date, count)
+    is_near_limit = per_day_and_ad.between(threshold - 2, threshold - 1)
     return (
         clicks.withColumn("hour", F.hour("click_minute"))
-        .groupingSets([["user_id", *view] for view in views], "user_id", *columns)
+        .groupingSets([["user_id", *view] for view in _VIEWS], "user_id", *columns)
         .count()
         .groupBy("user_id")
         .agg(
@@ -71,7 +66,27 @@ def _measure_users(clicks: DataFrame, threshold: int) -> DataFrame:
             F.count("hour").alias("active_hours"),
             F.count("city").alias("cities"),
             F.count_if(has_ad & ~has_date).alias("ads"),
-            F.count_if(per_day_and_ad.between(threshold - 2, threshold - 1)).alias("near_limit_runs"),
+            F.count_if(is_near_limit).alias("near_limit_runs"),
             (F.max(per_day_and_ad) >= threshold).alias("breaks_rule"),
         )
     )
+
+
+def _scale(users: DataFrame) -> Column:
+    """A map from each sign and size class to its points. A count has under a thousand classes."""
+    by_sign = Window.partitionBy("sign")
+    as_high = F.sum("count").over(by_sign.orderBy(F.desc("size")))
+    entry = F.struct(F.struct("sign", "size"), "points")
+    return (
+        users.select(*(_size_class(sign).alias(sign) for sign in SIGNS))
+        .unpivot([], list(SIGNS), "sign", "size")
+        .groupBy("sign", "size")
+        .count()
+        .withColumn("points", F.log10(F.sum("count").over(by_sign) / as_high))
+        .select(F.map_from_entries(F.collect_list(entry)))
+        .scalar()
+    )
+
+
+def _size_class(measure: str) -> Column:
+    return F.floor(F.log1p(measure) * _CLASSES_PER_LOG_UNIT)

@@ -80,7 +80,8 @@ def _probability() -> Column:
 
 def _fit_effects(cells: DataFrame, key: str) -> DataFrame:
     expected = F.sum(F.col("shown") * _probability()) / F.sum("shown")
-    observed = (F.sum("clicks") + _PRIOR_IMPRESSIONS * expected) / (F.sum("shown") + _PRIOR_IMPRESSIONS)
+    clicks = F.sum("clicks") + _PRIOR_IMPRESSIONS * expected
+    observed = clicks / (F.sum("shown") + _PRIOR_IMPRESSIONS)
     effect = F.log(observed / (1 - observed)) - F.log(expected / (1 - expected))
     return cells.groupBy(key).agg(effect.alias("effect"))
 

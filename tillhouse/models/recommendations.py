@@ -1,15 +1,17 @@
 """Recommending products that a buyer has not bought yet.
 
-This is an item-based nearest-neighbour model. Two products are alike when the same buyers buy them
-close together, and a product scores by its likeness to what the buyer has bought. Popularity ranks
-everything else, so every product has a place in every buyer's ranking, and the top of that ranking
-is found exactly. The work grows with the purchases, never with buyers times products.
+This is an item-based nearest-neighbour model (Deshpande and Karypis, 2004). Two products are alike
+when the same buyers buy them close together, and a product scores by its likeness to what the buyer
+has bought. Popularity ranks everything else, so every product has a place in every buyer's ranking,
+and the top of that ranking is found exactly. Every purchase is learned from, and the work grows
+with the purchases, never with buyers times products.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack, top_per_group, with_parts
+from tillhouse.operators.ordering import with_total_before
 from tillhouse.sources.folders import materialize
 
 # The model's shape: how many of a buyer's next products count as bought close to one, and how many
@@ -17,10 +19,11 @@ from tillhouse.sources.folders import materialize
 CONTEXT = 15
 NEIGHBOURS = 30
 
+# Likeness is shrunk for products with few buyers, and discounted for those that everybody buys.
 _PRIOR_BUYERS = 10
 _POPULARITY_DISCOUNT = 0.25
+
 _PRODUCTS_PER_TASK = 100_000
-_TIE_GROUPS = 32
 
 
 def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
@@ -31,8 +34,8 @@ def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
         .agg(F.min("create_time").alias("first_time"), F.count("*").alias("orders")),
         "bought",
     )
-    products = materialize(_by_popularity(bought), "products")
     # From here on a product goes by its place in the order of popularity.
+    products = materialize(_by_popularity(bought), "products")
     owned = materialize(bought.join(products, "sku_id"), "owned")
 
     similar = owned.join(materialize(_neighbours(owned), "neighbours"), "place").select(
@@ -41,7 +44,7 @@ def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
         (F.col("likeness") * F.col("orders")).alias("score"),
     )
     # The most popular products that a buyer lacks come first of all, or right after one they own.
-    anchors = stack(owned, owned.select("user_id", F.lit(0).alias("place")).distinct())
+    anchors = stack(owned, owned.select("user_id", F.lit(-1).alias("place")).distinct())
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + size))
     popular = anchors.select("user_id", following.alias("place"))
 
@@ -49,44 +52,32 @@ def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
         stack(similar, popular, owned.select("user_id", "place", "orders"))
         .groupBy("user_id", "place")
         .agg(F.round(F.sum("score"), 9).alias("score"), F.count("orders").alias("owned"))
-        .where((F.col("owned") == 0) & (F.col("place") <= products.select(F.count("*")).scalar()))
+        .where((F.col("owned") == 0) & (F.col("place") < products.select(F.count("*")).scalar()))
     )
     best = top_per_group(candidates, ["user_id"], [F.desc_nulls_last("score"), "place"], size)
     return best.join(products, "place").select("user_id", "rank", "sku_id")
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
-    """Number the products from 1 in ``place``, those with the most ``buyers`` first.
-
-    Products are numbered within groups of equal popularity, and only the groups' sizes are added
-    up in one task. A trillion purchases leave about a million distinct popularities at most.
-    """
-    group = ("buyers", "tie_group")
-    products = (
-        bought.groupBy("sku_id")
-        .agg(F.count("*").alias("buyers"))
-        .withColumn("tie_group", F.pmod("sku_id", F.lit(_TIE_GROUPS)))
-    )
-    up_to_group = F.sum("count").over(Window.orderBy(F.desc("buyers"), "tie_group"))
-    offsets = products.groupBy(*group).count().withColumn("ahead", up_to_group - F.col("count"))
-    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*group).orderBy("sku_id"))
-    return products.join(offsets, list(group)).select("sku_id", "buyers", place.alias("place"))
+    """Number the products from 0 in ``place``, those with the most ``buyers`` first."""
+    products = bought.groupBy("sku_id").agg(F.count("*").alias("buyers"))
+    return with_total_before(products, [F.desc("buyers"), "sku_id"], F.lit(1), "place")
 
 
 def _neighbours(owned: DataFrame) -> DataFrame:
     """Each product's most alike products, from a window that slides over every buyer's history."""
-    history = Window.partitionBy("user_id", "part").orderBy(
-        "first_time", F.xxhash64("user_id", "sku_id")
-    )
+    # Products of one order tie in time; a hash orders them without favouring close ids.
+    in_time = ("first_time", F.xxhash64("user_id", "sku_id"))
+    context = Window.partitionBy("user_id", "part").orderBy(*in_time).rowsBetween(1, CONTEXT)
     product = F.struct("place", "buyers")
-    close_pairs = (
+    close = (
         with_parts(owned, ["user_id"], ["sku_id"], _PRODUCTS_PER_TASK)
-        .select(product.alias("a"), F.collect_list(product).over(history.rowsBetween(1, CONTEXT)).alias("next"))
+        .select(product.alias("a"), F.collect_list(product).over(context).alias("next"))
         .select("a", F.explode("next").alias("b"))
         .selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .selectExpr("a.*", "b.place AS neighbour", "b.buyers AS neighbour_buyers")
     )
     discount = (F.col("buyers") + _PRIOR_BUYERS) * F.pow("neighbour_buyers", _POPULARITY_DISCOUNT)
-    alike = close_pairs.groupBy(*close_pairs.columns).agg((F.count("*") / discount).alias("likeness"))
+    alike = close.groupBy(*close.columns).agg((F.count("*") / discount).alias("likeness"))
     nearest = top_per_group(alike, ["place"], [F.desc("likeness"), "neighbour"], NEIGHBOURS)
     return nearest.select("place", "neighbour", "likeness")

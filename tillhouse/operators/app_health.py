@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.periods import DAY_MS
 from tillhouse.functions.sums import total
 from tillhouse.functions.text import as_integer, digest, non_empty
-from tillhouse.operators.events import parse_uploads
+from tillhouse.operators.events import parse_events, parse_uploads
 from tillhouse.operators.grouping import stack, top_per_group
 from tillhouse.operators.starts import parse_starts
 from tillhouse.sources.schemas import EVENT_TOPIC, START_TOPIC
@@ -14,6 +14,11 @@ from tillhouse.sources.schemas import EVENT_TOPIC, START_TOPIC
 # The action of a start line that reports a failed start.
 START_FAILED = "2"
 
+# The page that each kind of load event is about, and the actions that end a load.
+PAGES = {"loading": "product_list", "newsdetail": "product_page"}
+LOAD_SUCCEEDED = "2"
+LOAD_FAILED = "3"
+
 
 def log_quality(start_lines: DataFrame, event_lines: DataFrame) -> DataFrame:
     """Per topic and day: all lines, and those that are unreadable, anonymous, repeated or late.
@@ -48,12 +53,11 @@ def _topic_quality(topic: str, lines: DataFrame, parsed: DataFrame) -> DataFrame
 
 def release_health(starts: DataFrame, errors: DataFrame) -> DataFrame:
     """Per app version: starts, failed starts, devices, mean start time and error events."""
-    loading_time = as_integer("loading_time")
-    timed = F.when(loading_time >= 0, loading_time.cast("double"))
+    timed = _duration("loading_time")
     per_device = starts.groupBy("version_name", non_empty("mid_id").alias("device")).agg(
         F.count("*").alias("starts"),
         F.count_if(F.col("action") == START_FAILED).alias("failures"),
-        F.sum(timed).alias("loading_seconds"),
+        F.sum(timed).alias("seconds"),
         F.count(timed).alias("timed_starts"),
     )
 
@@ -67,7 +71,7 @@ def release_health(starts: DataFrame, errors: DataFrame) -> DataFrame:
             total("starts").alias("start_count"),
             total("failures").alias("failed_count"),
             F.count("device").alias("device_count"),
-            F.try_divide(F.sum("loading_seconds"), F.sum("timed_starts")).alias("mean_loading_time"),
+            F.try_divide(F.sum("seconds"), F.sum("timed_starts")).alias("mean_loading_time"),
             total("errors").alias("error_count"),
             per_start("failures").alias("failure_rate"),
             per_start("errors").alias("errors_per_start"),
@@ -76,6 +80,24 @@ def release_health(starts: DataFrame, errors: DataFrame) -> DataFrame:
     )
 
 
+def page_load_health(event_lines: DataFrame) -> DataFrame:
+    """Per day, kind of page and network: finished loads, failed ones and the time of the others."""
+    action = F.col("kv.action")
+    loads = (
+        parse_events(event_lines, list(PAGES), ["network"], ["action", "loading_time"])
+        .where(action.isin(LOAD_SUCCEEDED, LOAD_FAILED))
+        .withColumnRenamed("event_name", "page")
+        .replace(PAGES, subset="page")
+    )
+    seconds = F.when(action == LOAD_SUCCEEDED, _duration("kv.loading_time"))
+    return loads.groupBy("dt", "page", "network").agg(
+        F.count("*").alias("load_count"),
+        F.count_if(action == LOAD_FAILED).alias("failed_count"),
+        F.avg((action == LOAD_FAILED).cast("int")).alias("failure_rate"),
+        F.avg(seconds).alias("mean_loading_time"),
+    )
+
+
 def top_errors(errors: DataFrame, size: int = 5) -> DataFrame:
     """The ``size`` errors that hit the most devices in each app version, with one whole trace."""
     per_device = (
@@ -94,7 +116,10 @@ def top_errors(errors: DataFrame, size: int = 5) -> DataFrame:
         F.min("error_detail").alias("example_detail"),
     )
     worst_first = [F.desc("device_count"), F.desc("error_count"), "error_brief"]
-    return top_per_group(per_error, ["version_name"], worst_first, size).select(
-        "version_name", "rank", "error_brief", "device_count", "error_count", "first_dt",
-        "example_detail",
-    )
+    return top_per_group(per_error, ["version_name"], worst_first, size)
+
+
+def _duration(column: str) -> Column:
+    """The seconds written in ``column``; null unless they are a whole number of at least 0."""
+    seconds = as_integer(column)
+    return F.when(seconds >= 0, seconds.cast("double"))

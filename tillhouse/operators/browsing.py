@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import MINUTE_MS, round_down
 from tillhouse.functions.sums import total
 from tillhouse.functions.text import as_integer, non_empty
 from tillhouse.operators.events import parse_events
-from tillhouse.operators.grouping import stack, with_group_totals
+from tillhouse.operators.grouping import stack
 from tillhouse.sources.folders import materialize
 
 # The steps towards a purchase: the event that marks each, its action code and its product field.
@@ -46,14 +45,12 @@ def product_steps(
 
     names = sorted({STEPS[step][0] for step in steps})
     keys = sorted({"action", "place", *(STEPS[step][2] for step in steps)})
+    time = as_integer("ett").alias("time_ms")
     return (
         parse_events(event_lines, names, common, keys)
         .select("*", F.inline(F.array(F.coalesce(*map(marks, steps)))))
         .where(F.col("sku_id").isNotNull())
-        .select(
-            "log_id", "position", "dt", *common, "step", "sku_id", "kv.place",
-            as_integer("ett").alias("time_ms"),
-        )
+        .select("log_id", "position", "dt", *common, "step", "sku_id", "kv.place", time)
     )
 
 

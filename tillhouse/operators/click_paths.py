@@ -1,15 +1,20 @@
 """Ranking products by how central they are in shoppers' click paths."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sums import total
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.ordering import with_previous
 from tillhouse.sources.folders import materialize
 
 DAMPING = 0.85
 
-_STEPS_PER_CHECK = 7
+_STEPS_PER_BLEND = 7
 
 
 def click_moves(clicks: DataFrame) -> DataFrame:
@@ -34,32 +39,33 @@ def page_rank(moves: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     The solution of ``score = 1 + damping * inflow(score)`` is proportional to the PageRank, so a
     step needs no total over all products. Once a step changes no score by more than ``e``, each
     lies within the share ``e`` of that solution, which is the rule for stopping.
+
+    Plain steps approach it slowly. So after every few steps their results are blended with the
+    weights that leave the smallest change, which is known as reduced rank extrapolation.
     """
     links = materialize(_links(materialize(moves, "moves"), damping), "links")
-    scores = links.where(F.col("source") == F.col("target")).selectExpr("source", "1D AS score")
+    scores = links.where(F.isnull("share")).selectExpr("source", "1D AS score")
+    names = [f"score_{step}" for step in range(_STEPS_PER_BLEND + 1)]
+    results = [F.col(name) for name in names[1:]]
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(names)]
     while True:
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _step(links, scores)
-        scores = materialize(scores, "scores")
-        change, mass, jump = scores.agg(
-            F.max(F.abs(F.col("score") - F.col("earlier_score"))),
-            F.sum("score"),
-            F.avg(F.col("score") * F.col("jump_share")),
+        walked = materialize(_walk(links, scores, names), "scores")
+        weights = _best_weights(walked, changes)
+        blend, blend_change = _weighted(results, weights), F.abs(_weighted(changes, weights))
+        largest_change, mass, is_better = walked.agg(
+            F.max(blend_change), F.sum(blend), F.sum(blend_change) <= F.sum(F.abs(changes[-1]))
         ).first()
         # Dividing by the total can double the error, hence the smaller bound.
-        if change is None or change <= tolerance / (2 + tolerance):
-            normalised = F.col("score") / F.lit(mass)
-            return scores.select(F.col("source").alias("sku_id"), normalised.alias("score"))
-        # At the solution, the mean score that jumps is 1. Rescaling to that removes the part of the
-        # error that the steps wear down slowest.
-        scores = scores.withColumn("score", F.col("score") / jump)
+        if largest_change is None or largest_change <= tolerance / (2 + tolerance):
+            return walked.select("source", blend / F.lit(mass)).toDF("sku_id", "score")
+        # Every step shrinks the total change, so keeping the better of the two always converges.
+        scores = walked.select("source", blend if is_better else results[-1])
 
 
 def _links(moves: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its score that each source hands to each target.
 
-    Every product also links to itself with no share, which keeps it in the table from step to step.
-    That link carries ``jump_share``, the part of the product's score that follows no edge.
+    Every product also links to itself with a null share, which keeps it in the table of scores.
     """
     edges = moves.where(F.col("source").isNotNull())
     products = (
@@ -68,24 +74,41 @@ def _links(moves: DataFrame, damping: float) -> DataFrame:
         .agg(F.sum("weight").alias("outflow"))
     )
     share = damping * F.col("weight") / F.col("outflow")
-    jump_share = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
     return stack(
         edges.join(products, "source").select("source", "target", share.alias("share")),
-        products.select("source", F.col("source").alias("target"), jump_share.alias("jump_share")),
+        products.selectExpr("source", "source AS target"),
     )
 
 
-def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
-    """One step of the walk, in one shuffle: the sums come out partitioned for the next join."""
-    own_score = F.when(F.col("source") == F.col("target"), F.col("score"))
-    inflow = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0))
-    return (
-        links.join(scores.select("source", "score").hint("shuffle_hash"), "source")
-        .groupBy("target")
-        .agg(
-            (1 + inflow).alias("score"),
-            F.max(own_score).alias("earlier_score"),
-            F.max("jump_share").alias("jump_share"),
+def _walk(links: DataFrame, scores: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Put ``scores`` under the first of ``names``, and one step's result under each of the rest.
+
+    A step costs one shuffle, as its sums come out partitioned for the next step's join.
+    """
+    walked = scores.toDF("source", names[0])
+    for step, (last, new) in enumerate(pairwise(names), start=1):
+        kept = (f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in names[:step])
+        stepped = f"1 + coalesce(sum(share * {last}), 0) AS {new}"
+        walked = (
+            links.join(walked.hint("shuffle_hash"), "source")
+            .groupBy(F.col("target").alias("source"))
+            .agg(*map(F.expr, (*kept, stepped)))
         )
-        .withColumnRenamed("target", "source")
-    )
+    return walked
+
+
+def _best_weights(rows: DataFrame, changes: Sequence[Column]) -> list[float]:
+    """The weights, adding up to 1, that give the sum of ``changes`` its least sum of squares."""
+    products = rows.agg(F.array(*(total(a * b) for a in changes for b in changes))).first()[0]
+    gram = np.reshape(products, (len(changes), -1))
+    sizes = np.sqrt(gram.diagonal())
+    if not sizes.all():
+        return [0.0] * (len(changes) - 1) + [1.0]
+    # Later changes are far smaller and nearly parallel, so the system is scaled and regularised.
+    angles = gram / np.outer(sizes, sizes) + 1e-12 * np.eye(len(changes))
+    weights = np.linalg.solve(angles, 1 / sizes) / sizes
+    return (weights / weights.sum()).tolist()
+
+
+def _weighted(columns: Sequence[Column], weights: Sequence[float]) -> Column:
+    return sum(column * weight for column, weight in zip(columns, weights, strict=True))

@@ -102,8 +102,7 @@ def province_top_ads(
     """Each province's leading ads per day, by clicks or by the number of cities that clicked."""
     figure = {"clicks": F.sum("click_count"), "cities": F.count("*")}[measure]
     ads = place_counts.groupBy("click_date", "province", "ad_id").agg(figure.alias("click_count"))
-    best = top_per_group(ads, ["click_date", "province"], [F.desc("click_count"), "ad_id"], size)
-    return best.select("click_date", "province", "rank", "ad_id", "click_count")
+    return top_per_group(ads, ["click_date", "province"], [F.desc("click_count"), "ad_id"], size)
 
 
 def replay_thresholds(

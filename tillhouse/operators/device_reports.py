@@ -132,6 +132,16 @@ def rolling_counts() -> Report:
     return Report(measures, [*measures, stickiness])
 
 
+def newcomers() -> Report:
+    """Devices active for the first time, and their share of the day's active devices."""
+    is_first_day = F.lag("dt").over(_device_history()).isNull()
+    measures = {
+        "new_count": Measure(F.when(is_first_day, F.col("dt")), F.date_add("dt", 1)),
+        "day_count": active_within(1),
+    }
+    return Report(measures, [*measures, F.try_divide("new_count", "day_count").alias("new_share")])
+
+
 def silent(idle_days: int = IDLE_DAYS) -> Report:
     """Devices whose only active day lies at least ``idle_days`` back."""
     is_first_day = F.lag("dt").over(_device_history()).isNull()

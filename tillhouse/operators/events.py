@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.strict_json import text_members, with_json_object
 from tillhouse.functions.text import as_integer
-from tillhouse.operators.strict_json import text_members, with_json_object
 from tillhouse.sources.schemas import COMMON_COLUMNS, COMMON_KEYS, EVENT_FIELDS, EventField
 
 

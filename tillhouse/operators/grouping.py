@@ -63,9 +63,10 @@ def with_parts(
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:
-    """The first ``size`` rows of each group in ``order``, numbered from 1 in ``rank``.
+    """The first ``size`` rows of each group in ``order``, with their ``rank`` after the keys.
 
     Spark cuts every group down to ``size`` rows in each task before it shuffles them.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= size)
+    others = (name for name in rows.columns if name not in keys)
+    return rows.select(*keys, rank.alias("rank"), *others).where(F.col("rank") <= size)

@@ -1,6 +1,6 @@
 """Sales by category and by kind of buyer."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import monday, month_label, slot_start
@@ -56,8 +56,37 @@ def top_skus(sold_lines: DataFrame, listed_skus: DataFrame, size: int = 10) -> D
         .groupBy(monday("dt").alias("monday"), "category1_id", "sku_id")
         .agg(total("units").alias("units"), money_total("amount").alias("amount"))
     )
-    best = top_per_group(weekly, ["monday", "category1_id"], [F.desc("amount"), "sku_id"], size)
-    return best.select("monday", "category1_id", "rank", "sku_id", "units", "amount")
+    return top_per_group(weekly, ["monday", "category1_id"], [F.desc("amount"), "sku_id"], size)
+
+
+def repurchase_intervals(sold_lines: DataFrame, listed_skus: DataFrame) -> DataFrame:
+    """Per top category, how many days pass before a buyer buys in it again.
+
+    Gaps are whole days, so a category's gaps reduce to a short histogram with an exact median.
+    """
+    buyer = Window.partitionBy("user_id", "category1_id").orderBy("dt")
+    histogram = (
+        with_snapshot(sold_lines, "sku_id", listed_skus, "category1_id")
+        .select("user_id", "category1_id", "dt")
+        .dropna()
+        .distinct()
+        .withColumn("gap", F.datediff("dt", F.lag("dt").over(buyer)))
+        .dropna()
+        .groupBy("category1_id", "gap")
+        .count()
+    )
+    gap, count, category = F.col("gap"), F.col("count"), Window.partitionBy("category1_id")
+    reaches_half = F.sum(count).over(category.orderBy("gap")) * 2 >= F.sum(count).over(category)
+    return (
+        histogram.withColumn("reaches_half", reaches_half)
+        .groupBy("category1_id")
+        .agg(
+            F.sum(count).alias("repurchases"),
+            (F.sum(gap * count) / F.sum(count)).alias("mean_days"),
+            F.min(F.when(F.col("reaches_half"), gap)).alias("median_days"),
+            (total(F.when(gap <= 7, count)) / F.sum(count)).alias("within_week_share"),
+        )
+    )
 
 
 def demographic_sales(orders: DataFrame, users: DataFrame) -> DataFrame:

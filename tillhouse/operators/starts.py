@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.strict_json import text_members, with_json_object
+from tillhouse.functions.strict_json import text_members, with_json_object
 from tillhouse.sources.schemas import COMMON_COLUMNS, COMMON_KEYS, START_COLUMNS
 
 

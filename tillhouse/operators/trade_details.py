@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sums import line_amount, money_total
 
+CATEGORY_COLUMNS = (
+    "category3_id",
+    "category2_id",
+    "category1_id",
+    "category3_name",
+    "category2_name",
+    "category1_name",
+)
+
 
 def identified(rows: DataFrame) -> DataFrame:
     """Drop the rows without an ``id``. Repeated rows and all other nulls stay."""
@@ -29,12 +38,8 @@ def sku_dimension(
         key = f"category{level}_id"
         named = categories.withColumnsRenamed({"id": key, "name": f"category{level}_name"})
         listed = listed.join(named, [key, "dt"] if "dt" in categories.columns else key)
-    return listed.select(
-        "id", "spu_id", "price", "sku_name", "sku_desc", "weight", "tm_id",
-        "category3_id", "category2_id", "category1_id",
-        "category3_name", "category2_name", "category1_name",
-        "create_time", "dt",
-    )
+    own = ("id", "spu_id", "price", "sku_name", "sku_desc", "weight", "tm_id")
+    return listed.select(*own, *CATEGORY_COLUMNS, "create_time", "dt")
 
 
 def with_snapshot(rows: DataFrame, key: str, snapshots: DataFrame, *columns: str) -> DataFrame:

@@ -107,7 +107,8 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .when(paid_amount < order_amount, "underpaid")
         .otherwise("overpaid")
     )
-    return stack(owed, paid).groupBy("order_id").agg(
+    ledger = stack(owed, paid)
+    return ledger.groupBy("order_id").agg(
         order_amount.alias("order_amount"),
         payment_count.alias("payment_count"),
         paid_amount.alias("paid_amount"),

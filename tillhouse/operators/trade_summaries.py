@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sums import MONEY_TOTAL, line_amount, money_total
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.trade_details import with_snapshot
+from tillhouse.operators.trade_details import CATEGORY_COLUMNS, with_snapshot
 
-_PRODUCT_COLUMNS = (
-    "price", "sku_name", "tm_id",
-    "category3_id", "category2_id", "category1_id",
-    "category3_name", "category2_name", "category1_name",
-    "spu_id",
-)
+_PRODUCT_COLUMNS = ("price", "sku_name", "tm_id", *CATEGORY_COLUMNS, "spu_id")
 
 
 def user_actions(
@@ -30,8 +25,8 @@ def user_actions(
     done = [actions(orders, "order", "total_amount"), actions(payments, "payment", "total_amount")]
     if comments is not None:
         done.append(actions(comments, "comment"))
-    kind, amount = F.col("kind"), F.col("total_amount")
-    return stack(*done).groupBy("dt", "user_id").agg(
+    rows, kind, amount = stack(*done), F.col("kind"), F.col("total_amount")
+    return rows.groupBy("dt", "user_id").agg(
         F.count_if(kind == "order").alias("order_count"),
         money_total(F.when(kind == "order", amount)).alias("order_amount"),
         F.count_if(kind == "payment").alias("payment_count"),

@@ -7,7 +7,6 @@ returns what the job wrote there.
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,28 +14,30 @@ from tillhouse.queries import ads, behaviour, devices, logs, sales, streams, tra
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-
-def all_queries() -> dict[str, Query]:
-    """Every query by name."""
-    modules = (logs, devices, behaviour, trade, sales, ads, streams)
-    return {name: query for module in modules for name, query in queries_in(module).items()}
+_SQL = files(__name__) / "sql"
 
 
-def queries_in(module: ModuleType) -> dict[str, Query]:
-    """The public functions that ``module`` defines, by name."""
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions that the modules of this package define."""
     return {
         name: value
+        for module in (logs, devices, behaviour, trade, sales, ads, streams)
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def names_with_sql() -> list[str]:
+    """The queries whose result can be stated exactly, and is, in the ``sql`` folder."""
+    return [name for name in all_queries() if (_SQL / f"{name}.sql").is_file()]
+
+
 def duckdb_sql(name: str) -> str:
     """The result of the query ``name``, stated independently in SQL for DuckDB."""
-    return with_terms((files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+    return with_terms((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
 
 
 def with_terms(query: str) -> str:
     """Let ``query`` use the shared definitions of events, clicks, sold lines and the like."""
-    terms = (files(__name__) / "sql" / "terms.sql").read_text(encoding="utf-8")
+    terms = (_SQL / "terms.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{query})"

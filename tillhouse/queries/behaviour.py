@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.days import latest_day, shift
 from tillhouse.models import click_through
-from tillhouse.operators import app_health, browsing, click_paths, threads
+from tillhouse.operators import app_health, browsing, click_paths, notifications, threads
 from tillhouse.operators.attribution import last_click_attribution
 from tillhouse.operators.events import parse_events
 from tillhouse.operators.sketches import delay_percentiles
@@ -24,6 +24,11 @@ def release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_health.release_health(starts, inputs.events("error", "version_name"))
 
 
+def page_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how often product lists and pages fail to load, and how long they take."""
+    return app_health.page_load_health(Inputs(spark, data_dir).table("event_log"))
+
+
 def top_app_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five errors that hit the most devices in each app version."""
     return app_health.top_errors(Inputs(spark, data_dir).events("error", "version_name", "mid_id"))
@@ -53,6 +58,12 @@ def in_app_ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return browsing.ad_performance(Inputs(spark, data_dir).events("ad", "mid_id"))
 
 
+def notification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the notifications made, shown and opened, per day and type."""
+    sent = Inputs(spark, data_dir).events("notification", "mid_id")
+    return notifications.notification_funnel(sent)
+
+
 def click_to_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchased product to the buyer's last click on it in the 24 hours before."""
     inputs = Inputs(spark, data_dir)

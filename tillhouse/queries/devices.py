@@ -73,6 +73,11 @@ def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.new_devices.read()
 
 
+def new_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's new devices, with their share of its active devices."""
+    return device_reports.newcomers().run(Inputs(spark, data_dir).starts("mid_id"))
+
+
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the devices active over rolling 1, 7 and 30 days, with their stickiness."""
     return device_reports.rolling_counts().run(Inputs(spark, data_dir).starts("mid_id"))

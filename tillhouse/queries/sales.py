@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.days import latest_day, shift
 from tillhouse.models import demand, segments
 from tillhouse.models.recommendations import recommend
-from tillhouse.operators import baskets, buyers, sales_breakdowns
+from tillhouse.operators import baskets, buyers, pricing, sales_breakdowns
 from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.folders import materialize
 
@@ -29,6 +29,24 @@ def sales_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_breakdowns.demographic_sales(inputs.orders(), inputs.table("user_info"))
 
 
+def daily_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what coupons cost each day, and the orders charged above the worth of their lines."""
+    inputs = Inputs(spark, data_dir)
+    return pricing.daily_discounts(inputs.orders(), inputs.table("order_detail"))
+
+
+def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each price change beside the product's units in the week before and the week after."""
+    inputs = Inputs(spark, data_dir)
+    return pricing.price_change_response(inputs.table("sku_info"), inputs.sold_lines())
+
+
+def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how soon buyers buy again in each top category."""
+    inputs = Inputs(spark, data_dir)
+    return sales_breakdowns.repurchase_intervals(inputs.sold_lines(), inputs.listed_skus())
+
+
 def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and money spent."""
     return buyers.rfm_scores(Inputs(spark, data_dir).orders())

@@ -27,6 +27,10 @@ class FileTables:
         self.spark = spark
         self.folder = Folder(spark, str(folder))
 
+    def names(self) -> list[str]:
+        """The input tables that the folder holds."""
+        return [name for name in INPUT_TABLES if self._place(name).exists()]
+
     def table(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
         reader = self.spark.read.schema(INPUT_TABLES[name])

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.periods import seconds, slot_end
 from tillhouse.operators.clicks import count_clicks, inspect_clicks
 from tillhouse.operators.grouping import stack
+from tillhouse.sources.day_table import balanced
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import start_batches
@@ -23,13 +24,14 @@ class ClickTrend:
     shows under its own minute. No blacklist applies.
     """
 
-    def __init__(self, folder: Folder, key: str = "ad_id", window_seconds: int = WINDOW_SECONDS):
+    def __init__(self, folder: Folder, key: str = "ad_id") -> None:
         self.folder = folder
         self.key = key
-        self.window_seconds = window_seconds
         counts = f"click_minute timestamp_ntz, {key} string, click_count bigint"
         self.trend = VersionedTable(folder / "trend", counts)
-        self._steps = VersionedTable(folder / "steps", f"step_end timestamp_ntz, {counts}")
+        self._steps = VersionedTable(
+            folder / "steps", f"step_end timestamp_ntz, {counts}", arrange=balanced
+        )
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of click lines."""
@@ -38,15 +40,18 @@ class ClickTrend:
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Move the window up to the newest of ``lines`` and publish what it then holds."""
         earlier = self._steps.read(before=batch_id)
-        arrived = lines.withColumn("step_end", slot_end("received_at", STEP_SECONDS))
-        window_end = stack(earlier, arrived).select(F.max("step_end")).scalar()
-        in_window = F.col("step_end") > window_end - seconds(self.window_seconds)
+        step_end = slot_end("received_at", STEP_SECONDS).alias("step_end")
+        newest = lines.agg(F.max("received_at").alias("received_at")).select(step_end)
+        window_end = stack(earlier, newest).select(F.max("step_end")).scalar()
+        window_start = window_end - seconds(WINDOW_SECONDS)
 
         # Malformed lines stay, under a null minute, because their arrival moves the window too.
-        key = F.when(F.col("click_minute").isNotNull(), F.col(self.key)).alias(self.key)
-        new = count_clicks(inspect_clicks(arrived.where(in_window)), "step_end", "click_minute", key)
-        self._steps.write(stack(earlier.where(in_window), new), batch_id)
-
-        clicks = self._steps.read(before=batch_id + 1).where(F.col("click_minute").isNotNull())
-        minutes = clicks.groupBy("click_minute", self.key)
+        is_click = F.col("click_minute").isNotNull()
+        key = F.when(is_click, F.col(self.key)).alias(self.key)
+        arrived = inspect_clicks(lines.where(F.col("received_at") >= window_start))
+        new = count_clicks(arrived, step_end, "click_minute", key)
+        self._steps.write(stack(earlier.where(F.col("step_end") > window_start), new), batch_id)
+
+        steps = self._steps.read(before=batch_id + 1).where(is_click)
+        minutes = steps.groupBy("click_minute", self.key)
         self.trend.write(minutes.agg(F.sum("click_count").alias("click_count")), batch_id)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.clicks import inspect_clicks
 from tillhouse.operators.collector import Classifier, route_lines
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.kafka import topic_writer
 from tillhouse.streaming.runner import start_writer
 
 _ROUTED = "log_id bigint, topic string, dt date, line string"
@@ -20,20 +21,29 @@ _CLICKS = """
 
 
 class LogRouter:
-    """Validates collector lines and writes the good ones to one folder per topic and day."""
+    """Validates collector lines and writes the good ones to one folder per topic and day.
 
-    def __init__(self, folder: Folder, classify: Classifier = "keyword") -> None:
+    Given ``kafka_servers``, it sends them to the Kafka topics of those names instead.
+    """
+
+    def __init__(
+        self, folder: Folder, classify: Classifier = "keyword", kafka_servers: str | None = None
+    ) -> None:
         self.folder = folder
         self.classify = classify
+        self.kafka_servers = kafka_servers
         self._output = (folder / "lines").path
 
     def start(self, collected: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        writer = route_lines(collected, self.classify).writeStream.partitionBy("topic", "dt")
-        return start_writer(writer.format("parquet").option("path", self._output), self.folder, every)
+        routed = route_lines(collected, self.classify)
+        if self.kafka_servers:
+            return start_writer(topic_writer(routed, self.kafka_servers), self.folder, every)
+        writer = routed.writeStream.format("parquet").option("path", self._output)
+        return start_writer(writer.partitionBy("topic", "dt"), self.folder, every)
 
     def routed_lines(self) -> DataFrame:
-        """All lines routed so far."""
+        """All lines routed to folders so far."""
         stored = self.folder.spark.read.schema(_ROUTED).parquet(self._output)
         return stored.select("log_id", "topic", "dt", "line")
 
@@ -51,13 +61,14 @@ class ClickParser:
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         malformed = F.col("click_minute").isNull()
-        writer = (
+        counts = (F.count("*").alias("lines"), F.count_if("malformed").alias("malformed"))
+        marked = (
             inspect_clicks(lines)
             .withColumns({"malformed": malformed, "line": F.when(malformed, F.col("line"))})
-            .observe("clicks", F.count("*").alias("lines"), F.count_if("malformed").alias("malformed"))
-            .writeStream.partitionBy("malformed")
+            .observe("clicks", *counts)
         )
-        return start_writer(writer.format("parquet").option("path", self._output), self.folder, every)
+        writer = marked.writeStream.format("parquet").option("path", self._output)
+        return start_writer(writer.partitionBy("malformed"), self.folder, every)
 
     def clicks(self) -> DataFrame:
         """All well-formed clicks so far."""
