@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import Feed, write_tables
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.folders import Folder
@@ -32,6 +34,23 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A folder of small input tables full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A folder of input tables without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "feed")
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "job"))

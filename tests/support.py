@@ -1,10 +1,14 @@
 """Building small inputs and comparing results."""
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.files import FileTables
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.schemas import INPUT_TABLES
 
 MONDAY = date(2025, 1, 6)
@@ -47,6 +53,10 @@ def upload(*events: object, server_time: object = 1736121600000, **common: objec
     return f"{server_time}|{json.dumps({'cm': {'mid': 'm1', **common}, 'et': events})}"
 
 
+def click(user: str, ad: str, time: datetime, place: str = "North Hill") -> str:
+    return f"{time:%Y%m%d%H%M} {place} {user} {ad}"
+
+
 def order(order_id: int, user: int | None, created: datetime | None, **more: object) -> dict:
     usual = {"total_amount": Decimal("10.00"), "order_status": "1"}
     return {"id": order_id, "user_id": user, "create_time": created, **usual, **more}
@@ -88,6 +98,47 @@ def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     return str(folder)
 
 
+class Feed:
+    """A folder of input tables that grows file by file, as the source of a stream."""
+
+    def __init__(self, spark: SparkSession, folder: Path) -> None:
+        self.folder = folder
+        self.tables = FileTables(spark, str(folder))
+        self._numbers = count(1)
+
+    def add(self, name: str, rows: Iterable[tuple | Mapping]) -> None:
+        """Deliver one more file of a table, later than all before it."""
+        number = next(self._numbers)
+        path = self.folder / f"{name}.parquet" / f"{number}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(INPUT_TABLES[name], rows), path)
+        os.utime(path, (number, number))
+
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream with one batch per file."""
+        return self.tables.stream(name, files_per_batch=1)
+
+
+def forget_last_commit(folder: Folder) -> None:
+    """Make a stream look as if it had died after its last batch's writes, so that it replays it."""
+    commits = Path(folder.path) / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def data_files(folder: Folder) -> set[str]:
+    """The data files below a folder. Every write gives its files new names."""
+    return {str(path.relative_to(folder.path)) for path in Path(folder.path).rglob("part-*")}
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = map(tuple, table.select(*columns or table.columns).collect())
