@@ -35,13 +35,13 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(spark, tmp_path_factory) -> str:
     """A folder of small input tables full of edge cases."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     """A folder of input tables without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
 

@@ -43,6 +43,9 @@ def test_from_log_files_to_a_report(warehouse, tmp_path, capsys):
     assert "|2025-01-06|2 " in capsys.readouterr().out
     assert warehouse.reports["silent_devices"].read().isEmpty()
 
+    run("sql", "SELECT count(*) || ' starts' FROM detail_start_log", *place[:2])
+    assert "3 starts" in capsys.readouterr().out
+
 
 def test_from_trade_tables_to_a_serving_table(warehouse, awkward_dir, folder):
     place = ("--warehouse", warehouse.root.path, "--days", "2024-01-01..2024-01-02")
@@ -67,7 +70,7 @@ def test_a_query_is_saved(spark, awkward_dir, folder):
     assert_matches_sql(spark.read.parquet(folder.path), awkward_dir, duckdb_sql("sku_dimension"))
 
 
-def test_sql_over_the_tables_that_a_folder_has(feed, capsys):
+def test_sql_over_raw_lines(feed, capsys):
     feed.add("event_log", [(1, '1|{"cm": {"mid": "found"}}', day(0))])
     run("sql", "SELECT log_field(line, 'cm', 'mid') FROM event_log", "--source", feed.folder)
     assert "found" in capsys.readouterr().out

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, data_files, day, frame, numbered, rows_of, start_line
 from tillhouse.days import ALL_DAYS, DayRange, distinct_days
+from tillhouse.operators.device_reports import NIGHTLY_REPORTS
 from tillhouse.operators.device_rollups import daily_summary, joined_values, weekly_summary
 from tillhouse.operators.starts import start_details
 from tillhouse.plans import app_log, devices, late_logs, raw_logs
@@ -66,6 +67,17 @@ def test_a_run_replaces_only_its_own_day_week_and_month(spark, warehouse):
         assert rows_of(tables[grain].read()) == rows[grain]
 
 
+def test_reports_need_only_the_monthly_table_of_earlier_months(warehouse, starts, awkward_dir):
+    app_log.write_active_days(warehouse, ALL_DAYS, starts=starts)
+    app_log.write_active_periods(warehouse, ALL_DAYS)
+    app_log.write_active_days(warehouse, "2023-12-01..2024-01-31", starts=starts.limit(0))
+
+    app_log.write_device_reports(warehouse, "2024-02-29..2024-03-01")
+    for name in NIGHTLY_REPORTS:
+        last_days = f"{duckdb_sql(name)} WHERE dt >= '2024-02-29'"
+        assert_matches_sql(warehouse.reports[name].read(), awkward_dir, last_days)
+
+
 def test_new_devices_can_be_merged_in_any_order_and_again(warehouse, starts, awkward_dir):
     days = distinct_days(starts)
     for run_days in (DayRange(days[4], days[-1]), days[0], DayRange(days[0], days[5])):

@@ -150,3 +150,8 @@ def test_a_running_stream_picks_up_new_files(feed, folder):
         stream.stop()
     routed = rows_of(job.routed_lines(), "log_id", "topic")
     assert routed == [(1, "topic_start"), (2, "topic_event")]
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(feed):
+    with pytest.raises(FileNotFoundError, match="order_info"):
+        feed.stream("order_info")

@@ -125,6 +125,16 @@ def test_demand_forecast_keeps_the_weekly_rhythm_and_ignores_a_sale_and_the_futu
     assert [row.forecast for row in forecast] == pytest.approx([usual[row[:2]] for row in forecast])
 
 
+def test_demand_forecast_follows_a_lasting_change(spark):
+    days = [at(n).date() for n in range(28)]
+    rows = [(1, d, 5000) for d in days] + [(2, d, 900 if d < days[21] else 300) for d in days]
+    daily = frame(spark, "category1_id bigint, dt date, orders bigint", rows)
+    forecast = demand.forecast_demand(daily, cutoff=days[-1], horizon_days=1)
+    assert dict(rows_of(forecast, "category1_id", "forecast")) == pytest.approx(
+        {1: 5000, 2: 300}, rel=0.02
+    )
+
+
 def test_segments_are_tight_and_settled(spark, large_dir):
     buyers = sales.buyer_segments(spark, large_dir).toPandas()
     logs = np.log1p(buyers[["recency_days", "frequency", "monetary"]].astype(float).clip(lower=0))

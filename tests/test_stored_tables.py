@@ -76,7 +76,7 @@ def test_a_version_holds_only_the_days_it_changes(folder, rows):
 
     assert rows_of(table.read()) == [(day(0), 1), (day(1), 11), (day(2), 1), (day(3), 7)]
     assert rows_of(table.read(before=1)) == STORED
-    assert len(data_files(folder / "version=1")) == 2
+    assert len(data_files(folder)) == len(STORED) + 2
 
 
 def test_a_replayed_version_adds_nothing_and_an_older_one_is_refused(folder, rows):
@@ -90,7 +90,7 @@ def test_a_replayed_version_adds_nothing_and_an_older_one_is_refused(folder, row
 
 def test_files_of_an_unfinished_version_never_show(folder, rows):
     VersionedTable(folder, COLUMNS, "dt").write(rows((day(0), 1)))
-    rows((day(8), 8)).write.partitionBy("dt").parquet((folder / "version=1").path)
+    rows((day(8), 8)).write.partitionBy("dt").parquet((folder / "version=1_crashed").path)
 
     table = VersionedTable(folder, COLUMNS, "dt")
     assert rows_of(table.read()) == [(day(0), 1)]
@@ -98,13 +98,24 @@ def test_files_of_an_unfinished_version_never_show(folder, rows):
     assert rows_of(table.read()) == STORED[:2]
 
 
+def test_a_second_writer_is_noticed(folder, rows):
+    def interfere(arranged):
+        VersionedTable(folder, COLUMNS).write(rows((day(0), 1)))
+        return arranged
+
+    table = VersionedTable(folder, COLUMNS, arrange=interfere)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.write(rows((day(0), 2)))
+    assert rows_of(table.read()) == [(day(0), 1)]
+
+
 def test_only_replaced_versions_of_the_same_run_are_removed(folder, rows):
     VersionedTable(folder, COLUMNS, "dt").write(rows((day(1), 0)))
     table = VersionedTable(folder, COLUMNS, "dt")
     table.write(rows((day(0), 1)))
     for n in range(2, 6):
         table.write(rows((day(1), n)))
-    assert folder.partition_values("version") == ["0", "1", "4", "5"]
+    assert [name[0] for name in folder.partition_values("version")] == ["0", "1", "4", "5"]
     assert rows_of(table.read()) == [(day(0), 1), (day(1), 5)]
 
 
@@ -112,7 +123,7 @@ def test_every_short_text_of_troublesome_characters_survives_tsv(spark, folder):
     texts = ["".join(text) for size in range(5) for text in product('\\\t\n\rNnte"', repeat=size)]
     records = numbered(zip([None, "null", " padded ", "好😀\x00\u2028\x85", *texts]))
     files = TsvFiles(folder, "id bigint, text string")
-    files.replace(frame(spark, files.columns, records))
+    files.write(frame(spark, files.columns, records))
     assert rows_of(files.read()) == records
     assert spark.read.text(folder.path).count() == len(records)
 
@@ -124,11 +135,17 @@ def test_typed_values_survive_tsv(spark, folder):
         (2**63 - 1, Decimal("99999999999999.99"), 0.1 + 0.2, datetime.max, date(1582, 10, 10)),
     ]
     files = TsvFiles(folder, "n bigint, m decimal(16,2), x double, t timestamp_ntz, d date")
-    files.replace(frame(spark, files.columns, records))
+    files.write(frame(spark, files.columns, records))
     assert rows_of(files.read()) == records
     assert ("\t".join([r"\N"] * 5),) in rows_of(spark.read.text(folder.path))
 
 
+def test_files_with_another_null_mark_can_be_read(folder):
+    Path(folder.path).mkdir()
+    Path(folder.path, "part-0").write_text("null\t1\n")
+    assert rows_of(TsvFiles(folder, COLUMNS, null_mark="null").read()) == [(None, 1)]
+
+
 @pytest.mark.parametrize("record", ["2025-01-06", "2025-01-06\t1\t2", "2025-01-06\tone"])
 def test_a_damaged_tsv_record_fails_the_read(folder, record):
     Path(folder.path).mkdir()

@@ -1,6 +1,6 @@
 """Subcommands for the nightly jobs and their steps."""
 
-from argparse import Action, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection
 from functools import partial
 
@@ -41,7 +41,7 @@ _COLLECTED = "a folder of input tables that holds collector_log.parquet"
 _SOURCE = "a folder of input tables or a JDBC address"
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: options.Commands) -> None:
     """Declare the batch subcommands."""
 
     def add(name: str, run: options.Handler, described_by: object = None) -> ArgumentParser:

@@ -1,7 +1,8 @@
 """Subcommands that answer questions: stored reports, ready-made queries and SQL."""
 
 import inspect
-from argparse import Action, Namespace
+import re
+from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,10 @@ from tillhouse.functions.sql_functions import register_sql_functions
 from tillhouse.plans.warehouse import REPORT_KEYS, Warehouse
 from tillhouse.queries import all_queries
 from tillhouse.sources.files import FileTables
+from tillhouse.sources.schemas import INPUT_TABLES
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: options.Commands) -> None:
     """Declare the subcommands that show or save a result."""
     report = options.add_command(commands, "report", _report)
     report.add_argument("name", choices=REPORT_KEYS)
@@ -27,8 +29,10 @@ def add_commands(commands: Action) -> None:
 
     sql = options.add_command(commands, "sql", _sql)
     sql.add_argument("statement")
+    sql.add_argument("--source", help="a folder of input tables, which keep their names")
+    sql.add_argument("--warehouse", help="a warehouse, whose tables are named <layer>_<table>")
 
-    for command in (*queries, sql):
+    for command in queries:
         command.add_argument("--source", required=True, help="a folder of input tables")
     for command in (report, *queries, sql):
         command.add_argument("--output", help="save all rows as Parquet in this new folder")
@@ -47,10 +51,16 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
-    """Run SQL over the input tables, with log_field and split_events defined."""
-    tables = FileTables(spark, arguments.source)
-    for name in tables.names():
-        tables.table(name).createOrReplaceTempView(name)
+    """Run SQL over input and warehouse tables, with log_field and split_events defined."""
+    # Making a view lists its table's files, so only the tables that are mentioned get one.
+    words = set(re.findall(r"\w+", arguments.statement.lower()))
+    if arguments.source:
+        for name in words & INPUT_TABLES.keys():
+            FileTables(spark, arguments.source).table(name).createOrReplaceTempView(name)
+    if arguments.warehouse:
+        stored = Warehouse(spark, arguments.warehouse).tables()
+        for name in words & stored.keys():
+            stored[name].read().createOrReplaceTempView(name)
     register_sql_functions(spark)
     _deliver(spark.sql(arguments.statement), arguments)
 

@@ -1,6 +1,6 @@
 """Subcommands for the streaming jobs."""
 
-from argparse import Action, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ _TABLES = "a folder of input tables, to which files are added"
 _CLICKS = f"{_TABLES}, or kafka://host:port/topic"
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: options.Commands) -> None:
     """Declare the streaming subcommands."""
 
     def add(name: str, run: options.Handler, source: str = _TABLES) -> ArgumentParser:

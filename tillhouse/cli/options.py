@@ -2,7 +2,7 @@
 
 import inspect
 import json
-from argparse import Action, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, _SubParsersAction
 from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import get_args
@@ -15,11 +15,12 @@ from tillhouse.sources.folders import Folder
 from tillhouse.sources.jdbc import Database, JdbcTarget
 from tillhouse.sources.targets import ConsoleTarget, FolderTarget, Target
 
+Commands = _SubParsersAction
 Handler = Callable[[SparkSession, Namespace], None]
 
 
 def add_command(
-    commands: Action, name: str, run: Handler, described_by: object = None
+    commands: Commands, name: str, run: Handler, described_by: object = None
 ) -> ArgumentParser:
     """Declare a subcommand. Its help is the first line of the docstring of ``run``, by default."""
     summary = inspect.getdoc(described_by or run).splitlines()[0]

@@ -41,10 +41,14 @@ def round_down(number: Column, step: int) -> Column:
     return number - F.pmod(number, F.lit(step))
 
 
+def day_start_ms(day: str) -> Column:
+    """Milliseconds from 1970-01-01 to the start of the date in column ``day``."""
+    return F.unix_date(day).cast("bigint") * DAY_MS
+
+
 def epoch_micros(time: str) -> Column:
     """Microseconds from 1970-01-01 to the time in column ``time``."""
-    elapsed = F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("bigint")
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
 
 
 def slot_start(time: str, slot_seconds: int) -> Column:

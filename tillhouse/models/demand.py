@@ -1,8 +1,9 @@
 """Forecasting each top category's daily orders.
 
 Single categories are too noisy to show a weekly rhythm, so the rhythm is learned from all of them
-together: a forecast is the usual total of that weekday times the category's share of the total.
-Recent days weigh more, and exceptional days such as a sale weigh nothing.
+together: a forecast is the usual total of that weekday times the category's level. The level is a
+long average, which gives way to the last week alone when that week differs by more than chance
+explains, as after a best seller was delisted. Exceptional days such as a sale are left out.
 """
 
 from datetime import date
@@ -10,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.days import shift
+from tillhouse.days import day_literal, shift
 from tillhouse.operators.trade_details import with_snapshot
 
 HORIZON_DAYS = 7
@@ -18,6 +19,8 @@ HORIZON_DAYS = 7
 _HALF_LIFE_DAYS = 21
 # A day is exceptional if its total is off its weekday's median by more than this factor.
 _EXCEPTIONAL = 1.75
+# The last week gets half the weight when it is this many standard deviations off the long average.
+_CONVINCING_DEVIATIONS = 3
 
 
 def daily_demand(sold_lines: DataFrame, listed_skus: DataFrame) -> DataFrame:
@@ -32,38 +35,61 @@ def daily_demand(sold_lines: DataFrame, listed_skus: DataFrame) -> DataFrame:
 
 def forecast_demand(demand: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The ``forecast`` for the days after ``cutoff``, learned up to it, beside the ``actual``."""
-    history = demand.where(F.col("dt") <= cutoff)
-    total = F.col("total")
-    median = F.percentile_approx(total, 0.5).over(Window.partitionBy(F.weekday("dt")))
-    is_ordinary = total.between(median / _EXCEPTIONAL, median * _EXCEPTIONAL)
-    recency = F.pow(0.5, F.datediff(F.lit(cutoff), "dt") / _HALF_LIFE_DAYS)
-    days = (
-        history.groupBy("dt")
-        .agg(F.sum("orders").alias("total"))
-        .withColumn("weight", F.when(is_ordinary, recency).otherwise(0.0))
-    )
-
-    weight = F.col("weight")
-    weekdays = days.groupBy(F.weekday("dt").alias("weekday")).agg(
-        F.try_divide(F.sum(weight * total), F.sum(weight)).alias("usual_total")
-    )
-    all_orders = days.select(F.sum(weight * total)).scalar()
-    shares = (
-        history.join(days, "dt")
-        .groupBy("category1_id")
-        .agg(F.sum(weight * F.col("orders")).alias("own_orders"))
-        .withColumn("share", F.try_divide("own_orders", all_orders))
-    )
-    coming = F.sequence(F.lit(shift(cutoff, 1)), F.lit(shift(cutoff, horizon_days)))
+    history = demand.where(F.col("dt") <= day_literal(cutoff))
+    days = _ordinary_days(history, cutoff)
+    coming = F.sequence(day_literal(shift(cutoff, 1)), day_literal(shift(cutoff, horizon_days)))
     return (
-        shares.withColumn("dt", F.explode(coming))
+        _levels(history, days)
+        .withColumn("dt", F.explode(coming))
         .withColumn("weekday", F.weekday("dt"))
-        .join(weekdays, "weekday", "left")
+        .join(days.select("weekday", "usual_total").distinct(), "weekday", "left")
         .join(demand, ["category1_id", "dt"], "left")
         .select(
             "category1_id",
             "dt",
             F.coalesce("orders", F.lit(0)).alias("actual"),
-            F.coalesce(F.col("share") * F.col("usual_total"), F.lit(0.0)).alias("forecast"),
+            F.coalesce(F.col("level") * F.col("usual_total"), F.lit(0.0)).alias("forecast"),
+        )
+    )
+
+
+def _ordinary_days(history: DataFrame, cutoff: date) -> DataFrame:
+    """Each ordinary day's ``usual_total``, and its ``long`` and ``recent`` averaging weights."""
+    total, same_weekday = F.col("total"), Window.partitionBy("weekday")
+    median = F.percentile_approx(total, 0.5).over(same_weekday)
+    age = F.datediff(day_literal(cutoff), "dt")
+    return (
+        history.groupBy("dt", F.weekday("dt").alias("weekday"))
+        .agg(F.sum("orders").alias("total"))
+        .withColumn("is_ordinary", total.between(median / _EXCEPTIONAL, median * _EXCEPTIONAL))
+        .where("is_ordinary")
+        .select(
+            "dt",
+            "weekday",
+            F.avg(total).over(same_weekday).alias("usual_total"),
+            F.pow(0.5, age / _HALF_LIFE_DAYS).alias("long"),
+            (age < 7).cast("double").alias("recent"),
         )
     )
+
+
+def _levels(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Each category's ``level``: its orders as a share of the usual total."""
+    weights = ("long", "recent")
+    usual = {
+        f"{weight}_usual": days.select(F.sum(F.col(weight) * F.col("usual_total"))).scalar()
+        for weight in weights
+    }
+    sums = (
+        history.join(days, "dt", "left")
+        .groupBy("category1_id")
+        .agg(*(F.sum(F.col(weight) * F.col("orders")).alias(weight) for weight in weights))
+        .withColumns(usual)
+    )
+    long_level, recent_level = (F.try_divide(weight, f"{weight}_usual") for weight in weights)
+    # Orders come about as a Poisson count, whose variance equals its mean.
+    expected = long_level * F.col("recent_usual")
+    surprise = (F.col("recent") - expected) ** 2 / (expected + 1)
+    trust = surprise / (surprise + _CONVINCING_DEVIATIONS**2)
+    level = (1 - trust) * long_level + trust * F.coalesce(recent_level, long_level)
+    return sums.select("category1_id", level.alias("level"))

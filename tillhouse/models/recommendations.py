@@ -43,13 +43,8 @@ def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
         F.col("neighbour").alias("place"),
         (F.col("likeness") * F.col("orders")).alias("score"),
     )
-    # The most popular products that a buyer lacks come first of all, or right after one they own.
-    anchors = stack(owned, owned.select("user_id", F.lit(-1).alias("place")).distinct())
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + size))
-    popular = anchors.select("user_id", following.alias("place"))
-
     candidates = (
-        stack(similar, popular, owned.select("user_id", "place", "orders"))
+        stack(similar, _popular(owned, size), owned.select("user_id", "place", "orders"))
         .groupBy("user_id", "place")
         .agg(F.round(F.sum("score"), 9).alias("score"), F.count("orders").alias("owned"))
         .where((F.col("owned") == 0) & (F.col("place") < products.select(F.count("*")).scalar()))
@@ -64,6 +59,19 @@ def _by_popularity(bought: DataFrame) -> DataFrame:
     return with_total_before(products, [F.desc("buyers"), "sku_id"], F.lit(1), "place")
 
 
+def _popular(owned: DataFrame, size: int) -> DataFrame:
+    """Places among which are the ``size`` most popular products that each buyer lacks.
+
+    With ``count`` products owned, they lie within the first ``count + size`` places, and each comes
+    at the very top or shortly after one that is owned.
+    """
+    buyers = owned.groupBy("user_id").count()
+    near_the_top = owned.join(buyers, "user_id").where(F.col("place") < F.col("count") + size)
+    anchors = stack(near_the_top, buyers.withColumn("place", F.lit(-1)))
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + size))
+    return anchors.select("user_id", following.alias("place"))
+
+
 def _neighbours(owned: DataFrame) -> DataFrame:
     """Each product's most alike products, from a window that slides over every buyer's history."""
     # Products of one order tie in time; a hash orders them without favouring close ids.

@@ -11,6 +11,8 @@ SEGMENTS = 4
 
 # k-means can settle badly, so the best of several starts is kept.
 _SEEDS = (1, 2, 3, 4)
+# A measure that varies less than this is the same for all buyers, and is left out.
+_ROUNDING_NOISE = 1e-9
 
 
 def buyer_segments(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -19,9 +21,12 @@ def buyer_segments(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))
         for name in ("recency_days", "frequency", "monetary")
     ]
-    # Distances do not depend on the mean, so only the spreads are evened out.
-    spreads = buyers.agg(*map(F.stddev_pop, logs)).first()
-    scaled = [value / spread for value, spread in zip(logs, spreads) if spread]
+    moments = buyers.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    scaled = [
+        (value - mean) / spread
+        for value, (mean, spread) in zip(logs, moments, strict=True)
+        if spread and spread > _ROUNDING_NOISE
+    ]
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))

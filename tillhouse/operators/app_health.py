@@ -1,9 +1,12 @@
 """Monitoring the raw logs and the app releases that write them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import DAY_MS
+from tillhouse.functions.periods import day_start_ms
 from tillhouse.functions.sums import total
 from tillhouse.functions.text import as_integer, digest, non_empty
 from tillhouse.operators.events import parse_events, parse_uploads
@@ -27,27 +30,28 @@ def log_quality(start_lines: DataFrame, event_lines: DataFrame) -> DataFrame:
     """
     fields = ("mid_id", "app_time")
     return stack(
-        _topic_quality(START_TOPIC, start_lines, parse_starts(start_lines, fields)),
-        _topic_quality(EVENT_TOPIC, event_lines, parse_uploads(event_lines, fields)),
+        _topic_quality(START_TOPIC, start_lines, partial(parse_starts, columns=fields)),
+        _topic_quality(EVENT_TOPIC, event_lines, partial(parse_uploads, common=fields)),
     )
 
 
-def _topic_quality(topic: str, lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def _topic_quality(
+    topic: str, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    has_text, readable = F.col("line").isNotNull(), F.col("readable")
+    parsed = parse(lines.withColumn("has_text", has_text))
     # A day's repeats are its lines less the texts first seen on it. Only digests are shuffled.
-    texts = lines.where(F.col("line").isNotNull())
-    first_sightings = texts.groupBy(digest("line")).agg(F.min("dt").alias("dt"))
-    day_start = F.unix_date("dt").cast("bigint") * DAY_MS
+    first_sightings = lines.where(has_text).groupBy(digest("line")).agg(F.min("dt").alias("dt"))
     rows = stack(
-        parsed.select("dt", "readable", "mid_id", "app_time"),
-        texts.select("dt", F.lit(1).alias("repeats")),
-        first_sightings.select("dt", F.lit(-1).alias("repeats")),
+        parsed.select("dt", "has_text", "readable", "mid_id", "app_time"),
+        first_sightings.select("dt", F.lit(True).alias("is_first")),
     )
     return rows.groupBy(F.lit(topic).alias("topic"), "dt").agg(
-        F.count("readable").alias("line_count"),
-        F.count_if(~F.col("readable")).alias("unreadable_count"),
-        F.count_if(F.col("readable") & non_empty("mid_id").isNull()).alias("no_device_count"),
-        total("repeats").alias("repeat_count"),
-        F.count_if(as_integer("app_time") < day_start).alias("late_count"),
+        F.count(readable).alias("line_count"),
+        F.count_if(~readable).alias("unreadable_count"),
+        F.count_if(readable & non_empty("mid_id").isNull()).alias("no_device_count"),
+        (F.count_if("has_text") - F.count_if("is_first")).alias("repeat_count"),
+        F.count_if(as_integer("app_time") < day_start_ms("dt")).alias("late_count"),
     )
 
 

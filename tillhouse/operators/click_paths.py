@@ -7,7 +7,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sums import total
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.ordering import with_previous
 from tillhouse.sources.folders import materialize
@@ -99,8 +98,10 @@ def _walk(links: DataFrame, scores: DataFrame, names: Sequence[str]) -> DataFram
 
 def _best_weights(rows: DataFrame, changes: Sequence[Column]) -> list[float]:
     """The weights, adding up to 1, that give the sum of ``changes`` its least sum of squares."""
-    products = rows.agg(F.array(*(total(a * b) for a in changes for b in changes))).first()[0]
-    gram = np.reshape(products, (len(changes), -1))
+    names = [f"change_{step}" for step in range(len(changes))]
+    products = (f"coalesce(sum({a} * {b}), 0)" for a in names for b in names)
+    sums = rows.select(*changes).toDF(*names).selectExpr(*products).first()
+    gram = np.reshape(tuple(sums), (len(names), len(names)))
     sizes = np.sqrt(gram.diagonal())
     if not sizes.all():
         return [0.0] * (len(changes) - 1) + [1.0]

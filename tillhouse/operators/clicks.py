@@ -83,7 +83,7 @@ def extend_blacklist(
     ``earlier_counts`` holds the clicks accepted so far per date, user and ad, and ``batch_counts``
     the new clicks per ``batch_end`` as well.
     """
-    counts = stack(earlier_counts, batch_counts)
+    counts = stack(earlier_counts.join(batch_counts, list(USER_AD), "left_semi"), batch_counts)
     reached = _running_counts(counts).where(F.col("so_far") >= threshold)
     bans = reached.select("user_id", F.col("batch_end").alias("banned_at")).dropna()
     return stack(blacklist, bans).groupBy("user_id").agg(F.min("banned_at").alias("banned_at"))

@@ -30,7 +30,7 @@ def daily_summary(starts: DataFrame, lines_per_part: int = LINES_PER_PART) -> Da
         .groupBy("dt", "mid_id", "part")
         .agg(F.collect_list(F.struct(*DEVICE_ATTRIBUTES)).alias("lines"))
         .withColumns(_period(day.cast("string"), day, day))
-        .select(*_KEYS, *values)
+        .select(*_KEYS, day.alias("first_active"), day.alias("last_active"), *values)
     )
 
 
@@ -52,7 +52,8 @@ def joined_values(summary: DataFrame) -> DataFrame:
     Only the few devices with several parts are shuffled. Their cells grow with their traffic, so
     prefer the stored arrays when working with such devices.
     """
-    keys = [name for name in summary.columns if name not in ("part", *DEVICE_ATTRIBUTES)]
+    merged = ("part", "first_active", "last_active", *DEVICE_ATTRIBUTES)
+    keys = [name for name in summary.columns if name not in merged]
     busy = summary.where(F.col("part") > 0).select(F.col("mid_id").alias("busy_id")).distinct()
     busy, is_busy = materialize(busy, "busy-devices"), F.col("mid_id").eqNullSafe(F.col("busy_id"))
     ordinary = summary.join(busy, is_busy, "left_anti").drop("part")
@@ -67,6 +68,10 @@ def _period(label: Column, first: Column, last: Column) -> dict[str, Column]:
 
 def _merge(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unite the values of the rows that share ``keys``."""
-    rows = summary.groupBy(*keys).agg(F.collect_list(F.struct(*DEVICE_ATTRIBUTES)).alias("rows"))
+    rows = summary.groupBy(*keys).agg(
+        F.min("first_active").alias("first_active"),
+        F.max("last_active").alias("last_active"),
+        F.collect_list(F.struct(*DEVICE_ATTRIBUTES)).alias("rows"),
+    )
     values = (F.array_distinct(F.flatten(f"rows.{name}")).alias(name) for name in DEVICE_ATTRIBUTES)
-    return rows.select(*keys, *values)
+    return rows.select(*keys, "first_active", "last_active", *values)

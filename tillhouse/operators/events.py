@@ -70,7 +70,7 @@ def _may_mention(names: Sequence[str]) -> Column:
     """Spare the JSON parser the lines that spell none of ``names``, plainly or with escapes."""
     possible = F.col("line").contains(r"\u00")
     for name in names:
-        possible = F.col("line").contains(f'"{name}"') | possible
+        possible = F.col("line").contains(f'{name}"') | possible
     return possible
 
 

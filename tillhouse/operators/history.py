@@ -51,19 +51,27 @@ def snapshot_changes(snapshots: DataFrame, watched: str) -> DataFrame:
         }
     )
 
-    def change(applies: Column, day: str, kind: str, columns, old, new) -> Column:
-        names = ("dt", "change_type", "changed_columns", f"old_{watched}", f"new_{watched}")
-        fields = zip(names, (F.col(day), kind, columns, old, new))
-        return F.when(applies, F.struct(*(F.lit(value).alias(name) for name, value in fields)))
-
     old, now = F.col("old"), F.col(watched)
     differing = F.concat_ws(
         ",", *(F.when(~old[name].eqNullSafe(F.col(name)), name) for name in values)
     )
+
+    def change(kind: str, day: str, before: Column, after: Column, columns: Column) -> Column:
+        return F.struct(
+            F.col(day).alias("dt"),
+            F.lit(kind).alias("change_type"),
+            columns.alias("changed_columns"),
+            before.alias(f"old_{watched}"),
+            after.alias(f"new_{watched}"),
+        )
+
+    null = F.lit(None)
+    is_insert = old.isNull() & ~F.col("is_first_copy")
+    is_update = old.isNotNull() & (differing != "")
     changes = F.array(
-        change(old.isNull() & ~F.col("is_first_copy"), "dt", "insert", None, None, now),
-        change(old.isNotNull() & (differing != ""), "dt", "update", differing, old[watched], now),
-        change(~F.col("stays"), "next_copy", "delete", None, now, None),
+        F.when(is_insert, change("insert", "dt", null, now, null)),
+        F.when(is_update, change("update", "dt", old[watched], now, differing)),
+        F.when(~F.col("stays"), change("delete", "next_copy", now, null, null)),
     )
     return neighbours.select("id", F.inline(changes)).where(F.col("change_type").isNotNull())
 

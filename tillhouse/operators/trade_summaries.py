@@ -3,35 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sums import MONEY_TOTAL, line_amount, money_total
+from tillhouse.functions.sums import MONEY_TOTAL, line_amount, money_total, total
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.trade_details import CATEGORY_COLUMNS, with_snapshot
 
 _PRODUCT_COLUMNS = ("price", "sku_name", "tm_id", *CATEGORY_COLUMNS, "spu_id")
 
 
-def user_actions(
+def single_actions(
     orders: DataFrame, payments: DataFrame, comments: DataFrame | None = None
 ) -> DataFrame:
-    """Each user's orders, payments and comments per day, zero where there are none.
+    """One row per order, payment and comment, in the columns of :func:`user_actions`.
 
     ``user_id`` is text, because that is how the app logs name the author of a comment.
     """
+    key = ("dt", "string(user_id) AS user_id")
+    trades = stack(
+        orders.selectExpr(*key, "1 AS order_count", "total_amount AS order_amount"),
+        payments.selectExpr(*key, "1 AS payment_count", "total_amount AS payment_amount"),
+    )
+    if comments is None:
+        return trades.withColumn("comment_count", F.lit(0))
+    return stack(trades, comments.selectExpr(*key, "1 AS comment_count"))
 
-    def actions(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
-        user = F.col("user_id").cast("string")
-        return rows.select("dt", user, F.lit(kind).alias("kind"), *columns)
-
-    done = [actions(orders, "order", "total_amount"), actions(payments, "payment", "total_amount")]
-    if comments is not None:
-        done.append(actions(comments, "comment"))
-    rows, kind, amount = stack(*done), F.col("kind"), F.col("total_amount")
-    return rows.groupBy("dt", "user_id").agg(
-        F.count_if(kind == "order").alias("order_count"),
-        money_total(F.when(kind == "order", amount)).alias("order_amount"),
-        F.count_if(kind == "payment").alias("payment_count"),
-        money_total(F.when(kind == "payment", amount)).alias("payment_amount"),
-        F.count_if(kind == "comment").alias("comment_count"),
+
+def user_actions(
+    orders: DataFrame, payments: DataFrame, comments: DataFrame | None = None
+) -> DataFrame:
+    """Each user's orders, payments and comments per day, zero where there are none."""
+    actions = single_actions(orders, payments, comments)
+    return actions.groupBy("dt", "user_id").agg(
+        total("order_count").alias("order_count"),
+        money_total("order_amount").alias("order_amount"),
+        total("payment_count").alias("payment_count"),
+        money_total("payment_amount").alias("payment_amount"),
+        total("comment_count").alias("comment_count"),
     )
 
 
@@ -52,8 +58,7 @@ def sale_details(sold_lines: DataFrame, users: DataFrame, listed_skus: DataFrame
     """:func:`product_sales` with the buyer's gender, level and fractional age on the day."""
     sales = product_sales(sold_lines, listed_skus)
     age = F.months_between("dt", "birthday", roundOff=False) / 12
-    return with_snapshot(sales, "user_id", users, "gender", "birthday", "user_level").select(
-        "dt", "user_id", "sku_id", "gender", age.alias("age"), "user_level",
-        *_PRODUCT_COLUMNS,
-        "sku_num", "order_count", "order_amount",
-    )
+    buyer = ("gender", age.alias("age"), "user_level")
+    figures = ("sku_num", "order_count", "order_amount")
+    with_buyers = with_snapshot(sales, "user_id", users, "gender", "birthday", "user_level")
+    return with_buyers.select("dt", "user_id", "sku_id", *buyer, *_PRODUCT_COLUMNS, *figures)

@@ -19,13 +19,16 @@ from tillhouse.operators.device_rollups import daily_summary, monthly_summary, w
 from tillhouse.operators.events import base_events, event_table
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.starts import start_details
-from tillhouse.plans.devices import merge_new_devices, stored_activity
+from tillhouse.plans.devices import condensed_activity, merge_new_devices
 from tillhouse.plans.raw_logs import ingest_collected, quarantine_rejects
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_for_each, run_together
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.schemas import EVENT_TOPIC, START_TOPIC
 
+# No report looks at single days further back than three weeks, or than the start of its month.
+_EXACT_HISTORY_DAYS = 20
+
 
 def run_app_log(
     warehouse: Warehouse,
@@ -81,7 +84,8 @@ def write_event_tables(warehouse: Warehouse, days: RunDays = None) -> None:
     def fill(name: str) -> None:
         warehouse.events[name].replace_days(event_table(base, name), days)
 
-    run_for_each(warehouse.spark, fill, warehouse.events)
+    # Spark serves jobs in order, so queueing all eleven would hold up the device reports.
+    run_for_each(warehouse.spark, fill, warehouse.events, at_once=3)
 
 
 def write_active_days(
@@ -113,7 +117,7 @@ def write_device_reports(
 ) -> None:
     """Add the run days to the device reports, which all share one pass over the active devices."""
     days = DayRange.of(days)
-    activity = activity or stored_activity(warehouse, days.with_history())
+    activity = activity or condensed_activity(warehouse, days.with_history(_EXACT_HISTORY_DAYS))
     reports = {name: NIGHTLY_REPORTS[name]() for name in names}
     measures = {key: value for report in reports.values() for key, value in report.measures.items()}
     counts = count_devices(activity, measures, days)

@@ -19,6 +19,19 @@ def stored_activity(warehouse: Warehouse, days: DayRange) -> DataFrame:
     return warehouse.active_devices["day"].read(days).selectExpr("mid_id", "first_day AS dt")
 
 
+def condensed_activity(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """All activity up to the end of ``days``: exact for their months, and in outline before.
+
+    The outline comes from the monthly table and holds just a device's first and last active day of
+    each month. That tells when it came, when it was last seen and whether it ever came back,
+    without rereading years of days.
+    """
+    exact, monthly = days.month_to_date(), warehouse.active_devices["month"]
+    earlier = monthly.read([month for month in monthly.stored_days() if month < exact.first])
+    outline = earlier.selectExpr("mid_id", "explode(array(first_active, last_active)) AS dt")
+    return stored_activity(warehouse, exact).unionByName(outline)
+
+
 def merge_new_devices(
     warehouse: Warehouse, days: RunDays = None, *, activity: DataFrame | None = None
 ) -> None:

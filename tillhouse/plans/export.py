@@ -1,11 +1,13 @@
 """Exporting reports, by way of tab-separated files, to keyed serving tables."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from tillhouse.days import DayRange, RunDays
-from tillhouse.plans.warehouse import REPORT_KEYS, Warehouse
+from tillhouse.plans.warehouse import REPORT_COLUMNS, REPORT_KEYS, Warehouse
 from tillhouse.session import run_for_each
 from tillhouse.sources.targets import Target
+from tillhouse.sources.tsv import TsvFiles
 
 
 def export_reports(
@@ -13,17 +15,18 @@ def export_reports(
     target: Target,
     days: RunDays = None,
     names: Sequence[str] = tuple(REPORT_KEYS),
-) -> None:
+) -> list[TsvFiles]:
     """Write the run days of the named reports as files, and upsert those into ``target``.
 
     Rows whose key exists are overwritten, the others are inserted and none is deleted, so repeating
-    an export changes nothing.
+    an export changes nothing. The files are returned, and stay as a record of what was sent.
     """
-    days = DayRange.of(days)
+    days, started = DayRange.of(days), f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
-    def export(name: str) -> None:
-        files = warehouse.report_files[name]
-        files.replace(warehouse.reports[name].read(days))
+    def export(name: str) -> TsvFiles:
+        files = TsvFiles(warehouse.root / "export" / name / started, REPORT_COLUMNS[name])
+        files.write(warehouse.reports[name].read(days))
         target.upsert(name, files.read(), REPORT_KEYS[name])
+        return files
 
-    run_for_each(warehouse.spark, export, names)
+    return run_for_each(warehouse.spark, export, names)

@@ -2,7 +2,7 @@
 
 ``staging`` holds extracts as text, ``raw`` what arrived, ``detail`` cleaned and flattened rows,
 ``summary`` one row per entity and period, ``report`` the history of every report, and ``export``
-the report files on their way to the serving tables.
+the report files that were sent to the serving tables.
 """
 
 from collections.abc import Iterable
@@ -22,9 +22,11 @@ from tillhouse.sources.schemas import (
     START_COLUMNS,
     TRADE_TABLES,
 )
-from tillhouse.sources.tsv import TsvFiles, TsvTable
+from tillhouse.sources.tsv import TsvTable
 from tillhouse.sources.versioned_table import ReportHistory, VersionedTable
 
+Table = DayTable | VersionedTable | ReportHistory
+
 
 def _typed(names: Iterable[str], data_type: str = "string") -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
@@ -50,7 +52,7 @@ _EVENTS = {
 }
 _ACTIVE_DEVICES = f"""
     period string, first_day date, last_day date, mid_id string, part int,
-    {_typed(DEVICE_ATTRIBUTES, "array<string>")}"""
+    first_active date, last_active date, {_typed(DEVICE_ATTRIBUTES, "array<string>")}"""
 _DEVICE_DAYS = "dt date, mid_id string, line_count bigint, late_lines bigint"
 _NEW_DEVICES = "mid_id string, create_date date"
 _DEVICE_PROFILES = """
@@ -120,8 +122,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | PathLike) -> None:
         self.spark = spark
         self.root = Folder(spark, str(root))
-        layers = ("staging", "raw", "detail", "summary", "report", "export")
-        staging, raw, detail, summary, report, export = (self.root / layer for layer in layers)
+        layers = ("staging", "raw", "detail", "summary", "report")
+        staging, raw, detail, summary, report = (self.root / layer for layer in layers)
 
         # Raw and detail tables are filled from tables that already lie by day, with no shuffle.
         self.raw_logs = {
@@ -170,6 +172,26 @@ class Warehouse:
         self.reports["brand_repurchase"] = DayTable(
             report / "brand_repurchase", _BRAND_REPURCHASE, ("stat_date",)
         )
-        self.report_files = {
-            name: TsvFiles(export / name, columns) for name, columns in REPORT_COLUMNS.items()
-        }
+
+    def tables(self) -> dict[str, Table]:
+        """Every table under the name ``<layer>_<table>``, such as ``detail_comment_log``."""
+        tables = (
+            *self.staged_trade.values(),
+            *self.raw_logs.values(),
+            self.rejected_logs,
+            *self.raw_trade.values(),
+            self.starts,
+            self.base_events,
+            *self.events.values(),
+            *self.trade.values(),
+            self.order_history,
+            *self.active_devices.values(),
+            self.device_days,
+            self.new_devices,
+            self.device_profiles,
+            self.device_sketches,
+            self.user_actions,
+            self.sale_details,
+            *self.reports.values(),
+        )
+        return {"_".join(table.folder.path.split("/")[-2:]): table for table in tables}

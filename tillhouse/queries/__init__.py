@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables and covers all their days.
 
 A query whose job stores tables runs it in a scratch folder under ``spark.checkpoint.dir`` and
-returns what the job wrote there.
+returns what the job wrote there. Queries first apply :func:`tillhouse.session.tune` to the session.
 """
 
 import inspect

@@ -100,7 +100,7 @@ def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each day's number of orders, their value and the amount paid."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    actions = trade_summaries.user_actions(inputs.orders(), inputs.payments())
+    actions = trade_summaries.single_actions(inputs.orders(), inputs.payments())
     trade.write_daily_gmv(warehouse, ALL_DAYS, user_actions=actions)
     return warehouse.reports["daily_gmv"].read()
 

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+JOBS_AT_ONCE = 8
+
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans slow to build.
@@ -52,19 +54,24 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def run_together[Result](
+    spark: SparkSession, *steps: Callable[[], Result], at_once: int = JOBS_AT_ONCE
+) -> list[Result]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
     Small tables then fill the cores that a large one leaves idle. If a step fails, the others
     still finish before its error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 
 def run_for_each[Item, Result](
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    step: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = JOBS_AT_ONCE,
 ) -> list[Result]:
-    """Run ``step`` once for each of ``items``, all together."""
-    return run_together(spark, *(partial(step, item) for item in items))
+    """Run ``step`` once for each of ``items``, side by side."""
+    return run_together(spark, *(partial(step, item) for item in items), at_once=at_once)

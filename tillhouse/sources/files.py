@@ -27,10 +27,6 @@ class FileTables:
         self.spark = spark
         self.folder = Folder(spark, str(folder))
 
-    def names(self) -> list[str]:
-        """The input tables that the folder holds."""
-        return [name for name in INPUT_TABLES if self._place(name).exists()]
-
     def table(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
         reader = self.spark.read.schema(INPUT_TABLES[name])
@@ -38,6 +34,8 @@ class FileTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first; by default all new ones at once."""
+        if not self._place(name).exists():
+            raise FileNotFoundError(self._place(name).path)
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -35,11 +35,11 @@ class TsvFiles:
         lines = self.folder.spark.read.text(self.folder.path)
         return _parse(lines, StructType.fromDDL(self.columns).fields, self.null_mark)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the files hold exactly ``rows``."""
+    def write(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the files of the folder, which must not exist yet."""
         schema = StructType.fromDDL(self.columns)
         lines = _format(balanced(conform(rows, schema)), schema.fields, self.null_mark)
-        lines.write.mode("overwrite").text(self.folder.path)
+        lines.write.text(self.folder.path)
 
 
 @dataclass(frozen=True)

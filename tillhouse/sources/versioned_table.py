@@ -1,9 +1,11 @@
 """Tables that a job both reads and updates."""
 
 import json
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,16 +16,22 @@ from tillhouse.sources.day_table import Arrangement, balanced, conform, unshuffl
 from tillhouse.sources.folders import Folder, OwnFolder, no_rows
 
 _MANIFEST = "_manifest.json"
-# The manifest maps each day to the version that holds it. An undated table has this one entry.
-_WHOLE_TABLE = "all"
+_UNDATED = "all"
+
+
+class _Version(NamedTuple):
+    number: int
+    name: str
+    # For each day, or for all of an undated table, the name of the version that holds its rows.
+    manifest: Mapping[str, str]
 
 
 class VersionedTable:
     """A Parquet table that changes by adding numbered versions, never in place.
 
-    A version counts only once its manifest is written, so a job that stops halfway loses nothing,
-    and writing the newest version once more does nothing. Streams number versions by batch, which
-    makes a replayed batch harmless. There must be one writer at a time.
+    Each attempt at a version gets a new folder and counts only once its manifest is written, so a
+    job that stops halfway loses nothing. Writing the newest version again does nothing. Streams
+    number versions by batch, which makes a replayed batch harmless. Use one writer at a time.
 
     With a ``day_column``, a version holds only the days that changed. Versions made through this
     object are removed once newer ones have replaced them; those of earlier runs stay.
@@ -40,7 +48,7 @@ class VersionedTable:
         self.columns = columns
         self.day_column = day_column
         self.arrange = arrange
-        self._own_versions: dict[int, OwnFolder] = {}
+        self._own_folders: dict[str, OwnFolder] = {}
 
     @cached_property
     def schema(self) -> StructType:
@@ -49,49 +57,45 @@ class VersionedTable:
 
     def read(self, days: Days = ALL_DAYS, before: int | None = None) -> DataFrame:
         """The current rows of ``days``, or the rows as they stood ``before`` some version."""
-        _, manifest = self._newest(before)
-        paths = [
-            self._place(version, part).path
-            for part, version in manifest.items()
-            if part == _WHOLE_TABLE or date.fromisoformat(part) in days
-        ]
-        if not paths:
+        manifest = self._newest(before).manifest
+        if self.day_column:
+            wanted = (day for day in manifest if date.fromisoformat(day) in days)
+            folders = [self._place(manifest[day]) / f"{self.day_column}={day}" for day in wanted]
+        else:
+            folders = [self._place(name) for name in manifest.values()]
+        if not folders:
             return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*self.schema.names)
 
-    def write(
-        self, rows: DataFrame, version: int | None = None, days: Collection[date] = ()
-    ) -> None:
+    def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as ``version``, by default the next.
 
-        They replace the whole table or, with a day column, the days among them. Any further
-        ``days`` are left empty.
+        They replace the whole table or, with a day column, the days among them.
         """
-        newest, earlier = self._newest()
-        version = newest + 1 if version is None else version
-        if version < newest:
-            raise ValueError(f"{self.folder.path} is already at version {newest}, past {version}")
-        if version == newest:
+        earlier = self._newest()
+        version = earlier.number + 1 if version is None else version
+        if version < earlier.number:
+            raise ValueError(f"{self.folder.path} is already at version {earlier.number}")
+        if version == earlier.number:
             return
-        place = self._place(version)
-        if not place.exists():
-            self._own_versions[version] = OwnFolder.make(place)
 
+        name = f"{version}_{uuid.uuid4().hex}"
+        place = self._own_folders[name] = OwnFolder.make(self._place(name))
         by_day = [self.day_column] if self.day_column else []
-        writer = self.arrange(conform(rows, self.schema), *by_day).write.partitionBy(*by_day)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(place.path)
+        arranged = self.arrange(conform(rows, self.schema), *by_day)
+        arranged.write.partitionBy(*by_day).mode("append").parquet(place.path)
 
-        emptied = {day.isoformat() for day in days}
-        written = place.partition_values(self.day_column) if by_day else [_WHOLE_TABLE]
-        manifest = {part: holder for part, holder in earlier.items() if part not in emptied}
-        manifest |= dict.fromkeys(written, version)
+        if self._newest().name != earlier.name:
+            raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run this again")
+        written = place.partition_values(self.day_column) if by_day else [_UNDATED]
+        manifest = {**earlier.manifest, **dict.fromkeys(written, name)}
         place.write_note(_MANIFEST, json.dumps(manifest, sort_keys=True))
 
         # The state before this version stays too: a replay of the same batch starts from it.
-        needed = {version, newest, *earlier.values()}
-        for replaced in set(self._own_versions) - needed:
-            self._own_versions.pop(replaced).remove()
+        needed = {name, earlier.name, *earlier.manifest.values()}
+        for replaced in self._own_folders.keys() - needed:
+            self._own_folders.pop(replaced).remove()
 
     def add(
         self, rows: DataFrame, keys: Sequence[str], version: int, days: Days = ALL_DAYS
@@ -103,27 +107,28 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number after that of the newest version."""
-        newest, _ = self._newest()
-        return newest + 1
-
-    def _newest(self, before: int | None = None) -> tuple[int, dict[str, int]]:
-        """The number and manifest of the newest complete version; -1 if there is none."""
-        for version in sorted(map(int, self.folder.partition_values("version")), reverse=True):
-            if before is None or version < before:
-                manifest = self._place(version).read_note(_MANIFEST)
+        return self._newest().number + 1
+
+    def _newest(self, before: int | None = None) -> _Version:
+        """The newest complete version, which for a new table is an empty one numbered -1."""
+        names = self.folder.partition_values("version")
+        attempts = [(int(name.partition("_")[0]), name) for name in names]
+        for number, name in sorted(attempts, reverse=True):
+            if before is None or number < before:
+                manifest = self._place(name).read_note(_MANIFEST)
                 if manifest is not None:
-                    return version, json.loads(manifest)
-        return -1, {}
+                    return _Version(number, name, json.loads(manifest))
+        return _Version(-1, "", {})
 
-    def _place(self, version: int, part: str = _WHOLE_TABLE) -> Folder:
-        place = self.folder / f"version={version}"
-        return place if part == _WHOLE_TABLE else place / f"{self.day_column}={part}"
+    def _place(self, name: str) -> Folder:
+        return self.folder / f"version={name}"
 
 
 class ReportHistory:
     """The history of a report with one row a day, kept in one file rather than a file per row."""
 
     def __init__(self, folder: Folder, columns: str) -> None:
+        self.folder = folder
         self._table = VersionedTable(folder, columns, arrange=balanced)
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:

@@ -4,57 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.periods import DAY_MS, day_start_ms
 from tillhouse.operators.starts import parse_starts
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import start_batches
 
+_COUNTS = "dt date, area string, device_count bigint, start_count bigint"
+
+# Spark's watermark starts in 1970. Shifted by two thousand years, no day is late from the outset.
+_CLOCK_SHIFT_MS = 730_000 * DAY_MS
+
 
 class ActiveDeviceCounter:
     """Publishes ``counts`` by day and area from a stream of start lines.
 
-    Spark's state store holds one entry per day, area and device, merged within each task first, and
-    one more with the area's total. A batch therefore costs what it brings, not what the day holds.
-    Entries expire once lines ``lateness`` newer have arrived; older lines then no longer count.
+    Spark's state store holds one entry per day, area and device, and one more with the area's
+    total, so a batch costs what it brings and not what the day holds. They are kept by an
+    aggregation because, unlike ``dropDuplicates``, that merges a busy device's lines before the
+    shuffle. Entries expire once lines ``lateness`` newer have come; older lines no longer count.
     """
 
     def __init__(self, folder: Folder, lateness: str = "3 days") -> None:
         self.folder = folder
         self.lateness = lateness
-        self.counts = VersionedTable(
-            folder / "counts", "dt date, area string, device_count bigint, start_count bigint"
-        )
+        self.counts = VersionedTable(folder / "counts", _COUNTS)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        # In a stream, the current time is that of the batch and stays the same in a replay.
-        entries = parse_starts(lines, ["mid_id", "area"]).selectExpr(
+        entries = parse_starts(lines, ["mid_id", "area"]).select(
             "dt",
-            "timestamp_seconds(unix_date(dt) * 86400L) AS day_start",
             "area",
-            "stack(2, true, mid_id, false, NULL) AS (is_device, device)",
-            "current_timestamp() AS batch_time",
+            F.expr("stack(2, true, mid_id, false, NULL) AS (is_device, device)"),
+            F.timestamp_millis(day_start_ms("dt") + _CLOCK_SHIFT_MS).alias("clock"),
+            # In a stream, this is the time of the batch, and it stays the same in a replay.
+            F.current_timestamp().alias("batch_time"),
         )
+        seen_in_one_batch_only = F.min("batch_time") == F.max("batch_time")
         changed = (
-            entries.withWatermark("day_start", self.lateness)
-            .groupBy("day_start", "dt", "area", "is_device", "device")
-            .agg(
-                F.count("*").alias("starts"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
+            entries.withWatermark("clock", self.lateness)
+            .groupBy("clock", "dt", "area", "is_device", "device")
+            .agg(F.count("*").alias("start_count"), seen_in_one_batch_only.alias("is_new"))
         )
         return start_batches(changed, self._publish, self.folder, every)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        gains = changed.selectExpr(
-            "dt", "area", "if(is_device AND is_new, 1, 0) AS device_count", "starts AS start_count"
-        )
-        areas = self.counts.read(before=batch_id).unionByName(gains).groupBy("dt", "area")
+        """Add the new devices among the ``changed`` entries, and take over the areas' totals."""
+        if batch_id < self.counts.next_version():
+            # Already published, but the state store keeps a batch only if all of it is read.
+            changed.write.format("noop").mode("append").save()
+            return
+        new_device = (F.col("is_device") & F.col("is_new")).cast("bigint")
+        gains = changed.select("dt", "area", new_device.alias("device_count"), "start_count")
+        areas = self.counts.read().unionByName(gains).groupBy("dt", "area")
         # The area's own entry has the most starts, and it only grows.
         totals = areas.agg(
             F.sum("device_count").alias("device_count"), F.max("start_count").alias("start_count")
         )
-        if batch_id < self.counts.next_version():
-            # The state store keeps a batch only if all of it is read, even in a replay.
-            changed.write.format("noop").mode("append").save()
         self.counts.write(totals, batch_id)
