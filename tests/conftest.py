@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "6g",
+        # Any join that would pair all rows with all rows fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

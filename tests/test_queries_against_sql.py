@@ -1,5 +1,6 @@
 """Every query that can be stated exactly returns what its independent SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,15 +9,26 @@ from tests.support import assert_matches_sql
 from tillhouse.queries import all_queries, duckdb_sql, names_with_sql
 
 
-@pytest.mark.parametrize("name", names_with_sql())
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, duckdb_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_root):
+    """The selected comparisons, started a few at a time because one leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "generated": str(data_root / "sf0.01")}
+
+    def compare(name: str, tables: str) -> None:
+        result = all_queries()[name](spark, folders[tables])
+        assert_matches_sql(result, folders[tables], duckdb_sql(name))
+        assert not result.isEmpty()
+
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", names_with_sql())
-def test_on_generated_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, duckdb_sql(name))
+@pytest.mark.parametrize("tables", ["awkward", "generated"])
+def test_query_matches_its_sql(request, comparisons, tables, name):
+    comparisons[request.node.name].result()
 
 
 def test_the_list_of_queries_is_up_to_date():

@@ -98,12 +98,16 @@ def demographic_sales(orders: DataFrame, users: DataFrame) -> DataFrame:
     # Between two dates read as yyyyMMdd numbers, each 100,000 is a completed decade.
     decades = F.floor((as_number("dt") - as_number("birthday")) / 100_000)
     age_band = F.when(F.col("birthday") <= F.col("dt"), decades * 10).cast("int")
+    # One row per buyer and day goes into the join, however many orders a reseller places.
+    buyer_days = orders.groupBy("user_id", "dt").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("amount")
+    )
     return (
-        with_snapshot(orders, "user_id", users, "gender", "birthday", "user_level")
+        with_snapshot(buyer_days, "user_id", users, "gender", "birthday", "user_level")
         .groupBy(month_label("dt").alias("mn"), "gender", age_band.alias("age_band"), "user_level")
         .agg(
-            F.count("*").alias("order_count"),
+            total("orders").alias("order_count"),
             F.count_distinct("user_id").alias("buyer_count"),
-            money_total("total_amount").alias("amount"),
+            money_total("amount").alias("amount"),
         )
     )
