@@ -176,3 +176,24 @@ def test_long_texts_stay_whole(spark):
 def test_a_filter_on_a_field_does_not_parse_again(spark, awkward_dir):
     starts = parse_starts(FileTables(spark, awkward_dir).table("start_log"), ["mid_id", "area"])
     assert plan_of(starts.where("mid_id != '' AND area = 'XA'")).count("from_json") == 1
+
+
+def test_a_missing_common_field_is_null_in_a_start_and_empty_in_an_event(spark):
+    starts = parse_starts(log_table(spark, [start_line("m1")]), ["area"])
+    events = event_table_from_lines(log_table(spark, [upload(SHOWN)]), "display")
+    assert rows_of(starts, "area") + rows_of(events, "area") == [(None,), ("",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "kv", "expected"),
+    [
+        ("notification", {"type": "2"}, {"noti_type": "2"}),
+        ("notification", {"type": "2", "noti_type": ""}, {"noti_type": ""}),
+        ("ad", {"source": "4"}, {"ad_source": "4", "source": "store"}),
+        ("praise", {"id": "-07", "userid": 2**40}, {"id": -7, "userid": 2**40}),
+        ("praise", {"id": " 7", "userid": 1.5}, {"id": None, "userid": None}),
+    ],
+)
+def test_event_fields(spark, name, kv, expected):
+    table = event_table_from_lines(log_table(spark, [upload(event(name, **kv), sr="store")]), name)
+    assert table.select(*expected).first().asDict() == expected

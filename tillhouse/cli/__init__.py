@@ -1,5 +1,6 @@
 """The ``tillhouse`` command, with one subcommand for every job and for every step of one."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -10,6 +11,8 @@ from tillhouse.session import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``argv``, by default the command line, names."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     arguments.run(build_session(arguments.master), arguments)
 
 

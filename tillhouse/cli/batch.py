@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tillhouse.cli import options
-from tillhouse.days import RunDays
+from tillhouse.days import RunDays, today
 from tillhouse.operators.device_reports import NIGHTLY_REPORTS
 from tillhouse.plans import app_log, devices, export, late_logs, order_history, raw_logs, trade
 from tillhouse.plans.warehouse import REPORT_COLUMNS, Warehouse
@@ -86,7 +86,7 @@ def _chosen(choice: str, names: Collection[str]) -> list[str]:
 def _source(spark: SparkSession, arguments: Namespace) -> TableSource:
     if arguments.source.startswith("jdbc:"):
         database = options.open_database(spark, arguments.source, arguments)
-        return JdbcTables(database, snapshot_day=arguments.days.last)
+        return JdbcTables(database, snapshot_day=min(arguments.days.last, today()))
     return FileTables(spark, arguments.source)
 
 

@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def today() -> date:
+    """The present day on the UTC clock."""
+    return datetime.now(UTC).date()
+
+
 def shift(day: date, days: int) -> date:
     """Move ``day`` by ``days``, stopping at either end of the calendar."""
     return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
@@ -46,7 +51,7 @@ class DayRange:
         if isinstance(days, str):
             first, dots, last = days.partition("..")
             return cls(date.fromisoformat(first), date.fromisoformat(last if dots else first))
-        day = days or shift(datetime.now(UTC).date(), -1)
+        day = days or shift(today(), -1)
         return cls(day, day)
 
     def __contains__(self, day: date) -> bool:

@@ -17,6 +17,20 @@ _STARTUP_SETTINGS = {
 _LOCAL_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Write no checksum file beside each data file; Parquet has checksums of its own.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
+_TUNING = {
+    # Split a hot join key even when the next aggregation then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# On one machine, tasks and files are cheap to open. So even small tables are worth spreading over
+# all cores, and listing folders is quicker than starting a job to list them.
+_LOCAL_TUNING = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -37,12 +51,10 @@ def tune(spark: SparkSession) -> SparkSession:
 
     No result depends on them.
     """
-    # Split a hot join key even when the next aggregation then needs a shuffle of its own.
-    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    settings = dict(_TUNING)
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # On one machine, listing folders is quicker than starting a job to list them.
-        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
+        cores = spark.sparkContext.defaultParallelism
+        settings |= _LOCAL_TUNING | {"spark.sql.shuffle.partitions": str(cores)}
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,5 +1,6 @@
 """Stored tables with one folder per day."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from tillhouse.days import ALL_DAYS, Days, on_days
 from tillhouse.sources.folders import Folder, no_rows
 
+_log = logging.getLogger(__name__)
+
 # How rows are dealt over the tasks that write them, given the rows and their day column, if any.
 Arrangement = Callable[..., DataFrame]
 
@@ -72,6 +75,7 @@ class DayTable:
         writer = self._writer(self.arrange(conform(rows, self.schema), self.day_column))
         writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.folder.path)
+        _log.info("wrote %s", self.folder.path)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make ``days`` hold exactly their share of ``rows``, even if that is nothing."""
@@ -85,6 +89,7 @@ class DayTable:
     def _write_empty(self, day: date) -> None:
         nothing = no_rows(self.folder.spark, self.schema).drop(*self.partition_by)
         self._writer(nothing).mode("overwrite").save(self._day_folder(day).path)
+        _log.info("%s has no rows for %s any more", self.folder.path, day)
 
     def _day_folder(self, day: date) -> Folder:
         return self.folder / f"{self.day_column}={day.isoformat()}"

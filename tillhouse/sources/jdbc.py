@@ -90,7 +90,7 @@ class JdbcTables:
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """Serving tables in a database. A missing table is created.
+    """Serving tables in a database. A missing table is created. Text keys hold 255 characters.
 
     Tasks fill a staging table, and one transaction then applies it, so readers see all of a change
     or none of it.
@@ -100,10 +100,15 @@ class JdbcTarget:
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Overwrite the rows of ``table`` whose ``keys`` occur in ``rows`` and insert the rest."""
-        same_key = " AND ".join(
-            f"({table}.{key} = s.{key} OR ({table}.{key} IS NULL AND s.{key} IS NULL))"
-            for key in map(self._quoted, keys)
-        )
+        has_null = rows.agg(*(F.bool_or(F.isnull(key)).alias(key) for key in keys)).first()
+
+        def matches(key: str) -> str:
+            old, new = f"{table}.{self._quoted(key)}", f"s.{self._quoted(key)}"
+            # Plain equality, where it is enough, lets the database use an index or a hash join.
+            both_null = f" OR ({old} IS NULL AND {new} IS NULL)" if has_null[key] else ""
+            return f"({old} = {new}{both_null})"
+
+        same_key = " AND ".join(map(matches, keys))
         with self._staged(table, rows, keys) as staging:
             self.database.execute(
                 f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
@@ -112,7 +117,7 @@ class JdbcTarget:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``table`` hold exactly ``rows``."""
-        with self._staged(table, rows, rows.columns) as staging:
+        with self._staged(table, rows, keys=()) as staging:
             insert = self._insert(table, staging, rows.columns)
             self.database.execute(f"DELETE FROM {table}", insert)
 

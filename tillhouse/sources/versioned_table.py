@@ -1,6 +1,7 @@
 """Tables that a job both reads and updates."""
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -15,6 +16,8 @@ from tillhouse.functions.sums import total
 from tillhouse.sources.day_table import Arrangement, balanced, conform, unshuffled
 from tillhouse.sources.folders import Folder, OwnFolder, no_rows
 
+_log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _UNDATED = "all"
 
@@ -91,6 +94,7 @@ class VersionedTable:
         written = place.partition_values(self.day_column) if by_day else [_UNDATED]
         manifest = {**earlier.manifest, **dict.fromkeys(written, name)}
         place.write_note(_MANIFEST, json.dumps(manifest, sort_keys=True))
+        _log.info("wrote version %d of %s", version, self.folder.path)
 
         # The state before this version stays too: a replay of the same batch starts from it.
         needed = {name, earlier.name, *earlier.manifest.values()}

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import DayRange, distinct_days
+from tillhouse.days import distinct_days, shift
 from tillhouse.functions.text import digest
 from tillhouse.operators.grouping import stack
 from tillhouse.session import run_together
-from tillhouse.sources.day_table import DayTable
+from tillhouse.sources.day_table import DayTable, balanced
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import cached, start_batches
 
 REDELIVERY_DAYS = 2
 
+_KEPT = "dt date, line string, log_id bigint, batch bigint"
+
 
 class LogDeduplicator:
     """Keeps a line once a day, unless it also came on one of the ``memory_days`` days before.
@@ -25,39 +28,39 @@ class LogDeduplicator:
     def __init__(self, folder: Folder, memory_days: int = REDELIVERY_DAYS) -> None:
         self.folder = folder
         self.memory_days = memory_days
-        by_batch = ("dt", "batch")
-        self._seen = DayTable(folder / "seen", "digest binary, dt date, batch bigint", by_batch)
-        self._kept = DayTable(
-            folder / "kept", "dt date, line string, log_id bigint, batch bigint", by_batch
-        )
+        self._seen = VersionedTable(folder / "seen", "digest binary, dt date", "dt", balanced)
+        self._kept = DayTable(folder / "kept", _KEPT, ("dt", "batch"))
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        return start_batches(lines.dropna(subset="line"), self.process, self.folder, every)
-
-    def kept_lines(self) -> DataFrame:
-        """All lines kept so far."""
-        return self._kept.read().drop("batch")
+        return start_batches(lines, self.process, self.folder, every)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store what one batch has seen and kept, replacing any earlier attempt at it."""
         days = distinct_days(lines)
-        if not days:
-            return
-        recent = DayRange(days[0], days[-1]).with_history(self.memory_days)
-        earlier = self._seen.read(recent).where(F.col("batch") < batch_id).drop("batch")
-        distinct = lines.groupBy(digest("line").alias("digest"), "dt")
-        with cached(distinct.agg(F.min("log_id").alias("log_id"))) as sightings:
-            # Remembered sightings have no log_id and so come first within their day.
-            last_seen = F.lag("dt").over(Window.partitionBy("digest").orderBy("dt", "log_id"))
-            fresh = (
-                stack(earlier, sightings)
-                .withColumn("gap", F.datediff("dt", last_seen))
-                .where(F.col("gap").isNull() | (F.col("gap") > self.memory_days))
-            )
-            kept, batch = lines.join(fresh, "log_id", "left_semi"), F.lit(batch_id)
+        recent = {shift(day, -back) for day in days for back in range(self.memory_days + 1)}
+        copies = lines.dropna(subset="line").groupBy(digest("line").alias("digest"), "dt")
+        with cached(copies.agg(F.min("log_id").alias("log_id"))) as sightings:
+            fresh = self._fresh(sightings, self._seen.read(recent, before=batch_id))
+            kept = lines.join(fresh, "log_id", "left_semi").withColumn("batch", F.lit(batch_id))
+            seen = stack(self._seen.read(days, before=batch_id), sightings)
             run_together(
                 self.folder.spark,
-                lambda: self._seen.replace_present(sightings.withColumn("batch", batch)),
-                lambda: self._kept.replace_present(kept.withColumn("batch", batch)),
+                lambda: self._seen.write(seen, batch_id),
+                lambda: self._kept.replace_present(kept),
             )
+
+    def kept_lines(self) -> DataFrame:
+        """All lines kept so far."""
+        return self._kept.read().drop("batch")
+
+    def _fresh(self, sightings: DataFrame, remembered: DataFrame) -> DataFrame:
+        """The batch's ``sightings`` that follow no recent one of the same line."""
+        relevant = remembered.join(sightings, "digest", "left_semi")
+        # Remembered sightings have no log_id and so come first within their day.
+        last_seen = F.lag("dt").over(Window.partitionBy("digest").orderBy("dt", "log_id"))
+        return (
+            stack(relevant, sightings)
+            .withColumn("gap", F.datediff("dt", last_seen))
+            .where(F.isnotnull("log_id") & (F.isnull("gap") | (F.col("gap") > self.memory_days)))
+        )
