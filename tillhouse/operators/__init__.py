@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames; none knows where its input is stored."""
+"""The calculations, as functions from DataFrames to DataFrames.
+
+Most only build a plan. Those that iterate, or that use a result several times, run Spark jobs when
+called and keep what they need under ``spark.checkpoint.dir``.
+"""

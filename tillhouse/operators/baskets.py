@@ -5,7 +5,7 @@ table has one row per occurrence: a ``basket`` that holds the sorted products in
 greater product ``item``. Two occurrences with the same basket and prefix make one of the next size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,16 +34,18 @@ def bought_together(
     for side in ("a", "b"):
         counts = products.selectExpr(f"item AS sku_{side}", f"basket_count AS count_{side}")
         pairs = pairs.join(counts, f"sku_{side}")
-    confidence_ab = F.col("pair_count") / F.col("count_a")
+    together, count_a, count_b = (
+        F.col(name).cast("double") for name in ("pair_count", "count_a", "count_b")
+    )
     return pairs.select(
         "sku_a",
         "sku_b",
         "pair_count",
         "count_a",
         "count_b",
-        confidence_ab.alias("confidence_ab"),
-        (F.col("pair_count") / F.col("count_b")).alias("confidence_ba"),
-        (confidence_ab * baskets / F.col("count_b")).alias("lift"),
+        (together / count_a).alias("confidence_ab"),
+        (together / count_b).alias("confidence_ba"),
+        (together * baskets / (count_a * count_b)).alias("lift"),
     )
 
 
@@ -81,41 +83,56 @@ def _frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _grow(occurrences: DataFrame, min_baskets: int, large_basket: int) -> DataFrame:
-    """The occurrences of the next size; complete for every set that can be frequent.
-
-    Pairing up a huge basket would cost the square of its size. So each item withholds its
-    ``min_baskets - 1`` largest large baskets. A frequent pair is in more baskets than that, and the
-    smallest of them is withheld by neither item, so the pair is still found. The pairs found are
-    then looked up in the withheld baskets, which makes their counts exact.
-    """
+    """The occurrences of the next size; complete for every set that can be frequent."""
     occurrences = materialize(occurrences, "occurrences")
     large = occurrences.groupBy(*_GROUP).count().where(F.col("count") > large_basket)
     if large.isEmpty():
-        pairs = _pairs(occurrences)
+        pairs = _pairs(occurrences, occurrences, _GROUP)
     else:
-        largest_first = Window.partitionBy(*_SET).orderBy(F.desc("count"), "basket")
-        withheld = materialize(
-            occurrences.join(materialize(large, "large-baskets"), list(_GROUP))
-            .withColumn("rank", F.row_number().over(largest_first))
-            .where(F.col("rank") < min_baskets)
-            .select(*_GROUP, "item"),
-            "withheld",
-        )
-        offered = materialize(occurrences.join(withheld, [*_GROUP, "item"], "left_anti"), "offered")
-        found = _pairs(offered)
-        candidates = materialize(found.drop("basket").distinct(), "candidates")
-        pairs = stack(
-            found,
-            _look_up(candidates, "first", withheld, "second", occurrences),
-            _look_up(candidates, "second", withheld, "first", offered),
-        )
+        sized = occurrences.join(materialize(large, "large-baskets"), list(_GROUP), "left")
+        pairs = _pairs_sparing_large(sized, min_baskets, large_basket)
     return pairs.selectExpr("array_append(prefix, first) AS prefix", "second AS item", "basket")
 
 
-def _pairs(occurrences: DataFrame) -> DataFrame:
-    firsts = occurrences.withColumnRenamed("item", "first")
-    seconds = occurrences.withColumnRenamed("item", "second")
-    return firsts.join(seconds, list(_GROUP)).where(F.col("first") < F.col("second"))
+def _pairs(firsts: DataFrame, seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        firsts.select(*keys, F.col("item").alias("first"))
+        .join(seconds.select(*keys, F.col("item").alias("second")), list(keys))
+        .where(F.col("first") < F.col("second"))
+    )
+
+
+def _pairs_sparing_large(occurrences: DataFrame, min_baskets: int, large_basket: int) -> DataFrame:
+    """Like ``_pairs``, for occurrences that show the size of any large basket in ``count``.
+
+    Pairing up a huge basket would cost the square of its size. So each item withholds its
+    ``min_baskets - 1`` largest large baskets. A frequent pair is in more baskets than that, and the
+    smallest of them is withheld by neither item, so the pair is still found. The pairs found are
+    then looked up in the withheld baskets, which makes their counts exact.
+    """
+    largest_first = Window.partitionBy(*_SET).orderBy(F.desc("count"), "basket")
+    withheld = materialize(
+        occurrences.where(F.col("count").isNotNull())
+        .withColumn("rank", F.row_number().over(largest_first))
+        .where(F.col("rank") < min_baskets)
+        .select(*_GROUP, "item"),
+        "withheld",
+    )
+    offered = materialize(occurrences.join(withheld, [*_GROUP, "item"], "left_anti"), "offered")
+
+    # What is left of a large basket is paired in blocks, so that no one task has all of it.
+    blocks = F.coalesce(F.ceil(F.col("count") / large_basket), F.lit(1))
+    found = _pairs(
+        offered.withColumn("block", F.pmod(F.xxhash64("item"), blocks)),
+        offered.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).hint("merge"),
+        [*_GROUP, "block"],
+    )
+    candidates = materialize(found.select("prefix", "first", "second").distinct(), "candidates")
+    return stack(
+        found,
+        _look_up(candidates, "first", withheld, "second", occurrences),
+        _look_up(candidates, "second", withheld, "first", offered),
+    )
 
 
 def _look_up(

@@ -58,7 +58,7 @@ def joined_values(summary: DataFrame) -> DataFrame:
     busy, is_busy = materialize(busy, "busy-devices"), F.col("mid_id").eqNullSafe(F.col("busy_id"))
     ordinary = summary.join(busy, is_busy, "left_anti").drop("part")
     whole = ordinary.unionByName(_merge(summary.join(busy, is_busy, "left_semi"), keys))
-    texts = (F.array_join(F.sort_array(name), "|").alias(name) for name in DEVICE_ATTRIBUTES)
+    texts = (F.concat_ws("|", F.sort_array(name)).alias(name) for name in DEVICE_ATTRIBUTES)
     return whole.select(*keys, *texts)
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.click_fraud import fraud_scores
-from tillhouse.operators import sketches
-from tillhouse.operators.clicks import replay_thresholds
+from tillhouse.operators import clicks, sketches
 from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.streaming.ad_clicks import AdClickJob, AdRanking, ClickFilter, ClickGate
@@ -12,8 +11,8 @@ from tillhouse.streaming.click_trend import ClickTrend
 from tillhouse.streaming.routing import ClickParser
 
 
-def _work_off[Job](job_type: type[Job], spark: SparkSession, data_dir: str) -> Job:
-    job = job_type(scratch_folder(spark, "ad-clicks"))
+def _work_off[Job](job_type: type[Job], spark: SparkSession, data_dir: str, **options: str) -> Job:
+    job = job_type(scratch_folder(spark, "ad-clicks"), **options)
     job.start(Inputs(spark, data_dir).stream("ad_click_log")).awaitTermination()
     return job
 
@@ -48,15 +47,27 @@ def province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _work_off(AdRanking, spark, data_dir).top_ads.read()
 
 
+def province_widest_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the three ads with accepted clicks from the most cities of each province and day."""
+    counts = _work_off(AdRanking, spark, data_dir).running_counts.read()
+    widest = clicks.province_top_ads(counts, measure="cities")
+    return widest.withColumnRenamed("click_count", "city_count")
+
+
 def ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ad's clicks per minute over the last hour."""
     return _work_off(ClickTrend, spark, data_dir).trend.read()
 
 
+def user_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each user's ad clicks per minute over the last hour, to watch for bursts."""
+    return _work_off(ClickTrend, spark, data_dir, key="user_id").trend.read()
+
+
 def ban_threshold_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the clicks under several ban thresholds, weighing refusals against banned buyers."""
     inputs = Inputs(spark, data_dir)
-    return replay_thresholds(inputs.ad_clicks(), inputs.table("order_info"))
+    return clicks.replay_thresholds(inputs.ad_clicks(), inputs.table("order_info"))
 
 
 def approx_heavy_clickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.days import distinct_days
+from tillhouse.functions.periods import seconds
 from tillhouse.operators import clicks
 from tillhouse.operators.clicks import BAN_THRESHOLD, PLACE_AD, USER_AD
 from tillhouse.session import run_together
@@ -46,7 +47,7 @@ class JudgedBatch:
 
     number: int
     lines: DataFrame
-    # Lines counted by date, user, ad, place and five-second slot; malformed ones have no date.
+    # Lines counted by minute, user, ad, place and five-second slot; malformed ones have no date.
     tallies: DataFrame
     click_dates: list[date]
     blacklist: DataFrame
@@ -79,7 +80,7 @@ class ClickGate:
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Judge one batch of lines against the tables as the batches before it left them."""
         # Tallying first leaves a few rows of a robot's clicks before anything is keyed by user.
-        keys = (*USER_AD, "province", "city", clicks.batch_end())
+        keys = (*USER_AD, "province", "city", "click_minute", clicks.batch_end())
         with cached(clicks.count_clicks(clicks.inspect_clicks(lines), *keys)) as tallies:
             dates = distinct_days(tallies, "click_date")
             extended = clicks.extend_blacklist(
@@ -162,7 +163,10 @@ class AdClickJob(AdRanking):
             self._publish(batch, self.target)
 
     def _move_trend(self, batch: JudgedBatch) -> None:
-        self.last_hour.process(batch.lines, batch.number)
+        # A slot lies within one step of the trend, so its start can stand for all of its arrivals.
+        slot_start = F.col("batch_end") - seconds(clicks.BATCH_SECONDS)
+        tallies = batch.tallies.withColumn("received_at", slot_start)
+        self.last_hour.advance(tallies, tallies.select("received_at"), batch.number)
 
     def _count_malformed(self, batch: JudgedBatch) -> None:
         dropped = batch.tallies.where(F.col("click_date").isNull())

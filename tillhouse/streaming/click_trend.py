@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.periods import seconds, slot_end
-from tillhouse.operators.clicks import count_clicks, inspect_clicks
+from tillhouse.operators.clicks import inspect_clicks
 from tillhouse.operators.grouping import stack
 from tillhouse.sources.day_table import balanced
 from tillhouse.sources.folders import Folder
@@ -39,19 +39,25 @@ class ClickTrend:
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Move the window up to the newest of ``lines`` and publish what it then holds."""
+        tallies = inspect_clicks(lines).withColumn("click_count", F.lit(1))
+        self.advance(tallies, lines.select("received_at"), batch_id)
+
+    def advance(self, tallies: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+        """Do the same for lines that are parsed and counted, and that came at ``arrivals``."""
         earlier = self._steps.read(before=batch_id)
         step_end = slot_end("received_at", STEP_SECONDS).alias("step_end")
-        newest = lines.agg(F.max("received_at").alias("received_at")).select(step_end)
+        newest = arrivals.agg(F.max("received_at").alias("received_at")).select(step_end)
         window_end = stack(earlier, newest).select(F.max("step_end")).scalar()
         window_start = window_end - seconds(WINDOW_SECONDS)
 
         # Malformed lines stay, under a null minute, because their arrival moves the window too.
-        is_click = F.col("click_minute").isNotNull()
-        key = F.when(is_click, F.col(self.key)).alias(self.key)
-        arrived = inspect_clicks(lines.where(F.col("received_at") >= window_start))
-        new = count_clicks(arrived, step_end, "click_minute", key)
+        is_click, count = F.isnotnull("click_minute"), F.sum("click_count").alias("click_count")
+        new = (
+            tallies.where(F.col("received_at") >= window_start)
+            .groupBy(step_end, "click_minute", F.when(is_click, F.col(self.key)).alias(self.key))
+            .agg(count)
+        )
         self._steps.write(stack(earlier.where(F.col("step_end") > window_start), new), batch_id)
 
         steps = self._steps.read(before=batch_id + 1).where(is_click)
-        minutes = steps.groupBy("click_minute", self.key)
-        self.trend.write(minutes.agg(F.sum("click_count").alias("click_count")), batch_id)
+        self.trend.write(steps.groupBy("click_minute", self.key).agg(count), batch_id)
