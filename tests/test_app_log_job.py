@@ -87,10 +87,12 @@ def test_each_log_file_is_loaded_once(warehouse, tmp_path):
     deliver(inbox, START_TOPIC, 0, "first.log", " é \n\n é \n")
     deliver(inbox, START_TOPIC, 1, "first.log", "next day")
     deliver(inbox, EVENT_TOPIC, 1, "first.log", "upload\n")
+    deliver(inbox, START_TOPIC, 0, "late.log.tmp", "la")
+    (inbox / START_TOPIC / "2025-notes.txt").write_text("no log")
     first_file = [(day(0), ""), (day(0), " é "), (day(0), " é ")]
     assert loaded(day(0)) == first_file
 
-    deliver(inbox, START_TOPIC, 0, "late.log", "late\n")
+    deliver(inbox, START_TOPIC, 0, "second-collector/late.log", "late\n")
     everything = [*first_file, (day(0), "late"), (day(1), "next day")]
     assert loaded(ALL_DAYS) == everything
 

@@ -9,8 +9,16 @@ from tillhouse.days import DayRange
 from tillhouse.plans.warehouse import REPORT_COLUMNS
 from tillhouse.queries import duckdb_sql
 from tillhouse.session import run_together, tune
+from tillhouse.sources.files import FileTables
 from tillhouse.sources.targets import FolderTarget
-from tillhouse.streaming.ad_clicks import AdClickJob
+from tillhouse.streaming.active_devices import ActiveDeviceCounter
+from tillhouse.streaming.ad_clicks import AdClickJob, ClickFilter
+from tillhouse.streaming.category_sales import CategorySales
+from tillhouse.streaming.click_trend import ClickTrend
+from tillhouse.streaming.log_dedup import LogDeduplicator
+from tillhouse.streaming.payments import PaymentMatcher
+from tillhouse.streaming.routing import ClickParser, LogRouter
+from tillhouse.streaming.sessions import Sessionizer
 
 
 def run(*arguments: object) -> None:
@@ -65,6 +73,39 @@ def test_the_ad_job_takes_a_threshold_and_prints_its_tables(feed, folder, capsys
     assert "ad_province_top" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "query", "read"),
+    [
+        ("filter-clicks", "blacklist_click_filter", lambda f: ClickFilter(f).accepted_clicks()),
+        ("parse-clicks", "click_stream_parse", lambda f: ClickParser(f).clicks()),
+        ("click-trend", "ad_click_trend", lambda f: ClickTrend(f).trend.read()),
+        ("route-logs", "log_collect_and_route", lambda f: LogRouter(f).routed_lines()),
+        ("dedup-logs", "stream_log_dedup", lambda f: LogDeduplicator(f).kept_lines()),
+        ("live-devices", "stream_active_devices", lambda f: ActiveDeviceCounter(f).counts.read()),
+        ("sessions", "stream_device_sessions", lambda f: Sessionizer(f).sessions()),
+    ],
+)
+def test_live_commands(awkward_dir, folder, command, query, read):
+    run(command, "--source", awkward_dir, "--output", folder.path)
+    assert_matches_sql(read(folder), awkward_dir, duckdb_sql(query))
+
+
+def test_live_trade_commands(spark, awkward_dir, folder):
+    sales = CategorySales(folder / "sales", FileTables(spark, awkward_dir))
+    run("category-sales", "--source", awkward_dir, "--output", sales.folder.path)
+    assert_matches_sql(sales.hourly_sales(), awkward_dir, duckdb_sql("stream_category_sales"))
+
+    matcher = PaymentMatcher(folder / "payments")
+    run("match-payments", "--source", awkward_dir, "--output", matcher.folder.path, "--close")
+    assert_matches_sql(matcher.outcomes(), awkward_dir, duckdb_sql("stream_order_payment_match"))
+
+
+def test_every_step_copes_with_a_new_warehouse(warehouse):
+    for step in STEPS:
+        run(step, "--warehouse", warehouse.root.path)
+    assert all(table.read().isEmpty() for table in warehouse.tables().values())
+
+
 def test_a_query_is_saved(spark, awkward_dir, folder):
     run("query", "sku_dimension", "--source", awkward_dir, "--output", folder.path)
     assert_matches_sql(spark.read.parquet(folder.path), awkward_dir, duckdb_sql("sku_dimension"))

@@ -10,8 +10,9 @@ from tillhouse.days import ALL_DAYS, DayRange, distinct_days, on_days
 
 def test_the_default_is_yesterday():
     today = datetime.now(UTC).date()
-    (chosen,) = DayRange.of(None)
-    assert today <= chosen + timedelta(days=1) <= datetime.now(UTC).date()
+    chosen = DayRange.of(None)
+    assert chosen.first == chosen.last
+    assert today <= chosen.last + timedelta(days=1) <= datetime.now(UTC).date()
 
 
 @pytest.mark.parametrize(

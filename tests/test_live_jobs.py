@@ -115,6 +115,8 @@ def test_either_stream_may_run_ahead_and_open_orders_wait(feed, folder, first):
     assert rows_of(job.outcomes(), "order_id", "paid_at", "overdue") == decided
     job.close()
     assert rows_of(job.outcomes(), "order_id", "paid_at", "overdue") == [*decided, (3, None, True)]
+    with pytest.raises(RuntimeError, match="was closed"):
+        job.start(*map(feed.stream, tables))
 
 
 def test_a_line_that_keeps_coming_stays_suppressed(spark, folder):

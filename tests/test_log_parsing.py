@@ -178,6 +178,13 @@ def test_a_filter_on_a_field_does_not_parse_again(spark, awkward_dir):
     assert plan_of(starts.where("mid_id != '' AND area = 'XA'")).count("from_json") == 1
 
 
+def test_an_event_table_parses_each_stored_event_once(spark, warehouse):
+    warehouse.base_events.replace_present(base_events(log_table(spark, [upload(SHOWN)])))
+    plan = plan_of(event_table(warehouse.base_events.read(), "comment"))
+    assert plan.count("from_json") == 1
+    assert "EqualTo(event_name,comment)" in plan
+
+
 def test_a_missing_common_field_is_null_in_a_start_and_empty_in_an_event(spark):
     starts = parse_starts(log_table(spark, [start_line("m1")]), ["area"])
     events = event_table_from_lines(log_table(spark, [upload(SHOWN)]), "display")

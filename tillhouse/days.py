@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -57,9 +57,6 @@ class DayRange:
     def __contains__(self, day: date) -> bool:
         return self.first <= day <= self.last
 
-    def __iter__(self) -> Iterator[date]:
-        return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))
-
     def holds(self, column: str = "dt") -> Column:
         """Whether the date in ``column`` is one of these days."""
         return self._bounds(column, "date")

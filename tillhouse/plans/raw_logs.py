@@ -89,7 +89,7 @@ def load_log_files(warehouse: Warehouse, inbox: str, days: RunDays = None) -> No
             delivered = numbered.withColumn("delivery", F.lit(f"files-{batch_id}"))
             warehouse.raw_logs[topic].replace_present(delivered)
 
-        stream = log_file_stream(Folder(warehouse.spark, str(inbox)) / topic, DayRange.of(days))
+        stream = log_file_stream(Folder(warehouse.spark, str(inbox)), topic, DayRange.of(days))
         if stream is not None:
             start_batches(stream, store, warehouse.root / "loads" / topic).awaitTermination()
 

@@ -1,4 +1,6 @@
-"""App log files as collectors leave them: UTF-8 text in ``<topic>/<yyyy-MM-dd>/``."""
+"""App log files as collectors leave them: UTF-8 text under ``<topic>/<yyyy-MM-dd>/``."""
+
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,20 +8,26 @@ from pyspark.sql import functions as F
 from tillhouse.days import DayRange
 from tillhouse.sources.folders import Folder
 
-_DAY = r"(\d{4}-\d{2}-\d{2})"
+_DAY_FOLDER = r"(?:dt=)?([0-9]{4}-[0-9]{2}-[0-9]{2})"
+# Collectors mark a file with this ending while they write it, and rename it when it is complete.
+_UNFINISHED = ".tmp"
 
 
-def log_file_stream(topic_folder: Folder, days: DayRange) -> DataFrame | None:
-    """The lines of a topic's files as a stream, or ``None`` if none of ``days`` has a folder.
+def log_file_stream(inbox: Folder, topic: str, days: DayRange) -> DataFrame | None:
+    """The lines of a topic's finished files as a stream; ``None`` if none of ``days`` has a folder.
 
-    ``dt`` comes from the name of the folder, which may also be written ``dt=<yyyy-MM-dd>``.
+    ``dt`` comes from the name of the day's folder, which may also be written ``dt=<yyyy-MM-dd>``.
     """
     first, last = days.first.isoformat(), days.last.isoformat()
-    names = [name for name in topic_folder.names() if first <= name.removeprefix("dt=") <= last]
-    if not names:
+    entries = (re.fullmatch(_DAY_FOLDER, name) for name in (inbox / topic).names())
+    wanted = ",".join(entry[0] for entry in entries if entry and first <= entry[1] <= last)
+    if not wanted:
         return None
     # By default a stream ignores files that are a week older than its newest one, as in a backfill.
-    reader = topic_folder.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
-    day = F.regexp_extract("_metadata.file_path", f"{_DAY}/[^/]*$", 1).cast("date")
-    lines = reader.text((topic_folder / f"{{{','.join(names)}}}").path)
-    return lines.select(F.col("value").alias("line"), day.alias("dt"))
+    reader = inbox.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    day = F.regexp_extract("_metadata.file_path", f".*/{topic}/{_DAY_FOLDER}/", 1).cast("date")
+    return (
+        reader.text((inbox / topic / f"{{{wanted}}}").path)
+        .where(~F.col("_metadata.file_name").endswith(_UNFINISHED))
+        .select(F.col("value").alias("line"), day.alias("dt"))
+    )

@@ -14,6 +14,8 @@ from tillhouse.streaming.runner import cached, start_batches
 
 PAYMENT_TERM_SECONDS = 30 * 60
 
+_CLOSED = "closed"
+
 _ORDER = "order_id bigint, user_id bigint, create_time timestamp_ntz, paid_at timestamp_ntz"
 _PAYMENT = "order_id bigint, payment_time timestamp_ntz"
 _CLOCKS = "create_time timestamp_ntz, payment_time timestamp_ntz"
@@ -44,6 +46,8 @@ class PaymentMatcher:
         self, orders: DataFrame, payments: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume both streams."""
+        if (self.folder / _CLOSED).exists():
+            raise RuntimeError(f"{self.folder.path} was closed; its orders all have their outcome")
         # A payment that can match nothing loses its order id and only tells the time.
         payable = "if(id IS NOT NULL AND total_amount > 0, order_id, NULL) AS order_id"
         both = stack(
@@ -54,6 +58,8 @@ class PaymentMatcher:
 
     def close(self) -> None:
         """Give all waiting orders their outcome. Call this once both streams have ended."""
+        if not (self.folder / _CLOSED).exists():
+            self.folder.write_note(_CLOSED, "")
         self._write_outcomes(self._waiting.read(), self._waiting.next_version())
 
     def outcomes(self) -> DataFrame:
