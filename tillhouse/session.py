@@ -13,6 +13,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the ad job needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _LOCAL_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
