@@ -29,14 +29,13 @@ def flooded_groups(links: list[tuple]) -> list[tuple]:
     return sorted(rows)
 
 
-@pytest.mark.parametrize("final_edges", [0, 40, 10_000])
-def test_identity_groups_with_a_long_chain_and_a_farm(spark, final_edges):
+def test_identity_groups_with_a_long_chain_and_a_farm(spark):
     random = Random(4)
     chain = [(f"d{n}", f"c{n + step}") for n in range(150) for step in (0, 1)]
     farm = [("farm", f"f{n}") for n in range(200)]
     tangle = [(str(random.randrange(90)), str(random.randrange(90))) for _ in range(90)]
     links = chain + farm + tangle * 2 + [("", "c1"), ("", "f1"), ("d1", None), ("farm", None)]
-    groups = identity_groups(frame(spark, "mid_id string, user_id string", links), final_edges)
+    groups = identity_groups(frame(spark, "mid_id string, user_id string", links))
     assert rows_of(groups) == flooded_groups(links)
 
 

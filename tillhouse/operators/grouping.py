@@ -42,6 +42,23 @@ def with_group_totals(
     return salted.join(whole, [*keys, "salt"], "left").drop("salt")
 
 
+def with_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Left-join ``table``, which has one row per key, to ``rows`` in which a key may be hot.
+
+    Rows are salted by the hash of ``spread_by``, and a table row is copied only for the salts that
+    its key really has. ``rows`` is read twice, the first time without its other columns.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = materialize(salted.select(*keys, "salt").distinct().join(table, list(keys)), "lookup")
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+
+
 def with_parts(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_part: int
 ) -> DataFrame:

@@ -1,20 +1,14 @@
 """Grouping the devices and accounts that sign-ins link together."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.grouping import stack, with_group_totals
 from tillhouse.sources.folders import materialize
 
-# Contraction goes on until at most this many edges are left, which one task settles in a second.
-FINAL_EDGES = 200_000
-
 
-def identity_groups(starts: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def identity_groups(starts: DataFrame) -> DataFrame:
     """One row per signed-in device and user, with its group's smallest user id and its sizes.
 
     Each device is first folded into its smallest user. That settles every device with one account
@@ -28,7 +22,7 @@ def identity_groups(starts: DataFrame, final_edges: int = FINAL_EDGES) -> DataFr
         devices.selectExpr("'device' AS kind", "mid_id AS node_id", "node"),
         links.selectExpr("'user' AS kind", "user_id AS node_id", "user_id AS node").distinct(),
     )
-    grouped = members.join(connected_components(shared, final_edges), "node", "left").selectExpr(
+    grouped = members.join(connected_components(shared), "node", "left").selectExpr(
         "kind", "node_id", "node", "coalesce(component, node) AS component"
     )
     is_user = F.col("kind") == "user"
@@ -40,58 +34,3 @@ def identity_groups(starts: DataFrame, final_edges: int = FINAL_EDGES) -> DataFr
         device_count=(F.sum, (~is_user).cast("bigint")),
         user_count=(F.sum, is_user.cast("bigint")),
     ).select("kind", "node_id", "group_id", "device_count", "user_count")
-
-
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
-    """Label each ``node`` of the edges ``a``-``b`` with one member of its ``component``.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the smallest hash. Each pass removes a fixed share of the nodes on average, so
-    the passes grow with the logarithm of the graph's size, however long its chains are.
-    """
-    merges = []
-    for seed in count():
-        proper = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(
-            proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges"
-        )
-        if edges.count() <= final_edges:
-            break
-        merged = materialize(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-            .groupBy("node")
-            .agg(F.min(F.struct(F.xxhash64(F.lit(seed), "near"), "near")).near.alias("into")),
-            "merges",
-        )
-        merges.append(merged)
-        for end in ("a", "b"):
-            renamed = edges.join(merged.withColumnRenamed("node", end), end)
-            edges = renamed.drop(end).withColumnRenamed("into", end)
-
-    labels = _label_remainder(edges)
-    for merged in reversed(merges):
-        inherited = merged.join(labels.withColumnRenamed("node", "into"), "into", "left")
-        labels = inherited.select("node", F.coalesce("component", "into").alias("component"))
-    return labels
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that contraction has left."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")

@@ -59,12 +59,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, content: str | bytes) -> None:
         """Add a small file to the folder. Readers see all of it or nothing."""
         note, draft = self / name, self / f"{name}.draft"
         stream = self._file_system.create(draft._location)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self._file_system.rename(draft._location, note._location):
@@ -101,7 +101,7 @@ class OwnFolder(Folder):
         self._file_system.deleteOnExit(self._location)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Make a folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
@@ -119,10 +119,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage in a way that outlives executors. It also shows Spark the true size of the
     rows, from which it decides whether they are small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Passes(purpose).store(rows)
+
+
+class Passes:
+    """Materializes the successive states of a loop, and keeps only the newest on disk."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._newest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the state before, and remove that state."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, self._purpose)
+        rows.write.mode("append").parquet(folder.path, compression="zstd")
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
