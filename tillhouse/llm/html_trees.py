@@ -39,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"\d[A-Za-z]")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Deeper elements only break the text into blocks, which keeps recursion over the tree safe.
@@ -72,7 +74,7 @@ def parse_page(html: str) -> Node:
     with a thousand. Missing end tags are supplied, and stray ones ignored.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_block()
     return _fold([builder.root])
@@ -138,6 +140,10 @@ class _TreeBuilder(HTMLParser):
             self._text.append(data)
             self._link_chars += self._in_link * len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![`` as a comment, as browsers do. The base class fails on unknown sections."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             block = Block(self._blocks, text, min(self._link_chars, len(text)))
