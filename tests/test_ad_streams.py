@@ -12,7 +12,15 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, click, day, forget_last_commit, frame, numbered, rows_of
 from tillhouse.operators.clicks import province_top_ads
 from tillhouse.sources.targets import FolderTarget
-from tillhouse.streaming.ad_clicks import AD_TABLES, AdClickJob, ClickFilter, ClickGate
+from tillhouse.streaming.ad_clicks import (
+    AD_TABLES,
+    OUTSIDE_BANS,
+    AdClickJob,
+    ClickAudit,
+    ClickFilter,
+    ClickGate,
+    bans_in_folder,
+)
 from tillhouse.streaming.click_trend import ClickTrend
 from tillhouse.streaming.routing import ClickParser
 
@@ -116,7 +124,7 @@ def test_a_crash_between_two_tables_loses_and_doubles_nothing(feed, folder, monk
 
     feed.add("ad_click_log", LOG[40:200])
     feed.add("ad_click_log", LOG[200:])
-    monkeypatch.setattr(job.user_counts, "write", crash)
+    monkeypatch.setattr(job.user_counts, "put", crash)
     with pytest.raises(StreamingQueryException):
         job.start(feed.stream("ad_click_log")).awaitTermination()
 
@@ -139,6 +147,33 @@ def test_a_ban_needs_five_clicks_on_one_ad_and_date_and_spares_its_own_batch(spa
     assert rows_of(gate.user_counts.read().where("user_id = 'greedy'"), "click_count") == [(7,)]
 
 
+def test_outside_bans_apply_from_the_next_batch_and_not_to_a_replay(spark, feed, folder):
+    place = folder / "bans"
+
+    def run(minute: int, bans: list[tuple], users: str) -> list[tuple]:
+        frame(spark, OUTSIDE_BANS, bans).write.mode("overwrite").parquet(place.path)
+        now = at(0, minutes=minute, seconds=3)
+        feed.add("ad_click_log", numbered((click(user, "1", now), now) for user in users))
+        job = ClickAudit(folder, threshold=2, outside_bans=bans_in_folder(place))
+        job.start(feed.stream("ad_click_log")).awaitTermination()
+        assert len(rows_of(spark.read.parquet(place.path))) == len(bans)
+        return rows_of(job.outcomes())
+
+    bans = [("a", None, None), ("a", at(-1), at(1))]
+    bans += [("b", at(0, seconds=1), None), ("c", None, at(0))]
+    assert run(0, bans, "aabcc") == [
+        ("a", 0, 2, 0, None),
+        ("b", 1, 0, 0, None),
+        ("c", 2, 0, 0, at(0, seconds=5)),
+    ]
+    forget_last_commit(folder)
+    assert run(1, [("b", None, None), ("c", None, None)], "abc") == [
+        ("a", 1, 2, 0, None),
+        ("b", 1, 1, 0, None),
+        ("c", 2, 0, 1, at(0, seconds=5)),
+    ]
+
+
 def test_even_a_malformed_line_moves_clicks_out_of_the_trend(spark, folder):
     job = ClickTrend(folder, key="user_id")
     arrivals = [

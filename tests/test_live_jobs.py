@@ -79,6 +79,15 @@ def test_active_devices_of_one_day(feed, folder):
     assert rows_of(job.counts.read()) == [(day(0), "XA", 3, 8)]
 
 
+def test_a_start_counts_however_late_it_comes(feed, folder):
+    for offset in (10, 20, 21, 10, 9):
+        feed.add("start_log", [(1, start_line(None), day(offset))])
+    job = ActiveDeviceCounter(folder)
+    job.start(feed.stream("start_log")).awaitTermination()
+    counts = rows_of(job.counts.read().drop("area"))
+    assert counts == [(day(9), 1, 1), (day(10), 1, 2), (day(20), 1, 1), (day(21), 1, 1)]
+
+
 def test_sessions_from_uploads_in_no_order(feed, folder, awkward_dir):
     job = run_in_pieces(feed, folder, Sessionizer, event_log=TABLES["event_log"])
     assert_matches_sql(job.sessions(), awkward_dir, duckdb_sql("stream_device_sessions"))

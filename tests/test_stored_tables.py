@@ -14,6 +14,7 @@ from tests.support import data_files, day, frame, numbered, rows_of
 from tillhouse.days import ALL_DAYS, DayRange
 from tillhouse.sources import folders
 from tillhouse.sources.day_table import DayTable
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.targets import FolderTarget
 from tillhouse.sources.tsv import TsvFiles, TsvTable
 from tillhouse.sources.versioned_table import ReportHistory, VersionedTable
@@ -72,7 +73,7 @@ def test_columns_are_matched_by_name_and_must_all_be_there(folder, rows):
 def test_a_version_holds_only_the_days_it_changes(folder, rows):
     table = VersionedTable(folder, COLUMNS, "dt")
     table.write(rows(*STORED), 0)
-    table.add(rows((day(1), 5), (day(1), 5), (day(3), 7)), ["dt"], 1, [day(1), day(3)])
+    table.write(rows((day(1), 11), (day(3), 7)), 1)
 
     assert rows_of(table.read()) == [(day(0), 1), (day(1), 11), (day(2), 1), (day(3), 7)]
     assert rows_of(table.read(before=1)) == STORED
@@ -81,11 +82,11 @@ def test_a_version_holds_only_the_days_it_changes(folder, rows):
 
 def test_a_replayed_version_adds_nothing_and_an_older_one_is_refused(folder, rows):
     for version in (0, 1, 1):
-        VersionedTable(folder, COLUMNS).add(rows((day(0), 1)), ["dt"], version)
-    table = VersionedTable(folder, COLUMNS)
+        KeyedTable(folder, COLUMNS, ["dt"]).add(rows((day(0), 1)), version)
+    table = KeyedTable(folder, COLUMNS, ["dt"])
     assert rows_of(table.read()) == [(day(0), 2)]
     with pytest.raises(ValueError, match="already at version 1"):
-        table.write(rows(), 0)
+        table.put(rows(), 0)
 
 
 def test_files_of_an_unfinished_version_never_show(folder, rows):

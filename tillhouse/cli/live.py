@@ -1,6 +1,7 @@
 """Subcommands for the streaming jobs."""
 
 from argparse import ArgumentParser, Namespace
+from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,14 @@ from tillhouse.sources import kafka
 from tillhouse.sources.files import FileTables
 from tillhouse.sources.folders import Folder
 from tillhouse.streaming.active_devices import ActiveDeviceCounter
-from tillhouse.streaming.ad_clicks import AD_TABLES, AdClickJob, ClickFilter
+from tillhouse.streaming.ad_clicks import (
+    AD_TABLES,
+    AdClickJob,
+    BanSource,
+    ClickAudit,
+    ClickFilter,
+    bans_in_folder,
+)
 from tillhouse.streaming.category_sales import CategorySales
 from tillhouse.streaming.click_trend import ClickTrend
 from tillhouse.streaming.log_dedup import LogDeduplicator
@@ -34,11 +42,23 @@ def add_commands(commands: options.Commands) -> None:
             "--every", help="keep running, such as '5 seconds' (default: stop once caught up)"
         )
         command.add_argument("--files-per-batch", type=int, help="default: all new files")
+        if source == _CLICKS:
+            _add_kafka_option(command)
         return command
 
     whole_job = add("ad-clicks", _ad_clicks, _CLICKS)
     options.add_target_option(whole_job)
-    for command in (whole_job, add("filter-clicks", _filter_clicks, _CLICKS)):
+    gates = [
+        add("filter-clicks", _filter_clicks, _CLICKS),
+        add("audit-clicks", _audit_clicks, _CLICKS),
+    ]
+    for command in gates:
+        options.add_jdbc_option(command)
+    for command in (whole_job, *gates):
+        command.add_argument(
+            "--outside-bans",
+            help="bans that others keep: a Parquet folder, or a JDBC address with ad_outside_bans",
+        )
         command.add_argument(
             "--threshold",
             type=int,
@@ -52,6 +72,7 @@ def add_commands(commands: options.Commands) -> None:
     command = add("route-logs", _route_logs)
     options.add_classify_option(command)
     command.add_argument("--kafka", help="send the lines to these brokers instead of to folders")
+    _add_kafka_option(command)
 
     command = add("match-payments", _match_payments)
     command.add_argument("--close", action="store_true", help="both streams have ended for good")
@@ -62,6 +83,19 @@ def add_commands(commands: options.Commands) -> None:
     add("category-sales", _category_sales)
 
 
+def _add_kafka_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--kafka-options", type=Path, help="a JSON file of offset, rate and security options"
+    )
+
+
+def _outside_bans(spark: SparkSession, arguments: Namespace) -> BanSource | None:
+    place = arguments.outside_bans
+    if place and place.startswith("jdbc:"):
+        return lambda: options.open_database(spark, place, arguments).read("ad_outside_bans")
+    return bans_in_folder(Folder(spark, place)) if place else None
+
+
 def _stream(spark: SparkSession, arguments: Namespace, table: str) -> DataFrame:
     return FileTables(spark, arguments.source).stream(table, arguments.files_per_batch)
 
@@ -69,20 +103,30 @@ def _stream(spark: SparkSession, arguments: Namespace, table: str) -> DataFrame:
 def _click_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     source = urlsplit(arguments.source)
     if source.scheme == "kafka":
-        return kafka.click_stream(spark, source.netloc, source.path.lstrip("/"))
+        settings = options.read_options(arguments.kafka_options)
+        return kafka.click_stream(spark, source.netloc, source.path.lstrip("/"), **settings)
     return _stream(spark, arguments, "ad_click_log")
 
 
 def _ad_clicks(spark: SparkSession, arguments: Namespace) -> None:
     """Run the whole real-time ad job: blacklist, running counts, top ads and trend."""
+    output, bans = Folder(spark, arguments.output), _outside_bans(spark, arguments)
     target = options.open_target(spark, arguments, AD_TABLES)
-    job = AdClickJob(Folder(spark, arguments.output), arguments.threshold, target)
+    job = AdClickJob(output, arguments.threshold, target, outside_bans=bans)
     job.start(_click_stream(spark, arguments), arguments.every).awaitTermination()
 
 
 def _filter_clicks(spark: SparkSession, arguments: Namespace) -> None:
     """Pass on the ad clicks of users who are not banned."""
-    job = ClickFilter(Folder(spark, arguments.output), arguments.threshold)
+    bans = _outside_bans(spark, arguments)
+    job = ClickFilter(Folder(spark, arguments.output), arguments.threshold, outside_bans=bans)
+    job.start(_click_stream(spark, arguments), arguments.every).awaitTermination()
+
+
+def _audit_clicks(spark: SparkSession, arguments: Namespace) -> None:
+    """Count each user's ad clicks as accepted, refused by the rule or refused by an outside ban."""
+    bans = _outside_bans(spark, arguments)
+    job = ClickAudit(Folder(spark, arguments.output), arguments.threshold, outside_bans=bans)
     job.start(_click_stream(spark, arguments), arguments.every).awaitTermination()
 
 
@@ -100,7 +144,9 @@ def _click_trend(spark: SparkSession, arguments: Namespace) -> None:
 
 def _route_logs(spark: SparkSession, arguments: Namespace) -> None:
     """Validate the collector's lines and route the good ones to their topic."""
-    job = LogRouter(Folder(spark, arguments.output), arguments.classify, arguments.kafka)
+    output = Folder(spark, arguments.output)
+    settings = options.read_options(arguments.kafka_options)
+    job = LogRouter(output, arguments.classify, arguments.kafka, **settings)
     job.start(_stream(spark, arguments, "collector_log"), arguments.every).awaitTermination()
 
 

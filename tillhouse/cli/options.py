@@ -70,8 +70,12 @@ def add_jdbc_option(command: ArgumentParser) -> None:
 
 def open_database(spark: SparkSession, url: str, arguments: Namespace) -> Database:
     """The database at ``url``, with the options from ``--jdbc-options``."""
-    options_file = arguments.jdbc_options
-    return Database(spark, url, json.loads(options_file.read_text()) if options_file else {})
+    return Database(spark, url, read_options(arguments.jdbc_options))
+
+
+def read_options(path: Path | None) -> dict[str, str]:
+    """The options in a JSON file; none without a file."""
+    return json.loads(path.read_text()) if path else {}
 
 
 def open_target(

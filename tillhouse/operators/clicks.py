@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import slot_end
+from tillhouse.functions.periods import seconds, slot_end
 from tillhouse.functions.sums import total
 from tillhouse.functions.text import as_integer
 from tillhouse.operators.grouping import stack, top_per_group
@@ -72,21 +72,56 @@ def count_clicks(clicks: DataFrame, *keys: Column | str) -> DataFrame:
     return clicks.groupBy(*keys).agg(F.count("*").alias("click_count"))
 
 
-def extend_blacklist(
+def new_bans(
     blacklist: DataFrame,
     earlier_counts: DataFrame,
     batch_counts: DataFrame,
     threshold: int = BAN_THRESHOLD,
 ) -> DataFrame:
-    """The blacklist after some batches: each banned ``user_id`` once, with ``banned_at``.
+    """The users that some batches add to the ``blacklist``: each once, with ``banned_at``.
 
     ``earlier_counts`` holds the clicks accepted so far per date, user and ad, and ``batch_counts``
     the new clicks per ``batch_end`` as well.
     """
-    counts = stack(earlier_counts.join(batch_counts, list(USER_AD), "left_semi"), batch_counts)
-    reached = _running_counts(counts).where(F.col("so_far") >= threshold)
-    bans = reached.select("user_id", F.col("batch_end").alias("banned_at")).dropna()
-    return stack(blacklist, bans).groupBy("user_id").agg(F.min("banned_at").alias("banned_at"))
+    counts = _running_counts(stack(earlier_counts, batch_counts))
+    reached = counts.where((F.col("so_far") >= threshold) & F.isnotnull("batch_end"))
+    bans = reached.groupBy("user_id").agg(F.min("batch_end").alias("banned_at"))
+    return bans.join(blacklist, "user_id", "left_anti")
+
+
+def barred_slots(clicks: DataFrame, outside_bans: DataFrame) -> DataFrame:
+    """Each ``user_id`` and ``batch_end`` of ``clicks`` whose batch began under an outside ban.
+
+    A ban runs from ``banned_from`` to just before ``banned_until``; null leaves that end open.
+    """
+    start = F.col("batch_end") - seconds(BATCH_SECONDS)
+    has_begun = F.isnull("banned_from") | (F.col("banned_from") <= start)
+    goes_on = F.isnull("banned_until") | (start < F.col("banned_until"))
+    banned_id = F.col("user_id").cast("string").alias("banned_id")
+    bans = outside_bans.select(banned_id, "banned_from", "banned_until")
+    slots = clicks.select("user_id", "batch_end").distinct()
+    return slots.join(bans, (F.col("user_id") == F.col("banned_id")) & has_begun & goes_on, "semi")
+
+
+def click_outcomes(counts: DataFrame, blacklist: DataFrame, barred: DataFrame) -> DataFrame:
+    """Split each user's ``click_count`` by outcome. Where both bans refuse, it is the rule's."""
+    outcome = (
+        F.when(F.col("batch_end") > F.col("banned_at"), "refused_by_rule")
+        .when(F.col("is_barred"), "refused_outside")
+        .otherwise("accepted_clicks")
+    )
+    figures = (
+        total(F.when(outcome == name, F.col("click_count"))).alias(name)
+        for name in ("accepted_clicks", "refused_outside", "refused_by_rule")
+    )
+    return (
+        counts.groupBy("user_id", "batch_end")
+        .agg(F.sum("click_count").alias("click_count"))
+        .join(barred.withColumn("is_barred", F.lit(True)), ["user_id", "batch_end"], "left")
+        .join(blacklist, "user_id", "left")
+        .groupBy("user_id")
+        .agg(*figures)
+    )
 
 
 def not_yet_banned(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:

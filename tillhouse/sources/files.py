@@ -3,14 +3,9 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.schemas import INPUT_TABLES, LOG_LINES
-
-# Logs compress so well that one below this size has too few file splits to keep the cores parsing.
-SMALL_LOG_BYTES = 16 << 20
-_LINES_PER_CHUNK = 4096
+from tillhouse.sources.schemas import INPUT_TABLES
 
 
 class TableSource(Protocol):
@@ -19,6 +14,9 @@ class TableSource(Protocol):
     def table(self, name: str) -> DataFrame:
         """The table called ``name``, with its declared columns."""
 
+    def keeps_history(self, name: str) -> bool:
+        """Whether the table can still tell what it held on a past day."""
+
 
 class FileTables:
     """A folder with one ``<table>.parquet`` file or folder per input table."""
@@ -29,8 +27,11 @@ class FileTables:
 
     def table(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
-        reader = self.spark.read.schema(INPUT_TABLES[name])
-        return self._spread_if_small(name, reader.parquet(self._place(name).path))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._place(name).path)
+
+    def keeps_history(self, name: str) -> bool:
+        """Always: the files hold a dated copy of users and products for every day."""
+        return True
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first; by default all new ones at once."""
@@ -41,14 +42,7 @@ class FileTables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream cannot name a single file, but a pattern matches a file as well as a folder.
         pattern = self.folder / f"{{{name}}}.parquet"
-        return self._spread_if_small(name, reader.parquet(pattern.path))
+        return reader.parquet(pattern.path)
 
     def _place(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"
-
-    def _spread_if_small(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a small log over all cores, in chunks that keep a day's lines mostly together."""
-        if INPUT_TABLES[name] == LOG_LINES and self._place(name).is_smaller_than(SMALL_LOG_BYTES):
-            chunk = F.floor(F.col("log_id") / _LINES_PER_CHUNK)
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, "dt", chunk)
-        return rows

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -41,13 +43,6 @@ class Folder:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
-    def is_smaller_than(self, size: int) -> bool:
-        """Whether the files below hold fewer than ``size`` bytes. Lists no more than it must."""
-        files = self._file_system.listFiles(self._location, True)
-        while size > 0 and files.hasNext():
-            size -= files.next().getLen()
-        return size > 0
-
     def read_note(self, name: str) -> str | None:
         """The text of a small file in the folder, or ``None`` if there is no such file."""
         note = self / name
@@ -140,6 +135,15 @@ class Passes:
         return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several uses. Lineage stays, so lost blocks are rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     nothing = F.lit(None).cast(schema).alias("row")

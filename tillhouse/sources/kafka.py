@@ -9,18 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 # A message's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
+# Kafka's code for a record that the broker has stamped.
+_LOG_APPEND_TIME = 1
 
 
 def click_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Subscribe to a topic of ad click lines."""
+    """Subscribe to a topic of ad click lines. ``options`` go to Spark's Kafka source."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     return click_lines(reader.load(subscribe=topic, **options))
 
 
 def click_lines(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into ``msg_id``, ``line`` and the broker's UTC time ``received_at``."""
+    """Turn Kafka records into ``msg_id``, ``line`` and the broker's UTC time ``received_at``.
+
+    The topic must have ``message.timestamp.type=LogAppendTime``. By default Kafka passes on the
+    sender's clock, and one stamp from the future would freeze the trend, so such a record fails.
+    """
+    complaint = F.raise_error("set message.timestamp.type=LogAppendTime on the click topic")
+    stamp = F.when(F.col("timestampType") == _LOG_APPEND_TIME, F.col("timestamp"))
     msg_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
-    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("timestamp")
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(stamp.otherwise(complaint))
     return records.select(
         msg_id.alias("msg_id"),
         F.col("value").cast("string").alias("line"),
@@ -28,7 +36,7 @@ def click_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def topic_writer(routed: DataFrame, servers: str) -> DataStreamWriter:
+def topic_writer(routed: DataFrame, servers: str, **options: str) -> DataStreamWriter:
     """Send each routed log line to the Kafka topic that it names, at least once."""
     writer = routed.select("topic", F.col("line").alias("value")).writeStream.format("kafka")
-    return writer.option("kafka.bootstrap.servers", servers)
+    return writer.option("kafka.bootstrap.servers", servers).options(**options)

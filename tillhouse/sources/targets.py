@@ -6,9 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.day_table import balanced
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.versioned_table import VersionedTable
+from tillhouse.sources.keyed_table import KeyedTable
 
 
 class Target(Protocol):
@@ -22,23 +21,21 @@ class Target(Protocol):
 
 
 class FolderTarget:
-    """Serving tables kept as Parquet. Readers see all of a change or none of it."""
+    """Serving tables kept as Parquet. A change costs only its own rows, and shows all at once."""
 
     def __init__(self, folder: Folder, columns_by_table: Mapping[str, str]) -> None:
         self._tables = {
-            name: VersionedTable(folder / name, columns, arrange=balanced)
-            for name, columns in columns_by_table.items()
+            name: KeyedTable(folder / name, columns) for name, columns in columns_by_table.items()
         }
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Overwrite the rows of ``table`` whose ``keys`` occur in ``rows`` and insert the rest."""
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        kept = self.read(table).alias("old").join(rows.alias("new"), same_key, "left_anti")
-        self.replace(table, kept.unionByName(rows))
+        self._tables[table].keys = keys
+        self._tables[table].put(rows)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``table`` hold exactly ``rows``."""
-        self._tables[table].write(rows)
+        self.upsert(table, rows, keys=())
 
     def read(self, table: str) -> DataFrame:
         """The rows that ``table`` holds now."""

@@ -1,43 +1,24 @@
 """Tables that a job both reads and updates."""
 
-import json
-import logging
-import uuid
-from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillhouse.days import ALL_DAYS, Days, on_days
-from tillhouse.functions.sums import total
 from tillhouse.sources.day_table import Arrangement, balanced, conform, unshuffled
-from tillhouse.sources.folders import Folder, OwnFolder, no_rows
+from tillhouse.sources.folders import Folder, no_rows
+from tillhouse.sources.versions import Versions
 
-_log = logging.getLogger(__name__)
-
-_MANIFEST = "_manifest.json"
 _UNDATED = "all"
 
 
-class _Version(NamedTuple):
-    number: int
-    name: str
-    # For each day, or for all of an undated table, the name of the version that holds its rows.
-    manifest: Mapping[str, str]
-
-
 class VersionedTable:
-    """A Parquet table that changes by adding numbered versions, never in place.
+    """A Parquet table that is replaced whole, or day by day, by numbered :class:`Versions`.
 
-    Each attempt at a version gets a new folder and counts only once its manifest is written, so a
-    job that stops halfway loses nothing. Writing the newest version again does nothing. Streams
-    number versions by batch, which makes a replayed batch harmless. Use one writer at a time.
-
-    With a ``day_column``, a version holds only the days that changed. Versions made through this
-    object are removed once newer ones have replaced them; those of earlier runs stay.
+    With a ``day_column``, a version holds only the days that changed. Where single keys change,
+    use :class:`tillhouse.sources.keyed_table.KeyedTable` instead.
     """
 
     def __init__(
@@ -51,7 +32,8 @@ class VersionedTable:
         self.columns = columns
         self.day_column = day_column
         self.arrange = arrange
-        self._own_folders: dict[str, OwnFolder] = {}
+        # A manifest names, for each day or for all of an undated table, the version with its rows.
+        self._versions = Versions(folder)
 
     @cached_property
     def schema(self) -> StructType:
@@ -60,72 +42,36 @@ class VersionedTable:
 
     def read(self, days: Days = ALL_DAYS, before: int | None = None) -> DataFrame:
         """The current rows of ``days``, or the rows as they stood ``before`` some version."""
-        manifest = self._newest(before).manifest
+        manifest, place = self._versions.newest(before).manifest, self._versions.place
         if self.day_column:
             wanted = (day for day in manifest if date.fromisoformat(day) in days)
-            folders = [self._place(manifest[day]) / f"{self.day_column}={day}" for day in wanted]
+            folders = [place(manifest[day]) / f"{self.day_column}={day}" for day in wanted]
         else:
-            folders = [self._place(name) for name in manifest.values()]
+            folders = [place(name) for name in manifest.values()]
         if not folders:
             return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).selectExpr(*self.schema.names)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as ``version``, by default the next.
+        """Store ``rows`` as ``version``, by default the next. Writing it again does nothing.
 
         They replace the whole table or, with a day column, the days among them.
         """
-        earlier = self._newest()
-        version = earlier.number + 1 if version is None else version
-        if version < earlier.number:
-            raise ValueError(f"{self.folder.path} is already at version {earlier.number}")
-        if version == earlier.number:
+        earlier = self._versions.newest()
+        new = self._versions.begin(earlier, version)
+        if new is None:
             return
-
-        name = f"{version}_{uuid.uuid4().hex}"
-        place = self._own_folders[name] = OwnFolder.make(self._place(name))
-        by_day = [self.day_column] if self.day_column else []
+        place, by_day = self._versions.place(new.name), [self.day_column] if self.day_column else []
         arranged = self.arrange(conform(rows, self.schema), *by_day)
         arranged.write.partitionBy(*by_day).mode("append").parquet(place.path)
-
-        if self._newest().name != earlier.name:
-            raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run this again")
         written = place.partition_values(self.day_column) if by_day else [_UNDATED]
-        manifest = {**earlier.manifest, **dict.fromkeys(written, name)}
-        place.write_note(_MANIFEST, json.dumps(manifest, sort_keys=True))
-        _log.info("wrote version %d of %s", version, self.folder.path)
-
-        # The state before this version stays too: a replay of the same batch starts from it.
-        needed = {name, earlier.name, *earlier.manifest.values()}
-        for replaced in self._own_folders.keys() - needed:
-            self._own_folders.pop(replaced).remove()
-
-    def add(
-        self, rows: DataFrame, keys: Sequence[str], version: int, days: Days = ALL_DAYS
-    ) -> None:
-        """Add the figures in ``rows``, which are all of ``days``, to their keys' totals."""
-        figures = [name for name in self.schema.names if name not in keys]
-        both = self.read(days, before=version).unionByName(rows.select(*keys, *figures))
-        self.write(both.groupBy(*keys).agg(*(total(name).alias(name) for name in figures)), version)
+        manifest = earlier.manifest | dict.fromkeys(written, new.name)
+        self._versions.commit(earlier, new, manifest, earlier.manifest.values())
 
     def next_version(self) -> int:
         """The number after that of the newest version."""
-        return self._newest().number + 1
-
-    def _newest(self, before: int | None = None) -> _Version:
-        """The newest complete version, which for a new table is an empty one numbered -1."""
-        names = self.folder.partition_values("version")
-        attempts = [(int(name.partition("_")[0]), name) for name in names]
-        for number, name in sorted(attempts, reverse=True):
-            if before is None or number < before:
-                manifest = self._place(name).read_note(_MANIFEST)
-                if manifest is not None:
-                    return _Version(number, name, json.loads(manifest))
-        return _Version(-1, "", {})
-
-    def _place(self, name: str) -> Folder:
-        return self.folder / f"version={name}"
+        return self._versions.newest().number + 1
 
 
 class ReportHistory:

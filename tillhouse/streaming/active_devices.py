@@ -4,61 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.periods import DAY_MS, day_start_ms
+from tillhouse.days import distinct_days, on_days
+from tillhouse.operators.grouping import stack
 from tillhouse.operators.starts import parse_starts
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.versioned_table import VersionedTable
+from tillhouse.sources.folders import Folder, cached
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.streaming.runner import start_batches
 
+_AREA_DAY = ("dt", "area")
+_SIGHTING = (*_AREA_DAY, "mid_id")
 _COUNTS = "dt date, area string, device_count bigint, start_count bigint"
 
-# Spark's watermark starts in 1970. Shifted by two thousand years, no day is late from the outset.
-_CLOCK_SHIFT_MS = 730_000 * DAY_MS
-
 
 class ActiveDeviceCounter:
-    """Publishes ``counts`` by day and area from a stream of start lines.
+    """Publishes ``counts`` by day and area from a stream of start lines, in any order.
 
-    Spark's state store holds one entry per day, area and device, and one more with the area's
-    total, so a batch costs what it brings and not what the day holds. They are kept by an
-    aggregation because, unlike ``dropDuplicates``, that merges a busy device's lines before the
-    shuffle. Entries expire once lines ``lateness`` newer have come; older lines no longer count.
+    The devices seen on each day and in each area are kept on disk and never expire, so a line
+    counts however late it comes. A batch writes only its new devices and the areas it touches.
     """
 
-    def __init__(self, folder: Folder, lateness: str = "3 days") -> None:
+    def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.lateness = lateness
-        self.counts = VersionedTable(folder / "counts", _COUNTS)
+        self.counts = KeyedTable(folder / "counts", _COUNTS, _AREA_DAY)
+        self._seen = KeyedTable(folder / "seen", "dt date, area string, mid_id string", _SIGHTING)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        entries = parse_starts(lines, ["mid_id", "area"]).select(
-            "dt",
-            "area",
-            F.expr("stack(2, true, mid_id, false, NULL) AS (is_device, device)"),
-            F.timestamp_millis(day_start_ms("dt") + _CLOCK_SHIFT_MS).alias("clock"),
-            # In a stream, this is the time of the batch, and it stays the same in a replay.
-            F.current_timestamp().alias("batch_time"),
-        )
-        seen_in_one_batch_only = F.min("batch_time") == F.max("batch_time")
-        changed = (
-            entries.withWatermark("clock", self.lateness)
-            .groupBy("clock", "dt", "area", "is_device", "device")
-            .agg(F.count("*").alias("start_count"), seen_in_one_batch_only.alias("is_new"))
-        )
-        return start_batches(changed, self._publish, self.folder, every)
-
-    def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        """Add the new devices among the ``changed`` entries, and take over the areas' totals."""
-        if batch_id < self.counts.next_version():
-            # Already published, but the state store keeps a batch only if all of it is read.
-            changed.write.format("noop").mode("append").save()
-            return
-        new_device = (F.col("is_device") & F.col("is_new")).cast("bigint")
-        gains = changed.select("dt", "area", new_device.alias("device_count"), "start_count")
-        areas = self.counts.read().unionByName(gains).groupBy("dt", "area")
-        # The area's own entry has the most starts, and it only grows.
-        totals = areas.agg(
-            F.sum("device_count").alias("device_count"), F.max("start_count").alias("start_count")
-        )
-        self.counts.write(totals, batch_id)
+        return start_batches(lines, self.process, self.folder, every)
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        """Add one batch's starts, and those of its devices that no earlier batch has seen."""
+        devices = parse_starts(lines, ["mid_id", "area"]).groupBy(*_SIGHTING)
+        with cached(devices.agg(F.count("*").alias("start_count"))) as starts:
+            known = self._seen.look_up(starts, before=batch_id)
+            known = known.where(on_days(distinct_days(starts)))
+            self._seen.put(starts.select(*_SIGHTING).subtract(known), batch_id)
+            newcomers = self._seen.changes(batch_id).withColumn("device_count", F.lit(1))
+            self.counts.add(stack(starts, newcomers), batch_id)

@@ -1,29 +1,30 @@
 """The real-time ad jobs, all behind a fraud blacklist that updates itself.
 
 Lines must arrive in the order of ``received_at``. The rule that bans users is told in
-:mod:`tillhouse.operators.clicks`; it makes no difference where Spark cuts the stream.
+:mod:`tillhouse.operators.clicks`; it makes no difference where Spark cuts the stream. A batch looks
+up and writes only the keys that its own clicks touch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import distinct_days
 from tillhouse.functions.periods import seconds
+from tillhouse.functions.sums import total
 from tillhouse.operators import clicks
 from tillhouse.operators.clicks import BAN_THRESHOLD, PLACE_AD, USER_AD
-from tillhouse.session import run_together
+from tillhouse.session import run_for_each, run_together
 from tillhouse.sources.day_table import DayTable, unshuffled
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, cached, no_rows
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.targets import Target
 from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.click_trend import ClickTrend
-from tillhouse.streaming.runner import cached, start_batches
+from tillhouse.streaming.runner import start_batches
 
 # The tables that the whole job publishes.
 AD_TABLES = {
@@ -35,12 +36,26 @@ AD_TABLES = {
         click_date date, province string, rank int, ad_id string, click_count bigint""",
     "ad_click_trend": "click_minute timestamp_ntz, ad_id string, click_count bigint",
 }
+# Bans that others keep. A null time leaves that end of a ban open.
+OUTSIDE_BANS = "user_id string, banned_from timestamp_ntz, banned_until timestamp_ntz"
 
+# Gives the outside bans as they stand at the time of the call.
+BanSource = Callable[[], DataFrame]
+
+_PROVINCE = ("click_date", "province")
+_PROVINCE_AD = (*_PROVINCE, "ad_id")
+_BARRED = "user_id string, batch_end timestamp_ntz"
+_OUTCOMES = "user_id string, accepted_clicks bigint, refused_outside bigint, refused_by_rule bigint"
 _ACCEPTED_CLICKS = """
     msg_id bigint, click_date date, province string, city string, user_id string, ad_id string,
     dt date, batch bigint"""
 
 
+def bans_in_folder(folder: Folder) -> BanSource:
+    """Outside bans kept as Parquet files, which may be added and removed while a job runs."""
+    return lambda: folder.spark.read.schema(OUTSIDE_BANS).parquet(folder.path)
+
+
 @dataclass(frozen=True)
 class JudgedBatch:
     """A batch of the stream, after the blacklist has been brought up to date with it."""
@@ -49,29 +64,38 @@ class JudgedBatch:
     lines: DataFrame
     # Lines counted by minute, user, ad, place and five-second slot; malformed ones have no date.
     tallies: DataFrame
-    click_dates: list[date]
+    # The rule's bans of the batch's users, and their slots that began under an outside ban.
     blacklist: DataFrame
+    barred: DataFrame
 
-    def accepted_tallies(self) -> DataFrame:
-        """The tallies of the clicks that the blacklist lets through."""
-        well_formed = self.tallies.where(F.col("click_date").isNotNull())
-        return clicks.not_yet_banned(well_formed, self.blacklist)
-
-    def outcome_in(self, table: VersionedTable) -> DataFrame:
-        """The rows of the batch's click dates, as the batch has left them in ``table``."""
-        return table.read(self.click_dates, before=self.number + 1)
+    def accepted(self, rows: DataFrame) -> DataFrame:
+        """Those of the batch's clicks, or of its tallies, that no ban refuses."""
+        allowed = clicks.not_yet_banned(rows.where(F.isnotnull("click_date")), self.blacklist)
+        return allowed.join(self.barred, self.barred.columns, "left_anti")
 
 
 class ClickGate:
-    """Keeps the ``blacklist``, and the ``user_counts`` of accepted clicks that feed it."""
+    """Keeps the ``blacklist``, and the ``user_counts`` of accepted clicks that feed it.
 
-    def __init__(self, folder: Folder, threshold: int = BAN_THRESHOLD) -> None:
+    Any ``outside_bans`` are read afresh for every batch and never written to. Clicks that they
+    refuse do not count towards the rule.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        threshold: int = BAN_THRESHOLD,
+        *,
+        outside_bans: BanSource | None = None,
+    ) -> None:
         if threshold < 1:
             raise ValueError(f"the ban threshold must be at least 1, not {threshold}")
         self.folder = folder
         self.threshold = threshold
-        self.blacklist = self._table("ad_blacklist")
-        self.user_counts = self._table("ad_user_counts", "click_date")
+        self.outside_bans = outside_bans
+        self._published: dict[str, KeyedTable] = {}
+        self._barred = VersionedTable(folder / "barred_slots", _BARRED)
+        self._open_tables()
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of click lines."""
@@ -82,64 +106,99 @@ class ClickGate:
         # Tallying first leaves a few rows of a robot's clicks before anything is keyed by user.
         keys = (*USER_AD, "province", "city", "click_minute", clicks.batch_end())
         with cached(clicks.count_clicks(clicks.inspect_clicks(lines), *keys)) as tallies:
-            dates = distinct_days(tallies, "click_date")
-            extended = clicks.extend_blacklist(
-                self.blacklist.read(before=batch_id),
-                self.user_counts.read(dates, before=batch_id),
-                tallies.where(F.col("click_date").isNotNull()),
-                self.threshold,
-            )
-            self.blacklist.write(extended, batch_id)
-            blacklist = self.blacklist.read(before=batch_id + 1)
-            self._follow_up(JudgedBatch(batch_id, lines, tallies, dates, blacklist))
+            well_formed = tallies.where(F.isnotnull("click_date"))
+            barred = self._barred_slots(well_formed, batch_id)
+            banned = self.blacklist.look_up(well_formed, before=batch_id)
+            judged = well_formed.join(barred, barred.columns, "left_anti")
+            earlier = self.user_counts.look_up(well_formed, before=batch_id)
+            self.blacklist.put(clicks.new_bans(banned, earlier, judged, self.threshold), batch_id)
+            blacklist = banned.union(self.blacklist.changes(batch_id))
+            self._follow_up(JudgedBatch(batch_id, lines, tallies, blacklist, barred))
+
+    def _open_tables(self) -> None:
+        """Jobs that keep more tables extend this, and ``_follow_up`` to fill them."""
+        self.blacklist = self._table("ad_blacklist", ("user_id",))
+        self.user_counts = self._table("ad_user_counts", USER_AD)
 
     def _follow_up(self, batch: JudgedBatch) -> None:
-        """Bring everything behind the blacklist up to date. Jobs that keep more extend this."""
-        self.user_counts.add(batch.accepted_tallies(), USER_AD, batch.number, batch.click_dates)
+        self.user_counts.add(batch.accepted(batch.tallies), batch.number)
+
+    def _barred_slots(self, tallies: DataFrame, batch_id: int) -> DataFrame:
+        """Stored with the batch, so that a replay decides alike even if the bans were edited."""
+        if self.outside_bans is None:
+            return no_rows(self.folder.spark, self._barred.schema)
+        self._barred.write(clicks.barred_slots(tallies, self.outside_bans()), batch_id)
+        return self._barred.read(before=batch_id + 1)
 
     def _together(self, batch: JudgedBatch, *steps: Callable[[JudgedBatch], None]) -> None:
         run_together(self.folder.spark, *(partial(step, batch) for step in steps))
 
-    def _table(self, name: str, day_column: str | None = None) -> VersionedTable:
-        return VersionedTable(self.folder / name, AD_TABLES[name], day_column)
+    def _table(self, name: str, keys: Sequence[str], found_by: Sequence[str] = ()) -> KeyedTable:
+        self._published[name] = KeyedTable(self.folder / name, AD_TABLES[name], keys, found_by)
+        return self._published[name]
 
 
 class ClickFilter(ClickGate):
     """A gate that also passes the accepted clicks on, into folders by day of arrival and batch."""
 
-    def __init__(self, folder: Folder, threshold: int = BAN_THRESHOLD) -> None:
-        super().__init__(folder, threshold)
-        self._passed = DayTable(folder / "accepted", _ACCEPTED_CLICKS, ("dt", "batch"), unshuffled)
-
     def accepted_clicks(self) -> DataFrame:
         """All clicks accepted so far."""
         return self._passed.read().drop("dt", "batch")
 
+    def _open_tables(self) -> None:
+        super()._open_tables()
+        place = self.folder / "accepted"
+        self._passed = DayTable(place, _ACCEPTED_CLICKS, ("dt", "batch"), unshuffled)
+
     def _follow_up(self, batch: JudgedBatch) -> None:
         self._together(batch, super()._follow_up, self._pass_on)
 
     def _pass_on(self, batch: JudgedBatch) -> None:
-        parsed = clicks.parse_clicks(batch.lines).select("*", clicks.batch_end())
-        accepted = clicks.not_yet_banned(parsed, batch.blacklist)
+        accepted = batch.accepted(clicks.parse_clicks(batch.lines).select("*", clicks.batch_end()))
         place = {"dt": F.to_date("received_at"), "batch": F.lit(batch.number)}
         self._passed.replace_present(accepted.withColumns(place))
 
 
+class ClickAudit(ClickGate):
+    """A gate that also accounts for every click: accepted, or refused by which kind of ban."""
+
+    def outcomes(self) -> DataFrame:
+        """Each user's clicks by outcome, and when the rule banned them, if it did."""
+        return self._outcomes.read().join(self.blacklist.read(), "user_id", "left")
+
+    def _open_tables(self) -> None:
+        super()._open_tables()
+        self._outcomes = KeyedTable(self.folder / "outcomes", _OUTCOMES, ["user_id"])
+
+    def _follow_up(self, batch: JudgedBatch) -> None:
+        self._together(batch, super()._follow_up, self._account)
+
+    def _account(self, batch: JudgedBatch) -> None:
+        well_formed = batch.tallies.where(F.isnotnull("click_date"))
+        outcomes = clicks.click_outcomes(well_formed, batch.blacklist, batch.barred)
+        self._outcomes.add(outcomes, batch.number)
+
+
 class AdRanking(ClickGate):
     """A gate that also keeps ``running_counts`` by place and each province's ``top_ads``."""
 
-    def __init__(self, folder: Folder, threshold: int = BAN_THRESHOLD) -> None:
-        super().__init__(folder, threshold)
-        self.running_counts = self._table("ad_running_counts", "click_date")
-        self.top_ads = self._table("ad_province_top", "click_date")
+    def _open_tables(self) -> None:
+        super()._open_tables()
+        self.running_counts = self._table("ad_running_counts", PLACE_AD, found_by=_PROVINCE_AD)
+        self.top_ads = self._table("ad_province_top", (*_PROVINCE, "rank"), found_by=_PROVINCE)
 
     def _follow_up(self, batch: JudgedBatch) -> None:
         self._together(batch, super()._follow_up, self._rank_ads)
 
     def _rank_ads(self, batch: JudgedBatch) -> None:
-        self.running_counts.add(batch.accepted_tallies(), PLACE_AD, batch.number, batch.click_dates)
-        ranking = clicks.province_top_ads(batch.outcome_in(self.running_counts))
-        self.top_ads.write(ranking, batch.number)
+        """Counts only grow, so the new leaders are among the old ones and the ads just clicked."""
+        self.running_counts.add(batch.accepted(batch.tallies), batch.number)
+        changed = self.running_counts.changes(batch.number)
+        clicked = self.running_counts.look_up(changed, before=batch.number + 1)
+        leaders = self.top_ads.look_up(changed, before=batch.number)
+        others = leaders.join(changed, list(_PROVINCE_AD), "left_anti")
+        ranking = clicks.province_top_ads(clicked.unionByName(others, allowMissingColumns=True))
+        self.top_ads.put(ranking, batch.number)
 
 
 class AdClickJob(AdRanking):
@@ -150,9 +209,14 @@ class AdClickJob(AdRanking):
     """
 
     def __init__(
-        self, folder: Folder, threshold: int = BAN_THRESHOLD, target: Target | None = None
+        self,
+        folder: Folder,
+        threshold: int = BAN_THRESHOLD,
+        target: Target | None = None,
+        *,
+        outside_bans: BanSource | None = None,
     ) -> None:
-        super().__init__(folder, threshold)
+        super().__init__(folder, threshold, outside_bans=outside_bans)
         self.target = target
         self.last_hour = ClickTrend(folder / "last_hour")
         self.malformed = VersionedTable(folder / "malformed", "line_count bigint")
@@ -160,7 +224,7 @@ class AdClickJob(AdRanking):
     def _follow_up(self, batch: JudgedBatch) -> None:
         self._together(batch, super()._follow_up, self._move_trend, self._count_malformed)
         if self.target is not None:
-            self._publish(batch, self.target)
+            run_for_each(self.folder.spark, partial(self._publish, batch), AD_TABLES)
 
     def _move_trend(self, batch: JudgedBatch) -> None:
         # A slot lies within one step of the trend, so its start can stand for all of its arrivals.
@@ -169,20 +233,12 @@ class AdClickJob(AdRanking):
         self.last_hour.advance(tallies, tallies.select("received_at"), batch.number)
 
     def _count_malformed(self, batch: JudgedBatch) -> None:
-        dropped = batch.tallies.where(F.col("click_date").isNull())
-        self.malformed.add(dropped.selectExpr("click_count AS line_count"), (), batch.number)
-
-    def _publish(self, batch: JudgedBatch, target: Target) -> None:
-        def upsert(name: str, table: VersionedTable, *keys: str) -> None:
-            touched = [key for key in keys if key in batch.tallies.columns]
-            changed = batch.outcome_in(table).join(batch.accepted_tallies(), touched, "left_semi")
-            target.upsert(name, changed.select(*table.schema.names), keys)
-
-        run_together(
-            self.folder.spark,
-            lambda: upsert("ad_blacklist", self.blacklist, "user_id"),
-            lambda: upsert("ad_user_counts", self.user_counts, *USER_AD),
-            lambda: upsert("ad_running_counts", self.running_counts, *PLACE_AD),
-            lambda: upsert("ad_province_top", self.top_ads, "click_date", "province", "rank"),
-            lambda: target.replace("ad_click_trend", self.last_hour.trend.read()),
-        )
+        dropped = batch.tallies.where(F.isnull("click_date")).select("click_count")
+        counts = self.malformed.read(before=batch.number).union(dropped)
+        self.malformed.write(counts.agg(total("line_count").alias("line_count")), batch.number)
+
+    def _publish(self, batch: JudgedBatch, name: str) -> None:
+        if table := self._published.get(name):
+            self.target.upsert(name, table.changes(batch.number), table.keys)
+        else:
+            self.target.replace(name, self.last_hour.trend.read())

@@ -9,14 +9,14 @@ from tillhouse.operators.extracts import order_lines, placed_orders, within_orde
 from tillhouse.operators.sales_breakdowns import hourly_category_sales
 from tillhouse.operators.trade_details import identified, sku_dimension
 from tillhouse.sources.files import TableSource
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, cached
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import CATEGORY_TABLES
-from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.runner import start_batches
 
 _HOURLY_SALES = """
     hour_start timestamp_ntz, category1_id bigint, order_count bigint, line_count bigint,
-    amount decimal(38,2), month date"""
+    amount decimal(38,2)"""
 
 
 class CategorySales:
@@ -29,7 +29,7 @@ class CategorySales:
     def __init__(self, folder: Folder, source: TableSource) -> None:
         self.folder = folder
         self.source = source
-        self._sales = VersionedTable(folder / "sales", _HOURLY_SALES, "month")
+        self._sales = KeyedTable(folder / "sales", _HOURLY_SALES, ["hour_start", "category1_id"])
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of orders."""
@@ -42,13 +42,9 @@ class CategorySales:
         lines = within_order_ids(identified(self.source.table("order_detail")), placed)
         listed = sku_dimension(*map(self.source.table, ("sku_info", *CATEGORY_TABLES)))
         sales = hourly_category_sales(order_lines(placed, lines), listed.where(on_days(days)))
-        self._sales.add(
-            sales.withColumn("month", F.trunc(F.to_date("hour_start"), "month")),
-            keys=("month", "hour_start", "category1_id"),
-            version=batch_id,
-            days={day.replace(day=1) for day in days},
-        )
+        with cached(sales) as gains:
+            self._sales.add(gains, batch_id)
 
     def hourly_sales(self) -> DataFrame:
         """The sales of every hour and top category so far."""
-        return self._sales.read().drop("month")
+        return self._sales.read()

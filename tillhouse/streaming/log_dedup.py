@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import distinct_days, shift
+from tillhouse.days import distinct_days, on_days, shift
 from tillhouse.functions.text import digest
 from tillhouse.operators.grouping import stack
 from tillhouse.session import run_together
-from tillhouse.sources.day_table import DayTable, balanced
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.versioned_table import VersionedTable
-from tillhouse.streaming.runner import cached, start_batches
+from tillhouse.sources.day_table import DayTable
+from tillhouse.sources.folders import Folder, cached
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.streaming.runner import start_batches
 
 REDELIVERY_DAYS = 2
 
+_SEEN = "digest binary, dt date"
 _KEPT = "dt date, line string, log_id bigint, batch bigint"
 
 
@@ -22,13 +23,13 @@ class LogDeduplicator:
     """Keeps a line once a day, unless it also came on one of the ``memory_days`` days before.
 
     A line that keeps coming thus stays suppressed. Lines must arrive in the order of ``dt``. Only
-    their digests are remembered and compared, and a batch reads just the days that it can repeat.
+    their digests are remembered and compared, and a batch looks up and adds just its own.
     """
 
     def __init__(self, folder: Folder, memory_days: int = REDELIVERY_DAYS) -> None:
         self.folder = folder
         self.memory_days = memory_days
-        self._seen = VersionedTable(folder / "seen", "digest binary, dt date", "dt", balanced)
+        self._seen = KeyedTable(folder / "seen", _SEEN, ["digest", "dt"], found_by=["digest"])
         self._kept = DayTable(folder / "kept", _KEPT, ("dt", "batch"))
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -41,12 +42,12 @@ class LogDeduplicator:
         recent = {shift(day, -back) for day in days for back in range(self.memory_days + 1)}
         copies = lines.dropna(subset="line").groupBy(digest("line").alias("digest"), "dt")
         with cached(copies.agg(F.min("log_id").alias("log_id"))) as sightings:
-            fresh = self._fresh(sightings, self._seen.read(recent, before=batch_id))
+            remembered = self._seen.look_up(sightings, before=batch_id).where(on_days(recent))
+            fresh = self._fresh(sightings, remembered)
             kept = lines.join(fresh, "log_id", "left_semi").withColumn("batch", F.lit(batch_id))
-            seen = stack(self._seen.read(days, before=batch_id), sightings)
             run_together(
                 self.folder.spark,
-                lambda: self._seen.write(seen, batch_id),
+                lambda: self._seen.put(sightings, batch_id),
                 lambda: self._kept.replace_present(kept),
             )
 
@@ -56,11 +57,10 @@ class LogDeduplicator:
 
     def _fresh(self, sightings: DataFrame, remembered: DataFrame) -> DataFrame:
         """The batch's ``sightings`` that follow no recent one of the same line."""
-        relevant = remembered.join(sightings, "digest", "left_semi")
         # Remembered sightings have no log_id and so come first within their day.
         last_seen = F.lag("dt").over(Window.partitionBy("digest").orderBy("dt", "log_id"))
         return (
-            stack(relevant, sightings)
+            stack(remembered, sightings)
             .withColumn("gap", F.datediff("dt", last_seen))
             .where(F.isnotnull("log_id") & (F.isnull("gap") | (F.col("gap") > self.memory_days)))
         )

@@ -8,9 +8,9 @@ from tillhouse.functions.periods import monday, seconds
 from tillhouse.operators.grouping import stack
 from tillhouse.session import run_together
 from tillhouse.sources.day_table import DayTable
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, cached
 from tillhouse.sources.versioned_table import VersionedTable
-from tillhouse.streaming.runner import cached, start_batches
+from tillhouse.streaming.runner import start_batches
 
 PAYMENT_TERM_SECONDS = 30 * 60
 

@@ -27,18 +27,24 @@ class LogRouter:
     """
 
     def __init__(
-        self, folder: Folder, classify: Classifier = "keyword", kafka_servers: str | None = None
+        self,
+        folder: Folder,
+        classify: Classifier = "keyword",
+        kafka_servers: str | None = None,
+        **kafka_options: str,
     ) -> None:
         self.folder = folder
         self.classify = classify
         self.kafka_servers = kafka_servers
+        self.kafka_options = kafka_options
         self._output = (folder / "lines").path
 
     def start(self, collected: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         routed = route_lines(collected, self.classify)
         if self.kafka_servers:
-            return start_writer(topic_writer(routed, self.kafka_servers), self.folder, every)
+            sender = topic_writer(routed, self.kafka_servers, **self.kafka_options)
+            return start_writer(sender, self.folder, every)
         writer = routed.writeStream.format("parquet").option("path", self._output)
         return start_writer(writer.partitionBy("topic", "dt"), self.folder, every)
 

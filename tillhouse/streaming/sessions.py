@@ -1,36 +1,32 @@
 """Keeping device sessions up to date from a stream of uploads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import distinct_days
-from tillhouse.functions.periods import DAY_MS
+from tillhouse.functions.periods import DAY_MS, round_down
 from tillhouse.operators.sessions import SESSION_GAP_MS, join_pieces, session_pieces
-from tillhouse.sources.day_table import balanced
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.versioned_table import VersionedTable
-from tillhouse.streaming.runner import cached, start_batches
+from tillhouse.sources.folders import Folder, cached
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.streaming.runner import start_batches
 
+_DEVICE_DAY = ("mid_id", "day_ms")
 _DAY_SESSIONS = """
     mid_id string, first_ms bigint, last_ms bigint, upload_count bigint, event_count bigint,
-    day date"""
-
-# Uploads with a wild clock are filed under the first or the last of this many days from 1970 on.
-_CALENDAR_DAYS = 50_000
+    day_ms bigint"""
 
 
 class Sessionizer:
     """Keeps each device's sessions, which end after ``gap_ms`` without an upload.
 
-    Sessions are stored day by day, and a batch rewrites only the days that it has uploads of. No
-    watermark is needed, so no upload is ever too late to extend or join the sessions around it.
+    Sessions are stored by device and day, and a batch rewrites only those that it has uploads of.
+    No watermark is needed, so no upload is ever too late to extend or join the sessions around it.
     """
 
     def __init__(self, folder: Folder, gap_ms: int = SESSION_GAP_MS) -> None:
         self.folder = folder
         self.gap_ms = gap_ms
-        self._by_day = VersionedTable(folder / "sessions", _DAY_SESSIONS, "day", balanced)
+        self._by_day = KeyedTable(folder / "sessions", _DAY_SESSIONS, _DEVICE_DAY)
 
     def start(self, event_lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
@@ -38,22 +34,16 @@ class Sessionizer:
 
     def process(self, event_lines: DataFrame, batch_id: int) -> None:
         """Merge one batch of uploads into the stored sessions."""
-        dated = session_pieces(event_lines, self.gap_ms).withColumn("day", _day_of("first_ms"))
-        with cached(dated) as pieces:
-            stored = self._by_day.read(distinct_days(pieces, "day"), before=batch_id)
-            merged = join_pieces(stored.unionByName(pieces), self.gap_ms, ["day", "mid_id"])
-            self._by_day.write(merged, batch_id)
+        day_ms = round_down(F.col("first_ms"), DAY_MS)
+        with cached(session_pieces(event_lines, self.gap_ms).withColumn("day_ms", day_ms)) as new:
+            pieces = self._by_day.look_up(new, before=batch_id).unionByName(new)
+            self._by_day.put(join_pieces(pieces, self.gap_ms, _DEVICE_DAY), batch_id)
 
     def sessions(self) -> DataFrame:
         """All sessions as they would stand if the stream ended now, joined across midnight."""
-        stored = self._by_day.read().drop("day")
+        stored = self._by_day.read().drop("day_ms")
         begins_early = F.pmod("first_ms", F.lit(DAY_MS)) < self.gap_ms
         ends_late = F.pmod("last_ms", F.lit(DAY_MS)) > DAY_MS - self.gap_ms
         near_midnight = begins_early | ends_late
         joined = join_pieces(stored.where(near_midnight), self.gap_ms)
         return stored.where(~near_midnight).unionByName(joined)
-
-
-def _day_of(time_ms: str) -> Column:
-    day = F.least(F.greatest(F.floor(F.col(time_ms) / DAY_MS), F.lit(0)), F.lit(_CALENDAR_DAYS))
-    return F.date_from_unix_date(day.cast("int"))
