@@ -5,10 +5,11 @@ from datetime import UTC
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import at, day, frame, order, order_line, plan_of, rows_of
 from tillhouse.days import DayRange
-from tillhouse.plans.trade import extract
+from tillhouse.plans import trade
 from tillhouse.sources.jdbc import Database, JdbcTables, JdbcTarget
 from tillhouse.sources.kafka import click_lines
 
@@ -45,6 +46,10 @@ def source(spark, database):
     return JdbcTables(database, snapshot_day=day(0))
 
 
+def served(database: Database) -> list[tuple]:
+    return rows_of(database.read("served"), "ad", "brand", "n")
+
+
 def test_tables_are_read_in_parallel_and_whole(source):
     lines = source.table("order_detail")
     assert "numPartitions=3" in plan_of(lines)
@@ -54,11 +59,12 @@ def test_tables_are_read_in_parallel_and_whole(source):
 
 def test_daily_extracts_from_a_database(source):
     days = DayRange.of(day(0))
-    lines = extract(source, "order_detail", days)
+    lines = trade.extract(source, "order_detail", days)
     assert rows_of(lines, "sku_id", "user_id") == [(1, 8), (4, 8), (7, 8), (99, 8)]
     assert "*GreaterThanOrEqual(ORDER_ID,2)" in plan_of(lines)
-    assert rows_of(extract(source, "order_info", days), "id", "dt") == [(1, day(0)), (2, day(0))]
-    assert rows_of(extract(source, "user_info", days), "id", "dt") == [(1, day(0))]
+    orders = trade.extract(source, "order_info", days)
+    assert rows_of(orders, "id", "dt") == [(1, day(0)), (2, day(0))]
+    assert rows_of(trade.extract(source, "user_info", days), "id", "dt") == [(1, day(0))]
 
 
 def test_upsert_and_replace(spark, database):
@@ -66,21 +72,50 @@ def test_upsert_and_replace(spark, database):
     target.upsert("served", frame(spark, SERVED, [("a", None, 1), ("a", 1, 1)]), keys)
     for _ in range(2):
         target.upsert("served", frame(spark, SERVED, [("a", None, 2), ("b", 1, 2)]), keys)
-        assert rows_of(database.read("served")) == [("a", None, 2), ("a", 1, 1), ("b", 1, 2)]
+        assert served(database) == [("a", None, 2), ("a", 1, 1), ("b", 1, 2)]
 
     target.replace("served", frame(spark, SERVED, [("c", 3, 3)]))
-    assert rows_of(database.read("served")) == [("c", 3, 3)]
+    assert served(database) == [("c", 3, 3)]
     tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'")
     assert rows_of(tables, "TABLENAME") == [("SERVED",)]
 
 
+def test_text_keys_may_be_of_any_length_or_null(spark, database):
+    ads = [None, "", "null", "x" * 40_000, "x" * 40_000 + "y"]
+    for n in (1, 2):
+        rows = frame(spark, SERVED, [(ad, 1, n) for ad in ads])
+        JdbcTarget(database).upsert("served", rows, ["ad"])
+    assert served(database) == [(ad, 1, 2) for ad in ads]
+
+
+def test_reruns_from_a_database_leave_stored_snapshots_alone(source, database, warehouse):
+    database.execute(
+        """CREATE TABLE sku_info (
+             id BIGINT, spu_id BIGINT, price DECIMAL(16, 2), sku_name CLOB, sku_desc CLOB,
+             weight DOUBLE, tm_id BIGINT, category3_id BIGINT, create_time TIMESTAMP)""",
+        "INSERT INTO sku_info (id) VALUES (1)",
+        "INSERT INTO base_category1 (id) VALUES (1)",
+    )
+    names = ["user_info", "sku_info", "base_category1"]
+    for first, last in [(0, 0), (1, 1), (2, 2), (0, 2), (1, 1)]:
+        days = DayRange(day(first), day(last))
+        trade.import_tables(warehouse, JdbcTables(database, days.last), days, names)
+        trade.load_staged(warehouse, days, names)
+        trade.clean_details(warehouse, days)
+        database.execute(*(f"UPDATE {name} SET id = id + 1" for name in names))
+
+    layers = (warehouse.staged_trade, warehouse.raw_trade)
+    for table in [*(layer[name] for layer in layers for name in names), warehouse.trade[names[0]]]:
+        assert rows_of(table.read(), "dt", "id") == [(day(0), 1), (day(1), 2), (day(2), 3)]
+
+
 def test_a_refused_upsert_leaves_the_table_as_it_was(spark, database):
     target = JdbcTarget(database)
     target.upsert("served", frame(spark, SERVED, [("a", 1, 1)]), ["ad"])
     database.execute('ALTER TABLE served ADD CHECK ("n" > 0)')
     with pytest.raises(Py4JJavaError):
         target.upsert("served", frame(spark, SERVED, [("a", 1, -1)]), ["ad"])
-    assert rows_of(database.read("served")) == [("a", 1, 1)]
+    assert served(database) == [("a", 1, 1)]
 
 
 def test_a_table_name_cannot_smuggle_in_sql(spark, database):
@@ -90,7 +125,10 @@ def test_a_table_name_cannot_smuggle_in_sql(spark, database):
 
 def test_kafka_records_become_click_lines_on_the_utc_clock(spark):
     sent = at(0, hours=1, milliseconds=5)
-    records = [(partition, 7, "好".encode(), sent.replace(tzinfo=UTC)) for partition in (0, 1)]
-    columns = "partition int, offset bigint, value binary, timestamp timestamp"
+    records = [(partition, 7, "好".encode(), sent.replace(tzinfo=UTC), 1) for partition in (0, 1)]
+    columns = "partition int, offset bigint, value binary, timestamp timestamp, timestampType int"
     lines = click_lines(frame(spark, columns, records))
     assert rows_of(lines) == [(7, "好", sent), (2**48 + 7, "好", sent)]
+    stamped_by_sender = [(*record[:-1], 0) for record in records]
+    with pytest.raises(SparkRuntimeException, match="LogAppendTime"):
+        click_lines(frame(spark, columns, stamped_by_sender)).collect()

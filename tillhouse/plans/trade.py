@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, DayRange, RunDays, distinct_days
+from tillhouse.days import ALL_DAYS, DayRange, RunDays, distinct_days, on_days
 from tillhouse.functions.sums import money_total, total
 from tillhouse.operators import extracts, trade_reports, trade_summaries
 from tillhouse.operators.grouping import stack
@@ -32,6 +32,10 @@ def run_trade(
     """
     spark, days = warehouse.spark, DayRange.of(days)
 
+    def take_in(names: Sequence[str]) -> None:
+        import_tables(warehouse, source, days, names)
+        load_staged(warehouse, days, names)
+
     def export(*names: str) -> None:
         if target is not None:
             export_reports(warehouse, target, days, names)
@@ -47,14 +51,17 @@ def run_trade(
         write_brand_repurchase(warehouse, days)
         export("brand_repurchase")
 
-    import_tables(warehouse, source, days)
-    load_staged(warehouse, days)
+    others = ([name] for name in TRADE_TABLES if name not in CATEGORY_TABLES)
+    run_for_each(spark, take_in, [*others, CATEGORY_TABLES])
     clean_details(warehouse, days)
     run_together(spark, follow_users, follow_products)
 
 
 def extract(source: TableSource, name: str, days: DayRange) -> DataFrame:
-    """What table ``name`` contributes to each of ``days``: changes, new rows or a full copy."""
+    """What table ``name`` contributes to each of ``days``: changes, new rows or a full copy.
+
+    Categories have no days of their own, and come back as they are.
+    """
     table = source.table(name)
     if name == "order_info":
         return extracts.changed_orders(table, days)
@@ -64,9 +71,7 @@ def extract(source: TableSource, name: str, days: DayRange) -> DataFrame:
         return extracts.order_lines(orders, lines)
     if name == "payment_info":
         return extracts.dated_payments(table, days)
-    if name in SNAPSHOT_TABLES:
-        return table.where(days.holds())
-    return extracts.daily_copies(table, distinct_days(source.table("sku_info").where(days.holds())))
+    return table.where(days.holds()) if name in SNAPSHOT_TABLES else table
 
 
 def import_tables(
@@ -75,23 +80,37 @@ def import_tables(
     days: RunDays = None,
     names: Sequence[str] = tuple(TRADE_TABLES),
 ) -> None:
-    """Stage the daily extracts of the named tables as tab-separated files."""
-    days = DayRange.of(days)
+    """Stage the daily extracts of the named tables as tab-separated files.
+
+    Categories are copied for each day with products. A table that knows only its present rows
+    cannot give a past day back, so it fills days without a copy and leaves stored copies alone.
+    """
+    days, product_days = DayRange.of(days), []
+    if any(name in CATEGORY_TABLES for name in names):
+        product_days = distinct_days(extract(source, "sku_info", days))
 
     def stage(name: str) -> None:
-        warehouse.staged_trade[name].replace_days(extract(source, name, days), days)
+        staged, rows = warehouse.staged_trade[name], extract(source, name, days)
+        if name in CATEGORY_TABLES:
+            rows = extracts.daily_copies(rows, product_days)
+        if source.keeps_history(name):
+            staged.replace_days(rows, days)
+        else:
+            staged.replace_present(rows.where(~on_days(staged.stored_days(days))))
 
     run_for_each(warehouse.spark, stage, names)
 
 
-def load_staged(warehouse: Warehouse, days: RunDays = None) -> None:
-    """Load the staged files of all eight trade tables into the typed raw tables."""
+def load_staged(
+    warehouse: Warehouse, days: RunDays = None, names: Sequence[str] = tuple(TRADE_TABLES)
+) -> None:
+    """Load the staged files of the trade tables into the typed raw tables."""
     days = DayRange.of(days)
 
     def load(name: str) -> None:
         warehouse.raw_trade[name].replace_days(warehouse.staged_trade[name].read(days), days)
 
-    run_for_each(warehouse.spark, load, TRADE_TABLES)
+    run_for_each(warehouse.spark, load, names)
 
 
 def clean_details(

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.schemas import SNAPSHOT_TABLES, TRADE_TABLES
+from tillhouse.sources.schemas import CATEGORY_TABLES, SNAPSHOT_TABLES, TRADE_TABLES
 
-# Spark would store text as a large object, which databases can neither index nor compare.
-_TEXT_KEY_TYPE = "VARCHAR(255)"
+# Spark stores text as a large object, which databases can neither index nor compare. Keys with
+# text in them are therefore matched by their SHA-256, in a column of this name.
+_KEY_DIGEST = "key_digest"
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,8 @@ class Database:
 class JdbcTables:
     """The trade tables of a database, each read in parallel over ranges of its ``id``.
 
-    A live database holds only the present users and products. Unless those tables have a ``dt``,
-    they are taken as the copy of ``snapshot_day``.
+    A live database holds only the present users, products and categories. Unless the first two have
+    a ``dt``, they are taken as the copy of ``snapshot_day``.
     """
 
     database: Database
@@ -69,12 +70,18 @@ class JdbcTables:
         """The table with its declared columns and types."""
         declared = StructType.fromDDL(TRADE_TABLES[name])
         rows = self.database.read(name, **self._id_ranges(name))
-        if name in SNAPSHOT_TABLES and "dt" not in map(str.lower, rows.columns):
+        if name in SNAPSHOT_TABLES and not self.keeps_history(name):
             rows = rows.withColumn("dt", F.lit(self.snapshot_day))
         return rows.select(
             *(F.col(column.name).cast(column.dataType).alias(column.name) for column in declared)
         )
 
+    def keeps_history(self, name: str) -> bool:
+        """Whether the table can still tell what it held on a past day."""
+        if name in SNAPSHOT_TABLES:
+            return "dt" in map(str.lower, self.database.read(name).columns)
+        return name not in CATEGORY_TABLES
+
     def _id_ranges(self, name: str) -> dict[str, object]:
         ends = f"(SELECT min(id) AS low_id, max(id) AS high_id FROM {name}) id_range"
         low, high = self.database.read(ends).first()
@@ -90,16 +97,20 @@ class JdbcTables:
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """Serving tables in a database. A missing table is created. Text keys hold 255 characters.
+    """Serving tables in a database. A missing table is created.
 
     Tasks fill a staging table, and one transaction then applies it, so readers see all of a change
-    or none of it.
+    or none of it. A table with text among its keys, of any length, gains the column ``key_digest``;
+    that is the one to index.
     """
 
     database: Database
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Overwrite the rows of ``table`` whose ``keys`` occur in ``rows`` and insert the rest."""
+        if any(kind == "string" for name, kind in rows.dtypes if name in keys):
+            texts = F.array(*(F.col(key).cast("string") for key in keys))
+            rows, keys = rows.withColumn(_KEY_DIGEST, F.sha2(F.to_json(texts), 256)), [_KEY_DIGEST]
         has_null = rows.agg(*(F.bool_or(F.isnull(key)).alias(key) for key in keys)).first()
 
         def matches(key: str) -> str:
@@ -109,7 +120,7 @@ class JdbcTarget:
             return f"({old} = {new}{both_null})"
 
         same_key = " AND ".join(map(matches, keys))
-        with self._staged(table, rows, keys) as staging:
+        with self._staged(table, rows) as staging:
             self.database.execute(
                 f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
                 self._insert(table, staging, rows.columns),
@@ -117,17 +128,16 @@ class JdbcTarget:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``table`` hold exactly ``rows``."""
-        with self._staged(table, rows, keys=()) as staging:
+        with self._staged(table, rows) as staging:
             insert = self._insert(table, staging, rows.columns)
             self.database.execute(f"DELETE FROM {table}", insert)
 
     @contextmanager
-    def _staged(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
         if not re.fullmatch(r"\w+(\.\w+)?", table):
             raise ValueError(f"{table!r} is not a plain table name")
-        text_keys = [name for name, kind in rows.dtypes if kind == "string" and name in keys]
-        types = ", ".join(f"{name} {_TEXT_KEY_TYPE}" for name in text_keys)
-        options = {"createTableColumnTypes": types} if types else {}
+        digest_type = {"createTableColumnTypes": f"{_KEY_DIGEST} VARCHAR(64)"}
+        options = digest_type if _KEY_DIGEST in rows.columns else {}
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         self.database.write(rows.limit(0), table, "ignore", **options)
         self.database.write(rows.limit(0), staging, "errorifexists", **options)
