@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, click, frame, numbered, rows_of, run_sql
+from tests.support import at, click, day, frame, numbered, rows_of, run_sql
 from tillhouse.days import latest_day, shift
 from tillhouse.models import churn, click_through, demand
 from tillhouse.models.click_fraud import fraud_scores
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators.clicks import parse_clicks
 from tillhouse.queries import all_queries, behaviour, devices, names_with_sql, sales, with_terms
 from tillhouse.queries.inputs import Inputs
@@ -76,6 +77,15 @@ def test_churn_ignores_what_follows_the_cutoff(spark, data_root):
     assert with_future == without
 
 
+def test_churn_learns_from_weeks_long_past(spark):
+    def probability(old_days: range) -> float:
+        rows = [("now", day(0)), *((f"m{n}", day(old)) for n in range(9) for old in old_days)]
+        scored = churn.churn_probabilities(frame(spark, "mid_id string, dt date", rows), day(0))
+        return scored.first().churn_probability
+
+    assert probability(range(-700, -699)) > 0.9 > 0.5 > probability(range(-700, -200, 7))
+
+
 def test_click_chances_beat_the_overall_click_rate(spark, large_dir):
     scored = behaviour.product_click_model(spark, large_dir).toPandas()
     usual_rate = sql_table(large_dir, IMPRESSIONS).query("not held_out").clicked.mean()
@@ -182,6 +192,34 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert hits(ranked) >= 2 * hits(popular)
 
 
+def test_recommendations_equal_scoring_every_product_for_every_buyer(spark):
+    random = Random(6)
+    purchases = [(random.randrange(40), int(random.paretovariate(0.4)) % 70) for _ in range(700)]
+    purchases += [(99, sku) for sku in range(66)]
+    orders, buyers = Counter(purchases), defaultdict(set)
+    for user, sku in orders:
+        buyers[sku].add(user)
+
+    def standing(user: int, sku: int) -> tuple:
+        shared = {own: len(buyers[own] & buyers[sku]) for own in buyers if user in buyers[own]}
+        scores = [
+            orders[user, own] * (both / ((len(buyers[own]) + 3) * len(buyers[sku]) ** 0.25))
+            for own, both in shared.items()
+            if both > 1
+        ]
+        return -max(scores, default=0), -len(buyers[sku]), sku
+
+    expected = [
+        (user, rank, sku)
+        for user in sorted({user for user, _ in orders})
+        for rank, (*_, sku) in enumerate(
+            sorted(standing(user, sku) for sku in buyers if user not in buyers[sku])[:3], 1
+        )
+    ]
+    table = frame(spark, "user_id bigint, sku_id bigint", purchases)
+    assert rows_of(recommend(table, size=3)) == expected
+
+
 def test_buyers_of_a_small_catalogue_get_all_that_they_lack(spark, awkward_dir):
     ranked, _, _ = recommended(spark, awkward_dir)
     assert 0 < max(map(len, ranked.values())) < 10

@@ -1,25 +1,25 @@
 """Predicting which recently active devices will stay away for a week.
 
-A device's recent days are packed into the bits of one number, so a single aggregation gives its
-features at every cutoff. A logistic regression learns from the weeks before the cutoff, whose
-outcomes are known by then.
+A device's recent days are packed into the bits of one number, from which its features follow. A
+logistic regression learns from every earlier week of the logs, whose outcome is known by then.
 """
 
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.days import day_literal
 from tillhouse.functions.sums import total
 from tillhouse.sources.folders import materialize
 
 HORIZON_DAYS = 7
 RECENT_DAYS = 14
 
+# The longest of the spans over which a feature counts active days.
 _MEMORY_DAYS = 28
-_TRAINING_WEEKS = 3
 
 
 def churn_probabilities(starts: DataFrame, cutoff: date) -> DataFrame:
@@ -28,28 +28,39 @@ def churn_probabilities(starts: DataFrame, cutoff: date) -> DataFrame:
     ``churn_probability`` depends on no later row. ``churned`` tells whether the device did in fact
     stay away after the cutoff, for judging the model.
     """
-    days_back = F.datediff(F.lit(cutoff), "dt")
-    remembered = days_back.between(0, _MEMORY_DAYS + HORIZON_DAYS * _TRAINING_WEEKS - 1)
-    day_bit = F.when(remembered, F.call_function("shiftleft", F.lit(1).cast("bigint"), days_back))
-    devices = materialize(
+    states = materialize(_weekly_states(starts, cutoff), "device-history")
+    probability = _fit(_describe(states.where("week > 0").drop("mid_id", "week")))
+    scored = _describe(states.where("week = 0")).withColumn("churn_probability", probability)
+    return scored.select("mid_id", "idle_days", "churned", "churn_probability")
+
+
+def _weekly_states(starts: DataFrame, cutoff: date) -> DataFrame:
+    """Each device as it stood at ``cutoff`` and any number of weeks before, if active near then.
+
+    Bit ``n`` of ``days`` tells whether it was active ``n`` days earlier, ``age`` counts the days
+    since it was first seen, and ``churned`` is about the week that followed.
+    """
+    back = F.datediff(day_literal(cutoff), "dt")
+    # Everything after the cutoff is week -1.
+    week = F.greatest(F.floor(back / HORIZON_DAYS), F.lit(-1)).cast("int").alias("active_week")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(back, HORIZON_DAYS))
+    judged = F.col("active_week") + 1
+    informed = F.sequence(judged - _MEMORY_DAYS // HORIZON_DAYS, judged)
+    is_past = F.col("active_week") >= F.col("week")
+    moved = F.expr(f"shiftleft(days, (active_week - week) * {HORIZON_DAYS})")
+    return (
         starts.where(F.col("mid_id").isNotNull())
-        .groupBy("mid_id")
+        .groupBy("mid_id", week)
+        .agg(F.bit_or(day_bit).alias("days"), F.max(back).alias("back"))
+        .withColumn("back", F.max("back").over(Window.partitionBy("mid_id")))
+        .withColumn("week", F.explode(informed))
+        .groupBy("mid_id", "week")
         .agg(
-            F.bit_or(day_bit).alias("days"),
-            F.max(days_back).alias("age"),
-            (F.min(days_back) >= 0).alias("churned"),
-        ),
-        "device-history",
-    )
-    past_cutoffs = [HORIZON_DAYS * week for week in range(1, _TRAINING_WEEKS + 1)]
-    week_after = F.expr(f"shiftright(days, back - {HORIZON_DAYS})")
-    examples = devices.withColumn("back", F.explode(F.lit(past_cutoffs))).select(
-        F.expr("shiftright(days, back)").alias("days"),
-        F.expr("age - back").alias("age"),
-        (_active_days(week_after, HORIZON_DAYS) == 0).alias("churned"),
+            F.bit_or(F.when(is_past, moved)).alias("days"),
+            F.max(F.col("back") - F.col("week") * HORIZON_DAYS).alias("age"),
+            F.every(is_past).alias("churned"),
+        )
     )
-    probability = _fit(_describe(examples)).alias("churn_probability")
-    return _describe(devices).select("mid_id", "idle_days", "churned", probability)
 
 
 def _active_days(days: Column, within: int) -> Column:

@@ -26,7 +26,7 @@ _CONVINCING_DEVIATIONS = 3
 def daily_demand(sold_lines: DataFrame, listed_skus: DataFrame) -> DataFrame:
     """The distinct ``orders`` per day and top category: a small table, whatever the sales."""
     return (
-        with_snapshot(sold_lines, "sku_id", listed_skus, "category1_id")
+        with_snapshot(sold_lines, "sku_id", listed_skus, "category1_id", spread_by="order_id")
         .where(F.col("category1_id").isNotNull())
         .groupBy("category1_id", "dt")
         .agg(F.count_distinct("order_id").alias("orders"))

@@ -1,56 +1,42 @@
 """Recommending products that a buyer has not bought yet.
 
-This is an item-based nearest-neighbour model (Deshpande and Karypis, 2004). Two products are alike
-when the same buyers buy them close together, and a product scores by its likeness to what the buyer
-has bought. Popularity ranks everything else, so every product has a place in every buyer's ranking,
-and the top of that ranking is found exactly. Every purchase is learned from, and the work grows
-with the purchases, never with buyers times products.
+This is an item-based model (Deshpande and Karypis, 2004). Two products are alike when several buyers
+have bought both, at any time, and a product scores by its strongest likeness to one that the buyer
+has, times how often they ordered that one. Popularity ranks everything else. So every product has a
+place in every buyer's ranking, and the top of that ranking is found exactly, without scoring every
+product for every buyer.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import stack, top_per_group, with_parts
+from tillhouse.operators.baskets import bought_together
+from tillhouse.operators.grouping import stack, top_per_group, with_group_totals, with_lookup
 from tillhouse.operators.ordering import with_total_before
-from tillhouse.sources.folders import materialize
-
-# The model's shape: how many of a buyer's next products count as bought close to one, and how many
-# of the products most like it receive a share of its score.
-CONTEXT = 15
-NEIGHBOURS = 30
+from tillhouse.sources.folders import Passes, materialize
 
 # Likeness is shrunk for products with few buyers, and discounted for those that everybody buys.
-_PRIOR_BUYERS = 10
+_PRIOR_BUYERS = 3
 _POPULARITY_DISCOUNT = 0.25
 
-_PRODUCTS_PER_TASK = 100_000
-
 
 def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
     """Each buyer's ``size`` best products among those that only others have bought, by ``rank``."""
     bought = materialize(
         purchases.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "sku_id")
-        .agg(F.min("create_time").alias("first_time"), F.count("*").alias("orders")),
+        .agg(F.count("*").alias("orders")),
         "bought",
     )
     # From here on a product goes by its place in the order of popularity.
     products = materialize(_by_popularity(bought), "products")
-    owned = materialize(bought.join(products, "sku_id"), "owned")
-
-    similar = owned.join(materialize(_neighbours(owned), "neighbours"), "place").select(
-        "user_id",
-        F.col("neighbour").alias("place"),
-        (F.col("likeness") * F.col("orders")).alias("score"),
-    )
-    candidates = (
-        stack(similar, _popular(owned, size), owned.select("user_id", "place", "orders"))
-        .groupBy("user_id", "place")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.count("orders").alias("owned"))
-        .where((F.col("owned") == 0) & (F.col("place") < products.select(F.count("*")).scalar()))
-    )
-    best = top_per_group(candidates, ["user_id"], [F.desc_nulls_last("score"), "place"], size)
-    return best.join(products, "place").select("user_id", "rank", "sku_id")
+    owned = with_lookup(bought, products, ["sku_id"], spread_by="user_id")
+    owned = materialize(owned.select("user_id", "place", "orders"), "owned")
+    popular = _popular(owned, size).where(F.col("place") < products.count())
+    best = _improve(popular, owned, materialize(_likeness_lists(owned, size), "likeness"), size)
+    return with_lookup(best, products, ["place"], "user_id").select("user_id", "rank", "sku_id")
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
@@ -72,20 +58,50 @@ def _popular(owned: DataFrame, size: int) -> DataFrame:
     return anchors.select("user_id", following.alias("place"))
 
 
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """Each product's most alike products, from a window that slides over every buyer's history."""
-    # Products of one order tie in time; a hash orders them without favouring close ids.
-    in_time = ("first_time", F.xxhash64("user_id", "sku_id"))
-    context = Window.partitionBy("user_id", "part").orderBy(*in_time).rowsBetween(1, CONTEXT)
-    product = F.struct("place", "buyers")
-    close = (
-        with_parts(owned, ["user_id"], ["sku_id"], _PRODUCTS_PER_TASK)
-        .select(product.alias("a"), F.collect_list(product).over(context).alias("next"))
-        .select("a", F.explode("next").alias("b"))
-        .selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .selectExpr("a.*", "b.place AS neighbour", "b.buyers AS neighbour_buyers")
+def _likeness_lists(owned: DataFrame, size: int) -> DataFrame:
+    """All products like each product, the most alike first, in stretches of growing length."""
+    histories = owned.selectExpr("user_id AS order_id", "place AS sku_id")
+    pairs = bought_together(histories, min_baskets=2).selectExpr(
+        "pair_count",
+        """stack(2, sku_a, count_a, sku_b, count_b, sku_b, count_b, sku_a, count_a)
+           AS (place, buyers, neighbour, neighbour_buyers)""",
     )
     discount = (F.col("buyers") + _PRIOR_BUYERS) * F.pow("neighbour_buyers", _POPULARITY_DISCOUNT)
-    alike = close.groupBy(*close.columns).agg((F.count("*") / discount).alias("likeness"))
-    nearest = top_per_group(alike, ["place"], [F.desc("likeness"), "neighbour"], NEIGHBOURS)
-    return nearest.select("place", "neighbour", "likeness")
+    alike = pairs.select("place", "neighbour", (F.col("pair_count") / discount).alias("likeness"))
+    ranked = with_total_before(alike, ["place", F.desc("likeness"), "neighbour"], F.lit(1), "row")
+    ranked = with_group_totals(ranked, ["place"], "neighbour", first_row=(F.min, F.col("row")))
+    stretch = F.floor(F.log(4.0, 1 + (F.col("row") - F.col("first_row")) / size))
+    lists = materialize(ranked.select(*alike.columns, stretch.alias("stretch")), "stretches")
+    least = (F.min, F.col("likeness"))
+    return with_group_totals(lists, ["place", "stretch"], "neighbour", least=least)
+
+
+def _improve(best: DataFrame, owned: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    """Read down the lists of a buyer's products for as long as they can still change the ``best``.
+
+    This is the threshold algorithm (Fagin, Lotem and Naor, 2003): a list is closed for a buyer once
+    the rest of it must score below the last of their best products.
+    """
+    rankings, readers, reading = Passes("rankings"), Passes("open-lists"), owned
+    for stretch in count():
+        entries = lists.where(F.col("stretch") == stretch)
+        scored = reading.join(entries, "place").selectExpr(
+            "user_id", "neighbour AS place", "orders * likeness AS score"
+        )
+        candidates = (
+            stack(best, scored, owned)
+            .groupBy("user_id", "place")
+            .agg(F.max("score").alias("score"), F.count("orders").alias("owned"))
+            .where(F.col("owned") == 0)
+        )
+        order = [F.desc_nulls_last("score"), "place"]
+        best = rankings.store(top_per_group(candidates, ["user_id"], order, size))
+        to_beat = best.where(F.col("rank") == size).select("user_id", "score")
+        still_open = (
+            reading.join(entries.select("place", "least").distinct(), "place")
+            .join(to_beat, "user_id", "left")
+            .where("orders * least >= coalesce(score, 0)")
+        )
+        reading = readers.store(still_open.select(*owned.columns))
+        if reading.isEmpty():
+            return best

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.ordering import with_previous
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import Passes, cached, materialize
 
 DAMPING = 0.85
 
@@ -43,12 +43,20 @@ def page_rank(moves: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     weights that leave the smallest change, which is known as reduced rank extrapolation.
     """
     links = materialize(_links(materialize(moves, "moves"), damping), "links")
+    # Cached in the order that the joins need, the links are shuffled and sorted once for all steps.
+    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(links.repartition(tasks, "source").sortWithinPartitions("source")) as arranged:
+        return _converge(arranged, tolerance)
+
+
+def _converge(links: DataFrame, tolerance: float) -> DataFrame:
+    passes = Passes("scores")
     scores = links.where(F.isnull("share")).selectExpr("source", "1D AS score")
     names = [f"score_{step}" for step in range(_STEPS_PER_BLEND + 1)]
     results = [F.col(name) for name in names[1:]]
     changes = [F.col(after) - F.col(before) for before, after in pairwise(names)]
     while True:
-        walked = materialize(_walk(links, scores, names), "scores")
+        walked = passes.store(_walk(links, scores, names))
         weights = _best_weights(walked, changes)
         blend, blend_change = _weighted(results, weights), F.abs(_weighted(changes, weights))
         largest_change, mass, is_better = walked.agg(
@@ -89,7 +97,7 @@ def _walk(links: DataFrame, scores: DataFrame, names: Sequence[str]) -> DataFram
         kept = (f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in names[:step])
         stepped = f"1 + coalesce(sum(share * {last}), 0) AS {new}"
         walked = (
-            links.join(walked.hint("shuffle_hash"), "source")
+            links.join(walked, "source")
             .groupBy(F.col("target").alias("source"))
             .agg(*map(F.expr, (*kept, stepped)))
         )

@@ -16,7 +16,7 @@ def category_rollup(sold_lines: DataFrame, listed_skus: DataFrame) -> DataFrame:
 
     Level 0 is the whole month. Lines of unlisted SKUs form a null group at levels 1 to 3.
     """
-    lines = with_snapshot(sold_lines, "sku_id", listed_skus, *_CATEGORY_IDS)
+    lines = with_snapshot(sold_lines, "sku_id", listed_skus, *_CATEGORY_IDS, spread_by="order_id")
     order = ("mn", "user_id", "order_id")
     levels = [[*order, *_CATEGORY_IDS[:depth]] for depth in range(len(_CATEGORY_IDS) + 1)]
     node = ("mn", "level", *_CATEGORY_IDS)
@@ -37,7 +37,7 @@ def category_rollup(sold_lines: DataFrame, listed_skus: DataFrame) -> DataFrame:
 
 def hourly_category_sales(sold_lines: DataFrame, listed_skus: DataFrame) -> DataFrame:
     """Orders, lines and amount per hour and top category, which is null for unlisted SKUs."""
-    lines = with_snapshot(sold_lines, "sku_id", listed_skus, "category1_id")
+    lines = with_snapshot(sold_lines, "sku_id", listed_skus, "category1_id", spread_by="order_id")
     return lines.groupBy(slot_start("create_time", 3600).alias("hour_start"), "category1_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count("*").alias("line_count"),
@@ -66,7 +66,7 @@ def repurchase_intervals(sold_lines: DataFrame, listed_skus: DataFrame) -> DataF
     """
     buyer = Window.partitionBy("user_id", "category1_id").orderBy("dt")
     histogram = (
-        with_snapshot(sold_lines, "sku_id", listed_skus, "category1_id")
+        with_snapshot(sold_lines, "sku_id", listed_skus, "category1_id", spread_by="order_id")
         .select("user_id", "category1_id", "dt")
         .dropna()
         .distinct()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import with_group_totals
-from tillhouse.sources.folders import materialize
+from tillhouse.operators.grouping import with_group_totals, with_lookup
+from tillhouse.sources.folders import Passes, materialize
 
 _JUMPS_PER_PASS = 3
 
@@ -33,12 +33,13 @@ def comment_threads(comments: DataFrame) -> DataFrame:
         "if(known_id IS NULL, 0L, 1L) AS depth",
         "known_id IS NULL AS at_root",
     )
-    pointers = materialize(pointers, "ancestors")
+    passes = Passes("ancestors")
+    pointers = passes.store(pointers)
 
     waiting = pointers.where(~F.col("at_root")).count()
     reach = 1
     while waiting:
-        pointers = materialize(_jump(pointers), "ancestors")
+        pointers = passes.store(_jump(pointers))
         reach *= _JUMPS_PER_PASS + 1
         state = pointers.selectExpr("count_if(NOT at_root)", "max(if(at_root, depth, -1))").first()
         waiting, deepest = state
@@ -61,7 +62,7 @@ def _jump(pointers: DataFrame) -> DataFrame:
     onward = pointers.toDF("ancestor", "next_ancestor", "next_depth", "next_at_root")
     moving = pointers.where(~F.col("at_root"))
     for _ in range(_JUMPS_PER_PASS):
-        moving = moving.join(onward, "ancestor").selectExpr(
+        moving = with_lookup(moving, onward, ["ancestor"], spread_by="comment_id").selectExpr(
             "comment_id",
             "next_ancestor AS ancestor",
             "depth + next_depth AS depth",

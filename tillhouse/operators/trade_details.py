@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sums import line_amount, money_total
+from tillhouse.operators.grouping import with_lookup
 
 CATEGORY_COLUMNS = (
     "category3_id",
@@ -42,13 +43,18 @@ def sku_dimension(
     return listed.select(*own, *CATEGORY_COLUMNS, "create_time", "dt")
 
 
-def with_snapshot(rows: DataFrame, key: str, snapshots: DataFrame, *columns: str) -> DataFrame:
+def with_snapshot(
+    rows: DataFrame, key: str, snapshots: DataFrame, *columns: str, spread_by: str | None = None
+) -> DataFrame:
     """Add ``columns`` of the snapshot row that ``key`` names on each row's day, or nulls.
 
-    Snapshots grow with the shop, so Spark chooses the join from their size. Should it shuffle,
-    the day spreads a best seller over tasks and adaptive execution splits what is still too big.
+    Snapshots grow with the shop, so Spark chooses the join from their size. Where a key can have
+    many rows a day, as a best seller has sold lines, name a column to ``spread_by``.
     """
-    return rows.join(snapshots.select(F.col("id").alias(key), "dt", *columns), [key, "dt"], "left")
+    own = snapshots.select(F.col("id").alias(key), "dt", *columns)
+    if spread_by:
+        return with_lookup(rows, own, [key, "dt"], spread_by)
+    return rows.join(own, [key, "dt"], "left")
 
 
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
