@@ -1,12 +1,13 @@
 """Estimates keep their error bounds on inputs too large for a sketch to hold exactly."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.support import day, rows_of, run_sql
+from tests.support import day, plan_of, rows_of, run_sql
 from tillhouse.days import ALL_DAYS, DayRange
 from tillhouse.operators import sketches
 from tillhouse.plans.devices import write_device_sketches
@@ -88,3 +89,13 @@ def test_audience_overlap_of_nested_crossing_and_separate_audiences(spark):
         assert (reach_a, reach_b) == pytest.approx((len(a), len(b)), rel=0.03)
         assert shared == pytest.approx(len(a & b), abs=0.02 * len(a | b))
         assert 0 <= shared <= min(reach_a, reach_b)
+
+
+def test_more_ads_make_more_groups_and_every_pair_is_still_returned(spark):
+    clicks = spark.range(100).selectExpr("string(id) AS ad_id", "string(id % 7) AS user_id")
+    overlap = sketches.audience_overlap(clicks, ads_per_group=5)
+    assert rows_of(overlap, "ad_a", "ad_b", "shared_users") == [
+        (a, b, int(a) % 7 == int(b) % 7) for a, b in combinations(sorted(map(str, range(100))), 2)
+    ]
+    plan = plan_of(overlap)
+    assert re.search(r"pmod\(hash\(ad_id#\d+, 42\), 21\)", plan) and "HashJoin" not in plan

@@ -149,4 +149,4 @@ def test_the_day_of_a_price_change_belongs_to_the_week_after(ask):
         order_info=[order(offset, 7, at(offset)) for offset in units],
         order_detail=[order_line(offset, 5, sku_num=count) for offset, count in units.items()],
     )
-    assert rows_of(response) == [(5, day(0), Decimal(9), Decimal(5), 3, 30)]
+    assert rows_of(response) == [(5, day(0), Decimal(9), Decimal(5), 3, 30, 7, 7, 3 / 7, 30 / 7)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sums import line_amount, money_total, total
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.trade_details import identified
+from tillhouse.sources.folders import materialize
 
 
 def daily_discounts(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,15 +42,24 @@ def daily_discounts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def price_change_response(skus: DataFrame, sold_lines: DataFrame, days: int = 7) -> DataFrame:
     """Each change of a product's price, with its units in the ``days`` before and from then on.
 
+    Near the first and the last day of all sales a window is cut short, so compare the daily units.
+    They are per day that the window really covers, and null if it covers none.
     Prices and daily sales go on one timeline per product, which holds two rows a day at most.
     """
     prices = skus.where(F.col("price").isNotNull()).selectExpr("id AS sku_id", "dt", "price")
     sales = sold_lines.groupBy("sku_id", "dt").agg(total("sku_num").alias("units"))
+    sales = materialize(sales, "daily-sales")
+    first_sale, last_sale = sales.selectExpr("string(min(dt))", "string(max(dt))").first()
     timeline = Window.partitionBy("sku_id").orderBy("day")
 
     def units(first: int, last: int) -> Column:
         return F.coalesce(F.sum("units").over(timeline.rangeBetween(first, last)), F.lit(0))
 
+    def covered(first: int, last: int) -> Column:
+        start = F.greatest(F.date_add("dt", first), F.lit(first_sale).cast("date"))
+        end = F.least(F.date_add("dt", last), F.lit(last_sale).cast("date"))
+        return F.greatest(F.datediff(end, start) + 1, F.lit(0)) if first_sale else F.lit(0)
+
     earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
     return (
         stack(prices, sales)
@@ -61,6 +71,10 @@ def price_change_response(skus: DataFrame, sold_lines: DataFrame, days: int = 7)
             F.col("price").alias("new_price"),
             units(-days, -1).alias("units_before"),
             units(0, days - 1).alias("units_after"),
+            covered(-days, -1).alias("days_before"),
+            covered(0, days - 1).alias("days_after"),
         )
         .where(F.col("new_price") != F.col("old_price"))
+        .withColumn("daily_units_before", F.try_divide("units_before", "days_before"))
+        .withColumn("daily_units_after", F.try_divide("units_after", "days_after"))
     )

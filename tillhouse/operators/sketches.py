@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.days import DayRange
 from tillhouse.functions.periods import monday
 from tillhouse.functions.text import as_integer
+from tillhouse.sources.folders import materialize
 
 # 2**15 registers or hashes give a standard error of 0.6%.
 _DISTINCT_LOG_SIZE = 15
 # A quantile sketch of this size misplaces a rank by less than 0.1%.
 _QUANTILE_SIZE = 4096
-# Ads are dealt into this many groups, and each two groups are compared in a task of their own.
-_AD_GROUPS = 8
 
 
 def device_sketches(starts: DataFrame) -> DataFrame:
@@ -85,24 +84,27 @@ def heavy_clickers(clicks: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def audience_overlap(clicks: DataFrame) -> DataFrame:
+def audience_overlap(clicks: DataFrame, ads_per_group: int = 16) -> DataFrame:
     """For every two ads, the estimated size of each audience and of the part they share.
 
     The clicks are read once, into one theta sketch per ad. The report has a row per pair of ads, so
-    comparing sketches costs only what it returns, however many users there are.
+    comparing sketches costs only what it returns, however many users there are. Ads are dealt into
+    groups of about ``ads_per_group``, and each two groups meet under a key of their own.
     """
+    sketch = F.theta_sketch_agg("user_id", _DISTINCT_LOG_SIZE).alias("sketch")
+    sketches = materialize(clicks.groupBy("ad_id").agg(sketch), "audiences")
+    groups = sketches.count() // ads_per_group + 1
     audiences = (
-        clicks.groupBy("ad_id")
-        .agg(F.theta_sketch_agg("user_id", _DISTINCT_LOG_SIZE).alias("sketch"))
-        .withColumn("reach", F.theta_sketch_estimate("sketch"))
-        .withColumn("own_group", F.pmod(F.hash("ad_id"), F.lit(_AD_GROUPS)))
-        .withColumn("other_group", F.explode(F.lit(list(range(_AD_GROUPS)))))
+        sketches.withColumn("reach", F.theta_sketch_estimate("sketch"))
+        .withColumn("own_group", F.pmod(F.hash("ad_id"), F.lit(groups)))
+        .withColumn("other_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     )
     left = audiences.toDF("ad_a", "sketch_a", "reach_a", "group_a", "group_b")
     right = audiences.toDF("ad_b", "sketch_b", "reach_b", "group_b", "group_a")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    # Spark does not see how the copies enlarge a side. A merge join can spill, whatever its size.
     return (
-        left.join(right.hint("shuffle_hash"), ["group_a", "group_b"])
+        left.join(right.hint("merge"), ["group_a", "group_b"])
         .where(F.col("ad_a") < F.col("ad_b"))
         .withColumn("shared_users", F.least(shared, "reach_a", "reach_b"))
         .select("ad_a", "ad_b", "reach_a", "reach_b", "shared_users")
