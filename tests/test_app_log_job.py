@@ -9,7 +9,6 @@ from tests.support import (
     data_files,
     day,
     event,
-    forget_last_commit,
     frame,
     numbered,
     rows_of,
@@ -18,10 +17,11 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.days import ALL_DAYS
-from tillhouse.plans import app_log, raw_logs
+from tillhouse.plans import app_log, devices, raw_logs
 from tillhouse.queries import duckdb_sql
 from tillhouse.sources.files import FileTables
 from tillhouse.sources.schemas import EVENT_TOPIC, START_TOPIC
+from tillhouse.sources.versioned_table import VersionedTable
 
 
 def deliver(inbox: Path, topic: str, offset: int, name: str, text: str) -> None:
@@ -67,6 +67,13 @@ def test_a_rerun_without_rows_empties_its_day_in_every_event_table(spark, wareho
         assert rows_of(warehouse.events[name].read(), "dt") == [(day(0),)]
 
 
+def test_a_rerun_leaves_no_event_of_a_kind_that_is_gone(spark, warehouse):
+    for events in ([event("ad"), event("praise")], [event("ad")]):
+        lines = frame(spark, "event_log", [(1, upload(*events), day(0))])
+        app_log.write_base_events(warehouse, day(0), lines=lines)
+    assert rows_of(warehouse.base_events.read(), "event_name") == [("ad",)]
+
+
 def test_an_append_that_was_cut_short_is_completed(spark, warehouse):
     lines = numbered([("same", day(0)), ("same", day(0)), ("other", day(1))])
     table = warehouse.raw_logs[START_TOPIC]
@@ -96,10 +103,36 @@ def test_each_log_file_is_loaded_once(warehouse, tmp_path):
     everything = [*first_file, (day(0), "late"), (day(1), "next day")]
     assert loaded(ALL_DAYS) == everything
 
-    forget_last_commit(warehouse.root / "loads" / START_TOPIC)
     assert loaded(day(1)) == loaded(day(0)) == loaded(day(9)) == everything
     assert rows_of(raw_logs.raw_log_volumes(warehouse, ALL_DAYS)) == [
         (EVENT_TOPIC, day(1), 1, 1, 6),
         (START_TOPIC, day(0), 4, 3, 12),
         (START_TOPIC, day(1), 1, 1, 8),
     ]
+
+
+def test_ids_rise_across_a_late_file_a_crash_and_a_rerun(warehouse, tmp_path, monkeypatch):
+    inbox, write = tmp_path / "in box", VersionedTable.write
+
+    def crash_before_the_last_step(table, rows):
+        if table.folder.path.endswith("free_id"):
+            raise ConnectionError
+        write(table, rows)
+
+    def arrive(offset: int, name: str, *versions: str) -> None:
+        text = "\n".join(start_line(f"m{offset}", vn=version) for version in versions)
+        deliver(inbox, START_TOPIC, offset, name, text)
+        raw_logs.load_log_files(warehouse, inbox, day(offset))
+
+    arrive(0, "z.log", "1.0", "1.1")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(VersionedTable, "write", crash_before_the_last_step)
+        arrive(0, "a [late] 100% é.log", "2.0")
+    arrive(1, "z.log", "3.0")
+    raw_logs.load_log_files(warehouse, inbox, ALL_DAYS)
+
+    app_log.write_starts(warehouse, ALL_DAYS)
+    versions = dict(rows_of(warehouse.starts.read(), "log_id", "version_name"))
+    assert list(versions.values()) == ["1.0", "1.1", "2.0", "3.0"]
+    devices.update_device_profiles(warehouse, day(0))
+    assert rows_of(devices.current_device_profiles(warehouse), "version_name") == [("2.0",)]

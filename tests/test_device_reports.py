@@ -66,8 +66,8 @@ def activity() -> list[tuple]:
 
 @pytest.mark.parametrize(("report", "arguments", "column", "counts"), CASES)
 def test_all_days_and_a_few_match_brute_force(spark, activity, report, arguments, column, counts):
-    expected = []
-    for today in sorted({active for _, active in activity}):
+    expected, active_days = [], {active for _, active in activity}
+    for today in map(day, range(-12, 70)):
         history = defaultdict(set)
         for device, active in activity:
             if active <= today:
@@ -75,8 +75,10 @@ def test_all_days_and_a_few_match_brute_force(spark, activity, report, arguments
         expected.append((today, sum(counts(*entry, today) for entry in history.items())))
     assert any(count for _, count in expected)
 
-    table, some = frame(spark, "mid_id string, dt date", activity), DayRange(day(48), day(50))
-    assert rows_of(report(*arguments).run(table), "dt", column) == expected
+    table, some = frame(spark, "mid_id string, dt date", activity), DayRange(day(22), day(50))
+    assert rows_of(report(*arguments).run(table), "dt", column) == [
+        row for row in expected if row[0] in active_days
+    ]
     assert rows_of(report(*arguments).run(table, some), "dt", column) == [
         row for row in expected if row[0] in some
     ]

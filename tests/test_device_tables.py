@@ -1,12 +1,22 @@
 """The stored tables of devices: rollups, first days, profiles and late lines."""
 
+import re
+
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, data_files, day, frame, numbered, rows_of, start_line
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    day,
+    frame,
+    numbered,
+    plan_of,
+    rows_of,
+    start_line,
+)
 from tillhouse.days import ALL_DAYS, DayRange, distinct_days
 from tillhouse.operators.device_reports import NIGHTLY_REPORTS
-from tillhouse.operators.device_rollups import daily_summary, joined_values, weekly_summary
+from tillhouse.operators.device_rollups import GRAINS, daily_values, joined_values
 from tillhouse.operators.starts import start_details
 from tillhouse.plans import app_log, devices, late_logs, raw_logs
 from tillhouse.queries import duckdb_sql
@@ -23,30 +33,47 @@ def start_log(spark, lines, first_id=1):
     return frame(spark, "start_log", numbered(lines, first_id))
 
 
-def test_values_are_distinct_sorted_and_never_split(spark):
+def roll_up(warehouse, lines, days=ALL_DAYS):
+    """Run the rollups for ``days``, and show the weeks."""
+    starts = start_details(start_log(warehouse.spark, lines))
+    app_log.write_active_days(warehouse, days, starts=starts)
+    app_log.write_active_periods(warehouse, days)
+    tables = (warehouse.active_devices["week"], warehouse.device_values["week"])
+    return joined_values(*(table.read() for table in tables), "week")
+
+
+def test_values_are_distinct_sorted_and_never_split(warehouse):
     lines = [
         (start_line("m", md="b|a", uid="7"), day(0)),
         (start_line("m", md="a", uid=""), day(6)),
     ]
-    week = weekly_summary(daily_summary(start_details(start_log(spark, lines * 2))))
-    assert rows_of(joined_values(week), "period", "model", "user_id", "area") == [
+    assert rows_of(roll_up(warehouse, lines * 2), "period", "model", "user_id", "area") == [
         ("2025-01-06_2025-01-12", "a|b|a", "|7", "")
     ]
 
 
 @pytest.mark.parametrize("busy_device", ["farm", None])
-def test_a_busy_device_is_stored_in_parts_and_shown_whole(spark, busy_device):
-    times = [str(n) for n in range(600)]
+def test_a_busy_device_has_one_row_and_its_values_are_spread(warehouse, busy_device):
+    times = [str(n) for n in range(25_000)]
     lines = [(start_line(busy_device, t=time, ar="XA"), day(0)) for time in times]
-    lines += [(start_line(busy_device, t="0"), day(1)), (start_line("m", t="1"), day(0))]
-    daily = daily_summary(start_details(start_log(spark, lines)), lines_per_part=50)
-    week = weekly_summary(daily)
-
-    assert week.agg(F.max(F.size("app_time"))).first()[0] < 100
-    assert set(rows_of(joined_values(week), "mid_id", "area", "app_time")) == {
+    lines += [(start_line(busy_device, t="0"), day(1)), (start_line("m"), day(0))]
+    assert set(rows_of(roll_up(warehouse, lines), "mid_id", "area", "app_time")) == {
         (busy_device, "XA", "|".join(sorted(times))),
-        ("m", "", "1"),
+        ("m", "", ""),
     }
+    assert [warehouse.active_devices[grain].read().count() for grain in GRAINS] == [3, 2, 2]
+    plan = plan_of(daily_values(start_details(start_log(warehouse.spark, lines[:9]))))
+    assert re.search(r"hashpartitioning\(.*value#", plan) and "collect_" not in plan
+
+
+def test_a_night_adds_only_new_values_and_a_rerun_takes_old_ones_back(warehouse):
+    lines = [(start_line("m", md=model), day(n)) for model, n in [("a", 0), ("a", 1), ("b", 1)]]
+    values = warehouse.device_values["week"]
+    roll_up(warehouse, [*lines, (start_line("m", md="wrong"), day(0))], day(0))
+    files = data_files(values.folder)
+    assert rows_of(roll_up(warehouse, lines, day(1)), "model") == [("a|b|wrong",)]
+    assert files < data_files(values.folder) and rows_of(values.read([day(1)]), "value") == [("b",)]
+    assert rows_of(roll_up(warehouse, [], day(0)), "model") == [("a|b",)]
 
 
 def test_a_run_replaces_only_its_own_day_week_and_month(spark, warehouse):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, rows_of
 from tillhouse.operators import ordering
-from tillhouse.operators.grouping import top_per_group, with_group_totals, with_parts
+from tillhouse.operators.grouping import top_per_group, with_group_totals, with_lookup
 from tillhouse.queries import all_queries, duckdb_sql
 
 SIZE = 3000
@@ -69,11 +69,12 @@ def test_salted_group_totals(rows):
     assert rows_of(result, "key", "time", "total", "first") == rows_of(expected)
 
 
-def test_only_large_groups_are_split_into_parts(rows):
-    sizes = rows_of(with_parts(rows, ["key"], ["time"], 400).groupBy("key", "part").count())
-    assert {key for key, part, _ in sizes if part} == {"hot"}
-    assert sum(size for *_, size in sizes) == SIZE
-    assert max(size for *_, size in sizes) < 500
+def test_a_salted_lookup_spreads_a_hot_key(spark, rows, many_tasks):
+    names = frame(spark, "key string, name string", [("hot", "H"), ("a", "A"), ("unused", "U")])
+    result = with_lookup(rows.hint("merge"), names, ["key"], "time")
+    assert rows_of(result) == rows_of(rows.join(names, "key", "left"))
+    per_task = result.groupBy(F.spark_partition_id().alias("task")).agg(F.count("name"))
+    assert max(count for _, count in per_task.collect()) < SIZE / 10
 
 
 def test_top_rows_are_cut_before_the_shuffle(rows, capsys):

@@ -4,6 +4,7 @@ All lines here, and the ways in which they are corrupted, are made up for the te
 """
 
 import json
+import re
 from random import Random
 
 import pytest
@@ -12,6 +13,8 @@ from tests.support import day, event, frame, numbered, plan_of, rows_of, start_l
 from tillhouse.functions.sql_functions import register_sql_functions
 from tillhouse.operators.events import base_events, envelopes, event_table, event_table_from_lines
 from tillhouse.operators.starts import parse_starts
+from tillhouse.plans import app_log
+from tillhouse.sources.day_table import DayTable
 from tillhouse.sources.files import FileTables
 from tillhouse.sources.schemas import EVENT_FIELDS
 
@@ -28,6 +31,7 @@ ODD_OBJECTS = [
     '{"mid": "a"},{"mid": "b"}',
     '{"mid": "a"},"uid": "b"',
     '{"mid": "a"}]}',
+    '{"mid":"a"},{"_end_of_text":true}]}junk',
     '{"mid": "a",}',
     "{'mid': 'a'}",
     '{"mid": "a", "x": NaN}',
@@ -71,6 +75,11 @@ def log_table(spark, lines):
     return frame(spark, "event_log", numbered([(line, day(0)) for line in lines], first=0))
 
 
+def parses_of_every_row(table) -> int:
+    """The JSON parses in a plan, without those in a branch that only odd lines take."""
+    return re.sub("CASE WHEN.*", "", plan_of(table)).count("from_json")
+
+
 def parsed(text: str | None) -> dict | None:
     def refuse(constant):
         raise ValueError(constant)
@@ -175,14 +184,47 @@ def test_long_texts_stay_whole(spark):
 
 def test_a_filter_on_a_field_does_not_parse_again(spark, awkward_dir):
     starts = parse_starts(FileTables(spark, awkward_dir).table("start_log"), ["mid_id", "area"])
-    assert plan_of(starts.where("mid_id != '' AND area = 'XA'")).count("from_json") == 1
+    filtered = starts.where("mid_id != '' AND area = 'XA'")
+    assert plan_of(filtered).count("from_json") == plan_of(starts).count("from_json")
+    assert parses_of_every_row(filtered) == 1
+
+
+def test_the_base_table_parses_a_body_once(spark, awkward_dir):
+    assert parses_of_every_row(base_events(FileTables(spark, awkward_dir).table("event_log"))) == 1
+
 
+def test_an_event_table_parses_only_its_own_partition_once(spark, warehouse, monkeypatch):
+    plans = {}
 
-def test_an_event_table_parses_each_stored_event_once(spark, warehouse):
-    warehouse.base_events.replace_present(base_events(log_table(spark, [upload(SHOWN)])))
-    plan = plan_of(event_table(warehouse.base_events.read(), "comment"))
-    assert plan.count("from_json") == 1
-    assert "EqualTo(event_name,comment)" in plan
+    def note_plan(table, rows, days):
+        plans[table.folder.path] = plan_of(rows), parses_of_every_row(rows)
+
+    lines = log_table(spark, [upload(SHOWN, event("made/up"))])
+    app_log.write_base_events(warehouse, day(0), lines=lines)
+    monkeypatch.setattr(DayTable, "replace_days", note_plan)
+    monkeypatch.setattr(warehouse, "events", {"comment": warehouse.events["comment"]})
+    app_log.write_event_tables(warehouse, day(0))
+
+    ((plan, parses),) = plans.values()
+    assert re.search(r"PartitionFilters: .*kind#\d+ = comment", plan) and parses == 1
+    stored = warehouse.base_events.folder / f"dt={day(0)}"
+    assert stored.partition_values("kind") == ["display", "other"]
+
+
+@pytest.mark.parametrize("stray", ["", "7, ", '7, {"en": "ad", "en": "ad"}, '])
+@pytest.mark.parametrize("number", ["-0", "123456789012345678901234567890123456789012"])
+def test_whole_numbers_stay_as_written_whatever_lies_beside_them(spark, stray, number):
+    shown = f'{{"en": "display", "kv": {{"goodsid": {number}, "place": "[1e-0, -0]"}}}}'
+    lines = log_table(spark, [f'1|{{"cm": {{"mid": {number}}}, "et": [{stray}{shown}]}}'])
+    direct, stored = event_table_from_lines(lines, "display"), base_events(lines)
+    for table in (direct, event_table(stored, "display")):
+        assert rows_of(table, "mid_id", "goodsid", "place") == [(number, number, "[1e-0, -0]")]
+    starts = parse_starts(log_table(spark, [f'{{"mid":{number} }}']), ["mid_id"])
+    assert rows_of(starts, "mid_id") == [(number,)]
+    register_sql_functions(spark)
+    read = ("log_field(line, 'cm', 'mid')", "split_events(log_field(line, 'et', ''))")
+    device, events = lines.selectExpr(*read).first()
+    assert device == number and f'"goodsid":{number},' in events[-1].event_json
 
 
 def test_a_missing_common_field_is_null_in_a_start_and_empty_in_an_event(spark):

@@ -54,8 +54,13 @@ class DayRange:
         day = days or shift(today(), -1)
         return cls(day, day)
 
-    def __contains__(self, day: date) -> bool:
-        return self.first <= day <= self.last
+    def __contains__(self, day: date | None) -> bool:
+        return day is not None and self.first <= day <= self.last
+
+    @property
+    def is_bounded(self) -> bool:
+        """Whether both ends are given."""
+        return date.min < self.first and self.last < date.max
 
     def holds(self, column: str = "dt") -> Column:
         """Whether the date in ``column`` is one of these days."""
@@ -96,8 +101,8 @@ class DayRange:
 
 # What a job accepts as its run days; see DayRange.of.
 RunDays = DayRange | date | str | None
-# Any set of days, with or without gaps.
-Days = DayRange | Collection[date]
+# Any set of days, with or without gaps. None stands for the rows without a date.
+Days = DayRange | Collection[date | None]
 
 ALL_DAYS = DayRange()
 
@@ -106,7 +111,8 @@ def on_days(days: Days, column: str = "dt") -> Column:
     """Whether the date in ``column`` is one of ``days``."""
     if isinstance(days, DayRange):
         return days.holds(column)
-    return F.col(column).isin([day_literal(day) for day in days])
+    listed = F.col(column).isin([day_literal(day) for day in days if day])
+    return listed | F.isnull(column) if None in days else listed
 
 
 def distinct_days(rows: DataFrame, column: str = "dt") -> list[date]:

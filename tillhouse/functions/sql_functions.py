@@ -2,51 +2,56 @@
 
 from pyspark.sql import SparkSession
 
-from tillhouse.functions.strict_json import json_member_sql
+from tillhouse.functions.strict_json import (
+    ESCAPED_QUOTING,
+    guard_zeros_sql,
+    json_member_sql,
+    restore_zeros_sql,
+)
 
 # The server time and the body; null unless one pipe is left without the trailing ones.
 _HALVES = r"""get(filter(
   array(split(line, r'\|', 3)),
   parts -> get(parts, 1) != '' AND replace(coalesce(get(parts, 2), ''), '|') = ''
 ), 0)"""
-_BODY = f"get({_HALVES}, 1)"
-_LIST_IN_OBJECT = """'{"et":' || event_list || '}'"""
+_BODY = guard_zeros_sql(f"get({_HALVES}, 1)")
+_FIELD = rf"""CASE
+  WHEN section = 'cm' THEN {json_member_sql(_BODY, "cm", "map<string, string>")}[key]
+  WHEN section = '' AND key = '' THEN get({_HALVES}, 0)
+  WHEN section = 'et' AND key = '' THEN CASE
+    -- A string that merely spells out events is no event list. It needs escaped quotes to do so.
+    WHEN NOT (contains(line, r'\"') OR contains(line, r'\u0022'))
+      OR {json_member_sql(_BODY, "et", "array<string>")} IS NOT NULL
+    THEN {json_member_sql(_BODY, "et", "string")}
+  END
+END"""
 
-_LOG_FIELD = rf"""
+_LOG_FIELD = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION log_field(line STRING, section STRING, key STRING)
 RETURNS STRING
-RETURN coalesce(
-  CASE
-    WHEN section = 'cm' THEN {json_member_sql(_BODY, "cm", "map<string, string>")}[key]
-    WHEN section = '' AND key = '' THEN get({_HALVES}, 0)
-    WHEN section = 'et' AND key = '' THEN CASE
-      -- A string that merely spells out events is no event list. It needs escaped quotes to do so.
-      WHEN NOT (contains(line, r'\"') OR contains(line, r'\u0022'))
-        OR try_variant_get(try_parse_json({_BODY}), '$.et', 'array<boolean>') IS NOT NULL
-      THEN {json_member_sql(_BODY, "et", "string")}
-    END
-  END,
-  ''
-)
+RETURN coalesce({restore_zeros_sql(_FIELD)}, '')
 """
 
-_SPLIT_EVENTS = f"""
+_LIST_IN_OBJECT = guard_zeros_sql("""'{"et":' || event_list || '}'""")
+
+_SPLIT_EVENTS = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION split_events(event_list STRING)
 RETURNS ARRAY<STRUCT<event_name: STRING, event_json: STRING>>
 RETURN filter(
-  cast(
-    arrays_zip(
-      coalesce(
-        {json_member_sql(_LIST_IN_OBJECT, "et", "array<struct<en: string>>")},
-        -- A list with stray elements is read again as a variant, which turns them into nulls.
-        try_cast(
-          try_parse_json({json_member_sql(_LIST_IN_OBJECT, "et", "string")})
-          AS ARRAY<STRUCT<en: STRING>>
-        )
-      ).en,
-      from_json(event_list, 'array<string>')
+  zip_with(
+    {json_member_sql(_LIST_IN_OBJECT, "et", "array<string>")},
+    -- Without its escaped quotes, a string that spells out an event no longer looks like one.
+    if(
+      contains(event_list, r'\"') OR contains(event_list, r'\u0022'),
+      from_json(regexp_replace(event_list, r'{ESCAPED_QUOTING}', '_'), 'array<string>'),
+      array()
+    ),
+    (element, blunt) -> named_struct(
+      'event_name',
+      if(blunt NOT LIKE '{{"%', NULL, {restore_zeros_sql("from_json(element, 'en string').en")}),
+      'event_json',
+      {restore_zeros_sql("element")}
     )
-    AS ARRAY<STRUCT<event_name: STRING, event_json: STRING>>
   ),
   event -> event.event_name IS NOT NULL
 )

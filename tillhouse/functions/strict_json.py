@@ -2,14 +2,26 @@
 
 Spark's JSON readers stop at the end of the first value, so they accept a line with another line or
 any rubbish glued on. Here the text is put into an array before an end mark. It was exactly one
-value if, and only if, the mark comes out as the second of two elements.
+value if, and only if, the mark comes out as the second of two elements. The mark is drawn anew by
+every process, so no line can forge it.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+# The escapes by which a string holds a quote or a backslash.
+ESCAPED_QUOTING = r'\\(["\\]|u0022)'
 
+_END_MARK = f"_end_{secrets.token_hex(8)}"
 _BEFORE_TEXT = '{"_framed": ['
-_AFTER_TEXT = ', {"_end_of_text": true}]}'
+_AFTER_TEXT = f', {{"{_END_MARK}": true}}]}}'
+
+# Spark would respell the number -0 as 0. It passes the parser as this number and is then put back.
+_MINUS_ZERO = r"-0(?<![eE]-0)(?=\s*[,}\]])"
+_MINUS_ZERO_STAND_IN = f"-1{secrets.randbelow(10**24):024}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,26 +30,27 @@ _STRICT = {
 }
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
-    """Add ``text`` as the ``struct<members>`` called ``name``; null unless it is one JSON object.
+def with_json_object(rows: DataFrame, name: str, column: str, members: str) -> DataFrame:
+    """Add ``column`` as the ``struct<members>`` called ``name``; null unless it is one JSON object.
 
     A member or array element of the wrong shape becomes null without harming its siblings. Only
-    such texts are read a second time, as a variant, which is forgiving but slower.
+    such texts are read again, one level at a time.
     """
-    frame = f"array<struct<{members}, _end_of_text: boolean>>"
-    framed_text = F.concat(F.lit(_BEFORE_TEXT), text, F.lit(_AFTER_TEXT))
-    typed = F.from_json(framed_text, f"_framed {frame}, _misfit string", _STRICT)
-    forgiving = F.try_variant_get(F.try_parse_json("_misfit"), "$._framed", frame)
-
-    values = F.col("_framed")
-    is_one_value = (F.size(values) == 2) & F.get(values, 1)["_end_of_text"]
-    return (
-        # Behind a generator each text is parsed once. A plain projection would be copied into every
-        # later filter on one of its members.
-        rows.select("*", F.inline(F.array(typed)))
-        .withColumn("_framed", F.when(F.isnull("_misfit"), values).otherwise(forgiving))
-        .select(*rows.columns, F.when(is_one_value, F.get(values, 0)).alias(name))
+    shape = StructType.fromDDL(f"struct<{members}>")
+    frame = f"_framed array<struct<{members}, {_END_MARK}: boolean>>, _misfit string"
+    typed = F.from_json(F.concat(F.lit(_BEFORE_TEXT), column, F.lit(_AFTER_TEXT)), frame, _STRICT)
+
+    first, second = (F.get("_framed", place) for place in (0, 1))
+    plain = F.struct(*(first[key].alias(key) for key in shape.names))
+    is_one_object = F.expr(f"{_only_object_sql(column, '_none: string')} IS NOT NULL")
+    careful = F.when(is_one_object, _by_levels(F.expr(guard_zeros_sql(column)), shape))
+    value = F.when(F.isnotnull("_misfit") | F.col(column).rlike(_MINUS_ZERO), careful).when(
+        (F.size("_framed") == 2) & second[_END_MARK], F.when(first.isNotNull(), plain)
     )
+    # Behind a generator each text is parsed once. A plain projection would be copied into every
+    # later filter on one of its members.
+    parsed = rows.select("*", F.inline(F.array(typed)))
+    return parsed.select(*rows.columns, F.explode_outer(F.array(value)).alias(name))
 
 
 def json_member_sql(text: str, key: str, data_type: str) -> str:
@@ -45,13 +58,66 @@ def json_member_sql(text: str, key: str, data_type: str) -> str:
 
     It is null unless the text is one JSON object whose member fits ``data_type`` throughout.
     """
-    schema = f"_framed array<struct<{key}: {data_type}, _end_of_text: boolean>>, _misfit string"
-    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
-    typed = f"from_json('{_BEFORE_TEXT}' || {text} || '{_AFTER_TEXT}', '{schema}', map({options}))"
-    fits = "t._misfit IS NULL AND size(t._framed) = 2 AND get(t._framed, 1)._end_of_text"
-    return f"get(get(filter(array({typed}), t -> {fits}), 0)._framed, 0).{key}"
+    return f"{_only_object_sql(text, f'{key}: {data_type}')}.{key}"
+
+
+def guard_zeros_sql(text: str) -> str:
+    """SQL for JSON ``text`` in which every -0 survives parsing, for :func:`restore_zeros_sql`."""
+    return f"regexp_replace({text}, r'{_MINUS_ZERO}', '{_MINUS_ZERO_STAND_IN}')"
+
+
+def restore_zeros_sql(text: str) -> str:
+    """SQL that undoes :func:`guard_zeros_sql` in a value that was read from its result."""
+    return f"replace({text}, '{_MINUS_ZERO_STAND_IN}', '-0')"
+
+
+def blunted(text: Column) -> Column:
+    """JSON ``text`` of the same shape, in which no string can spell out an object with members.
+
+    Read as text, an object and a string that holds one look the same. After this they do not.
+    """
+    return F.regexp_replace(text, ESCAPED_QUOTING, "_")
 
 
 def text_members(*keys: str) -> str:
     """Declare struct members that take any JSON value as text."""
     return ", ".join(f"`{key}`: string" for key in keys)
+
+
+def _only_object_sql(text: str, members: str) -> str:
+    schema = f"_framed array<struct<{members}, {_END_MARK}: boolean>>, _misfit string"
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
+    typed = f"from_json('{_BEFORE_TEXT}' || {text} || '{_AFTER_TEXT}', '{schema}', map({options}))"
+    fits = f"t._misfit IS NULL AND size(t._framed) = 2 AND get(t._framed, 1).{_END_MARK}"
+    return f"get(get(filter(array({typed}), t -> {fits}), 0)._framed, 0)"
+
+
+def _by_levels(text: Column, shape: DataType) -> Column:
+    """Read the valid JSON object ``text`` as texts, and each nested object from its own text."""
+    if isinstance(shape, MapType):
+        return F.from_json(_restored(text), shape)
+
+    def nested(own: Column, blunt: Column, inner: DataType) -> Column:
+        if isinstance(inner, StringType):
+            return _restored(own)
+        return F.when(blunt.startswith('{"'), _by_levels(own, inner))
+
+    def member(both: Column, field: StructField) -> Column:
+        own, blunt, inner = both[0][field.name], both[1][field.name], field.dataType
+        if isinstance(inner, ArrayType):
+            return F.zip_with(own, blunt, lambda a, b: nested(a, b, inner.elementType))
+        return nested(own, blunt, inner)
+
+    def members(both: Column) -> Column:
+        return F.struct(*(member(both, field).alias(field.name) for field in shape))
+
+    as_texts = ", ".join(
+        f"`{field.name}` {'array<string>' if isinstance(field.dataType, ArrayType) else 'string'}"
+        for field in shape
+    )
+    both = F.array(F.from_json(text, as_texts), F.from_json(blunted(text), as_texts))
+    return F.transform(F.array(both), members)[0]
+
+
+def _restored(text: Column) -> Column:
+    return F.replace(text, F.lit(_MINUS_ZERO_STAND_IN), F.lit("-0"))

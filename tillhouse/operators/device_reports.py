@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, DayRange
+from tillhouse.days import ALL_DAYS, DayRange, day_literal
 from tillhouse.functions.periods import monday, span_label, sunday
+from tillhouse.operators.grouping import stack
 
 IDLE_DAYS = 7
 
@@ -45,14 +46,18 @@ class Report:
         return counts.select("dt", *self.columns)
 
     def run(self, activity: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The report for each of ``days`` that has any activity."""
+        """The report for ``days``, as :func:`count_devices` chooses them."""
         return self.from_counts(count_devices(activity, self.measures, days))
 
 
 def count_devices(
     activity: DataFrame, measures: Mapping[str, Measure], days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """One row per day of ``days`` with any activity, and one count of devices per measure."""
+    """One row per day of ``days``, and one count of devices per measure.
+
+    Days that are asked for by date all get a row, as devices go on churning on a quiet day. A range
+    with an open end gives the days with any activity.
+    """
     reaches = [measure.history_days for measure in measures.values()]
     history = days.with_history(None if None in reaches else max(reaches))
     device_days = activity.where(history.holds()).select("mid_id", "dt").distinct()
@@ -68,17 +73,23 @@ def count_devices(
         .select(F.inline("spans"))
         .where("start IS NOT NULL AND (stop IS NULL OR start < stop)")
     )
-    changes = (
-        spans.selectExpr("name", "stack(2, start, 1, stop, -1) AS (dt, change)")
-        .where(F.col("dt").isNotNull())
+    changes = spans.selectExpr("name", "stack(2, start, 1, stop, -1) AS (dt, change)")
+    is_reported = days.holds()
+    if days.is_bounded:
+        every_day = F.explode(F.sequence(day_literal(days.first), day_literal(days.last)))
+        changes = stack(changes, activity.sparkSession.range(1).select(every_day.alias("dt")))
+    else:
+        is_reported &= F.col("active_today") > 0
+    daily = (
+        changes.where(F.col("dt").isNotNull())
         .groupBy("dt")
         .agg(*(F.expr(f"sum(if(name = '{name}', change, 0))").alias(name) for name in counted))
     )
     # One row per calendar day is left, so this window needs no partitions.
     calendar = Window.orderBy("dt")
     return (
-        changes.withColumns({name: F.sum(name).over(calendar) for name in counted})
-        .where((F.col("active_today") > 0) & days.holds())
+        daily.withColumns({name: F.sum(name).over(calendar) for name in counted})
+        .where(is_reported)
         .select("dt", *measures)
     )
 

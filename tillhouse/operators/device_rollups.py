@@ -1,77 +1,78 @@
 """Active devices per day, week and month, with every attribute value that each one showed.
 
-Summaries hold each attribute as an array of its distinct values, so weeks and months can be built
-from days without splitting text. A device that starts the app without end, such as an emulator
-farm, shows a new ``app_time`` on every line. Its lines are dealt over several rows, numbered in
-``part``, so that no stored row grows with its traffic. Every other device has one row.
+Each grain has two tables. One has exactly one row per period and device. The other has a row per
+period, device, attribute and distinct value, so even a device that shows a new ``app_time`` on
+every line, such as an emulator farm, is spread evenly over all tasks. Null is one device.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import monday, month_label, span_label, sunday
-from tillhouse.operators.grouping import with_parts
-from tillhouse.sources.folders import materialize
+from tillhouse.operators.grouping import stack
 from tillhouse.sources.schemas import DEVICE_ATTRIBUTES
 
-LINES_PER_PART = 10_000
+GRAINS = ("day", "week", "month")
 
-_KEYS = ("period", "first_day", "last_day", "mid_id", "part")
+_VALUE = ("first_day", "mid_id", "attribute", "value")
 
 
-def daily_summary(starts: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """Summarise start rows, which are read twice, by day and device. Null is one device."""
-    day, null = F.col("dt"), F.array(F.lit(None).cast("string"))
-    values = (F.array_except(f"lines.{name}", null).alias(name) for name in DEVICE_ATTRIBUTES)
+def active_devices(activity: DataFrame, grain: str) -> DataFrame:
+    """Each device's first and last active day in each period, from any ``mid_id`` and ``dt``."""
+    period = _period(grain, F.col("dt"))
     return (
-        with_parts(starts, ["dt", "mid_id"], ["log_id"], lines_per_part)
-        .groupBy("dt", "mid_id", "part")
-        .agg(F.collect_list(F.struct(*DEVICE_ATTRIBUTES)).alias("lines"))
-        .withColumns(_period(day.cast("string"), day, day))
-        .select(*_KEYS, day.alias("first_active"), day.alias("last_active"), *values)
+        activity.withColumns(period)
+        .groupBy(*period, "mid_id")
+        .agg(F.min("dt").alias("first_active"), F.max("dt").alias("last_active"))
     )
 
 
-def weekly_summary(daily: DataFrame) -> DataFrame:
-    """Merge daily summaries into Monday-to-Sunday weeks."""
-    first, last = monday("first_day"), sunday("first_day")
-    return _merge(daily.withColumns(_period(span_label(first, last), first, last)), _KEYS)
+def daily_values(starts: DataFrame) -> DataFrame:
+    """The distinct non-null ``value`` of each ``attribute`` that a device showed on a day."""
+    pairs = ", ".join(f"'{name}', {name}" for name in DEVICE_ATTRIBUTES)
+    shown = f"stack({len(DEVICE_ATTRIBUTES)}, {pairs}) AS (attribute, value)"
+    values = starts.selectExpr("dt", "mid_id", shown).dropna(subset="value").distinct()
+    return values.withColumn("first_day", F.col("dt"))
 
 
-def monthly_summary(daily: DataFrame) -> DataFrame:
-    """Merge daily summaries into calendar months."""
-    first, last = F.trunc("first_day", "month"), F.last_day("first_day")
-    return _merge(daily.withColumns(_period(month_label(first), first, last)), _KEYS)
+def values_new_to_period(daily: DataFrame, known: DataFrame, grain: str) -> DataFrame:
+    """The ``daily`` values that their period has not ``known``, each on the first ``dt`` it shows."""
+    in_period = daily.withColumn("first_day", _period(grain, F.col("dt"))["first_day"])
+    return (
+        stack(in_period, known.select(*_VALUE))
+        .groupBy(*_VALUE)
+        .agg(F.when(F.every(F.isnotnull("dt")), F.min("dt")).alias("dt"))
+        .dropna(subset="dt")
+    )
 
 
-def joined_values(summary: DataFrame) -> DataFrame:
-    """Show a summary as one row per period and device, its values sorted and joined by pipes.
+def joined_values(devices: DataFrame, values: DataFrame, grain: str) -> DataFrame:
+    """One row per period and device, with each attribute's values sorted and joined by pipes.
 
-    Only the few devices with several parts are shuffled. Their cells grow with their traffic, so
-    prefer the stored arrays when working with such devices.
+    A cell grows with its device's traffic and is built in one task, so no nightly step uses this.
     """
-    merged = ("part", "first_active", "last_active", *DEVICE_ATTRIBUTES)
-    keys = [name for name in summary.columns if name not in merged]
-    busy = summary.where(F.col("part") > 0).select(F.col("mid_id").alias("busy_id")).distinct()
-    busy, is_busy = materialize(busy, "busy-devices"), F.col("mid_id").eqNullSafe(F.col("busy_id"))
-    ordinary = summary.join(busy, is_busy, "left_anti").drop("part")
-    whole = ordinary.unionByName(_merge(summary.join(busy, is_busy, "left_semi"), keys))
-    texts = (F.concat_ws("|", F.sort_array(name)).alias(name) for name in DEVICE_ATTRIBUTES)
-    return whole.select(*keys, *texts)
+    shown = (
+        F.concat_ws("|", F.sort_array(F.try_element_at("shown", F.lit(name)))).alias(name)
+        for name in DEVICE_ATTRIBUTES
+    )
+    period = _period(grain, F.col("first_day"))
+    return (
+        stack(values, devices.select("first_day", "mid_id", F.lit("").alias("attribute")))
+        .repartition("first_day", "mid_id")
+        .groupBy("first_day", "mid_id", "attribute")
+        .agg(F.collect_list("value").alias("values"))
+        .groupBy("first_day", "mid_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("attribute", "values"))).alias("shown"))
+        .withColumns(period)
+        .select(*period, "mid_id", *shown)
+    )
 
 
-def _period(label: Column, first: Column, last: Column) -> dict[str, Column]:
+def _period(grain: str, day: Column) -> dict[str, Column]:
+    """The label and the bounds of the period that holds ``day``."""
+    label, first, last = {
+        "day": (day.cast("string"), day, day),
+        "week": (span_label(monday(day), sunday(day)), monday(day), sunday(day)),
+        "month": (month_label(day), F.trunc(day, "month"), F.last_day(day)),
+    }[grain]
     return {"period": label, "first_day": first, "last_day": last}
-
-
-def _merge(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unite the values of the rows that share ``keys``."""
-    rows = summary.groupBy(*keys).agg(
-        F.min("first_active").alias("first_active"),
-        F.max("last_active").alias("last_active"),
-        F.collect_list(F.struct(*DEVICE_ATTRIBUTES)).alias("rows"),
-    )
-    values = (F.array_distinct(F.flatten(f"rows.{name}")).alias(name) for name in DEVICE_ATTRIBUTES)
-    return rows.select(*keys, "first_active", "last_active", *values)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.strict_json import text_members, with_json_object
+from tillhouse.functions.strict_json import blunted, text_members, with_json_object
 from tillhouse.functions.text import as_integer
 from tillhouse.sources.schemas import COMMON_COLUMNS, COMMON_KEYS, EVENT_FIELDS, EventField
 
@@ -18,10 +18,14 @@ def parse_uploads(lines: DataFrame, common: Sequence[str], keys: Sequence[str] =
     and the ``keys`` of its ``kv``; an element that is no object is null.
     """
     element = text_members("en", "ett") + (f", kv: struct<{text_members(*keys)}>" if keys else "")
-    members = f"et: array<struct<{element}>>"
+    return _parse(lines, common, f"struct<{element}>")
+
+
+def _parse(lines: DataFrame, common: Sequence[str], element_type: str) -> DataFrame:
+    members = f"et: array<{element_type}>"
     if common:
         members += f", cm: struct<{text_members(*(COMMON_KEYS[column] for column in common))}>"
-    return with_json_object(_split_at_pipe(lines), "upload", F.col("body"), members).selectExpr(
+    return with_json_object(_split_at_pipe(lines), "upload", "body", members).selectExpr(
         *lines.columns,
         *(f"coalesce(upload.cm.{COMMON_KEYS[column]}, '') AS {column}" for column in common),
         "server_time",
@@ -88,34 +92,55 @@ def envelopes(lines: DataFrame) -> DataFrame:
 
 
 def base_events(lines: DataFrame) -> DataFrame:
-    """The base event table: one row per event, known or not, with its name and its whole JSON."""
-    elements = F.arrays_zip(
-        F.col("et.en").alias("event_name"),
-        F.from_json("body", "et array<string>").et.alias("event_json"),
-    )
+    """The base event table: one row per event, known or not, with its name and its whole JSON.
+
+    A body is parsed once, into the texts of its elements. Only one with escaped quotes is read
+    again, to tell events from strings that spell one out.
+    """
+    body = F.col("body")
+    may_spell = body.contains(r'\"') | body.contains(r"\u0022")
+    blunt = F.when(may_spell, F.from_json(blunted(body), "et array<string>").et)
+    elements = F.arrays_zip(F.col("et").alias("event_json"), F.coalesce(blunt, "et").alias("blunt"))
     return (
-        parse_uploads(lines, COMMON_COLUMNS)
-        .select("*", F.posexplode(elements).alias("position", "event"))
-        .where(F.col("event.event_name").isNotNull())
-        .select("log_id", "position", "dt", *COMMON_COLUMNS, "event.*", "server_time")
+        _parse(lines, COMMON_COLUMNS, "string")
+        .select("*", F.posexplode(elements).alias("position", "element"))
+        .where(F.col("element.blunt").startswith('{"'))
+        .select(
+            "log_id",
+            "position",
+            "dt",
+            *COMMON_COLUMNS,
+            F.json_tuple("element.event_json", "en").alias("event_name"),
+            "element.event_json",
+            "server_time",
+        )
+        .where(F.isnotnull("event_name"))
     )
 
 
+def carried_keys(lines: DataFrame, common: Sequence[str] = ()) -> DataFrame:
+    """Each event's ``dt``, ``common`` columns, ``event_name`` and all ``keys`` of its ``kv``."""
+    uploads = _parse(lines, common, "struct<en: string, kv: map<string, string>>")
+    events = uploads.select("dt", *common, F.inline("et")).where(F.isnotnull("en"))
+    return events.selectExpr("dt", *common, "en AS event_name", "map_keys(kv) AS keys")
+
+
 def event_table(base: DataFrame, name: str) -> DataFrame:
     """The detail table of the events called ``name``, from the base event table."""
-    kv = F.from_json("event_json", f"kv struct<{text_members(*_keys_of(name))}>").kv
-    events = base.where(F.col("event_name") == name).withColumn("kv", kv)
-    return _detail_columns(events, name, COMMON_COLUMNS)
+    events, members = base.where(F.col("event_name") == name), text_members(*keys_of(name))
+    parsed = with_json_object(events, "event", "event_json", f"kv: struct<{members}>")
+    return _detail_columns(parsed.withColumn("kv", F.col("event.kv")), name, COMMON_COLUMNS)
 
 
 def event_table_from_lines(
     lines: DataFrame, name: str, common: Sequence[str] = COMMON_COLUMNS
 ) -> DataFrame:
     """The same table as :func:`event_table`, straight from raw lines and in a single parse."""
-    return _detail_columns(parse_events(lines, [name], common, _keys_of(name)), name, common)
+    return _detail_columns(parse_events(lines, [name], common, keys_of(name)), name, common)
 
 
-def _keys_of(name: str) -> list[str]:
+def keys_of(name: str) -> list[str]:
+    """The keys of ``kv`` that the table of the events called ``name`` reads."""
     return [key for field in EVENT_FIELDS[name] for key in field.keys]
 
 

@@ -59,24 +59,6 @@ def with_lookup(
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
-def with_parts(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_part: int
-) -> DataFrame:
-    """Add ``part``, which is 0 in ordinary groups and splits those above ``rows_per_part`` rows.
-
-    ``rows`` is read twice. Large groups are few, and Spark sees how few before it joins them back.
-    """
-    large = (
-        rows.groupBy(*(F.col(key).alias(f"large_{key}") for key in keys))
-        .agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    same_group = [F.col(key).eqNullSafe(F.col(f"large_{key}")) for key in keys]
-    part = F.coalesce(F.pmod(F.xxhash64(*spread_by), "parts"), F.lit(0)).cast("int")
-    with_counts = rows.join(materialize(large, "large-groups"), same_group, "left")
-    return with_counts.select(*rows.columns, part.alias("part"))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

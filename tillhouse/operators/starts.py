@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.strict_json import text_members, with_json_object
 from tillhouse.sources.schemas import COMMON_COLUMNS, COMMON_KEYS, START_COLUMNS
@@ -16,7 +15,7 @@ def parse_starts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     that are not asked for are checked but never decoded.
     """
     keys = {column: COMMON_KEYS.get(column, column) for column in columns}
-    parsed = with_json_object(lines, "start", F.col("line"), text_members(*keys.values()))
+    parsed = with_json_object(lines, "start", "line", text_members(*keys.values()))
     return parsed.selectExpr(
         *lines.columns,
         *(f"start.{key} AS {column}" for column, key in keys.items()),

@@ -15,11 +15,11 @@ from tillhouse.days import DayRange, RunDays
 from tillhouse.functions.sums import total
 from tillhouse.operators.collector import Classifier
 from tillhouse.operators.device_reports import NIGHTLY_REPORTS, count_devices
-from tillhouse.operators.device_rollups import daily_summary, monthly_summary, weekly_summary
+from tillhouse.operators.device_rollups import active_devices, daily_values, values_new_to_period
 from tillhouse.operators.events import base_events, event_table
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.starts import start_details
-from tillhouse.plans.devices import condensed_activity, merge_new_devices
+from tillhouse.plans.devices import condensed_activity, merge_new_devices, stored_activity
 from tillhouse.plans.raw_logs import ingest_collected, quarantine_rejects
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_for_each, run_together
@@ -73,16 +73,19 @@ def write_base_events(
     """Split raw uploads into the base event table."""
     days = DayRange.of(days)
     lines = lines or warehouse.raw_logs[EVENT_TOPIC].read(days)
-    warehouse.base_events.replace_days(base_events(lines), days)
+    name = F.col("event_name")
+    kind = F.when(name.isin(*warehouse.events), name).otherwise("other")
+    warehouse.base_events.replace_days(base_events(lines).withColumn("kind", kind), days)
 
 
 def write_event_tables(warehouse: Warehouse, days: RunDays = None) -> None:
-    """Fill the eleven event tables from the base event table."""
+    """Fill the eleven event tables, each from its own partition of the base event table."""
     days = DayRange.of(days)
     base = warehouse.base_events.read(days)
 
     def fill(name: str) -> None:
-        warehouse.events[name].replace_days(event_table(base, name), days)
+        own = base.where(F.col("kind") == name)
+        warehouse.events[name].replace_days(event_table(own, name), days)
 
     # Spark serves jobs in order, so queueing all eleven would hold up the device reports.
     run_for_each(warehouse.spark, fill, warehouse.events, at_once=3)
@@ -91,23 +94,39 @@ def write_event_tables(warehouse: Warehouse, days: RunDays = None) -> None:
 def write_active_days(
     warehouse: Warehouse, days: RunDays = None, *, starts: DataFrame | None = None
 ) -> None:
-    """Summarise the start table into the daily active-device table."""
+    """Summarise the start table into each day's active devices and the values they showed."""
     days = DayRange.of(days)
-    starts = starts or warehouse.starts.read(days)
-    warehouse.active_devices["day"].replace_days(daily_summary(starts.where(days.holds())), days)
-
-
-def write_active_periods(warehouse: Warehouse, days: RunDays = None) -> None:
-    """Rebuild the active devices of the weeks and months that hold the run days."""
-    days, tables = DayRange.of(days), warehouse.active_devices
-    weeks, months = days.whole_weeks(), days.whole_months()
+    starts = (starts or warehouse.starts.read(days)).where(days.holds())
     run_together(
         warehouse.spark,
-        lambda: tables["week"].replace_days(weekly_summary(tables["day"].read(weeks)), weeks),
-        lambda: tables["month"].replace_days(monthly_summary(tables["day"].read(months)), months),
+        lambda: warehouse.active_devices["day"].replace_days(active_devices(starts, "day"), days),
+        lambda: warehouse.device_values["day"].replace_days(daily_values(starts), days),
     )
 
 
+def write_active_periods(warehouse: Warehouse, days: RunDays = None) -> None:
+    """Bring the active devices of the weeks and months that hold the run days up to date.
+
+    Only the values that a day is the first to show are written. So a night adds its own day, and a
+    rerun of an older day redoes the period from that day on.
+    """
+    days = DayRange.of(days)
+    periods = {"week": days.whole_weeks(), "month": days.whole_months()}
+
+    def write_devices(grain: str) -> None:
+        devices = active_devices(stored_activity(warehouse, periods[grain]), grain)
+        warehouse.active_devices[grain].replace_days(devices, periods[grain])
+
+    def write_values(grain: str) -> None:
+        table, onward = warehouse.device_values[grain], DayRange(days.first, periods[grain].last)
+        known = table.read([day for day in table.stored_days(periods[grain]) if day < days.first])
+        daily = warehouse.device_values["day"].read(onward)
+        table.replace_days(values_new_to_period(daily, known, grain), onward)
+
+    steps = (partial(step, grain) for step in (write_values, write_devices) for grain in periods)
+    run_together(warehouse.spark, *steps)
+
+
 def write_device_reports(
     warehouse: Warehouse,
     days: RunDays = None,
@@ -130,8 +149,8 @@ def write_device_reports(
     run_for_each(warehouse.spark, store, reports)
 
 
-def app_log_overview(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
-    """The stored figures of the six reports side by side, with each day's number of events."""
+def device_report_overview(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
+    """The stored figures of the six device reports side by side, one row per reported day."""
     days = DayRange.of(days)
 
     def report(name: str, *figures: str) -> DataFrame:
@@ -144,7 +163,12 @@ def app_log_overview(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
         report("returning_devices", "back_count"),
         report("consecutive_weeks", "continuity_count AS three_week_count"),
         report("consecutive_days", "continuity_count AS three_day_count"),
-        warehouse.base_events.read(days).selectExpr("dt", "1 AS event_count"),
     )
-    totals = (total(name).alias(name) for name in rows.columns if name != "dt")
-    return rows.groupBy("dt").agg(*totals).where(F.col("day_count") > 0)
+    return rows.groupBy("dt").agg(*(total(name).alias(name) for name in rows.columns[1:]))
+
+
+def app_log_overview(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
+    """The figures of the six device reports, with each day's number of events."""
+    events = warehouse.base_events.read(DayRange.of(days)).groupBy("dt")
+    counts = events.agg(F.count("*").alias("event_count"))
+    return device_report_overview(warehouse, days).join(counts, "dt", "left").fillna(0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import DayRange, RunDays, day_literal, latest_day, shift
 from tillhouse.operators.device_profiles import extend_profiles, profiles_as_of
+from tillhouse.operators.grouping import stack
 from tillhouse.operators.sketches import device_sketches
 from tillhouse.plans.warehouse import Warehouse
 
@@ -37,13 +38,16 @@ def merge_new_devices(
 ) -> None:
     """Merge the devices of the run days into the table of each device's first day.
 
-    Taking the earliest day makes the merge repeatable and lets days come in any order.
+    Taking the earliest day makes the merge repeatable and lets days come in any order. Only the
+    devices that are new, or now known to be older, are written.
     """
     days, table = DayRange.of(days), warehouse.new_devices
     activity = activity or stored_activity(warehouse, days)
-    seen = activity.where(days.holds()).selectExpr("mid_id", "dt AS create_date")
-    by_device = table.read().unionByName(seen).groupBy("mid_id")
-    table.write(by_device.agg(F.min("create_date").alias("create_date")))
+    by_device = activity.where(days.holds()).groupBy("mid_id")
+    seen = by_device.agg(F.min("dt").alias("first_seen"))
+    both = stack(seen, table.look_up(seen)).groupBy("mid_id")
+    dates = both.agg(F.min("first_seen").alias("create_date"), F.min("create_date").alias("stored"))
+    table.put(dates.where("stored IS NULL OR create_date < stored"))
 
 
 def update_device_profiles(

@@ -15,13 +15,16 @@ from tillhouse.operators.collector import Classifier, rejected_lines, route_line
 from tillhouse.operators.grouping import stack
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_for_each
+from tillhouse.sources.day_table import DayTable, balanced
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.log_files import log_file_stream
-from tillhouse.streaming.runner import start_batches
+from tillhouse.sources.log_files import LogFiles
+from tillhouse.sources.versioned_table import VersionedTable
 
 COLLECTOR = "collector"
 
 _LATE = "-late"
+# Lines from files are numbered from here, far above the ids that collectors give.
+_FIRST_FILE_ID = 1 << 62
 
 
 def append_lines(
@@ -78,24 +81,56 @@ def quarantine_rejects(
 def load_log_files(warehouse: Warehouse, inbox: str, days: RunDays = None) -> None:
     """Load the text files under ``inbox/<topic>/<day>`` that no earlier run has loaded.
 
-    A stream's checkpoint remembers the files. Each batch of them is a delivery of its own, so a
-    late file adds to its day, while a batch that is run again only replaces itself. Files carry no
-    ids, so ``log_id`` merely numbers the lines of a delivery.
+    The files that a run finds are one delivery, so a late file adds to its day. Their lines get a
+    ``log_id`` that is unique in the topic's table and greater than those of earlier deliveries.
     """
+    folder = Folder(warehouse.spark, str(inbox))
 
     def load(topic: str) -> None:
-        def store(lines: DataFrame, batch_id: int) -> None:
-            numbered = lines.withColumn("log_id", F.monotonically_increasing_id())
-            delivered = numbered.withColumn("delivery", F.lit(f"files-{batch_id}"))
-            warehouse.raw_logs[topic].replace_present(delivered)
-
-        stream = log_file_stream(Folder(warehouse.spark, str(inbox)), topic, DayRange.of(days))
-        if stream is not None:
-            start_batches(stream, store, warehouse.root / "loads" / topic).awaitTermination()
+        loader = _FileLoader(warehouse, folder, topic)
+        loader.finish_claim()
+        loader.claim_new_files(DayRange.of(days))
+        loader.finish_claim()
 
     run_for_each(warehouse.spark, load, warehouse.raw_logs)
 
 
+class _FileLoader:
+    """Loads files in two steps, so that a delivery which was cut short is repeated as it was.
+
+    Delivery ``n`` is claimed by writing version ``n`` of its list of files, and is finished when
+    version ``n`` of the next free id is written. The names of loaded files are kept by day.
+    """
+
+    def __init__(self, warehouse: Warehouse, inbox: Folder, topic: str) -> None:
+        self._inbox, self._topic, self._table = inbox, topic, warehouse.raw_logs[topic]
+        folder, files = warehouse.root / "loads" / topic, "file string, dt date"
+        self._claim = VersionedTable(folder / "claim", files, arrange=balanced)
+        self._loaded = DayTable(folder / "loaded", f"{files}, delivery string", ("dt", "delivery"))
+        self._free_id = VersionedTable(folder / "free_id", "log_id bigint")
+
+    def claim_new_files(self, days: DayRange) -> None:
+        found = LogFiles(self._inbox, self._topic, days).names()
+        new = found.join(self._loaded.read(days), "file", "left_anti")
+        if not new.isEmpty():
+            self._claim.write(new)
+
+    def finish_claim(self) -> None:
+        number = self._free_id.next_version()
+        if number == self._claim.next_version():
+            return
+        # These are some of the files of one run's days, which Spark has to list in any case.
+        files, dates = zip(*self._claim.read().collect())
+        days, delivery = DayRange(min(dates), max(dates)), f"files-{number:09}"
+        (first_id,) = self._free_id.read().first() or (_FIRST_FILE_ID,)
+        lines = LogFiles(self._inbox, self._topic, days).lines(list(files))
+        marks = {"log_id": F.monotonically_increasing_id() + first_id, "delivery": F.lit(delivery)}
+        self._table.replace_present(lines.withColumns(marks))
+        self._loaded.replace_present(self._claim.read().withColumn("delivery", F.lit(delivery)))
+        free_id = F.coalesce(F.max("log_id") + 1, F.lit(first_id)).alias("log_id")
+        self._free_id.write(self._table.read(days, within=f"delivery={delivery}").agg(free_id))
+
+
 def raw_log_volumes(warehouse: Warehouse, days: RunDays = None) -> DataFrame:
     """What the raw tables hold per topic and day: lines, different lines and UTF-8 bytes."""
     topics = (

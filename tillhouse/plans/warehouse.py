@@ -10,11 +10,12 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.device_rollups import GRAINS
 from tillhouse.sources.day_table import DayTable, balanced, unshuffled
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import (
     COMMON_COLUMNS,
-    DEVICE_ATTRIBUTES,
     EVENT_FIELDS,
     LOG_LINES,
     LOG_TABLES,
@@ -25,7 +26,7 @@ from tillhouse.sources.schemas import (
 from tillhouse.sources.tsv import TsvTable
 from tillhouse.sources.versioned_table import ReportHistory, VersionedTable
 
-Table = DayTable | VersionedTable | ReportHistory
+Table = DayTable | KeyedTable | VersionedTable | ReportHistory
 
 
 def _typed(names: Iterable[str], data_type: str = "string") -> str:
@@ -37,22 +38,20 @@ def _event_columns(own_columns: Iterable[str]) -> str:
     return f"log_id bigint, position int, dt date, {common}, {own}, server_time string"
 
 
-def _by_event_name(events: DataFrame, day_column: str) -> DataFrame:
-    """Keep events of one name together, so that a reader of that name can skip the other pages."""
-    return events.sortWithinPartitions(day_column, "event_name")
-
-
 _RAW_LINES = f"{LOG_LINES}, delivery string"
 _REJECTED_LINES = "log_id bigint, dt date, reason string, line string"
 _STARTS = f"log_id bigint, dt date, {_typed(COMMON_COLUMNS + START_COLUMNS)}"
-_BASE_EVENTS = _event_columns(["event_name string", "event_json string"])
+# An event's kind is its name if it has a table, so that senders cannot make up folders.
+_BASE_EVENTS = _event_columns(["event_name string", "event_json string"]) + ", kind string"
 _EVENTS = {
     name: _event_columns(f"{field.column} {field.data_type}" for field in fields)
     for name, fields in EVENT_FIELDS.items()
 }
-_ACTIVE_DEVICES = f"""
-    period string, first_day date, last_day date, mid_id string, part int,
-    first_active date, last_active date, {_typed(DEVICE_ATTRIBUTES, "array<string>")}"""
+_ACTIVE_DEVICES = """
+    period string, first_day date, last_day date, mid_id string, first_active date,
+    last_active date"""
+# A value is stored under the day on which its period first saw it.
+_DEVICE_VALUES = "first_day date, mid_id string, attribute string, value string, dt date"
 _DEVICE_DAYS = "dt date, mid_id string, line_count bigint, late_lines bigint"
 _NEW_DEVICES = "mid_id string, create_date date"
 _DEVICE_PROFILES = """
@@ -88,6 +87,10 @@ _SALE_DETAILS = f"""
     dt date, user_id bigint, sku_id bigint, gender string, age double, user_level string,
     price decimal(16,2), sku_name string, tm_id bigint, {_CATEGORIES}, spu_id bigint,
     sku_num bigint, order_count bigint, order_amount decimal(38,2)"""
+_CUSTOMER_PROFILES = """
+    user_id bigint, user_level string, source string, active_days bigint, last_active date,
+    device_count bigint, order_count bigint, order_amount decimal(38,2), last_order date,
+    payment_amount decimal(38,2), top_category1_id bigint, dt date"""
 
 _ONE_ROW_REPORTS = {
     "active_device_counts": """
@@ -132,17 +135,22 @@ class Warehouse:
         }
         self.rejected_logs = DayTable(raw / "rejected_log", _REJECTED_LINES)
         self.starts = DayTable(detail / "start_log", _STARTS, arrange=unshuffled)
-        self.base_events = DayTable(detail / "base_event_log", _BASE_EVENTS, arrange=_by_event_name)
+        self.base_events = DayTable(
+            detail / "base_event_log", _BASE_EVENTS, ("dt", "kind"), arrange=unshuffled
+        )
         self.events = {
             name: DayTable(detail / f"{name}_log", columns, arrange=unshuffled)
             for name, columns in _EVENTS.items()
         }
         self.active_devices = {
             grain: DayTable(summary / f"active_devices_{grain}", _ACTIVE_DEVICES, ("first_day",))
-            for grain in ("day", "week", "month")
+            for grain in GRAINS
+        }
+        self.device_values = {
+            grain: DayTable(summary / f"device_values_{grain}", _DEVICE_VALUES) for grain in GRAINS
         }
         self.device_days = DayTable(summary / "device_days", _DEVICE_DAYS)
-        self.new_devices = VersionedTable(summary / "new_devices", _NEW_DEVICES)
+        self.new_devices = KeyedTable(summary / "new_devices", _NEW_DEVICES, ["mid_id"])
         self.device_profiles = DayTable(
             summary / "device_profiles", _DEVICE_PROFILES, ("as_of",), arrange=unshuffled
         )
@@ -164,6 +172,7 @@ class Warehouse:
         )
         self.user_actions = DayTable(summary / "user_actions", _USER_ACTIONS)
         self.sale_details = DayTable(summary / "sale_details", _SALE_DETAILS)
+        self.customer_profiles = DayTable(summary / "customer_profiles", _CUSTOMER_PROFILES)
 
         self.reports: dict[str, ReportHistory | DayTable] = {
             name: ReportHistory(report / name, columns)
@@ -186,12 +195,14 @@ class Warehouse:
             *self.trade.values(),
             self.order_history,
             *self.active_devices.values(),
+            *self.device_values.values(),
             self.device_days,
             self.new_devices,
             self.device_profiles,
             self.device_sketches,
             self.user_actions,
             self.sale_details,
+            self.customer_profiles,
             *self.reports.values(),
         )
         return {"_".join(table.folder.path.split("/")[-2:]): table for table in tables}

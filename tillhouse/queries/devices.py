@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, latest_day, shift
+from tillhouse.days import ALL_DAYS, DayRange, latest_day, shift
 from tillhouse.models import churn
 from tillhouse.operators import device_cohorts, device_reports
-from tillhouse.operators.device_rollups import joined_values
+from tillhouse.operators.device_rollups import GRAINS, joined_values
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.identity import identity_groups
 from tillhouse.operators.sketches import running_device_estimates
@@ -23,11 +23,12 @@ def active_device_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = Inputs(spark, data_dir).starts(*COMMON_COLUMNS).drop("line")
     app_log.write_active_days(warehouse, ALL_DAYS, starts=materialize(starts, "starts"))
     app_log.write_active_periods(warehouse, ALL_DAYS)
-    summaries = (
-        table.read().select(F.lit(grain).alias("grain"), "*")
-        for grain, table in warehouse.active_devices.items()
-    )
-    return joined_values(stack(*summaries))
+
+    def shown(grain: str) -> DataFrame:
+        tables = (warehouse.active_devices[grain].read(), warehouse.device_values[grain].read())
+        return joined_values(*tables, grain).select(F.lit(grain).alias("grain"), "*")
+
+    return stack(*map(shown, GRAINS))
 
 
 def _stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,6 +67,16 @@ def consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_report(spark, data_dir, "consecutive_days")
 
 
+def quiet_day_device_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six device reports for every date from just before the logs to two weeks after."""
+    inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    first, last = inputs.table("start_log").agg(F.min("dt"), F.max("dt")).first()
+    if first:
+        days = DayRange(shift(first, -1), shift(last, 14))
+        app_log.write_device_reports(warehouse, days, activity=inputs.starts("mid_id"))
+    return app_log.device_report_overview(warehouse, ALL_DAYS)
+
+
 def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each device's first active day."""
     activity, warehouse = Inputs(spark, data_dir).starts("mid_id"), scratch_warehouse(spark)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.days import ALL_DAYS
 from tillhouse.functions.sql_functions import register_sql_functions
 from tillhouse.functions.sums import total
-from tillhouse.operators.events import envelopes
+from tillhouse.operators.events import carried_keys, envelopes
+from tillhouse.operators.field_drift import field_drift
 from tillhouse.operators.grouping import stack
 from tillhouse.plans import app_log, raw_logs
 from tillhouse.queries.inputs import Inputs, scratch_warehouse
@@ -65,7 +66,7 @@ def base_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the uploads into the base event table, one row per event."""
     warehouse = scratch_warehouse(spark)
     app_log.write_base_events(warehouse, ALL_DAYS, lines=Inputs(spark, data_dir).table("event_log"))
-    return warehouse.base_events.read()
+    return warehouse.base_events.read().drop("kind")
 
 
 def event_tables_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,11 @@ def event_tables_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, per app version, event fields that no table reads and expected ones never sent."""
+    return field_drift(carried_keys(Inputs(spark, data_dir).table("event_log"), ["version_name"]))
+
+
 def sql_event_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every event name per day and app version, in plain SQL over the raw lines."""
     register_sql_functions(spark)

@@ -7,7 +7,8 @@ from tillhouse.days import latest_day, shift
 from tillhouse.models import demand, segments
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import baskets, buyers, pricing, sales_breakdowns
-from tillhouse.queries.inputs import Inputs
+from tillhouse.plans.customers import write_customer_profiles
+from tillhouse.queries.inputs import Inputs, scratch_warehouse
 from tillhouse.sources.folders import materialize
 
 
@@ -47,6 +48,22 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_breakdowns.repurchase_intervals(inputs.sold_lines(), inputs.listed_skus())
 
 
+def customer_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the customer table: each account's app use, orders, payments and top category."""
+    inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    write_customer_profiles(
+        warehouse,
+        latest_day(inputs.table("user_info")),
+        users=inputs.table("user_info"),
+        starts=inputs.starts("mid_id", "user_id", "source"),
+        orders=inputs.orders(),
+        payments=inputs.payments(),
+        sold_lines=inputs.sold_lines(),
+        listed_skus=inputs.listed_skus(),
+    )
+    return warehouse.customer_profiles.read().drop("dt")
+
+
 def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and money spent."""
     return buyers.rfm_scores(Inputs(spark, data_dir).orders())

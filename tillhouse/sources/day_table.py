@@ -14,6 +14,9 @@ from tillhouse.sources.folders import Folder, no_rows
 
 _log = logging.getLogger(__name__)
 
+# What Spark calls the folder of the rows without a day.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 # How rows are dealt over the tasks that write them, given the rows and their day column, if any.
 Arrangement = Callable[..., DataFrame]
 
@@ -53,7 +56,8 @@ class DayTable:
 
     def stored_days(self, days: Days = ALL_DAYS) -> list[date]:
         """Those of ``days`` that have a folder, which a rerun may have left without rows."""
-        stored = map(date.fromisoformat, self.folder.partition_values(self.day_column))
+        names = self.folder.partition_values(self.day_column)
+        stored = (None if name == _NULL_DAY else date.fromisoformat(name) for name in names)
         return [day for day in stored if day in days]
 
     def read(self, days: Days = ALL_DAYS, within: str = "") -> DataFrame:
@@ -79,20 +83,27 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make ``days`` hold exactly their share of ``rows``, even if that is nothing."""
-        old_files = {day: self._day_folder(day).names() for day in self.stored_days(days)}
+        old_files = [(folder, folder.names()) for folder in self._partitions(days)]
         self.replace_present(rows.where(on_days(days, self.day_column)))
-        # Every write gives its files new names, so a day with the old names got no new rows.
-        for day, names in old_files.items():
-            if self._day_folder(day).names() == names:
-                self._write_empty(day)
+        # Every write gives its files new names, so a partition with the old names got no new rows.
+        for folder, names in old_files:
+            if folder.names() == names:
+                self._write_empty(folder)
+
+    def _partitions(self, days: Days) -> list[Folder]:
+        folders = [self._day_folder(day) for day in self.stored_days(days)]
+        for key in self.partition_by[1:]:
+            inside = ((outer, value) for outer in folders for value in outer.partition_values(key))
+            folders = [outer / f"{key}={value}" for outer, value in inside]
+        return folders
 
-    def _write_empty(self, day: date) -> None:
+    def _write_empty(self, partition: Folder) -> None:
         nothing = no_rows(self.folder.spark, self.schema).drop(*self.partition_by)
-        self._writer(nothing).mode("overwrite").save(self._day_folder(day).path)
-        _log.info("%s has no rows for %s any more", self.folder.path, day)
+        self._writer(nothing).mode("overwrite").save(partition.path)
+        _log.info("%s has no rows any more", partition.path)
 
-    def _day_folder(self, day: date) -> Folder:
-        return self.folder / f"{self.day_column}={day.isoformat()}"
+    def _day_folder(self, day: date | None) -> Folder:
+        return self.folder / f"{self.day_column}={day.isoformat() if day else _NULL_DAY}"
 
     def _load(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
         return reader.schema(self.schema).parquet(*paths)

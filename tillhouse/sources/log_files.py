@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import DayRange
@@ -13,21 +13,33 @@ _DAY_FOLDER = r"(?:dt=)?([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _UNFINISHED = ".tmp"
 
 
-def log_file_stream(inbox: Folder, topic: str, days: DayRange) -> DataFrame | None:
-    """The lines of a topic's finished files as a stream; ``None`` if none of ``days`` has a folder.
+class LogFiles:
+    """The finished files of a topic's ``days``, as they lie there now. No other day is listed.
 
     ``dt`` comes from the name of the day's folder, which may also be written ``dt=<yyyy-MM-dd>``.
     """
-    first, last = days.first.isoformat(), days.last.isoformat()
-    entries = (re.fullmatch(_DAY_FOLDER, name) for name in (inbox / topic).names())
-    wanted = ",".join(entry[0] for entry in entries if entry and first <= entry[1] <= last)
-    if not wanted:
-        return None
-    # By default a stream ignores files that are a week older than its newest one, as in a backfill.
-    reader = inbox.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
-    day = F.regexp_extract("_metadata.file_path", f".*/{topic}/{_DAY_FOLDER}/", 1).cast("date")
-    return (
-        reader.text((inbox / topic / f"{{{wanted}}}").path)
-        .where(~F.col("_metadata.file_name").endswith(_UNFINISHED))
-        .select(F.col("value").alias("line"), day.alias("dt"))
-    )
+
+    def __init__(self, inbox: Folder, topic: str, days: DayRange) -> None:
+        first, last = days.first.isoformat(), days.last.isoformat()
+        entries = (re.fullmatch(_DAY_FOLDER, name) for name in (inbox / topic).names())
+        wanted = (entry[0] for entry in entries if entry and first <= entry[1] <= last)
+        reader = inbox.spark.read.schema("value string").option("recursiveFileLookup", True)
+        self._text = reader.text([(inbox / topic / name).path for name in wanted])
+        self._topic = topic
+
+    def names(self) -> DataFrame:
+        """Each ``file`` with its ``dt``."""
+        found = [(path,) for path in self._text.inputFiles() if not path.endswith(_UNFINISHED)]
+        paths = self._text.sparkSession.createDataFrame(found, "path string")
+        return paths.select(*self._file_and_day("path"))
+
+    def lines(self, files: list[str]) -> DataFrame:
+        """The ``line`` and ``dt`` of the named files. The others are not opened."""
+        file, day = self._file_and_day("_metadata.file_path")
+        return self._text.where(file.isin(files)).select(F.col("value").alias("line"), day)
+
+    def _file_and_day(self, path: str) -> tuple[Column, Column]:
+        # Spark spells the same address with one slash or with three.
+        file = F.regexp_replace(path, ":/+", ":/")
+        day = F.regexp_extract(path, f".*/{self._topic}/{_DAY_FOLDER}/", 1).cast("date")
+        return file.alias("file"), day.alias("dt")
