@@ -10,6 +10,8 @@ from tillhouse.cli import options
 from tillhouse.days import RunDays, today
 from tillhouse.operators.device_reports import NIGHTLY_REPORTS
 from tillhouse.plans import app_log, devices, export, late_logs, order_history, raw_logs, trade
+from tillhouse.plans.customers import write_customer_profiles
+from tillhouse.plans.erasure import Archive, erase_accounts
 from tillhouse.plans.warehouse import REPORT_COLUMNS, Warehouse
 from tillhouse.sources.files import FileTables, TableSource
 from tillhouse.sources.jdbc import JdbcTables
@@ -35,6 +37,7 @@ STEPS: dict[str, Step] = {
     "conversion-funnel": trade.write_conversion_funnel,
     "brand-repurchase": trade.write_brand_repurchase,
     "order-history": order_history.merge_order_history,
+    "customer-profiles": write_customer_profiles,
 }
 
 _COLLECTED = "a folder of input tables that holds collector_log.parquet"
@@ -74,6 +77,13 @@ def add_commands(commands: options.Commands) -> None:
     for name, step in STEPS.items():
         add(name, partial(_run_step, step), described_by=step)
 
+    store = options.add_command(commands, "archive", _archive)
+    store.add_argument("--source", required=True, help="a folder of input tables")
+    erase = options.add_command(commands, "erase-accounts", _erase_accounts)
+    erase.add_argument("--accounts", required=True, help="a Parquet table of user_id")
+    for command in (store, erase):
+        command.add_argument("--archive", required=True, help="the folder of the archived tables")
+
 
 def _add_choice(command: ArgumentParser, flag: str, names: Collection[str]) -> None:
     command.add_argument(flag, choices=["all", *names], default="all", help="default: all")
@@ -140,3 +150,15 @@ def _late_starts(spark: SparkSession, arguments: Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     for day in late_logs.take_in_late_starts(warehouse, collected.where(arguments.days.holds())):
         print(day)
+
+
+def _archive(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the six source tables that name accounts by day."""
+    Archive(spark, arguments.archive).store(FileTables(spark, arguments.source))
+
+
+def _erase_accounts(spark: SparkSession, arguments: Namespace) -> None:
+    """Erase accounts from the archive for good, and print what happened to each table."""
+    accounts = spark.read.parquet(arguments.accounts)
+    report = erase_accounts(Archive(spark, arguments.archive), accounts)
+    report.groupBy("table_name").sum().show(truncate=False)
