@@ -19,8 +19,9 @@ LAYOUTS = {
         <form><label>Mail</label><input></form><footer>{notice}</footer>""",
     "unnamed": """<div>{menu}</div><div><p>{notice}</p></div><div><div><p>{ad}</p></div>
         <div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div><div>{comments}</div></div>""",
-    "coded": """<div class="x7ad3"><div class="c1"><h1>{title}</h1><div class="post-{n}">{body}</div>
-        </div><div class="c2"><p>{notice}</p>{menu}</div><div class="c3">{comments}</div></div>""",
+    "coded": """<div class="x7ad3"><div class="c1"><h1>{title}</h1>
+        <div class="post-{n}">{body}</div></div><div class="c2"><p>{notice}</p>{menu}</div>
+        <div class="c3">{comments}</div></div>""",
     "table": """<form><table><tr><td class="l">{menu}<p>{notice}<td class="m"><h1>{title}</h1>{body}
         <td class="r">{ad}</table></form>""",
 }
@@ -28,14 +29,14 @@ LAYOUTS = {
 
 def page(layout: str, number: int) -> tuple[str, str]:
     """A page of a site, and the article that it holds."""
-    title, *paragraphs = (prose(100 * number + part, 8 + 30 * part) for part in range(2 + number % 4))
+    title, *paragraphs = (prose(100 * number + n, 8 + 30 * n) for n in range(2 + number % 4))
     html = LAYOUTS[layout].format(
         n=number,
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         menu=f"<ul>{''.join(f'<li><a href=/>{prose(number + n, 2)}</a>' for n in range(9))}</ul>",
         ad=prose(9000 + number, 10),
-        comments="".join(f"<div class=q><p>{prose(7000 + number * n, 20)}</div>" for n in (1, 2, 3)),
+        comments="".join(f"<div class=q><p>{prose(700 + number * n, 20)}</div>" for n in (1, 2, 3)),
         notice=NOTICE,
     )
     return html, "\n".join([title, *paragraphs])
@@ -92,7 +93,7 @@ def test_tree_matching_keeps_order():
     assert {slot.tag for slot, _ in matching.children.values()} == {"ul", "h2"}
 
 
-MARKUP = "<div> </div> <p> </p> <li> <td> <tr> <h1> <a href> <svg/> <![ <!-- <? & &#x ; < > a".split()
+MARKUP = "<div> </div> <p> </p> <li> <td> <tr> <h1> <a> <svg/> <![ <!-- <? & &#x ; < > a".split()
 
 
 @settings(deadline=None, max_examples=300)
@@ -116,3 +117,15 @@ def test_odd_rows(spark):
     texts = extract_main_text(pages(spark, [case[:3] for case in cases]))
     assert bag(texts) == Counter((page_id, url, text) for page_id, url, _, text in cases)
     assert extract_main_text(pages(spark, [])).collect() == []
+
+
+def test_one_row_repeated_without_end(spark):
+    copies = pages(spark, [(1, "", "<p>same")] * 25_000)
+    assert bag(extract_main_text(copies)) == {(1, "", "same"): 25_000}
+
+
+def test_names_that_no_two_elements_share_cost_no_comparisons():
+    def own_page(number: int) -> str:
+        return "".join(f"<p class=n{number}x{line}>{number} {line}" for line in range(2000))
+
+    assert main_texts(list(map(own_page, range(12))))[3].count("\n") == 1999

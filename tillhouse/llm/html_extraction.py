@@ -54,15 +54,29 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFram
     sized = with_lookup(rows, groups.where("groups > 1"), ["host"], page, _HOST_SALTS)
     group = F.pmod(F.xxhash64(page, "html"), F.coalesce("groups", F.lit(1)))
 
-    def extract(own: pa.Table) -> pa.Table:
-        own = own.sort_by("html")
-        texts = pa.array(main_texts(own["html"].to_pylist()), pa.string())
-        return own.select(["page_id", "url"]).append_column("text", texts)
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Hashing cannot spread wholly identical rows, so a group of them is taken in portions.
+        for portion in _portions(batches, 4 * pages_per_wrapper):
+            own = portion.sort_by("html")
+            texts = pa.array(main_texts(own["html"].to_pylist()), pa.string())
+            yield from own.select(["page_id", "url"]).append_column("text", texts).to_batches()
 
     schema = rows.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
     return sized.withColumn("group", group).groupBy("host", "group").applyInArrow(extract, schema)
 
 
+def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join batches until they hold more than ``rows``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def main_texts(pages: Sequence[str]) -> list[str]:
     """Induce one wrapper from the pages of a site and return the main text of each."""
     template = Slot("div", "page")
@@ -94,14 +108,18 @@ def match_trees(slot: "Slot | Node", node: Node) -> Matching:
     """Simple tree matching: the most nodes that can be paired, keeping levels and order."""
     if slot.tag != node.tag or slot.name != node.name:
         return _NO_MATCH
-    pairs = [[match_trees(own, other) for other in node.children] for own in slot.children]
-    best = [[0] * (len(node.children) + 1)]
+    # A child of a kind that the other side lacks can match nothing.
+    kinds = {(c.tag, c.name) for c in slot.children} & {(c.tag, c.name) for c in node.children}
+    slots = [child for child in slot.children if (child.tag, child.name) in kinds]
+    places = [at for at, child in enumerate(node.children) if (child.tag, child.name) in kinds]
+    pairs = [[match_trees(own, node.children[at]) for at in places] for own in slots]
+    best = [[0] * (len(places) + 1)]
     for matchings in pairs:
         above, row = best[-1], [0]
         for place, matching in enumerate(matchings):
             row.append(max(row[-1], above[place + 1], above[place] + matching.size))
         best.append(row)
-    children, own, other = {}, len(slot.children), len(node.children)
+    children, own, other = {}, len(slots), len(places)
     while own and other:
         if best[own][other] == best[own - 1][other]:
             own -= 1
@@ -109,7 +127,7 @@ def match_trees(slot: "Slot | Node", node: Node) -> Matching:
             other -= 1
         else:
             own, other = own - 1, other - 1
-            children[other] = slot.children[own], pairs[own][other]
+            children[places[other]] = slots[own], pairs[own][other]
     return Matching(best[-1][-1] + 1, children)
 
 

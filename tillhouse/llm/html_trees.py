@@ -158,7 +158,9 @@ class _TreeBuilder(HTMLParser):
         if len(self._open) > _MAX_DEPTH:
             self._too_deep[tag] += 1
             return
-        names = (attributes.get("class") or attributes.get("id") or "").split()
+        # The id of a paragraph or a heading is only something to link to.
+        own_id = attributes.get("id") if tag in CONTAINERS or tag == "td" else None
+        names = (attributes.get("class") or own_id or "").split()
         # A serial number, as in "post-1234", tells pages apart and not kinds of element.
         name = re.sub(r"[-_]\d+$", "", names[0]) if names else ""
         element = _Element(tag, name, _is_furniture(tag, attributes))
