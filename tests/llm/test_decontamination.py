@@ -1,4 +1,4 @@
-"""Benchmark search agrees with the full edit table. The items and their misspellings are made up."""
+"""Benchmark search agrees with the full edit table. Items and misspellings are made up."""
 
 from collections import Counter
 

@@ -58,8 +58,8 @@ def test_a_word_can_be_good_with_some_metadata_and_bad_with_other(spark):
 
 def test_odd_rows_can_be_learned_from_and_scored(spark, rows):
     docs = documents(spark, rows)
-    odd_labels = labels(spark, [(None, 1), (2001, 0), (2006, 1), (2008, 1), (2008, 0), (2002, None)])
-    scored = QualityClassifier.fit(docs, odd_labels, ["n_chars", "host"]).score(docs)
+    marks = labels(spark, [(None, 1), (2001, 0), (2006, 1), (2008, 1), (2008, 0), (2002, None)])
+    scored = QualityClassifier.fit(docs, marks, ["n_chars", "host"]).score(docs)
     assert scored.columns == docs.columns
     scores = [(row.text or "", row.score) for row in scored.collect()]
     assert len(scores) == len(rows)

@@ -100,6 +100,6 @@ def test_thresholds_are_the_cheapest_that_miss_nothing():
 
 def test_correlated_bits_share_a_partition():
     random = np.random.default_rng(5)
-    bits = random.integers(2, size=(500, 4))[:, np.arange(64) % 4] ^ (random.random((500, 64)) < 0.1)
+    bits = np.tile(random.integers(2, size=(500, 4)), 16) ^ (random.random((500, 64)) < 0.1)
     groups = group_correlated_bits(np.corrcoef(bits.T), 4)
     assert sorted(map(sorted, groups)) == [list(range(first, 64, 4)) for first in range(4)]

@@ -26,7 +26,8 @@ TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_the_library_on_whole_texts(name):
-    file, library = TokenizerFile.at(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    file = TokenizerFile.at(tokenizer_path(name))
+    library = Tokenizer.from_file(file.path)
 
     @settings(deadline=None, max_examples=300)
     @given(TEXTS)
@@ -76,7 +77,7 @@ def test_token_files_round_trip(spark, rows, tmp_path, word_tokenizer, library_i
     assert [row.start + row.n_tokens for row in stored] == ends
 
 
-def test_any_range_can_be_read_and_nothing_overwritten(spark, tmp_path, word_tokenizer, library_ids):
+def test_ranges_are_read_and_nothing_overwritten(spark, tmp_path, word_tokenizer, library_ids):
     texts, path = [prose(seed, 9000) for seed in range(24)], str(tmp_path)
     docs, stream = documents(spark, enumerate(texts)), sum(map(library_ids, texts), [])
     write_token_files(docs, path, word_tokenizer, END_ID)

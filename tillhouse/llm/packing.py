@@ -30,6 +30,8 @@ from tillhouse.llm.arrays import small_batches
 from tillhouse.llm.documents import ids_and_texts
 from tillhouse.llm.tokenizing import TokenizerFile
 
+TIERS = (512, 1024, 2048)
+
 _SEQUENCES = """
     sequence_id long, context long, step_id long, device long, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>
@@ -41,7 +43,7 @@ def pack_documents(
     docs: DataFrame,
     tokenizer_path: str | os.PathLike,
     end_id: int,
-    tiers: Sequence[int] = (512, 1024, 2048),
+    tiers: Sequence[int] = TIERS,
     devices: int = 8,
 ) -> DataFrame:
     """Pack all documents, each followed by ``end_id``, and return one row per sequence.

@@ -1,6 +1,7 @@
 """Getting a session ready for operators that run Python on the executors."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,9 +34,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     with _shipping:
         application = spark.sparkContext.applicationId
         if application not in _shipped_to:
-            folder = scratch_folder(spark, "code")
-            folder.write_note("tillhouse-code.zip", _zipped_library())
-            spark.sparkContext.addPyFile((folder / "tillhouse-code.zip").path)
+            folder, name = scratch_folder(spark, "code"), f"tillhouse-{uuid.uuid4().hex}.zip"
+            folder.write_note(name, _zipped_library())
+            spark.sparkContext.addPyFile((folder / name).path)
             _shipped_to.add(application)
     return tune(spark)
 
