@@ -1,10 +1,10 @@
 """Recommending products that a buyer has not bought yet.
 
-This is an item-based model (Deshpande and Karypis, 2004). Two products are alike when several buyers
-have bought both, at any time, and a product scores by its strongest likeness to one that the buyer
-has, times how often they ordered that one. Popularity ranks everything else. So every product has a
-place in every buyer's ranking, and the top of that ranking is found exactly, without scoring every
-product for every buyer.
+This is an item-based model (Deshpande and Karypis, 2004). Two products are alike when several
+buyers have bought both, at any time, and a product scores by its strongest likeness to one that the
+buyer has, times how often they ordered that one. Popularity ranks everything else. So every product
+has a place in every buyer's ranking, and the top of that ranking is found exactly, without scoring
+every product for every buyer.
 """
 
 from itertools import count

@@ -36,7 +36,7 @@ def daily_values(starts: DataFrame) -> DataFrame:
 
 
 def values_new_to_period(daily: DataFrame, known: DataFrame, grain: str) -> DataFrame:
-    """The ``daily`` values that their period has not ``known``, each on the first ``dt`` it shows."""
+    """The ``daily`` values that their period has not ``known``, each with its first ``dt``."""
     in_period = daily.withColumn("first_day", _period(grain, F.col("dt"))["first_day"])
     return (
         stack(in_period, known.select(*_VALUE))

@@ -1,7 +1,6 @@
 """Live hourly sales per top category."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.days import distinct_days, on_days
