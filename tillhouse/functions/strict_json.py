@@ -36,21 +36,24 @@ def with_json_object(rows: DataFrame, name: str, column: str, members: str) -> D
     A member or array element of the wrong shape becomes null without harming its siblings. Only
     such texts are read again, one level at a time.
     """
-    shape = StructType.fromDDL(f"struct<{members}>")
-    frame = f"_framed array<struct<{members}, {_END_MARK}: boolean>>, _misfit string"
-    typed = F.from_json(F.concat(F.lit(_BEFORE_TEXT), column, F.lit(_AFTER_TEXT)), frame, _STRICT)
+    shape = f"struct<{members}, {_END_MARK}: boolean>"
+    framed_text = F.concat(F.lit(_BEFORE_TEXT), column, F.lit(_AFTER_TEXT))
+    typed = F.from_json(framed_text, f"_framed array<{shape}>, _misfit string", _STRICT)
 
-    first, second = (F.get("_framed", place) for place in (0, 1))
-    plain = F.struct(*(first[key].alias(key) for key in shape.names))
+    has_minus_zero = F.col(column).contains("-0") & F.col(column).rlike(_MINUS_ZERO)
     is_one_object = F.expr(f"{_only_object_sql(column, '_none: string')} IS NOT NULL")
-    careful = F.when(is_one_object, _by_levels(F.expr(guard_zeros_sql(column)), shape))
-    value = F.when(F.isnotnull("_misfit") | F.col(column).rlike(_MINUS_ZERO), careful).when(
-        (F.size("_framed") == 2) & second[_END_MARK], F.when(first.isNotNull(), plain)
-    )
+    by_levels = _by_levels(F.expr(guard_zeros_sql(column)), DataType.fromDDL(f"struct<{members}>"))
+    careful = F.when(is_one_object, by_levels)
+
+    def value(frame: Column) -> Column:
+        values = frame["_framed"]
+        is_one_value = (F.size(values) == 2) & F.get(values, 1)[_END_MARK]
+        plain = F.when(is_one_value, F.get(values, 0).dropFields(_END_MARK))
+        return F.when(frame["_misfit"].isNotNull() | has_minus_zero, careful).otherwise(plain)
+
     # Behind a generator each text is parsed once. A plain projection would be copied into every
     # later filter on one of its members.
-    parsed = rows.select("*", F.inline(F.array(typed)))
-    return parsed.select(*rows.columns, F.explode_outer(F.array(value)).alias(name))
+    return rows.select("*", F.explode_outer(F.transform(F.array(typed), value)).alias(name))
 
 
 def json_member_sql(text: str, key: str, data_type: str) -> str:

@@ -85,9 +85,8 @@ def _improve(best: DataFrame, owned: DataFrame, lists: DataFrame, size: int) ->
     rankings, readers, reading = Passes("rankings"), Passes("open-lists"), owned
     for stretch in count():
         entries = lists.where(F.col("stretch") == stretch)
-        scored = reading.join(entries, "place").selectExpr(
-            "user_id", "neighbour AS place", "orders * likeness AS score"
-        )
+        read = with_lookup(reading, entries, ["place"], "user_id").dropna(subset="neighbour")
+        scored = read.selectExpr("user_id", "neighbour AS place", "orders * likeness AS score")
         candidates = (
             stack(best, scored, owned)
             .groupBy("user_id", "place")
@@ -98,7 +97,8 @@ def _improve(best: DataFrame, owned: DataFrame, lists: DataFrame, size: int) ->
         best = rankings.store(top_per_group(candidates, ["user_id"], order, size))
         to_beat = best.where(F.col("rank") == size).select("user_id", "score")
         still_open = (
-            reading.join(entries.select("place", "least").distinct(), "place")
+            read.select(*owned.columns, "least")
+            .distinct()
             .join(to_beat, "user_id", "left")
             .where("orders * least >= coalesce(score, 0)")
         )

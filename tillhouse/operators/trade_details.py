@@ -14,6 +14,8 @@ CATEGORY_COLUMNS = (
     "category2_name",
     "category1_name",
 )
+# Few enough that the salted copies of a small snapshot stay small.
+_SNAPSHOT_SALTS = 32
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def with_snapshot(
     """
     own = snapshots.select(F.col("id").alias(key), "dt", *columns)
     if spread_by:
-        return with_lookup(rows, own, [key, "dt"], spread_by)
+        return with_lookup(rows, own, [key, "dt"], spread_by, _SNAPSHOT_SALTS)
     return rows.join(own, [key, "dt"], "left")
 
 

@@ -10,9 +10,10 @@ from tillhouse.operators.events import carried_keys, envelopes
 from tillhouse.operators.field_drift import field_drift
 from tillhouse.operators.grouping import stack
 from tillhouse.plans import app_log, raw_logs
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.inputs import Inputs, scratch_warehouse
 from tillhouse.session import run_for_each
-from tillhouse.sources.schemas import COMMON_COLUMNS, LOG_TABLES
+from tillhouse.sources.schemas import COMMON_COLUMNS, EVENT_TOPIC, LOG_TABLES
 
 # With OUTER, Spark does not parse every line once more to skip those without events.
 _EVENT_CENSUS = """
@@ -62,17 +63,24 @@ def event_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes(Inputs(spark, data_dir).table("event_log"))
 
 
+def _with_base_events(lines: DataFrame) -> Warehouse:
+    """The lines go through the raw table, so that a task writes the kinds of only a few days."""
+    warehouse = scratch_warehouse(lines.sparkSession)
+    raw_logs.append_lines(warehouse, EVENT_TOPIC, lines, "archive", ALL_DAYS)
+    app_log.write_base_events(warehouse, ALL_DAYS)
+    return warehouse
+
+
 def base_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the uploads into the base event table, one row per event."""
-    warehouse = scratch_warehouse(spark)
-    app_log.write_base_events(warehouse, ALL_DAYS, lines=Inputs(spark, data_dir).table("event_log"))
+    warehouse = _with_base_events(Inputs(spark, data_dir).table("event_log"))
     return warehouse.base_events.read().drop("kind")
 
 
 def event_tables_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all eleven event tables and count the rows and devices of each, day by day."""
-    lines, warehouse = Inputs(spark, data_dir).table("event_log"), scratch_warehouse(spark)
-    app_log.write_base_events(warehouse, ALL_DAYS, lines=lines)
+    lines = Inputs(spark, data_dir).table("event_log")
+    warehouse = _with_base_events(lines)
     app_log.write_event_tables(warehouse, ALL_DAYS)
 
     def written(name: str) -> DataFrame:
