@@ -14,7 +14,7 @@ from tillhouse.llm.html_trees import parse_page
 NOTICE = prose(1, 400)
 LAYOUTS = {
     "named": """<header><h1>The Site</h1></header><nav>{menu}</nav><div class="adSlot">{ad}</div>
-        <div class="with-sidebar"><article><h1>{title}</h1>{body}<div class="share-box">{ad}</div>
+        <div class="sidebar-left"><article><h1>{title}</h1>{body}<div class="share-box">{ad}</div>
         </article><aside>{ad}</aside></div><section id="comments">{comments}</section>
         <form><label>Mail</label><input></form><footer>{notice}</footer>""",
     "unnamed": """<div>{menu}</div><div><p>{notice}</p></div><div><div><p>{ad}</p></div>
@@ -77,6 +77,7 @@ def test_copies_do_not_make_an_article_constant():
         ("<p>a<span hidden>b</span> c<p style='display: none'>d</p></div></b>", "a c"),
         ("<article><h2>a</h2><ul><li>b<li>c</ul><h2>d</h2>e</article>", "a\nb\nc\nd\ne"),
         ("<nav>a</nav><article></article><footer>b", ""),
+        ("<div class='post has-comments'><p>a<p class='comment'>b</div>", "a"),
         ("plain text", "plain text"),
         pytest.param(f"<![odd]>a&#{'9' * 5000};b", "a\ufffdb", id="endless reference"),
     ],

@@ -38,7 +38,8 @@ _FURNITURE_WORDS = frozenset(
     subscribe""".split()
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"\d[A-Za-z]")
+# Names that do not say what an element is: generated ones like "x7ad3", and ones like "has-ads".
+_IDLE_NAME = re.compile(r"\d[A-Za-z]|(?:^|[-_])(?:has|no|with)[-_]")
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -167,15 +168,14 @@ class _TreeBuilder(HTMLParser):
         self._open[-1].children.append(element)
         self._open.append(element)
         if tag in ("h1", "main"):
-            # Whatever holds the headline is a wrapper, even if its name says "with-sidebar".
+            # Whatever holds the headline is a wrapper, even a form or a "sidebar-layout".
             for wrapper in self._open:
                 wrapper.is_furniture &= wrapper.tag in ("aside", "dialog", "footer", "nav")
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    # Letters amid digits, as in the generated name "x7ad3", are not words.
-    words = _WORD.findall(" ".join(name for name in names if not _GENERATED_NAME.search(name)))
+    words = _WORD.findall(" ".join(name for name in names if not _IDLE_NAME.search(name)))
     return (
         tag in _FURNITURE_TAGS
         or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
