@@ -9,18 +9,23 @@ vary too; they are left out because they lie outside that container or because t
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.html_trees import CONTAINERS, Block, Node, parse_page
 from tillhouse.llm.runtime import prepare
-from tillhouse.operators.grouping import with_lookup
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_HOST_SALTS = 256
+# A host is split among tasks once it has more pages than so many wrappers take, and more than such
+# a part of all pages. The second condition bounds the list of those hosts.
+_WRAPPERS_PER_PART, _MAX_SPLIT_HOSTS = 2, 100_000
+_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 # A text is constant if at least so many of a slot's pages, and such a share of them, show it.
 # Within an <article> element it takes more evidence.
@@ -33,8 +38,8 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFram
     """For each row of ``page_id``, ``url`` and ``html``: the first two and the article's ``text``.
 
     Blocks keep their order and are joined by line breaks, with references decoded and white space
-    reduced to one blank. All pages are aligned: a large host is dealt into groups of about
-    ``pages_per_wrapper``, which each induce a wrapper, so no host is gathered in one task.
+    reduced to one blank. All pages are aligned: a large host is dealt into groups of up to
+    twice ``pages_per_wrapper``, which each induce a wrapper, and is spread over many tasks.
 
     Null, empty and textless pages give an empty text, and long or broken ones are read to the end.
     Pages without a host are aligned with each other. A page alone on its host is judged by its own
@@ -44,37 +49,41 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFram
     prepare(pages.sparkSession)
     url = F.col("url").cast("string")
     rows = pages.select(
-        "page_id",
+        F.col("page_id").cast("long").alias("page_id"),
         url.alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
-        F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)).alias("host"),
+        F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))).alias("host"),
     )
-    groups = rows.groupBy("host").agg(F.ceil(F.count("*") / pages_per_wrapper).alias("groups"))
-    page = F.xxhash64("page_id", "url")
-    sized = with_lookup(rows, groups.where("groups > 1"), ["host"], page, _HOST_SALTS)
-    group = F.pmod(F.xxhash64(page, "html"), F.coalesce("groups", F.lit(1)))
+    part_size = max(_WRAPPERS_PER_PART * pages_per_wrapper, pages.count() // _MAX_SPLIT_HOSTS)
+    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / part_size).alias("parts"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Hashing cannot spread wholly identical rows, so a group of them is taken in portions.
-        for portion in _portions(batches, 4 * pages_per_wrapper):
-            own = portion.sort_by("html")
-            texts = pa.array(main_texts(own["html"].to_pylist()), pa.string())
-            yield from own.select(["page_id", "url"]).append_column("text", texts).to_batches()
-
-    schema = rows.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return sized.withColumn("group", group).groupBy("host", "group").applyInArrow(extract, schema)
+        arriving = (page for batch in batches for page in batch.to_pylist())
+        for _, part in groupby(arriving, itemgetter("host", "part")):
+            for group in _in_groups(part, pages_per_wrapper):
+                texts = main_texts([page["html"] for page in group])
+                done = [page | {"text": text} for page, text in zip(group, texts)]
+                yield pa.RecordBatch.from_pylist(done, _RESULT)
+
+    return (
+        rows.join(F.broadcast(hosts.where("parts > 1")), "host", "left")
+        .withColumn("order", F.xxhash64("page_id", "url", "html"))
+        .withColumn("part", F.pmod("order", F.coalesce("parts", F.lit(1))))
+        .repartition("host", "part")
+        .sortWithinPartitions("host", "part", "order")
+        .mapInArrow(extract, from_arrow_schema(_RESULT))
+    )
 
 
-def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Join batches until they hold more than ``rows``."""
+def _in_groups(pages: Iterator[dict], size: int) -> Iterator[list[dict]]:
+    """Groups of ``size`` pages. The last one takes the remainder, so that none is left alone."""
     held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) > rows:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+    for page in pages:
+        held.append(page)
+        if len(held) == 2 * size:
+            yield held[:size]
+            held = held[size:]
+    yield held
 
 
 def main_texts(pages: Sequence[str]) -> list[str]:
