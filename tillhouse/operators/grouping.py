@@ -35,11 +35,12 @@ def with_group_totals(
     partial = salted.groupBy(*keys, "salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )
-    group = Window.partitionBy(*keys)
-    whole = partial.withColumns(
-        {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
+    whole = partial.groupBy(*keys).agg(
+        *(combine(F.col(name)).alias(name) for name, (combine, _) in totals.items()),
+        F.collect_list("salt").alias("salt"),
     )
-    return salted.join(whole, [*keys, "salt"], "left").drop("salt")
+    copies = whole.withColumn("salt", F.explode("salt"))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
 def with_lookup(
