@@ -28,7 +28,8 @@ from tillhouse.sources.folders import materialize
 _PROBE_COST = 100
 _HISTOGRAM_BITS = 11
 _FINGERPRINTS_AT_ONCE = 2048
-_FINGERPRINTS_PER_BLOCK = 8192
+_FINGERPRINTS_PER_TASK = 1 << 16
+_POSTINGS_PER_BLOCK = 1 << 18
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
@@ -53,9 +54,11 @@ def hamming_links(
             for start in range(0, len(values), _FINGERPRINTS_AT_ONCE):
                 yield from _postings(values[start : start + _FINGERPRINTS_AT_ONCE], layout.value)
 
-    postings = fingerprints.mapInArrow(post, "key long, fingerprint long, is_probe boolean")
+    # A fingerprint makes dozens of postings, so the size of its file is no measure of the work.
+    spread = fingerprints.repartition(count // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
+    postings = spread.mapInArrow(post, "key long, fingerprint long, is_probe boolean")
     tiled = _tiled(materialize(postings, "postings"), tile_rows)
-    block = F.pmod(F.xxhash64("key"), F.lit(count // _FINGERPRINTS_PER_BLOCK + 1))
+    block = F.pmod(F.xxhash64("key"), F.lit(tiled.count() // _POSTINGS_PER_BLOCK + 1))
     blocks = tiled.withColumn("block", block).groupBy("block")
     return blocks.applyInArrow(lambda rows: _verify(rows, max_distance), "a long, b long")
 
