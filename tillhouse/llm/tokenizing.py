@@ -62,6 +62,8 @@ class WordEncoder:
         self._uses = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> Encoded:
+        # Arrow would hold on to the pages of earlier batches, beside the words remembered here.
+        pa.default_memory_pool().release_unused()
         words = Words.of(texts)
         per_word = self._look_up(words.vocabulary).take(words.codes)
         bounds = per_word.offsets.to_numpy()[words.bounds].astype(np.int64)
