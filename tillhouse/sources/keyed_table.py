@@ -55,16 +55,22 @@ class KeyedTable:
         return self._shown(self._stored(_layers(state)), state)
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Those rows of :meth:`read` that agree with a ``wanted`` row in ``found_by``."""
+        """Those rows of :meth:`read` that agree in ``found_by`` with a ``wanted`` row.
+
+        ``wanted`` is read twice, and should be aggregated so that no key has many rows in it.
+        """
         state, columns = self._versions.newest(before), self.found_by or self.keys
         if not state.manifest:
             return no_rows(self.folder.spark, self.schema)
         typed = (F.col(name).cast(self.schema[name].dataType) for name in columns)
         sought = wanted.select(*typed).toDF(*columns)
         # There are only so many slots, however many rows are wanted.
-        slots = ", ".join(map(str, sought.agg(F.collect_set(self._slot())).first()[0]))
-        stored = self._stored(_layers(state)).where(f"slot IN ({slots or 'NULL'})")
-        packed = sought.select(F.struct(*columns).alias("sought")).distinct()
+        slots = [str(slot) for (slot,) in sought.select(self._slot()).distinct().collect()]
+        stored = self._stored(_layers(state))
+        # A filter that passes most slots skips no pages and only takes long to plan.
+        if len(slots) < _SLOTS // 4:
+            stored = stored.where(f"slot IN ({', '.join(slots) or 'NULL'})")
+        packed = sought.select(F.struct(*columns).alias("sought"))
         return self._shown(stored.join(packed, F.struct(*columns) == packed.sought, "semi"), state)
 
     def changes(self, version: int) -> DataFrame:

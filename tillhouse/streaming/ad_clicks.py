@@ -67,11 +67,8 @@ class JudgedBatch:
     # The rule's bans of the batch's users, and their slots that began under an outside ban.
     blacklist: DataFrame
     barred: DataFrame
-
-    def accepted(self, rows: DataFrame) -> DataFrame:
-        """Those of the batch's clicks, or of its tallies, that no ban refuses."""
-        allowed = clicks.not_yet_banned(rows.where(F.isnotnull("click_date")), self.blacklist)
-        return allowed.join(self.barred, self.barred.columns, "left_anti")
+    # The tallies of the clicks that neither kind of ban refuses.
+    accepted: DataFrame
 
 
 class ClickGate:
@@ -107,13 +104,17 @@ class ClickGate:
         keys = (*USER_AD, "province", "city", "click_minute", clicks.batch_end())
         with cached(clicks.count_clicks(clicks.inspect_clicks(lines), *keys)) as tallies:
             well_formed = tallies.where(F.isnotnull("click_date"))
-            barred = self._barred_slots(well_formed, batch_id)
-            banned = self.blacklist.look_up(well_formed, before=batch_id)
+            barred, banned, earlier = run_together(
+                self.folder.spark,
+                lambda: self._barred_slots(well_formed, batch_id),
+                lambda: self.blacklist.look_up(well_formed, before=batch_id),
+                lambda: self.user_counts.look_up(well_formed, before=batch_id),
+            )
             judged = well_formed.join(barred, barred.columns, "left_anti")
-            earlier = self.user_counts.look_up(well_formed, before=batch_id)
             self.blacklist.put(clicks.new_bans(banned, earlier, judged, self.threshold), batch_id)
             blacklist = banned.union(self.blacklist.changes(batch_id))
-            self._follow_up(JudgedBatch(batch_id, lines, tallies, blacklist, barred))
+            with cached(clicks.not_yet_banned(judged, blacklist)) as accepted:
+                self._follow_up(JudgedBatch(batch_id, lines, tallies, blacklist, barred, accepted))
 
     def _open_tables(self) -> None:
         """Jobs that keep more tables extend this, and ``_follow_up`` to fill them."""
@@ -121,7 +122,7 @@ class ClickGate:
         self.user_counts = self._table("ad_user_counts", USER_AD)
 
     def _follow_up(self, batch: JudgedBatch) -> None:
-        self.user_counts.add(batch.accepted(batch.tallies), batch.number)
+        self.user_counts.add(batch.accepted, batch.number)
 
     def _barred_slots(self, tallies: DataFrame, batch_id: int) -> DataFrame:
         """Stored with the batch, so that a replay decides alike even if the bans were edited."""
@@ -154,7 +155,9 @@ class ClickFilter(ClickGate):
         self._together(batch, super()._follow_up, self._pass_on)
 
     def _pass_on(self, batch: JudgedBatch) -> None:
-        accepted = batch.accepted(clicks.parse_clicks(batch.lines).select("*", clicks.batch_end()))
+        parsed = clicks.parse_clicks(batch.lines).select("*", clicks.batch_end())
+        judged = parsed.join(batch.barred, batch.barred.columns, "left_anti")
+        accepted = clicks.not_yet_banned(judged, batch.blacklist)
         place = {"dt": F.to_date("received_at"), "batch": F.lit(batch.number)}
         self._passed.replace_present(accepted.withColumns(place))
 
@@ -192,10 +195,13 @@ class AdRanking(ClickGate):
 
     def _rank_ads(self, batch: JudgedBatch) -> None:
         """Counts only grow, so the new leaders are among the old ones and the ads just clicked."""
-        self.running_counts.add(batch.accepted(batch.tallies), batch.number)
+        self.running_counts.add(batch.accepted, batch.number)
         changed = self.running_counts.changes(batch.number)
-        clicked = self.running_counts.look_up(changed, before=batch.number + 1)
-        leaders = self.top_ads.look_up(changed, before=batch.number)
+        clicked, leaders = run_together(
+            self.folder.spark,
+            lambda: self.running_counts.look_up(changed, before=batch.number + 1),
+            lambda: self.top_ads.look_up(changed, before=batch.number),
+        )
         others = leaders.join(changed, list(_PROVINCE_AD), "left_anti")
         ranking = clicks.province_top_ads(clicked.unionByName(others, allowMissingColumns=True))
         self.top_ads.put(ranking, batch.number)
