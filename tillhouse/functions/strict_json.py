@@ -10,7 +10,7 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField
 
 # The escapes by which a string holds a quote or a backslash.
 ESCAPED_QUOTING = r'\\(["\\]|u0022)'
