@@ -86,6 +86,36 @@ def test_markup(html, text):
     assert main_texts([html]) == [text]
 
 
+@pytest.mark.parametrize(
+    "skipped",
+    [
+        "<a class=ad href=/><div>buy</div> now</a>",
+        "<span hidden><div><div>x</div></div></span>",
+        "<form><label>Mail<input></form>",
+        "<form><button>Send</form>",
+        "<form><select><option>one<option>two</form>",
+        "<noscript><div>Turn scripts on</div></noscript>",
+        "<template></div>x</template>",
+    ],
+)
+def test_a_skipped_element_takes_nothing_of_the_article_with_it(skipped):
+    before, after = prose(2, 50), prose(3, 10)
+    html = f"<div class=story><p>{before}</p>{skipped}<p>{after}</p></div>"
+    assert main_texts([html]) == [f"{before}\n{after}"]
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<article class='post tag-cookies category-social'><p>a</article>", "a"),
+        ("<article><h2 id=related-work>a</h2><p>b<p id=cookie-notice>c</article>", "a\nb"),
+        ("<pre>a <span class=comment># b</span><span hidden>c</span></pre>", "a # b"),
+    ],
+)
+def test_names_of_topics_and_of_code_are_not_furniture(html, text):
+    assert main_texts([html]) == [text]
+
+
 def test_tree_matching_keeps_order():
     left = parse_page("<h1>a</h1><ul><li>b</ul><p>c</p><h2>d</h2>")
     right = parse_page("<p>c</p><ul><li>b</ul><h2>d</h2><h1>a</h1>")

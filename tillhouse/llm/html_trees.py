@@ -20,6 +20,9 @@ _NOT_TEXT = frozenset(
     """audio button canvas iframe label noscript object script select style svg template textarea
     title video""".split()
 )
+# Of those, the ones that only their own end tag closes. The others also end with their block.
+_SEALED = frozenset("iframe noscript object script style template textarea title".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -38,8 +41,9 @@ _FURNITURE_WORDS = frozenset(
     subscribe""".split()
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names that do not say what an element is: generated ones like "x7ad3", and ones like "has-ads".
+# Names that do not say what an element is: "x7ad3", "has-ads" or the topic "tag-cookies".
 _IDLE_NAME = re.compile(r"\d[A-Za-z]|(?:^|[-_])(?:has|no|with)[-_]")
+_TOPIC_PREFIXES = ("category-", "tag-")
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -104,26 +108,31 @@ class _TreeBuilder(HTMLParser):
         self._text: list[str] = []
         self._blocks = self._link_chars = 0
         self._in_link = False
-        # The tag whose content is being skipped, and how often it is open.
-        self._skipped, self._skip_depth = "", 0
+        # The tag whose content is being skipped, and the tags that are open from it inwards.
+        self._skipped = ""
+        self._open_in_skipped: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skip_depth:
-            self._skip_depth += tag == self._skipped
+        if self._skipped:
+            self._open_in_skipped[tag] += 1
         elif tag in ("br", "hr"):
             self.end_block()
         elif tag in CONTAINERS or tag in _TEXT_LEVEL:
             self._open_element(tag, dict(attrs))
         elif tag in _VOID or tag in ("html", "head", "body"):
             return
-        elif tag in _NOT_TEXT or _is_furniture(tag, dict(attrs)):
-            self._skipped, self._skip_depth = tag, 1
+        elif tag in _NOT_TEXT or self._is_inline_furniture(tag, dict(attrs)):
+            self._skipped, self._open_in_skipped = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skip_depth and (tag == self._skipped or self._skipped in _NOT_TEXT):
-            self._skip_depth -= tag == self._skipped
+        if self._skipped and self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+            if not self._open_in_skipped[self._skipped]:
+                self._skipped = ""
+        elif self._skipped in _SEALED:
+            return
         elif tag == "a":
             self._in_link = False
         elif tag in CONTAINERS or tag in _TEXT_LEVEL:
@@ -132,12 +141,12 @@ class _TreeBuilder(HTMLParser):
                 self._too_deep[tag] -= 1
             elif any(element.tag == tag for element in self._open[1:]):
                 # An inline element that was left open ends with its block.
-                self._skip_depth, self._in_link = 0, False
+                self._skipped, self._in_link = "", False
                 while self._open.pop().tag != tag:
                     self._too_deep.clear()
 
     def handle_data(self, data: str) -> None:
-        if not self._skip_depth:
+        if not self._skipped:
             self._text.append(data)
             self._link_chars += self._in_link * len(data)
 
@@ -152,6 +161,11 @@ class _TreeBuilder(HTMLParser):
             self._blocks += 1
         self._text, self._link_chars = [], 0
 
+    def _is_inline_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        # In a listing, a class like "comment" only colours the code.
+        in_listing = self._open[-1].tag == "pre"
+        return _is_hidden(attributes) if in_listing else _is_furniture(tag, attributes)
+
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         self.end_block()
         while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
@@ -174,16 +188,22 @@ class _TreeBuilder(HTMLParser):
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
+    # A heading's id repeats its own words, and topics follow the class that names the element.
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(key) or "" for key in keys).split()
+    names[1:] = [name for name in names[1:] if not name.startswith(_TOPIC_PREFIXES)]
     words = _WORD.findall(" ".join(name for name in names if not _IDLE_NAME.search(name)))
     return (
         tag in _FURNITURE_TAGS
         or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-        or "hidden" in attributes
-        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        or _is_hidden(attributes)
     )
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
 def _fold(elements: list[_Element]) -> Node:
     children = [child for parent in elements for child in parent.children if not child.is_furniture]
     counts, alike = Counter(child.kind for child in children), defaultdict(list)
