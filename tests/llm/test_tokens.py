@@ -19,6 +19,7 @@ from tillhouse.llm.queries import COUNTING_TOKENIZER, END_ID, tokenizer_path
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.token_files import read_token_files, read_token_range, write_token_files
 from tillhouse.llm.tokenizing import TokenizerFile, WordEncoder
+from tillhouse.session import run_for_each
 
 PARTS = [*"aZ1 \t\n\x0b\x1c\x85 .'Σİ́好🙂", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=5)
@@ -112,3 +113,17 @@ def test_only_distinct_misses_are_appended(spark, tmp_path, word_tokenizer, libr
     assert cached_after(rows, moved) == distinct
     moved.write_bytes(moved.read_bytes() + b"\n")
     assert cached_after(rows[:3], moved) == distinct + 3
+
+
+def test_jobs_can_share_a_cache(spark, tmp_path, word_tokenizer, library_ids):
+    rows = [(seed, prose(seed, 30)) for seed in range(40)]
+
+    def count(some: list[tuple]) -> None:
+        counts = count_tokens(documents(spark, some), word_tokenizer, str(tmp_path))
+        expected = Counter((doc_id, len(library_ids(text)) - 1) for doc_id, text in some)
+        assert bag(counts, "doc_id", "n_tokens") == expected
+
+    run_for_each(spark, count, [rows[:20], rows[10:30], rows[20:]])
+    files = set(tmp_path.rglob("*.parquet"))
+    count(rows)
+    assert set(tmp_path.rglob("*.parquet")) == files

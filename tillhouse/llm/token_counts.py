@@ -1,11 +1,12 @@
 """Counting tokens with a cache, so that no text is encoded twice by the same tokenizer.
 
 The cache is a Parquet folder of counts, keyed by the digest of the tokenizer's version and the
-SHA-256 of the text. It is only ever appended to. A count depends on nothing but its key, so a run
-that was interrupted can at worst leave a row twice.
+SHA-256 of the text. Each run appends its own folder, so several jobs may share a cache. A count
+depends on nothing but its key, so runs that overlap or are interrupted at worst leave a row twice.
 """
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import small_batches
-from tillhouse.llm.documents import ids_and_texts, one_row_per_wanted_key
+from tillhouse.llm.documents import ids_and_texts, may_be_among, one_row_per_wanted_key
 from tillhouse.llm.tokenizing import TokenizerFile
 from tillhouse.operators.grouping import with_lookup
 from tillhouse.sources.folders import Folder, materialize
@@ -33,20 +34,24 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | os.PathLike, cache_path:
     texts, tokenizer = ids_and_texts(docs), TokenizerFile.at(tokenizer_path)
     cache = Folder(docs.sparkSession, str(cache_path)) / f"tokenizer={tokenizer.version}"
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    keyed = materialize(texts.select("doc_id", n_bytes, _content_digest().alias("key")), "digests")
+    key, row = _content_digest().alias("key"), F.monotonically_increasing_id().alias("row")
+    keyed = materialize(texts.select("doc_id", n_bytes, key, row), "digests")
 
     census = (
         keyed.groupBy("key")
         .agg(F.count("*").alias("copies"))
-        .join(_stored_counts(cache), "key", "left")
-        .select("key", "copies", F.col("n_tokens").isNull().alias("wanted"))
+        .join(_stored_counts(cache, keyed), "key", "left")
+        .withColumn("wanted", F.col("n_tokens").isNull())
     )
     census = materialize(census, "cache-census")
+    counts = census.where("NOT wanted").select("key", "n_tokens")
     if not census.where("wanted").isEmpty():
         misses = one_row_per_wanted_key(texts.select("text"), _content_digest(), census)
-        _encode(misses, tokenizer).write.mode("append").parquet(cache.path)
+        appended = cache / f"run={uuid.uuid4()}"
+        _encode(misses, tokenizer).write.parquet(appended.path)
+        counts = counts.union(_read_counts(appended))
 
-    counted = with_lookup(keyed, _stored_counts(cache), ["key"], spread_by="doc_id")
+    counted = with_lookup(keyed, counts, ["key"], spread_by="row")
     return counted.select("doc_id", "n_bytes", "n_tokens")
 
 
@@ -54,12 +59,17 @@ def _content_digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
-def _stored_counts(cache: Folder) -> DataFrame:
-    paths = [cache.path] if cache.exists() else []
-    stored = cache.spark.read.schema(_COUNTS).parquet(*paths)
+def _stored_counts(cache: Folder, sought: DataFrame) -> DataFrame:
+    """One count for each cached key of ``sought``. Few other keys reach the shuffle."""
+    stored = _read_counts(cache).where(may_be_among(F.col("key"), sought))
     return stored.groupBy("key").agg(F.max("n_tokens").alias("n_tokens"))
 
 
+def _read_counts(folder: Folder) -> DataFrame:
+    paths = [folder.path] if folder.exists() else []
+    return folder.spark.read.schema(_COUNTS).parquet(*paths, recursiveFileLookup=True)
+
+
 def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
