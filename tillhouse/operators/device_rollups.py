@@ -51,20 +51,19 @@ def joined_values(devices: DataFrame, values: DataFrame, grain: str) -> DataFram
 
     A cell grows with its device's traffic and is built in one task, so no nightly step uses this.
     """
-    shown = (
-        F.concat_ws("|", F.sort_array(F.try_element_at("shown", F.lit(name)))).alias(name)
-        for name in DEVICE_ATTRIBUTES
-    )
+
+    def shown(name: str) -> Column:
+        own = F.collect_list(F.when(F.col("attribute") == name, F.col("value")))
+        return F.concat_ws("|", F.sort_array(own)).alias(name)
+
     period = _period(grain, F.col("first_day"))
+    # Spark sorts such groups by a prefix of their first key, so the more selective one leads.
     return (
-        stack(values, devices.select("first_day", "mid_id", F.lit("").alias("attribute")))
-        .repartition("first_day", "mid_id")
-        .groupBy("first_day", "mid_id", "attribute")
-        .agg(F.collect_list("value").alias("values"))
-        .groupBy("first_day", "mid_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("attribute", "values"))).alias("shown"))
+        stack(values, devices.select("first_day", "mid_id"))
+        .groupBy("mid_id", "first_day")
+        .agg(*map(shown, DEVICE_ATTRIBUTES))
         .withColumns(period)
-        .select(*period, "mid_id", *shown)
+        .select(*period, "mid_id", *DEVICE_ATTRIBUTES)
     )
 
 
