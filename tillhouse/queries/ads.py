@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.click_fraud import fraud_scores
+from tillhouse.models.slow_robots import robot_scores
 from tillhouse.operators import clicks, sketches
 from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.folders import scratch_folder
@@ -83,3 +84,8 @@ def approx_ad_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score ad clickers by how unusual their timing, places and ads are."""
     return fraud_scores(Inputs(spark, data_dir).ad_clicks())
+
+
+def partner_slow_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell slow robots from keen visitors at partner sites, by their pace, places and ads."""
+    return robot_scores(clicks.parse_clicks(Inputs(spark, data_dir).table("partner_click_log")))

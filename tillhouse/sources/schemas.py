@@ -87,6 +87,7 @@ EVENT_FIELDS = {
 }
 
 LOG_LINES = "log_id bigint, line string, dt date"
+CLICK_LINES = "msg_id bigint, line string, received_at timestamp_ntz"
 
 # The trade database. Users and products come as one full copy per day `dt`.
 TRADE_TABLES = {
@@ -118,6 +119,7 @@ INPUT_TABLES = {
     "start_log": LOG_LINES,
     "event_log": LOG_LINES,
     "collector_log": LOG_LINES,
-    "ad_click_log": "msg_id bigint, line string, received_at timestamp_ntz",
+    "ad_click_log": CLICK_LINES,
+    "partner_click_log": CLICK_LINES,
     **TRADE_TABLES,
 }
