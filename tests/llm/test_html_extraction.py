@@ -1,5 +1,6 @@
 """Articles come back out of the pages they were put in. Sites and reader comments are made up."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -116,6 +117,46 @@ def test_names_of_topics_and_of_code_are_not_furniture(html, text):
     assert main_texts([html]) == [text]
 
 
+# Capitals stand for the article's own texts and small letters for all others.
+SHAPES = {
+    "sections": """<div><h1>{T}</h1><section class=a><p>{A}</section><section class=b><p>{BODY}
+        </section><section class=c><p>{B}</section><section class=d><div class=q>{x}</div>
+        <div class=q>{y}</div></section><div class=e>{z}</div></div>""",
+    "lead": """<main><div class=a>{x}</div><h1>{T}</h1><div class=b>{A}</div>
+        <div class=c><p>{BODY}</div><div class=d>{y}</div></main>""",
+    "far headline": """<div class=a><h1>The Site</h1></div><div class=b><h1>{T}</h1></div>
+        <div class=c><div class=d>{x}</div><div class=e><div class=f><p>{BODY}</div></div></div>""",
+    "own header": """<header><h2>{x}</h2></header><article><header><h2>{T}</h2></header><p>{BODY}
+        <header class=related><h3>{y}</h3></header></article>""",
+    "header cells": """<article><h2 class=section-header>{T}</h2><p>{BODY}</p>
+        <table><tr class=header><th>{A}<tr><td>{B}</table></article>""",
+    "nested comments": """<article><h1>{T}</h1><p>{BODY}</p>
+        <section><article><p>{x}</article><article><p>{y}</article></section></article>""",
+    "nested story": "<article><h2>{T}</h2><article><p>{BODY}</article></article>",
+    "teasers": """<main><article class=post><h1>{T}</h1><p>{BODY}</article>
+        <article class=post><h3>{x}</h3><p>{y}</article></main>""",
+    "roles": """<article><p>{BODY}<div role=dialog>{x}</div><div role=search>{y}</div>
+        <div role=alert>{z}</div><div class=alert>{A}</div></article>""",
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_whole_article_and_nothing_else(shape):
+    names = re.findall(r"{(\w+)}", SHAPES[shape])
+    site = [
+        {name: f"{name} {prose(number, 90 if name == 'BODY' else 12)}" for name in names}
+        for number in range(6)
+    ]
+    articles = ["\n".join(texts[name] for name in names if name.isupper()) for texts in site]
+    assert main_texts([SHAPES[shape].format(**texts) for texts in site]) == articles
+
+
+def test_a_constant_heading_stays_only_above_content():
+    recipe = "<article><h2>Method</h2><p>{}<h2>About us</h2><p>We cook.<h2>More</h2></article>"
+    steps = [prose(number, 30) for number in range(6)]
+    assert main_texts(list(map(recipe.format, steps))) == [f"Method\n{step}" for step in steps]
+
+
 def test_tree_matching_keeps_order():
     left = parse_page("<h1>a</h1><ul><li>b</ul><p>c</p><h2>d</h2>")
     right = parse_page("<p>c</p><ul><li>b</ul><h2>d</h2><h1>a</h1>")

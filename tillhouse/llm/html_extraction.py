@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.html_trees import CONTAINERS, Block, Node, parse_page
+from tillhouse.llm.html_trees import CONTAINERS, LABELS, Block, Node, parse_page
 from tillhouse.llm.runtime import prepare
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -157,7 +157,8 @@ class Slot:
 
     def __post_init__(self) -> None:
         path = (*self.ancestors, self)
-        self.article = next((slot for slot in path if slot.tag == "article"), None)
+        self.articles = [slot for slot in path if slot.tag == "article"]
+        self.article = next(iter(self.articles), None)
         self.containers = [slot for slot in path if slot.tag in CONTAINERS or slot.tag == "td"]
 
     def absorb(self, node: Node, matching: Matching) -> Iterator[tuple["Slot", Node]]:
@@ -202,14 +203,65 @@ class Slot:
         """Whether ``other`` is this slot or lies within it."""
         return self is other or self in other.ancestors
 
+    def varies(self) -> bool:
+        """Whether several pages have shown different texts here."""
+        return self.pages > 1 and len(self.texts) > 1
+
+    def is_in_record(self) -> bool:
+        """Whether its container comes several times on a page, as a comment or a teaser does."""
+        return self.containers[-1].copies > self.containers[-1].pages
+
 
 def _article(alignment: list[tuple[Slot, Node]]) -> str:
-    """The content of the page's best container, with a headline that stands just outside it."""
-    slots = [slot for slot, _ in alignment]
-    best = max(slots, key=lambda slot: slot.credit * (_ARTICLE_BONUS if slot.article else 1))
+    """The content of the page's best container, with the parts of the story that lie outside it."""
+    page = dict(alignment)
+    content = {slot: blocks for slot, node in alignment if (blocks := slot.content(node))}
+    best = max(page, key=lambda slot: slot.credit * (_ARTICLE_BONUS if slot.article else 1))
     body = best.article or best
-    chosen = {slot for slot in slots if body.holds(slot)}
+    chosen = {slot for slot in page if body.holds(slot) or _is_in_further_section(slot, body)}
+    # Articles within an article that has prose of its own are comments on it.
+    own = {slot for slot in chosen if len(slot.articles) < 2 or slot.articles[-1].holds(best)}
+    if any(slot in content and slot.tag not in LABELS for slot in own):
+        chosen = own
+    kept = {block for slot in chosen for block in content.get(slot, ())}
     if body.ancestors and all(slot.tag != "h1" for slot in chosen):
-        chosen |= {slot for slot in slots if slot.tag == "h1" and body.ancestors[-1].holds(slot)}
-    blocks = (block for slot, node in alignment if slot in chosen for block in slot.content(node))
-    return "\n".join(block.text for block in sorted(blocks))
+        kept.update(_opening(body, content, min(kept, default=None)))
+    return "\n".join(_with_labels(kept, {slot: page[slot] for slot in chosen}))
+
+
+def _is_in_further_section(slot: Slot, body: Slot) -> bool:
+    """Whether ``body`` is a section, and ``slot`` the running text of a section beside it."""
+    own = slot.containers[-1]
+    are_sections = own.tag == body.tag == "section"
+    return are_sections and own.ancestors == body.ancestors and not slot.is_in_record()
+
+
+def _opening(body: Slot, content: dict[Slot, list[Block]], start: Block | None) -> list[Block]:
+    """The headline nearest to ``body``, and the lead between it and the body's ``start``.
+
+    A lead, and a headline beyond the body's parent, count only if other pages show that they vary.
+    """
+    parent = body.ancestors[-1]
+    headings = (slot for slot in content if slot.tag == "h1")
+    titles = [slot for slot in headings if parent.holds(slot) or slot.varies()]
+    for around in reversed(body.ancestors):
+        if headline := [block for slot in titles if around.holds(slot) for block in content[slot]]:
+            break
+    if around is not parent or not headline or not start:
+        return headline
+    beside = (slot for slot in content if parent.holds(slot) and not slot.is_in_record())
+    varying = (block for slot in beside if slot.varies() for block in content[slot])
+    first = min(headline)
+    return headline + [block for block in varying if first < block < start]
+
+
+def _with_labels(kept: set[Block], body: dict[Slot, Node]) -> list[str]:
+    """The ``kept`` texts in page order, with the constant headings that stand right above them."""
+    labels = (block for slot, node in body.items() if slot.tag in LABELS for block in node.blocks)
+    headlines = {block for slot, node in body.items() if slot.tag == "h1" for block in node.blocks}
+    texts = {block.number: block.text for block in kept}
+    # A constant headline is the name of the site.
+    for label in sorted(set(labels) - headlines, reverse=True):
+        if label.number + 1 in texts:
+            texts[label.number] = label.text
+    return [texts[number] for number in sorted(texts)]

@@ -23,6 +23,8 @@ _NOT_TEXT = frozenset(
 # Of those, the ones that only their own end tag closes. The others also end with their block.
 _SEALED = frozenset("iframe noscript object script style template textarea title".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that name what follows them.
+LABELS = _HEADINGS | {"caption", "dt", "th"}
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -40,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
     notice pagination popup promo related share sidebar social sponsor sponsored
     subscribe""".split()
 )
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog menubar search toolbar".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names that do not say what an element is: "x7ad3", "has-ads" or the topic "tag-cookies".
 _IDLE_NAME = re.compile(r"\d[A-Za-z]|(?:^|[-_])(?:has|no|with)[-_]")
@@ -89,12 +92,16 @@ def parse_page(html: str) -> Node:
 class _Element:
     tag: str
     name: str = ""
-    is_furniture: bool = False
+    furniture_marks: frozenset[str] = frozenset()
+    has_headline: bool = False
     blocks: list[Block] = field(default_factory=list)
     children: list["_Element"] = field(default_factory=list)
 
     @property
     def kind(self) -> tuple[str, str]:
+        # The story with the headline is not one more of the teasers beside it.
+        if self.tag == "article" and self.has_headline:
+            return self.tag, f"{self.name} with headline"
         is_paragraph = self.tag == "div" and not self.name and not self.children
         return ("p" if is_paragraph else self.tag), self.name
 
@@ -164,7 +171,7 @@ class _TreeBuilder(HTMLParser):
     def _is_inline_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
         # In a listing, a class like "comment" only colours the code.
         in_listing = self._open[-1].tag == "pre"
-        return _is_hidden(attributes) if in_listing else _is_furniture(tag, attributes)
+        return _is_hidden(attributes) if in_listing else bool(_furniture_marks(tag, attributes))
 
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         self.end_block()
@@ -178,26 +185,42 @@ class _TreeBuilder(HTMLParser):
         names = (attributes.get("class") or own_id or "").split()
         # A serial number, as in "post-1234", tells pages apart and not kinds of element.
         name = re.sub(r"[-_]\d+$", "", names[0]) if names else ""
-        element = _Element(tag, name, _is_furniture(tag, attributes))
+        element = _Element(tag, name, _furniture_marks(tag, attributes))
         self._open[-1].children.append(element)
         self._open.append(element)
-        if tag in ("h1", "main"):
-            # Whatever holds the headline is a wrapper, even a form or a "sidebar-layout".
-            for wrapper in self._open:
-                wrapper.is_furniture &= wrapper.tag in ("aside", "dialog", "footer", "nav")
-
-
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+        if tag in _HEADINGS or tag == "main":
+            self._keep_wrappers(tag)
+
+    def _keep_wrappers(self, tag: str) -> None:
+        """Whatever holds the headline is no furniture, even a form or a "sidebar-layout".
+
+        Nor is an article's own header, if it holds a heading of any level.
+        """
+        in_article = False
+        for wrapper in self._open:
+            in_article |= wrapper.tag == "article"
+            wrapper.has_headline |= tag == "h1"
+            can_wrap = wrapper.tag not in ("aside", "dialog", "footer", "nav")
+            is_own_header = in_article and wrapper.furniture_marks == {"header"}
+            if is_own_header or can_wrap and tag in ("h1", "main"):
+                wrapper.furniture_marks = frozenset()
+
+
+def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words by which an element says that it is not the article."""
+    marks = _FURNITURE_TAGS & {tag}
+    if not attributes:
+        return marks
     # A heading's id repeats its own words, and topics follow the class that names the element.
     keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
     names = " ".join(attributes.get(key) or "" for key in keys).split()
     names[1:] = [name for name in names[1:] if not name.startswith(_TOPIC_PREFIXES)]
     words = _WORD.findall(" ".join(name for name in names if not _IDLE_NAME.search(name)))
-    return (
-        tag in _FURNITURE_TAGS
-        or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-        or _is_hidden(attributes)
-    )
+    marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
+    marks |= _FURNITURE_ROLES & {attributes.get("role")}
+    if tag in LABELS or tag in ("thead", "tr"):
+        marks -= {"header"}
+    return marks | {"hidden"} if _is_hidden(attributes) else marks
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -205,7 +228,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 def _fold(elements: list[_Element]) -> Node:
-    children = [child for parent in elements for child in parent.children if not child.is_furniture]
+    children = [child for own in elements for child in own.children if not child.furniture_marks]
     counts, alike = Counter(child.kind for child in children), defaultdict(list)
     for place, child in enumerate(children):
         tag, name = child.kind
