@@ -50,7 +50,25 @@ def test_bit_parallel_distance(pattern, text):
 def test_pieces_miss_no_match_within_the_budget(items, text, error_rate):
     distances = {number: table_distance(item, text) for number, item in enumerate(items)}
     within = {n: edits for n, edits in distances.items() if edits <= len(items[n]) * error_rate}
-    assert dict(ItemFinder(enumerate(items), error_rate).find(text)) == within
+    finder = ItemFinder(enumerate(items), error_rate)
+    assert dict(finder.find(text)) == within
+    # In a long text, the same hits are few enough to be verified one by one.
+    assert dict(finder.find(text + "." * 20_000)) == within
+
+
+@pytest.mark.parametrize("unit", ["-", "0 ", "abc"])
+def test_endless_hits_cost_about_two_passes_over_the_text(monkeypatch, unit):
+    item, filler, compared = unit * 40 + ITEM, unit * 3000, []
+
+    def counted(pattern: str, text: str) -> int:
+        compared.append(len(text))
+        return substring_distance(pattern, text)
+
+    monkeypatch.setattr("tillhouse.llm.decontamination.substring_distance", counted)
+    finder = ItemFinder([(1, item)], 0.1)
+    assert finder.find(filler) == []
+    assert sum(compared) < 3 * len(filler)
+    assert finder.find(filler + ITEM.replace("rivers", "rvers") + filler) == [(1, 1)]
 
 
 @pytest.mark.parametrize("block_chars", [40, 10_000])

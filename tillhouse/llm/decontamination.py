@@ -4,6 +4,8 @@ An item that may differ by ``k`` edits is split into ``k + 1`` pieces. The edits
 all, so one piece occurs unchanged, and an Aho-Corasick automaton finds all such hits in one pass.
 Each hit is verified by Myers' bit-parallel edit distance, first on two pieces, then on four, and so
 on up to the whole item (Navarro and Baeza-Yates, 1999), so that chance hits are dismissed early.
+A repetitive text can hit an item at every character. So once an item's hits have cost as much as
+one pass over the text, that pass is made and settles all the others.
 
 The benchmark goes to the executors in blocks of bounded size. Documents are never shuffled.
 """
@@ -67,46 +69,68 @@ class ItemFinder:
 
     def __init__(self, items: Iterable[tuple[int | None, str]], error_rate: float) -> None:
         self._items: list[tuple[int | None, str, list[int]]] = []
-        places = defaultdict(list)
+        places = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             if item := _normalise(text):
                 pieces = int(len(item) * error_rate) + 1
                 cuts = [len(item) * piece // pieces for piece in range(pieces + 1)]
                 for piece in range(pieces):
-                    places[item[cuts[piece] : cuts[piece + 1]]].append((len(self._items), piece))
+                    places[item[cuts[piece] : cuts[piece + 1]]][len(self._items)].append(piece)
                 self._items.append((item_id, item, cuts))
         self._automaton = ahocorasick.Automaton()
         for content, where in places.items():
-            self._automaton.add_word(content, where)
+            self._automaton.add_word(content, tuple(where.items()))
         self._automaton.make_automaton()
 
     def find(self, text: str) -> list[tuple[int | None, int]]:
         """The id of each item within its error budget, with its smallest distance."""
-        text, best, tried = _normalise(text), {}, set()
+        text, checks = _normalise(text), {}
         for end, places in self._automaton.iter(text) if self._items else ():
-            for number, piece in places:
-                if best.get(number) != 0:
-                    distance = self._verify(text, end + 1, number, piece, tried)
-                    if distance is not None:
-                        best[number] = min(distance, best.get(number, distance))
-        return [(self._items[number][0], distance) for number, distance in best.items()]
-
-    def _verify(self, text: str, end: int, number: int, piece: int, tried: set) -> int | None:
-        """Widen the hit that ends at ``end``. A stretch may have one edit less than pieces."""
-        _, item, cuts = self._items[number]
-        origin, pieces, distance = end - cuts[piece + 1], len(cuts) - 1, 0
-        for level in range(1, (pieces - 1).bit_length() + 1):
+            for number, pieces in places:
+                if number not in checks:
+                    checks[number] = _Verification(text, *self._items[number])
+                checks[number].add_hits(end + 1, pieces)
+        return [(check.item_id, check.best) for check in checks.values() if check.is_match()]
+
+
+class _Verification:
+    """The hits of one item in one text, and the ``best`` distance that they have led to."""
+
+    def __init__(self, text: str, item_id: int | None, item: str, cuts: list[int]) -> None:
+        self.item_id, self._text, self._item, self._cuts = item_id, text, item, cuts
+        self.best = self._pieces = len(cuts) - 1
+        self._tried: set[tuple[int, int, int]] = set()
+        self._compared_chars, self._is_settled = 0, False
+
+    def is_match(self) -> bool:
+        return self.best < self._pieces
+
+    def add_hits(self, end: int, pieces: list[int]) -> None:
+        """Verify the ``pieces`` that end at ``end`` in the text."""
+        for piece in pieces:
+            if self._is_settled or not self.best:
+                return
+            if self._compared_chars > len(self._text):
+                self.best, self._is_settled = substring_distance(self._item, self._text), True
+            else:
+                self._widen(end - self._cuts[piece + 1], piece)
+
+    def _widen(self, origin: int, piece: int) -> None:
+        """Double the stretch around a hit, as long as it has fewer edits than pieces."""
+        distance = 0
+        for level in range(1, (self._pieces - 1).bit_length() + 1):
             first = piece >> level << level
-            if (attempt := (number, origin, level, first)) in tried:
-                return None
-            tried.add(attempt)
-            last = min(first + (1 << level), pieces)
-            budget, start, stop = last - first - 1, cuts[first], cuts[last]
-            around = text[max(0, origin + start - budget) : origin + stop + budget]
-            distance = substring_distance(item[start:stop], around)
+            if (origin, level, first) in self._tried:
+                return
+            self._tried.add((origin, level, first))
+            last = min(first + (1 << level), self._pieces)
+            budget, start, stop = last - first - 1, self._cuts[first], self._cuts[last]
+            around = self._text[max(0, origin + start - budget) : origin + stop + budget]
+            self._compared_chars += len(around)
+            distance = substring_distance(self._item[start:stop], around)
             if distance > budget:
-                return None
-        return distance
+                return
+        self.best = min(self.best, distance)
 
 
 def substring_distance(pattern: str, text: str) -> int:
