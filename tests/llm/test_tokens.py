@@ -40,6 +40,14 @@ def test_encoding_equals_the_library_on_whole_texts(name):
     check()
 
 
+def test_a_token_of_two_words_stays_one_token(word_tokenizer, tmp_path):
+    library, text = Tokenizer.from_file(word_tokenizer), "an ice cream"
+    library.add_tokens(["ice cream"])
+    library.save(str(tmp_path / "phrases.json"))
+    ids, _ = TokenizerFile.at(tmp_path / "phrases.json").encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_forgetting_words_changes_no_ids(word_tokenizer, library_ids):
     encode = WordEncoder(Tokenizer.from_file(word_tokenizer), memory_bytes=4000)
     for text in (prose(seed, 80, vocabulary=300) for seed in range(20)):

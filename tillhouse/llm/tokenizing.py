@@ -7,6 +7,7 @@ special tokens are added, and nothing is truncated or padded.
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import batched, chain
@@ -27,6 +28,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 # What a worker may spend on remembering the ids of words.
 _MEMORY_BYTES = 64 << 20
 _WORDS_AT_ONCE = 128
+_ASCII_SPACE = re.compile(r"\s", re.ASCII)
 # Tokenizers that keep white space, or join tokens across it, encode this differently word by word.
 _PROBE = " It's  one of the\tcafés,\r\nin New York . . . 1 2 \x0b\x0c好 好\n"
 
@@ -113,7 +115,8 @@ def _encoder(file: TokenizerFile) -> Callable[[pa.Array], Encoded]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     by_word = WordEncoder(tokenizer)
-    if by_word(pa.array([_PROBE]))[0].tolist() == whole(_PROBE):
+    has_phrases = any(_ASCII_SPACE.search(token) for token in tokenizer.get_vocab())
+    if not has_phrases and by_word(pa.array([_PROBE]))[0].tolist() == whole(_PROBE):
         return by_word
     return lambda texts: _flatten([whole(text) for text in texts.to_pylist()])
 
