@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, rows_of, run_sql
-from tillhouse.operators.click_paths import page_rank
+from tillhouse.operators.click_paths import page_rank, weighted_links
 from tillhouse.operators.identity import identity_groups
 from tillhouse.operators.threads import comment_threads
 from tillhouse.queries import behaviour, with_terms
@@ -87,6 +87,16 @@ def test_page_rank_on_hard_shapes(spark, edges):
     assert dict(rows_of(ranks)) == pytest.approx(solved_ranks(moves), rel=0.001)
 
 
+def test_a_product_that_leads_to_all_others_is_split(spark):
+    edges = [(0, sku, sku % 7 + 1) for sku in range(1, 400)]
+    edges += [(sku, sku // 2, 1) for sku in range(1, 400)]
+    moves = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    parts = weighted_links(moves, 0.85, links_per_part=20).groupBy("source", "part").count()
+    assert max(count for *_, count in parts.collect()) < 40
+    ranks = page_rank(moves, links_per_part=20)
+    assert dict(rows_of(ranks)) == pytest.approx(solved_ranks(edges), rel=0.001)
+
+
 @pytest.mark.parametrize("tables", ["awkward", "generated"])
 def test_browse_rank_from_raw_lines(spark, awkward_dir, data_root, tables):
     data_dir = awkward_dir if tables == "awkward" else str(data_root / "sf0.1")

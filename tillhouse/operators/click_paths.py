@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import stack, with_lookup
 from tillhouse.operators.ordering import with_previous
 from tillhouse.sources.folders import Passes, cached, materialize
 
 DAMPING = 0.85
+LINKS_PER_PART = 50_000
 
 _STEPS_PER_BLEND = 7
 
@@ -32,7 +33,12 @@ def click_moves(clicks: DataFrame) -> DataFrame:
     return moves.agg(F.count("*").alias("weight"))
 
 
-def page_rank(moves: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:
+def page_rank(
+    moves: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = 0.001,
+    links_per_part: int = LINKS_PER_PART,
+) -> DataFrame:
     """The weighted PageRank of each ``target``, within the share ``tolerance`` of its limit.
 
     The solution of ``score = 1 + damping * inflow(score)`` is proportional to the PageRank, so a
@@ -42,16 +48,17 @@ def page_rank(moves: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     Plain steps approach it slowly. So after every few steps their results are blended with the
     weights that leave the smallest change, which is known as reduced rank extrapolation.
     """
-    links = materialize(_links(materialize(moves, "moves"), damping), "links")
+    links = weighted_links(materialize(moves, "moves"), damping, links_per_part)
     # Cached in the order that the joins need, the links are shuffled and sorted once for all steps.
     tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(links.repartition(tasks, "source").sortWithinPartitions("source")) as arranged:
+    spread = materialize(links, "links").repartition(tasks, "source", "part")
+    with cached(spread.sortWithinPartitions("source", "part")) as arranged:
         return _converge(arranged, tolerance)
 
 
 def _converge(links: DataFrame, tolerance: float) -> DataFrame:
     passes = Passes("scores")
-    scores = links.where(F.isnull("share")).selectExpr("source", "1D AS score")
+    scores = links.where(F.isnull("share")).selectExpr("source", "parts", "1D AS score")
     names = [f"score_{step}" for step in range(_STEPS_PER_BLEND + 1)]
     results = [F.col(name) for name in names[1:]]
     changes = [F.col(after) - F.col(before) for before, after in pairwise(names)]
@@ -66,38 +73,44 @@ def _converge(links: DataFrame, tolerance: float) -> DataFrame:
         if largest_change is None or largest_change <= tolerance / (2 + tolerance):
             return walked.select("source", blend / F.lit(mass)).toDF("sku_id", "score")
         # Every step shrinks the total change, so keeping the better of the two always converges.
-        scores = walked.select("source", blend if is_better else results[-1])
+        scores = walked.select("source", "parts", blend if is_better else results[-1])
 
 
-def _links(moves: DataFrame, damping: float) -> DataFrame:
+def weighted_links(moves: DataFrame, damping: float, links_per_part: int) -> DataFrame:
     """The ``share`` of its score that each source hands to each target.
 
-    Every product also links to itself with a null share, which keeps it in the table of scores.
+    A source's links are dealt into ``parts`` of about ``links_per_part``, so a product that leads
+    to all others is not left to one task. Every product also links to itself with a null share,
+    which keeps it in the table of scores.
     """
     edges = moves.where(F.col("source").isNotNull())
+    parts = F.greatest(F.ceil(F.count("weight") / links_per_part), F.lit(1))
     products = (
         stack(edges, moves.selectExpr("target AS source"))
         .groupBy("source")
-        .agg(F.sum("weight").alias("outflow"))
+        .agg(F.sum("weight").alias("outflow"), parts.alias("parts"))
     )
-    share = damping * F.col("weight") / F.col("outflow")
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    outgoing = with_lookup(edges, products, ["source"], spread_by="target")
     return stack(
-        edges.join(products, "source").select("source", "target", share.alias("share")),
-        products.selectExpr("source", "source AS target"),
-    )
+        outgoing.select("source", "target", "parts", share),
+        products.selectExpr("source", "source AS target", "parts"),
+    ).withColumn("part", F.pmod(F.xxhash64("target"), "parts"))
 
 
 def _walk(links: DataFrame, scores: DataFrame, names: Sequence[str]) -> DataFrame:
     """Put ``scores`` under the first of ``names``, and one step's result under each of the rest.
 
-    A step costs one shuffle, as its sums come out partitioned for the next step's join.
+    The links stay where they are. A step sends a score to each part, and partial sums back.
     """
-    walked = scores.toDF("source", names[0])
+    walked = scores.toDF("source", "parts", names[0])
+    each_part = "explode(sequence(0, parts - 1)) AS part"
     for step, (last, new) in enumerate(pairwise(names), start=1):
-        kept = (f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in names[:step])
+        own = ("parts", *names[:step])
+        kept = (f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in own)
         stepped = f"1 + coalesce(sum(share * {last}), 0) AS {new}"
         walked = (
-            links.join(walked, "source")
+            links.join(walked.selectExpr("source", each_part, *names[:step]), ["source", "part"])
             .groupBy(F.col("target").alias("source"))
             .agg(*map(F.expr, (*kept, stepped)))
         )
