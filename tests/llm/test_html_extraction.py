@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -58,6 +59,36 @@ def test_sites_of_any_layout_and_size(spark):
     assert bag(extract_main_text(pages(spark, rows), pages_per_wrapper=20)) == expected
 
 
+@pytest.mark.parametrize("pages_per_wrapper", [1, 8, 64, 1000])
+def test_a_rare_layout_is_judged_by_all_pages_of_a_large_host(spark, pages_per_wrapper):
+    site = [page("named" if number % 100 else "unnamed", number) for number in range(10, 610)]
+    rows = [(number, "http://large.example/", html) for number, (html, _) in enumerate(site)]
+    texts = extract_main_text(pages(spark, rows), pages_per_wrapper).select("page_id", "text")
+    assert bag(texts) == Counter(enumerate(article for _, article in site))
+
+
+def test_irregular_sites_get_the_texts_of_one_wrapper_in_memory(spark):
+    random = Random(1)
+
+    def element(depth: int) -> str:
+        if not depth or random.random() < 0.3:
+            text = random.choice(["same", "same", "same", prose(random.randrange(40), 6)])
+            return random.choice(["<p>{}</p>", "<h1>{}</h1>", "<a href=/>{}</a>"]).format(text)
+        tag = random.choice(["div", "div", "div", "section", "article", "li"])
+        name = random.choice(["", "", "", "a", f"n{random.randrange(300)}"])
+        inner = "".join(element(depth - 1) for _ in range(random.randrange(4)))
+        return f"<{tag} class='{name}'>{inner}</{tag}>"
+
+    rows, expected = [], Counter()
+    for size in (1, 5, 40, 700):
+        site, url = [element(3) + element(2) for _ in range(size)], f"http://s{size}.example/"
+        for html, text in zip(site, main_texts(site)):
+            expected[len(rows), url, text] += 1
+            rows.append((len(rows), url, html))
+    random.shuffle(rows)
+    assert bag(extract_main_text(pages(spark, rows), pages_per_wrapper=2)) == expected
+
+
 def test_only_other_pages_show_what_is_template():
     (first, article), (second, _) = page("unnamed", 12), page("unnamed", 13)
     assert NOTICE in main_texts([first])[0]

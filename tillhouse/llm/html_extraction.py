@@ -1,35 +1,56 @@
 """Extracting the main text of web pages by inducing each site's wrapper from its pages.
 
-The trees of a host's pages are aligned one by one with a growing template, by simple tree matching
-(Yang, 1991). Text that a slot of the template shows on page after page belongs to the template.
-Text that varies is content, and the container with most of it is the article. Adverts and comments
-vary too; they are left out because they lie outside that container or because their markup says so.
+The shapes of a host's pages, which are their trees without the texts, are aligned one by one with a
+growing template, by simple tree matching (Yang, 1991). Text that a slot of the template shows on
+page after page belongs to the template. Text that varies is content, and the container with most of
+it is the article. Adverts and comments vary too; they are left out because they lie outside that
+container or because their markup says so.
 """
 
+import json
+import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.html_trees import CONTAINERS, LABELS, Block, Node, parse_page
-from tillhouse.llm.runtime import prepare
+from tillhouse.llm.runtime import prepare, short_lived_shuffles
+from tillhouse.operators.grouping import with_lookup
+from tillhouse.sources.folders import materialize
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-# A host is split among tasks once it has more pages than so many wrappers take, and more than such
-# a part of all pages. The second condition bounds the list of those hosts.
-_WRAPPERS_PER_PART, _MAX_SPLIT_HOSTS = 2, 100_000
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+# The pages of a shape are split among tasks only if they are more than such a part of all pages,
+# which bounds the list of those shapes.
+_MAX_SPLIT_SHAPES = 100_000
+_ROWS_PER_BATCH = 128
+
+_SHAPE, _PART, _SLOT = ["host", "shape"], ["host", "shape", "part"], ["host", "slot"]
+# Arrays have an entry for each node of the tree, parents first.
+_PARSED = """
+    page_id bigint, url string, host bigint, tree binary, digest binary, wording binary,
+    shape binary, outline string, paths array<bigint>,
+    nodes array<struct<copies: bigint, chars: bigint, link_chars: bigint,
+        texts: array<struct<text: bigint, prose: bigint>>>>"""
+_ALIGNED = """
+    host bigint, shape binary, parts bigint,
+    slots array<struct<slot: bigint, is_list: boolean, least_pages: int, least_share: double,
+        credited: array<bigint>>>"""
+_RESULT = "page_id bigint, url string, text string"
 
 # A text is constant if at least so many of a slot's pages, and such a share of them, show it.
 # Within an <article> element it takes more evidence.
 _CONSTANT, _CONSTANT_IN_ARTICLE = (2, 0.6), (4, 0.9)
+_CREDIT_SHARES = (1.0, 0.5)
 _ARTICLE_BONUS = 4
 _MENU_LINK_SHARE = 0.8
 
@@ -38,15 +59,16 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFram
     """For each row of ``page_id``, ``url`` and ``html``: the first two and the article's ``text``.
 
     Blocks keep their order and are joined by line breaks, with references decoded and white space
-    reduced to one blank. All pages are aligned: a large host is dealt into groups of up to
-    twice ``pages_per_wrapper``, which each induce a wrapper, and is spread over many tasks.
+    reduced to one blank. A host of any size has one wrapper, induced from all its pages, and gets
+    the texts of :func:`main_texts`. About ``pages_per_wrapper`` pages share a copy of that wrapper,
+    which spreads a large host over many tasks and changes no text.
 
     Null, empty and textless pages give an empty text, and long or broken ones are read to the end.
     Pages without a host are aligned with each other. A page alone on its host is judged by its own
     markup. Copies of a page all get their text, and do not make it look constant. Ids may be null
     or repeated, other columns are ignored, and no rows give no rows.
     """
-    prepare(pages.sparkSession)
+    spark = prepare(pages.sparkSession)
     url = F.col("url").cast("string")
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -54,55 +76,238 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFram
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
         F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))).alias("host"),
     )
-    part_size = max(_WRAPPERS_PER_PART * pages_per_wrapper, pages.count() // _MAX_SPLIT_HOSTS)
-    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / part_size).alias("parts"))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = (page for batch in batches for page in batch.to_pylist())
-        for _, part in groupby(arriving, itemgetter("host", "part")):
-            for group in _in_groups(part, pages_per_wrapper):
-                texts = main_texts([page["html"] for page in group])
-                done = [page | {"text": text} for page, text in zip(group, texts)]
-                yield pa.RecordBatch.from_pylist(done, _RESULT)
-
-    return (
-        rows.join(F.broadcast(hosts.where("parts > 1")), "host", "left")
-        .withColumn("order", F.xxhash64("page_id", "url", "html"))
-        .withColumn("part", F.pmod("order", F.coalesce("parts", F.lit(1))))
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part", "order")
-        .mapInArrow(extract, from_arrow_schema(_RESULT))
-    )
-
-
-def _in_groups(pages: Iterator[dict], size: int) -> Iterator[list[dict]]:
-    """Groups of ``size`` pages. The last one takes the remainder, so that none is left alone."""
-    held = []
-    for page in pages:
-        held.append(page)
-        if len(held) == 2 * size:
-            yield held[:size]
-            held = held[size:]
-    yield held
+    with short_lived_shuffles(spark):
+        parsed = _map_rows(rows, _parse, _PARSED).withColumn("row", F.monotonically_increasing_id())
+        parsed = materialize(parsed, "pages")
+        part_size = max(pages_per_wrapper, parsed.count() // _MAX_SPLIT_SHAPES)
+        shapes = materialize(_aligned_shapes(parsed, part_size), "alignments")
+        split = F.broadcast(shapes.where("parts > 1").select(*_SHAPE, "parts"))
+        part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
+        dealt = parsed.join(split, _SHAPE, "left").withColumn("part", part)
+        wrappers = materialize(_wrappers(shapes, _slot_totals(dealt, shapes)), "wrappers")
+    wrapped = dealt.join(_for_each_part(wrappers, "wrapper"), _PART)
+    return _map_rows(wrapped.select("page_id", "url", "tree", "wrapper"), _extract, _RESULT)
 
 
 def main_texts(pages: Sequence[str]) -> list[str]:
-    """Induce one wrapper from the pages of a site and return the main text of each."""
+    """Induce one wrapper from the pages of a site, in memory, and return the main text of each."""
     template = Slot("div", "page")
-    trees = map(parse_page, pages)
-    alignments = [list(template.absorb(tree, match_trees(template, tree))) for tree in trees]
-    distinct = {
-        tuple(block.text for _, node in alignment for block in node.blocks): alignment
-        for alignment in alignments
-    }
+    trees = list(map(parse_page, pages))
+    shapes = [(-len(_nodes(tree)), _digest(_outline(tree))) for tree in trees]
+    examples = dict(zip(shapes, trees))
+    slots = {shape: template.align(examples[shape]) for shape in sorted(examples)}
+    alignments = [list(zip(slots[shape], _nodes(tree))) for shape, tree in zip(shapes, trees)]
+    in_order = sorted(zip(trees, alignments), key=lambda page: _digest(page[0]))
+    distinct = {_wording(tree): alignment for tree, alignment in in_order}
     witnesses = [pair for alignment in distinct.values() for pair in alignment]
     for slot, node in witnesses:
         slot.observe(node)
+    for slot in {slot for slot, _ in witnesses}:
+        slot.settle()
     for slot, node in witnesses:
         slot.weigh(node)
     return [_article(alignment) for alignment in alignments]
 
 
+def _aligned_shapes(parsed: DataFrame, part_size: int) -> DataFrame:
+    """Each distinct shape of a host, with its nodes' ``slots`` and the ``parts`` of its pages."""
+    shapes = parsed.groupBy(*_SHAPE).agg(
+        F.ceil(F.count("*") / part_size).alias("parts"),
+        *(F.first(name).alias(name) for name in ("outline", "paths")),
+    )
+    shapes = materialize(shapes, "shapes")
+    unshared = (
+        shapes.select(*_SHAPE, F.explode(F.array_distinct("paths")).alias("path"))
+        .groupBy("host", "path")
+        .agg(F.count("*").alias("shapes"), F.first("shape").alias("shape"))
+        .where("shapes = 1")
+        .groupBy(*_SHAPE)
+        .agg(F.collect_list("path").alias("unshared"))
+    )
+    in_order = (
+        shapes.join(unshared, _SHAPE, "left")
+        .repartition("host")
+        .sortWithinPartitions("host", F.size("paths").desc(), "shape")
+    )
+    return _map_rows(in_order, _align, _ALIGNED)
+
+
+def _slot_totals(dealt: DataFrame, shapes: DataFrame) -> DataFrame:
+    """What ``Slot.observe``, ``settle`` and ``weigh`` find over all distinct pages of each host."""
+    sightings = (
+        dealt.groupBy("host", "wording")
+        .agg(F.max_by(F.struct("shape", "part", "nodes"), "digest").alias("witness"))
+        .select("host", "witness.*")
+        .join(_for_each_part(shapes, "slots"), _PART)
+        .select("host", F.inline(F.arrays_zip("slots", "nodes")))
+        .select("host", "slots.*", "nodes.*")
+    )
+    sightings = materialize(sightings, "sightings")
+    slots = sightings.groupBy(*_SLOT, "is_list", "credited").agg(
+        F.count("*").alias("pages"),
+        *(F.sum(name).alias(name) for name in ("copies", "chars", "link_chars")),
+        (F.min(F.array_min("texts.text")) < F.max(F.array_max("texts.text"))).alias("texts_differ"),
+        F.greatest(F.max("least_pages"), F.max("least_share") * F.count("*")).alias("needed"),
+    )
+    slots = materialize(slots, "slots")
+    settled = slots.join(_constant_texts(sightings, slots), _SLOT, "left")
+    is_menu = F.col("is_list") & (F.col("link_chars") > _MENU_LINK_SHARE * F.col("chars"))
+    prose = F.col("chars") - F.col("link_chars") - F.coalesce("constant_prose", F.lit(0))
+    credits = (
+        settled.where(~is_menu)
+        .select("host", prose.alias("prose"), F.posexplode("credited").alias("step", "slot"))
+        .groupBy(*_SLOT)
+        .agg(F.sum(F.col("prose") * F.get(F.lit(list(_CREDIT_SHARES)), "step")).alias("credit"))
+    )
+    return settled.join(credits, _SLOT, "left")
+
+
+def _constant_texts(sightings: DataFrame, slots: DataFrame) -> DataFrame:
+    """The hashes of each slot's ``constant`` texts, and how much of its prose they make up."""
+    repeated = (
+        sightings.select(*_SLOT, "least_pages", F.inline("texts"))
+        .groupBy(*_SLOT, "least_pages", "text")
+        .agg(F.count("*").alias("pages"), F.sum("prose").alias("prose"))
+        .where("pages >= least_pages")
+    )
+    return (
+        with_lookup(materialize(repeated, "repeats"), slots.select(*_SLOT, "needed"), _SLOT, "text")
+        .where("pages >= needed")
+        .groupBy(*_SLOT)
+        .agg(F.collect_list("text").alias("constant"), F.sum("prose").alias("constant_prose"))
+    )
+
+
+def _wrappers(shapes: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each shape, the host-wide totals of its nodes' slots as a JSON ``wrapper``."""
+    found = F.struct("pages", "copies", "chars", "link_chars", "texts_differ", "constant", "credit")
+    by_place = F.sort_array(F.collect_list(F.struct("place", found.alias("found"))))
+    return (
+        shapes.select(*_SHAPE, "parts", F.posexplode("slots.slot").alias("place", "slot"))
+        .join(totals, _SLOT, "left")
+        .groupBy(*_SHAPE, "parts")
+        .agg(F.to_json(by_place["found"], {"ignoreNullFields": "true"}).alias("wrapper"))
+    )
+
+
+def _for_each_part(shapes: DataFrame, column: str) -> DataFrame:
+    """A copy of ``column`` for each part of a shape's pages.
+
+    Spark would judge the copies by the size of the stored shapes, so it must not broadcast them.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return shapes.select(*_SHAPE, column, part.alias("part")).hint("merge")
+
+
+def _map_rows(
+    rows: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]], columns: str
+) -> DataFrame:
+    """Pass the rows of each task through ``step``, which yields rows with ``columns``."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (row for batch in batches for row in batch.to_pylist())
+        for done in batched(step(arriving), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(done, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _parse(pages: Iterator[dict]) -> Iterator[dict]:
+    """Replace each page's markup by its packed tree, its shape and the figures of its nodes."""
+    for page in pages:
+        tree = parse_page(page.pop("html"))
+        whole, outline = _as_json(tree), _as_json(_outline(tree))
+        yield page | {
+            "tree": zlib.compress(whole),
+            "digest": xxhash.xxh3_128_digest(whole),
+            "wording": _wording(tree),
+            "shape": xxhash.xxh3_128_digest(outline),
+            "outline": outline.decode(),
+            "paths": list(_paths(tree)),
+            "nodes": list(map(_figures, _nodes(tree))),
+        }
+
+
+def _align(shapes: Iterator[dict]) -> Iterator[dict]:
+    """Align the shapes of each host with one template, and number its slots."""
+    for _, site in groupby(shapes, itemgetter("host")):
+        template, numbers = Slot("div", "page"), count(1)
+        for shape in site:
+            slots = template.align(_tree(*json.loads(shape["outline"])))
+            unshared = set(shape["unshared"] or ())
+            for slot, path in zip(slots, shape["paths"]):
+                slot.number = slot.number or next(numbers)
+                # No other shape can match such a slot, so the template need not grow by it.
+                if slot.ancestors and path in unshared:
+                    slot.ancestors[-1].children.remove(slot)
+            described = [
+                (slot.number, slot.is_list, *slot.evidence, [own.number for own in slot.credited])
+                for slot in slots
+            ]
+            yield shape | {"slots": described}
+
+
+def _extract(pages: Iterator[dict]) -> Iterator[dict]:
+    """Judge each page by the totals in its wrapper."""
+    for page in pages:
+        tree = _tree(*json.loads(zlib.decompress(page.pop("tree"))))
+        alignment = list(Slot("div", "page").absorb(tree, _NO_MATCH))
+        for (slot, _), totals in zip(alignment, json.loads(page.pop("wrapper")), strict=True):
+            vars(slot).update(totals, constant=frozenset(totals.get("constant", ())))
+        yield page | {"text": _article(alignment)}
+
+
+def _nodes(tree: Node) -> list[Node]:
+    return [tree, *(node for child in tree.children for node in _nodes(child))]
+
+
+def _outline(tree: Node) -> Node:
+    """All that tree matching sees of a page."""
+    return Node(tree.tag, tree.name, 1, [], [_outline(child) for child in tree.children])
+
+
+def _paths(tree: Node, above: int = 0) -> Iterator[int]:
+    """For each node, a hash of the tags and names that lead to it."""
+    path = _hash(f"{above} {tree.tag} {tree.name}")
+    yield path
+    for child in tree.children:
+        yield from _paths(child, path)
+
+
+def _wording(tree: Node) -> bytes:
+    """A digest of the page's texts, which its copies share."""
+    return _digest([block.text for node in _nodes(tree) for block in node.blocks])
+
+
+def _figures(node: Node) -> tuple:
+    """A node's copies, characters and link characters, and the prose of each distinct text."""
+    prose = Counter()
+    for block in node.blocks:
+        prose[_hash(block.text)] += len(block.text) - block.link_chars
+    link_chars = sum(block.link_chars for block in node.blocks)
+    return node.copies, prose.total() + link_chars, link_chars, list(prose.items())
+
+
+def _tree(tag: str, name: str, copies: int, blocks: list, children: list) -> Node:
+    """A tree from the lists that JSON made of it."""
+    below = [_tree(*child) for child in children]
+    return Node(tag, name, copies, [Block(*block) for block in blocks], below)
+
+
+def _as_json(value: Sequence) -> bytes:
+    return json.dumps(value, ensure_ascii=False).encode(errors="surrogatepass")
+
+
+def _digest(value: Sequence) -> bytes:
+    return xxhash.xxh3_128_digest(_as_json(value))
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - (1 << 63)
+
+
 class Matching(NamedTuple):
     """How many nodes of two trees match, and for a child's place its slot and their matching."""
 
@@ -148,9 +353,12 @@ class Slot:
     name: str
     ancestors: tuple["Slot", ...] = ()
     children: list["Slot"] = field(default_factory=list)
+    number: int = 0
     pages: int = 0
     copies: int = 0
-    texts: Counter[str] = field(default_factory=Counter)
+    texts: Counter[int] = field(default_factory=Counter)
+    constant: frozenset[int] = frozenset()
+    texts_differ: bool = False
     chars: int = 0
     link_chars: int = 0
     credit: float = 0.0
@@ -160,6 +368,13 @@ class Slot:
         self.articles = [slot for slot in path if slot.tag == "article"]
         self.article = next(iter(self.articles), None)
         self.containers = [slot for slot in path if slot.tag in CONTAINERS or slot.tag == "td"]
+        self.credited = self.containers[::-1][: len(_CREDIT_SHARES)]
+        self.is_list = self.tag == "li" or self.tag in CONTAINERS and self is not self.article
+        self.evidence = _CONSTANT_IN_ARTICLE if self.article else _CONSTANT
+
+    def align(self, tree: Node) -> list["Slot"]:
+        """The slot of each node of ``tree``, parents first."""
+        return [slot for slot, _ in self.absorb(tree, match_trees(self, tree))]
 
     def absorb(self, node: Node, matching: Matching) -> Iterator[tuple["Slot", Node]]:
         """Pair every node of a page with a slot, adding slots for those that matched none."""
@@ -177,27 +392,32 @@ class Slot:
         """Count the texts that one page shows here."""
         self.pages += 1
         self.copies += node.copies
-        self.texts.update({block.text for block in node.blocks})
+        self.texts.update({_hash(block.text) for block in node.blocks})
         self.chars += sum(len(block.text) for block in node.blocks)
         self.link_chars += sum(block.link_chars for block in node.blocks)
 
-    def weigh(self, node: Node) -> None:
-        """Credit a page's varying prose to its container, and half of it to the next one out.
+    def settle(self) -> None:
+        """Decide which texts are constant, once all pages have been observed."""
+        pages, share = self.evidence
+        needed = max(pages, share * self.pages)
+        self.constant = frozenset(text for text, shown in self.texts.items() if shown >= needed)
+        self.texts_differ = len(self.texts) > 1
 
-        A container that comes many times on a page, like a comment, counts as an average one.
-        """
+    def weigh(self, node: Node) -> None:
+        """Credit a page's varying prose to its container, and half of it to the next one out."""
         prose = sum(len(block.text) - block.link_chars for block in self.content(node))
-        for container, share in zip(reversed(self.containers), (1.0, 0.5)):
-            container.credit += share * prose / container.copies
+        for container, share in zip(self.credited, _CREDIT_SHARES):
+            container.credit += share * prose
+
+    def score(self) -> float:
+        """The credit of an average copy, so that many comments count as one."""
+        return self.credit / max(self.copies, 1) * (_ARTICLE_BONUS if self.article else 1)
 
     def content(self, node: Node) -> list[Block]:
         """The blocks that are neither constant nor part of a list of links."""
-        is_list = self.tag == "li" or self.tag in CONTAINERS and self is not self.article
-        if is_list and self.link_chars > _MENU_LINK_SHARE * self.chars:
+        if self.is_list and self.link_chars > _MENU_LINK_SHARE * self.chars:
             return []
-        pages, share = _CONSTANT_IN_ARTICLE if self.article else _CONSTANT
-        needed = max(pages, share * self.pages)
-        return [block for block in node.blocks if self.texts[block.text] < needed]
+        return [block for block in node.blocks if _hash(block.text) not in self.constant]
 
     def holds(self, other: "Slot") -> bool:
         """Whether ``other`` is this slot or lies within it."""
@@ -205,7 +425,7 @@ class Slot:
 
     def varies(self) -> bool:
         """Whether several pages have shown different texts here."""
-        return self.pages > 1 and len(self.texts) > 1
+        return self.pages > 1 and self.texts_differ
 
     def is_in_record(self) -> bool:
         """Whether its container comes several times on a page, as a comment or a teaser does."""
@@ -216,7 +436,7 @@ def _article(alignment: list[tuple[Slot, Node]]) -> str:
     """The content of the page's best container, with the parts of the story that lie outside it."""
     page = dict(alignment)
     content = {slot: blocks for slot, node in alignment if (blocks := slot.content(node))}
-    best = max(page, key=lambda slot: slot.credit * (_ARTICLE_BONUS if slot.article else 1))
+    best = max(page, key=Slot.score)
     body = best.article or best
     chosen = {slot for slot in page if body.holds(slot) or _is_in_further_section(slot, body)}
     # Articles within an article that has prose of its own are comments on it.
