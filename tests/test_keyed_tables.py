@@ -72,7 +72,6 @@ def test_one_click_on_a_million_keys_writes_a_few_rows(spark, folder):
     [
         (LogDeduplicator, "line %d"),
         (Sessionizer, upload(mid="%d")),
-        (ActiveDeviceCounter, '{"mid": "%d"}'),
     ],
 )
 def test_one_line_on_a_large_state_writes_a_few_rows(spark, folder, job_type, pattern):
@@ -83,6 +82,21 @@ def test_one_line_on_a_large_state_writes_a_few_rows(spark, folder, job_type, pa
     assert 1 <= rows_in(folder, data_files(folder) - files) <= 2
 
 
+def test_one_start_on_a_large_state_writes_a_few_rows(feed, folder):
+    job = ActiveDeviceCounter(folder)
+    feed.add("start_log", [(n, f'{{"mid": "{n}"}}', day(0)) for n in range(50_000)])
+    job.start(feed.stream("start_log")).awaitTermination()
+    files = data_files(folder)
+    feed.add("start_log", [(1, '{"mid": "-1"}', day(0))])
+    query = job.start(feed.stream("start_log"))
+    query.awaitTermination()
+    assert rows_in(folder, data_files(folder) - files) == 1
+    assert rows_of(job.counts.read()) == [(day(0), None, 50_001, 50_001)]
+    states = query.lastProgress.stateOperators
+    assert {(state.numRowsTotal, state.numRowsUpdated) for state in states} == {(1, 1), (50_001, 1)}
+    assert all("rocksdbPutCount" in state.customMetrics for state in states)
+
+
 def test_dates_that_senders_choose_make_no_folders(spark, folder):
     clicks = numbered((click(f"u{n}", "1", at(-n)), at(0)) for n in range(1000))
     uploads = numbered((upload(server_time=n * 10**8), day(0)) for n in range(1000))

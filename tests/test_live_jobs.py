@@ -16,6 +16,7 @@ from tests.support import (
     frame,
     numbered,
     order,
+    order_line,
     payment,
     rows_of,
     start_line,
@@ -23,6 +24,7 @@ from tests.support import (
 )
 from tillhouse.queries import duckdb_sql
 from tillhouse.sources.files import FileTables
+from tillhouse.sources.schemas import CATEGORY_TABLES
 from tillhouse.streaming.active_devices import ActiveDeviceCounter
 from tillhouse.streaming.category_sales import CategorySales
 from tillhouse.streaming.log_dedup import LogDeduplicator
@@ -99,6 +101,21 @@ def test_category_sales(spark, feed, folder, awkward_dir):
     assert_matches_sql(job.hourly_sales(), awkward_dir, duckdb_sql("stream_category_sales"))
 
 
+def test_sales_include_lines_written_while_the_stream_runs(feed, folder):
+    for name in ("order_info", "order_detail", "sku_info", *CATEGORY_TABLES):
+        feed.add(name, [])
+    job = CategorySales(folder, feed.tables)
+    query = job.start(feed.stream("order_info"), every="1 second")
+    try:
+        for order_id in (1, 2):
+            feed.add("order_detail", [order_line(order_id, 1)])
+            feed.add("order_info", [order(order_id, 7, at(0))])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.hourly_sales(), "order_count", "line_count", "amount") == [(2, 2, 10)]
+
+
 def test_payment_matching(feed, folder, awkward_dir):
     orders, payments = by_time("order_info", "create_time"), by_time("payment_info", "payment_time")
     job = run_in_pieces(feed, folder, PaymentMatcher, order_info=orders, payment_info=payments)

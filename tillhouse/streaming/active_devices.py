@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.days import distinct_days, on_days
+from tillhouse.functions.sums import total
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.starts import parse_starts
 from tillhouse.sources.folders import Folder, cached
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.streaming.runner import start_batches
+from tillhouse.streaming.runner import start_batches, state_on_disk
 
 _AREA_DAY = ("dt", "area")
 _SIGHTING = (*_AREA_DAY, "mid_id")
@@ -19,25 +19,28 @@ _COUNTS = "dt date, area string, device_count bigint, start_count bigint"
 class ActiveDeviceCounter:
     """Publishes ``counts`` by day and area from a stream of start lines, in any order.
 
-    The devices seen on each day and in each area are kept on disk and never expire, so a line
-    counts however late it comes. A batch writes only its new devices and the areas it touches.
+    The devices seen and the running counts are Spark's streaming state. There is no watermark, so
+    a line counts however late it comes. A batch publishes only the days and areas that it touches.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self.counts = KeyedTable(folder / "counts", _COUNTS, _AREA_DAY)
-        self._seen = KeyedTable(folder / "seen", "dt date, area string, mid_id string", _SIGHTING)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        return start_batches(lines, self.process, self.folder, every)
-
-    def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Add one batch's starts, and those of its devices that no earlier batch has seen."""
-        devices = parse_starts(lines, ["mid_id", "area"]).groupBy(*_SIGHTING)
-        with cached(devices.agg(F.count("*").alias("start_count"))) as starts:
-            known = self._seen.look_up(starts, before=batch_id)
-            known = known.where(on_days(distinct_days(starts)))
-            self._seen.put(starts.select(*_SIGHTING).subtract(known), batch_id)
-            newcomers = self._seen.changes(batch_id).withColumn("device_count", F.lit(1))
-            self.counts.add(stack(starts, newcomers), batch_id)
+        starts = parse_starts(lines, ["mid_id", "area"]).select(*_SIGHTING)
+        newcomers = starts.dropDuplicates().withColumn("device_count", F.lit(1))
+        counts = (
+            stack(newcomers, starts.withColumn("start_count", F.lit(1)))
+            .groupBy(*_AREA_DAY)
+            .agg(*(total(name).alias(name) for name in ("device_count", "start_count")))
+        )
+        with state_on_disk(lines.sparkSession):
+            return start_batches(counts, self._publish, self.folder, every)
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        with cached(changed) as counts:
+            # Spark saves its state only if the batch is read, which putting a replay would skip.
+            counts.count()
+            self.counts.put(counts, batch_id)

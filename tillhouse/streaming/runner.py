@@ -4,13 +4,34 @@ A job keeps its tables and its checkpoint in one folder. With ``every``, such as
 runs until it is stopped; without, it works off what has arrived and then ends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.folders import Folder
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started within off the heap, unless the session chose otherwise."""
+    unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _DISK_STATE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def start_writer(writer: DataStreamWriter, folder: Folder, every: str | None) -> StreamingQuery:
     """Start ``writer`` from the checkpoint in ``folder``."""
