@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
@@ -15,13 +16,19 @@ from tests.support import (
     start_line,
 )
 from tillhouse.days import ALL_DAYS, DayRange, distinct_days
+from tillhouse.operators import device_rollups
 from tillhouse.operators.device_reports import NIGHTLY_REPORTS
-from tillhouse.operators.device_rollups import GRAINS, daily_values, joined_values
+from tillhouse.operators.device_rollups import (
+    GRAINS,
+    daily_values,
+    joined_values,
+    values_new_to_period,
+)
 from tillhouse.operators.starts import start_details
 from tillhouse.plans import app_log, devices, late_logs, raw_logs
 from tillhouse.queries import duckdb_sql
 from tillhouse.sources.files import FileTables
-from tillhouse.sources.schemas import START_TOPIC
+from tillhouse.sources.schemas import COMMON_KEYS, START_TOPIC
 
 
 @pytest.fixture
@@ -66,6 +73,42 @@ def test_a_busy_device_has_one_row_and_its_values_are_spread(warehouse, busy_dev
     assert re.search(r"hashpartitioning\(.*value#", plan) and "collect_" not in plan
 
 
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_more_values_make_more_tasks_and_not_larger_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(device_rollups, "VALUES_PER_TASK", 640)
+    keys = [key for key in COMMON_KEYS.values() if key != "mid"]
+    lines = [(start_line(f"m{n}", **dict.fromkeys(keys, "x")), day(0)) for n in range(1200)]
+    weeks = roll_up(warehouse, lines)
+    daily = warehouse.device_values["day"].read()
+
+    assert daily.count() == 1200 * len(keys)
+    assert largest_task(daily_values(start_details(start_log(spark, lines)))) < 2 * 640
+    assert largest_task(values_new_to_period(daily, daily.limit(0), "week")) < 2 * 640
+    assert largest_task(weeks) * len(keys) < 2 * 640
+
+
+@pytest.mark.parametrize("busy_device, quiet_device", [("farm", None), (None, "")])
+def test_a_device_too_large_for_a_task_is_spread_and_loses_nothing(
+    spark, warehouse, monkeypatch, busy_device, quiet_device
+):
+    monkeypatch.setattr(device_rollups, "VALUES_PER_TASK", 320)
+    times = [str(n) for n in range(500)]
+    lines = [(start_line(busy_device, t=time, ar="XA"), day(0)) for time in times[:400]]
+    lines += [(start_line(busy_device, t=time, ar="XA"), day(1)) for time in times[390:]]
+    lines += [(start_line(quiet_device, t="0"), day(n)) for n in (0, 0, 1)]
+    roll_up(warehouse, lines, day(0))
+    weeks = rows_of(roll_up(warehouse, lines, day(1)), "area", "mid_id", "app_time")
+    assert weeks == [("", quiet_device, "0"), ("XA", busy_device, "|".join(sorted(times)))]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    assert largest_task(daily_values(start_details(start_log(session, lines)))) < 100
+
+
 def test_a_night_adds_only_new_values_and_a_rerun_takes_old_ones_back(warehouse):
     lines = [(start_line("m", md=model), day(n)) for model, n in [("a", 0), ("a", 1), ("b", 1)]]
     values = warehouse.device_values["week"]

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import monday, month_label, span_label, sunday
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import aggregate_in_slices, stack
 from tillhouse.sources.schemas import DEVICE_ATTRIBUTES
 
 GRAINS = ("day", "week", "month")
+# About how many values one task holds in memory.
+VALUES_PER_TASK = 1_000_000
 
-_VALUE = ("first_day", "mid_id", "attribute", "value")
+_DEVICE = ("first_day", "mid_id")
+_VALUE = (*_DEVICE, "attribute", "value")
 
 
 def active_devices(activity: DataFrame, grain: str) -> DataFrame:
@@ -31,19 +34,25 @@ def daily_values(starts: DataFrame) -> DataFrame:
     """The distinct non-null ``value`` of each ``attribute`` that a device showed on a day."""
     pairs = ", ".join(f"'{name}', {name}" for name in DEVICE_ATTRIBUTES)
     shown = f"stack({len(DEVICE_ATTRIBUTES)}, {pairs}) AS (attribute, value)"
-    values = starts.selectExpr("dt", "mid_id", shown).dropna(subset="value").distinct()
+
+    def distinct_values(lines: DataFrame) -> DataFrame:
+        return lines.selectExpr("dt", "mid_id", shown).dropna(subset="value").distinct()
+
+    lines_per_task = VALUES_PER_TASK // len(DEVICE_ATTRIBUTES)
+    values = aggregate_in_slices(starts, ["dt", "mid_id"], lines_per_task, distinct_values)
     return values.withColumn("first_day", F.col("dt"))
 
 
 def values_new_to_period(daily: DataFrame, known: DataFrame, grain: str) -> DataFrame:
     """The ``daily`` values that their period has not ``known``, each with its first ``dt``."""
+
+    def first_shown(values: DataFrame) -> DataFrame:
+        first = F.when(F.every(F.isnotnull("dt")), F.min("dt"))
+        return values.groupBy(*_VALUE).agg(first.alias("dt")).dropna(subset="dt")
+
     in_period = daily.withColumn("first_day", _period(grain, F.col("dt"))["first_day"])
-    return (
-        stack(in_period, known.select(*_VALUE))
-        .groupBy(*_VALUE)
-        .agg(F.when(F.every(F.isnotnull("dt")), F.min("dt")).alias("dt"))
-        .dropna(subset="dt")
-    )
+    both = stack(in_period, known.select(*_VALUE))
+    return aggregate_in_slices(both, _DEVICE, VALUES_PER_TASK, first_shown)
 
 
 def joined_values(devices: DataFrame, values: DataFrame, grain: str) -> DataFrame:
@@ -56,12 +65,14 @@ def joined_values(devices: DataFrame, values: DataFrame, grain: str) -> DataFram
         own = F.collect_list(F.when(F.col("attribute") == name, F.col("value")))
         return F.concat_ws("|", F.sort_array(own)).alias(name)
 
+    def cells(rows: DataFrame) -> DataFrame:
+        # Spark sorts such groups by a prefix of their first key, so the more selective one leads.
+        return rows.groupBy("mid_id", "first_day").agg(*map(shown, DEVICE_ATTRIBUTES))
+
     period = _period(grain, F.col("first_day"))
-    # Spark sorts such groups by a prefix of their first key, so the more selective one leads.
+    both = stack(values, devices.select(*_DEVICE))
     return (
-        stack(values, devices.select("first_day", "mid_id"))
-        .groupBy("mid_id", "first_day")
-        .agg(*map(shown, DEVICE_ATTRIBUTES))
+        aggregate_in_slices(both, _DEVICE, VALUES_PER_TASK, cells)
         .withColumns(period)
         .select(*period, "mid_id", *DEVICE_ATTRIBUTES)
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import task_count
 from tillhouse.sources.folders import materialize
 
 SALTS = 1024
@@ -22,6 +23,27 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def aggregate_in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int,
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``aggregate``, which groups by ``keys`` or more finely, in tasks of bounded size.
+
+    Spark aggregates before it shuffles, so where few rows merge, a task holds nearly all that it
+    read. Here the rows are first cut into ranges of ``keys`` of about ``rows_per_task``, which need
+    no further shuffle. A key with more rows than that is aggregated in the usual way, which spreads
+    it; there are fewer such keys than tasks. Null is a key. ``rows`` is read several times.
+    """
+    sizes = rows.groupBy(*(F.col(key).alias(f"hot_{key}") for key in keys)).count()
+    hot = F.broadcast(sizes.where(F.col("count") > rows_per_task))
+    same_key = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in keys]
+    tasks = task_count(rows.sparkSession, rows.count(), rows_per_task)
+    sliced = rows.join(hot, same_key, "left_anti").repartitionByRange(tasks, *keys)
+    return stack(aggregate(sliced), aggregate(rows.join(hot, same_key, "left_semi")))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **totals: Total
 ) -> DataFrame:

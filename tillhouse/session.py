@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -68,6 +69,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to use every core and to give each at most ``per_task`` of ``amount``."""
+    return max(spark.sparkContext.defaultParallelism, ceil(amount / per_task))
+
+
 def run_together[Result](
     spark: SparkSession, *steps: Callable[[], Result], at_once: int = JOBS_AT_ONCE
 ) -> list[Result]:
