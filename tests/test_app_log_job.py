@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -11,6 +12,7 @@ from tests.support import (
     event,
     frame,
     numbered,
+    plan_of,
     rows_of,
     start_line,
     upload,
@@ -19,6 +21,7 @@ from tests.support import (
 from tillhouse.days import ALL_DAYS
 from tillhouse.plans import app_log, devices, raw_logs
 from tillhouse.queries import duckdb_sql
+from tillhouse.sources.day_table import DayTable
 from tillhouse.sources.files import FileTables
 from tillhouse.sources.schemas import EVENT_TOPIC, START_TOPIC
 from tillhouse.sources.versioned_table import VersionedTable
@@ -55,6 +58,25 @@ def test_day_by_day_with_a_crash_equals_one_backfill(spark, warehouse, tmp_path,
     assert rows_of(warehouse.new_devices.read()) == [(None, day(0)), ("a", day(0)), ("b", day(0))]
 
 
+def test_large_tables_are_packed_tightly_and_not_shuffled_again(spark, warehouse, monkeypatch):
+    written, writer = {}, DayTable._writer
+
+    def note_rows(table, rows):
+        if table in warehouse.device_values.values():
+            written[table.folder.path] = rows
+        return writer(table, rows)
+
+    monkeypatch.setattr(DayTable, "_writer", note_rows)
+    lines = numbered([(start_line("m", md="a"), day(0)), (upload(event("ad")), day(0))])
+    app_log.run_app_log(warehouse, day(0), frame(spark, "collector_log", lines))
+
+    assert ["REBALANCE" in plan_of(rows) for rows in written.values()] == [False] * 3
+    details = (warehouse.starts, warehouse.base_events, warehouse.events["ad"])
+    for table in (*warehouse.raw_logs.values(), *details, *warehouse.device_values.values()):
+        files = (pq.read_metadata(path) for path in Path(table.folder.path).rglob("part-*"))
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_a_rerun_without_rows_empties_its_day_in_every_event_table(spark, warehouse):
     lines = numbered((upload(event("ad"), event("praise")), day(n)) for n in (0, 1))
     app_log.write_base_events(warehouse, ALL_DAYS, lines=frame(spark, "event_log", lines))

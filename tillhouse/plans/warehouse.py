@@ -119,6 +119,12 @@ REPORT_KEYS = dict.fromkeys(_ONE_ROW_REPORTS, ("dt",)) | {
 }
 
 
+def _log_table(folder: Folder, columns: str, *within_day: str) -> DayTable:
+    """A table that grows with the app's traffic, so it is packed tightly and not shuffled again."""
+    options = {"compression": "zstd"}
+    return DayTable(folder, columns, ("dt", *within_day), unshuffled, parquet_options=options)
+
+
 class Warehouse:
     """The stored tables under one root folder. A table that was never written reads as empty."""
 
@@ -130,24 +136,23 @@ class Warehouse:
 
         # Raw and detail tables are filled from tables that already lie by day, with no shuffle.
         self.raw_logs = {
-            topic: DayTable(raw / name, _RAW_LINES, ("dt", "delivery"), arrange=unshuffled)
+            topic: _log_table(raw / name, _RAW_LINES, "delivery")
             for topic, name in LOG_TABLES.items()
         }
         self.rejected_logs = DayTable(raw / "rejected_log", _REJECTED_LINES)
-        self.starts = DayTable(detail / "start_log", _STARTS, arrange=unshuffled)
-        self.base_events = DayTable(
-            detail / "base_event_log", _BASE_EVENTS, ("dt", "kind"), arrange=unshuffled
-        )
+        self.starts = _log_table(detail / "start_log", _STARTS)
+        self.base_events = _log_table(detail / "base_event_log", _BASE_EVENTS, "kind")
         self.events = {
-            name: DayTable(detail / f"{name}_log", columns, arrange=unshuffled)
-            for name, columns in _EVENTS.items()
+            name: _log_table(detail / f"{name}_log", columns) for name, columns in _EVENTS.items()
         }
         self.active_devices = {
             grain: DayTable(summary / f"active_devices_{grain}", _ACTIVE_DEVICES, ("first_day",))
             for grain in GRAINS
         }
+        # Values come out of tasks of even size that each hold few periods.
         self.device_values = {
-            grain: DayTable(summary / f"device_values_{grain}", _DEVICE_VALUES) for grain in GRAINS
+            grain: _log_table(summary / f"device_values_{grain}", _DEVICE_VALUES)
+            for grain in GRAINS
         }
         self.device_days = DayTable(summary / "device_days", _DEVICE_DAYS)
         self.new_devices = KeyedTable(summary / "new_devices", _NEW_DEVICES, ["mid_id"])

@@ -1,8 +1,8 @@
 """Stored tables with one folder per day."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -43,6 +43,7 @@ class DayTable:
     columns: str
     partition_by: tuple[str, ...] = ("dt",)
     arrange: Arrangement = balanced
+    parquet_options: Mapping[str, str] = field(default_factory=dict, kw_only=True, hash=False)
 
     @cached_property
     def schema(self) -> StructType:
@@ -109,7 +110,7 @@ class DayTable:
         return reader.schema(self.schema).parquet(*paths)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return rows.write.format("parquet").options(**self.parquet_options)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
