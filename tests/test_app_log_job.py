@@ -1,6 +1,7 @@
 """Loading raw logs and running the nightly app-log job, with reruns and failures."""
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,7 @@ from tests.support import (
 )
 from tillhouse.days import ALL_DAYS
 from tillhouse.plans import app_log, devices, raw_logs
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import duckdb_sql
 from tillhouse.sources.day_table import DayTable
 from tillhouse.sources.files import FileTables
@@ -77,6 +79,38 @@ def test_large_tables_are_packed_tightly_and_not_shuffled_again(spark, warehouse
         assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+@pytest.fixture
+def busy_warehouse(spark, tmp_path):
+    """A warehouse whose reads are not split to fill idle cores, as when the input is large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return Warehouse(session, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def bulky_uploads(busy_warehouse):
+    """4,000 comments in one partition, 24 MB when packed."""
+    # The comments are made-up noise, so that few rows fill large files.
+    random = Random(1)
+    comments = (event("comment", content=random.randbytes(6000).hex()) for _ in range(4000))
+    lines = numbered((upload(comment), day(0)) for comment in comments)
+    return frame(busy_warehouse.spark, "event_log", lines).coalesce(1)
+
+
+def rows_per_file(table) -> list[int]:
+    return [pq.read_metadata(path).num_rows for path in Path(table.folder.path).rglob("part-*")]
+
+
+def test_a_large_raw_file_is_split_into_events_by_many_tasks(busy_warehouse, bulky_uploads):
+    settings = busy_warehouse.spark.conf.getAll
+    raw_logs.append_lines(busy_warehouse, EVENT_TOPIC, bulky_uploads, "archive", ALL_DAYS)
+    app_log.write_base_events(busy_warehouse, ALL_DAYS)
+
+    counts = rows_per_file(busy_warehouse.base_events)
+    assert sum(counts) == 4000 and max(counts) < 2000
+    assert busy_warehouse.spark.conf.getAll == settings
+
+
 def test_a_rerun_without_rows_empties_its_day_in_every_event_table(spark, warehouse):
     lines = numbered((upload(event("ad"), event("praise")), day(n)) for n in (0, 1))
     app_log.write_base_events(warehouse, ALL_DAYS, lines=frame(spark, "event_log", lines))

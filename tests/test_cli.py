@@ -8,7 +8,7 @@ from tillhouse.cli.batch import STEPS
 from tillhouse.days import DayRange
 from tillhouse.plans.warehouse import REPORT_COLUMNS
 from tillhouse.queries import duckdb_sql
-from tillhouse.session import run_together, tune
+from tillhouse.session import run_together, tune, with_settings
 from tillhouse.sources.files import FileTables
 from tillhouse.sources.targets import FolderTarget
 from tillhouse.streaming.active_devices import ActiveDeviceCounter
@@ -124,6 +124,15 @@ def test_tuning_keeps_a_session_s_own_settings(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+def test_a_session_with_other_settings_keeps_the_rest(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "77")
+    session.conf.set("fs.store.region", "north")
+    other = with_settings(session, {"spark.sql.shuffle.partitions": "5"})
+    assert other.conf.getAll == session.conf.getAll | {"spark.sql.shuffle.partitions": "5"}
+    assert session.conf.get("spark.sql.shuffle.partitions") == "77"
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

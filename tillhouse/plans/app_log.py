@@ -63,7 +63,7 @@ def write_starts(
 ) -> None:
     """Flatten raw start lines into the start table."""
     days = DayRange.of(days)
-    lines = lines or warehouse.raw_logs[START_TOPIC].read(days)
+    lines = lines or warehouse.raw_logs[START_TOPIC].read_in_pieces(days)
     warehouse.starts.replace_days(start_details(lines), days)
 
 
@@ -72,7 +72,7 @@ def write_base_events(
 ) -> None:
     """Split raw uploads into the base event table."""
     days = DayRange.of(days)
-    lines = lines or warehouse.raw_logs[EVENT_TOPIC].read(days)
+    lines = lines or warehouse.raw_logs[EVENT_TOPIC].read_in_pieces(days)
     name = F.col("event_name")
     kind = F.when(name.isin(*warehouse.events), name).otherwise("other")
     warehouse.base_events.replace_days(base_events(lines).withColumn("kind", kind), days)

@@ -11,7 +11,7 @@ from os import PathLike
 from pyspark.sql import SparkSession
 
 from tillhouse.operators.device_rollups import GRAINS
-from tillhouse.sources.day_table import DayTable, balanced, unshuffled
+from tillhouse.sources.day_table import PIECE_BYTES, DayTable, balanced, unshuffled
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import (
@@ -121,7 +121,8 @@ REPORT_KEYS = dict.fromkeys(_ONE_ROW_REPORTS, ("dt",)) | {
 
 def _log_table(folder: Folder, columns: str, *within_day: str) -> DayTable:
     """A table that grows with the app's traffic, so it is packed tightly and not shuffled again."""
-    options = {"compression": "zstd"}
+    # A task reads whole row groups, so they must be smaller than its piece.
+    options = {"compression": "zstd", "parquet.block.size": str(PIECE_BYTES // 2)}
     return DayTable(folder, columns, ("dt", *within_day), unshuffled, parquet_options=options)
 
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from math import ceil
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 JOBS_AT_ONCE = 8
@@ -64,6 +66,18 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which jobs running beside it do not see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            # Settings of the whole application are refused, and hold in every session anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

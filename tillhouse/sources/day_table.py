@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.days import ALL_DAYS, Days, on_days
+from tillhouse.session import with_settings
 from tillhouse.sources.folders import Folder, no_rows
 
 _log = logging.getLogger(__name__)
 
+# What a task reads of a table whose rows grow some forty times when unpacked and parsed.
+PIECE_BYTES = 8 << 20
+
 # What Spark calls the folder of the rows without a day.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -75,6 +79,16 @@ class DayTable:
         reader = self.folder.spark.read.option("basePath", self.folder.path)
         return self._load(reader, [folder.path for folder in folders]).to(self.schema)
 
+    def read_in_pieces(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows of ``days``, about ``PIECE_BYTES`` to a task if the row groups are no larger.
+
+        A task that writes by day first sorts all the rows that it made. This bounds that sort
+        without a shuffle: more input makes more tasks, not larger ones.
+        """
+        small_splits = {"spark.sql.files.maxPartitionBytes": str(PIECE_BYTES)}
+        session = with_settings(self.folder.spark, small_splits)
+        return replace(self, folder=Folder(session, self.folder.path)).read(days)
+
     def replace_present(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
         writer = self._writer(self.arrange(conform(rows, self.schema), self.day_column))
