@@ -111,6 +111,15 @@ def test_a_large_raw_file_is_split_into_events_by_many_tasks(busy_warehouse, bul
     assert busy_warehouse.spark.conf.getAll == settings
 
 
+def test_a_large_event_table_is_filled_by_many_tasks(busy_warehouse, bulky_uploads):
+    app_log.write_base_events(busy_warehouse, ALL_DAYS, lines=bulky_uploads)
+    assert rows_per_file(busy_warehouse.base_events) == [4000]
+    app_log.write_event_tables(busy_warehouse, ALL_DAYS)
+
+    counts = rows_per_file(busy_warehouse.events["comment"])
+    assert sum(counts) == 4000 and max(counts) < 2000
+
+
 def test_a_rerun_without_rows_empties_its_day_in_every_event_table(spark, warehouse):
     lines = numbered((upload(event("ad"), event("praise")), day(n)) for n in (0, 1))
     app_log.write_base_events(warehouse, ALL_DAYS, lines=frame(spark, "event_log", lines))

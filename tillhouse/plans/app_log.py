@@ -81,7 +81,7 @@ def write_base_events(
 def write_event_tables(warehouse: Warehouse, days: RunDays = None) -> None:
     """Fill the eleven event tables, each from its own partition of the base event table."""
     days = DayRange.of(days)
-    base = warehouse.base_events.read(days)
+    base = warehouse.base_events.read_in_pieces(days)
 
     def fill(name: str) -> None:
         own = base.where(F.col("kind") == name)
